@@ -1,0 +1,47 @@
+"""Flattening JSON of any depth.
+
+A document lives in one row, so it is walked within that row by array functions: one pass over
+the table and no shuffle, however deep the deepest document is.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from civiclake.functions import variants
+from civiclake.functions.text import count_character
+
+
+def descend(roots: Column, children: Callable[[Column], Column], steps: Column) -> Column:
+    """All nodes of a forest as one array, level by level.
+
+    ``children`` gives the array of a node's children, or null. ``steps`` is any upper bound of the
+    number of levels below the roots, such as the count of opening brackets in the document; steps
+    past the last level do nothing.
+    """
+
+    def add_level(levels: Column, _: Column) -> Column:
+        lowest = F.element_at(levels, -1)
+        below = F.flatten(F.array_compact(F.transform(lowest, children)))
+        return F.when(F.size(lowest) > 0, F.concat(levels, F.array(below))).otherwise(levels)
+
+    return F.flatten(F.aggregate(F.array_repeat(F.lit(0), steps), F.array(roots), add_level))
+
+
+def dotted_leaves(members: Column) -> Column:
+    """The ``(key, value)`` pairs of a map of variants, with nested objects dissolved into dotted keys.
+
+    Arrays are leaves, and empty objects give nothing.
+    """
+
+    def is_object(node: Column) -> Column:
+        return F.isnotnull(variants.as_shape(node["value"], variants.OBJECT))
+
+    def children(node: Column) -> Column:
+        nested = variants.as_shape(node["value"], variants.OBJECT)
+        return F.map_entries(F.transform_keys(nested, lambda key, _: F.concat_ws(".", node["key"], key)))
+
+    roots = F.map_entries(members)
+    nodes = descend(roots, children, count_character(F.to_json(members), "{"))
+    return F.when(F.exists(roots, is_object), F.filter(nodes, lambda node: ~is_object(node))).otherwise(roots)

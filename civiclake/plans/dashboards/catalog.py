@@ -1,0 +1,99 @@
+"""The dashboard tool's objects, and the correspondence between the tables of its databases."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civiclake import defaults
+from civiclake.functions import variants
+from civiclake.operators.keyed import latest
+from civiclake.sources.landing import objects_of_kind, read_source
+
+
+def current_objects(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
+    """The last landed state of each object with a readable ``id``: its ``parent`` and parsed ``doc``."""
+    objects = objects_of_kind(read_source(spark, source_dir, "api_objects"), kind, "variant")
+    identified = objects.select(integer_at(F.col("doc"), "$.id").alias("id"), "seq", "parent", "doc")
+    return latest(identified.where("id IS NOT NULL"), ["id"]).drop("seq")
+
+
+def integer_at(doc: Column, path: str) -> Column:
+    return variants.as_integer(F.try_variant_get(doc, path, "variant"))
+
+
+def tenant_databases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_source(spark, source_dir, "tenants").select("client", "database_id")
+
+
+def tables_in_schema(spark: SparkSession, source_dir: str, schema: str) -> DataFrame:
+    """The named tables of one schema, in all databases."""
+    if not schema or not schema.strip():
+        raise ValueError("the target schema must be named")
+    return read_tables(spark, source_dir).where(F.col("schema") == schema).where("table_name IS NOT NULL")
+
+
+def read_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All tables: ``table_id``, ``database_id``, ``schema``, ``table_name`` and ``fields``."""
+    doc = F.col("doc")
+    fields = F.transform(
+        F.try_variant_get(doc, "$.fields", "array<struct<id: variant, name: string>>"),
+        lambda field: F.struct(variants.as_integer(field["id"]).alias("id"), field["name"].alias("name")),
+    )
+    return current_objects(spark, source_dir, "bi_table").select(
+        F.expr("id AS table_id"),
+        integer_at(doc, "$.db_id").alias("database_id"),
+        F.expr("try_variant_get(doc, '$.schema', 'string') AS schema"),
+        F.expr("try_variant_get(doc, '$.name', 'string') AS table_name"),
+        fields.alias("fields"),
+    )
+
+
+def namesakes(tables: DataFrame) -> DataFrame:
+    """Per database and table name the table with the highest id, and the number of ``candidates``."""
+    return tables.groupBy("database_id", "table_name").agg(
+        F.expr("max(table_id) AS new_table_id"),
+        F.expr("max_by(fields, table_id) AS new_fields"),
+        F.expr("count(*) AS candidates"),
+    )
+
+
+# The highest id among the ``new_fields`` that are called ``field_name``.
+NEW_FIELD_ID = "array_max(filter(new_fields, field -> field.name = field_name).id)"
+
+
+def table_crosswalk(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    schema: str = defaults.TARGET_SCHEMA,
+    template_databases: Sequence[int] = defaults.TEMPLATE_DATABASES,
+) -> DataFrame:
+    """Each template table's namesake in each tenant's database."""
+    return _matched_tables(spark, source_dir, schema, template_databases).select(
+        "client", "old_table_id", "table_name", "new_table_id", "candidates"
+    )
+
+
+def field_crosswalk(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    schema: str = defaults.TARGET_SCHEMA,
+    template_databases: Sequence[int] = defaults.TEMPLATE_DATABASES,
+) -> DataFrame:
+    """Each field of a template table beside its namesake, if any, in each tenant's matching table."""
+    return (
+        _matched_tables(spark, source_dir, schema, template_databases)
+        .selectExpr("*", "inline(fields) AS (old_field_id, field_name)")
+        .selectExpr(
+            "client", "old_table_id", "old_field_id", "field_name", "new_table_id", f"{NEW_FIELD_ID} AS new_field_id"
+        )
+    )
+
+
+def _matched_tables(spark: SparkSession, source_dir: str, schema: str, template_databases: Sequence[int]) -> DataFrame:
+    tables = tables_in_schema(spark, source_dir, schema)
+    templates = tables.where(F.col("database_id").isin(*template_databases))
+    targets = namesakes(tables).join(tenant_databases(spark, source_dir), "database_id")
+    return templates.selectExpr("table_id AS old_table_id", "table_name", "fields").join(targets, "table_name")

@@ -1,0 +1,40 @@
+"""The few file operations that DataFrames lack, on whichever file system Spark is set up for."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that Spark hides; none if it does not exist."""
+    file_system, location = resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = resolve(spark, folder)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create {folder}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Never replaces what is at ``target``."""
+    file_system, destination = resolve(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(resolve(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects of a location."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

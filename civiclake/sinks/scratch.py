@@ -1,0 +1,46 @@
+"""Intermediate results that outlive any executor, kept in the folder named by ``spark.checkpoint.dir``."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from civiclake.sinks import files
+
+SETTING = "spark.checkpoint.dir"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and store them, so that later writes cannot change or repeat the work."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def new_scratch_folder(spark: SparkSession, parent: str | None = None) -> str:
+    """The path of a folder that no other run uses, by default in the shared folder."""
+    return f"{parent or _shared_folder(spark)}/civiclake-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """Make a new folder for the length of the block, and remove that folder afterwards."""
+    folder = new_scratch_folder(spark, parent)
+    file_system, location = files.resolve(spark, folder)
+    files.make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {SETTING} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="civiclake-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")

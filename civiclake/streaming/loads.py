@@ -1,0 +1,96 @@
+"""Streams that feed the stores of the batch jobs: the call log, the web reports and the prospect outbox."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civiclake import defaults
+from civiclake.operators.keyed import without_keys_of
+from civiclake.plans.sync.prospects import (
+    PERSON,
+    PROSPECTS,
+    announce_prospects,
+    as_persons,
+    identity_users,
+    prospect_outbox,
+)
+from civiclake.plans.usage.call_log import MONTHS_KEPT, CallLog, months_around
+from civiclake.plans.web.loads import load_responses
+from civiclake.plans.web.responses import judge_responses
+from civiclake.plans.web.store import ReportStore
+from civiclake.sinks.tables import Warehouse
+from civiclake.sources.landing import read_source, stream_source, verify_sources
+from civiclake.streaming.runner import run_stream
+
+
+def stream_call_ingest(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date = defaults.RUN_DATE,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Append the stream of model calls to the call log exactly once; count it per partition and host.
+
+    A new log gets the partitions that daily maintenance would have left by ``run_date``.
+    """
+    verify_sources(spark, source_dir, "model_calls")
+    call_log = CallLog(Warehouse(spark, output_dir))
+    call_log.create(months_around(run_date, before=MONTHS_KEPT))
+    call_log.ingest(source_dir, files_per_batch, every)
+    return (
+        call_log.read()
+        .groupBy("partition_name", "host")
+        .agg(F.expr("count(*) AS calls"), F.expr("max(logged_at) AS last_logged_at"))
+    )
+
+
+def stream_report_load(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the report tables current as responses land, and return what each slice holds.
+
+    A good response replaces its site's report day, unless a later response is already there.
+    """
+    verify_sources(spark, source_dir, "web_reports")
+    warehouse = Warehouse(spark, output_dir)
+    store = ReportStore(warehouse)
+
+    def load(batch: DataFrame, _: int) -> None:
+        load_responses(store, judge_responses(batch), keep_later=True)
+
+    run_stream(stream_source(spark, source_dir, "web_reports", files_per_batch), load, warehouse, "report_load", every)
+    return store.slices()
+
+
+def stream_new_prospects(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Announce each person once who arrives from the identity service and is not a known prospect.
+
+    The outbox is the memory of who was announced, and the nightly sync shares it. Returns its persons.
+    """
+    verify_sources(spark, source_dir, "api_objects", "sheet_records")
+    warehouse = Warehouse(spark, output_dir)
+
+    def announce(batch: DataFrame, _: int) -> None:
+        known = as_persons(PROSPECTS.landed(read_source(spark, source_dir, "sheet_records")))
+        announce_prospects(warehouse, without_keys_of(batch.distinct(), known, PERSON))
+
+    arrivals = as_persons(identity_users(stream_source(spark, source_dir, "api_objects", files_per_batch)))
+    run_stream(arrivals, announce, warehouse, "new_prospects", every)
+    messages = prospect_outbox(warehouse).read()
+    return messages.select(F.from_json("payload", arrivals.schema).alias("person")).select("person.*")
