@@ -12,7 +12,7 @@ from civiclake.functions.text import quoted
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     if len(frames) <= 1:
-        return frames[0]
+        return frames[0].select("*")
     # Halving keeps the time to analyse a union of hundreds of frames from growing with the square.
     half = len(frames) // 2
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)

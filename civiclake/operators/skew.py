@@ -1,4 +1,4 @@
-"""A lookup join for hot keys that adaptive execution cannot split."""
+"""A join for hot keys that adaptive execution would not split."""
 
 from collections.abc import Sequence
 
@@ -9,22 +9,23 @@ ROWS_PER_SHARD = 250_000
 MAX_HOT_KEYS = 10_000
 
 
-def salted_lookup(
+def salted_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    others: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Left or inner join to a lookup that has one row per key, spreading hot keys over many tasks.
+    """A left or inner join that spreads the hot keys of ``rows`` over many tasks.
 
-    Spark splits a skewed join only when both sides come straight from a shuffle. A lookup that was
-    just aggregated by the join key does not, and then one task would get all rows of a hot key.
+    Spark splits a skewed join only when both sides come straight from a shuffle, which a side that was
+    just aggregated by the join key does not. Nor does it notice a key whose input is small and whose
+    output is large.
 
     Here the rows are counted per key first. A hot key is cut into shards by a hash of ``spread_by``,
-    and only its lookup row is repeated, once per shard. What is broadcast is the list of hot keys,
-    at most ``MAX_HOT_KEYS`` long. All other keys join unsalted, so the result is that of a plain join.
+    and only its rows in ``others`` are repeated, once per shard. What is broadcast is the list of hot
+    keys, at most ``MAX_HOT_KEYS`` long. All other keys join unsalted, so the result is that of a plain join.
     """
     keys = list(keys)
     hot_keys = F.broadcast(
@@ -36,7 +37,7 @@ def salted_lookup(
     )
     shards = F.expr("coalesce(shards, 1)")
     salted = rows.join(hot_keys, keys, "left").withColumn("salt", F.pmod(F.hash(*spread_by), shards))
-    repeated = lookup.join(hot_keys, keys, "left").withColumn(
+    repeated = others.join(hot_keys, keys, "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), shards - 1))
     )
     return salted.drop("shards").join(repeated.drop("shards"), [*keys, "salt"], how).drop("salt")

@@ -9,7 +9,7 @@ from civiclake.functions.text import capitalize, task_slug
 from civiclake.operators.columns import union_all
 from civiclake.operators.keyed import latest
 from civiclake.plans.dashboards.alerts import recipient_lists, resolve_addresses
-from civiclake.plans.dashboards.catalog import current_objects, integer_at, tables_in_schema
+from civiclake.plans.dashboards.objects import current_objects, integer_at, tables_in_schema
 from civiclake.plans.dashboards.repoint import (
     inspect_dashboards,
     placed_cards,
@@ -39,7 +39,6 @@ MODERATION_DASHBOARD = "Modération"
 ALERT_SCHEDULE = "0 0 9 ? * MON"
 ALERT_TIME_ZONE = "Europe/Paris"
 
-ROLES = ("global", "local", "moderation", "alert")
 TEMPLATES_SCHEMA = "role string, language string, template_id bigint"
 
 _COPY = ["client", "role"]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from civiclake import defaults
 from civiclake.functions import variants
-from civiclake.operators.skew import salted_lookup
-from civiclake.plans.dashboards.catalog import (
+from civiclake.operators.skew import salted_join
+from civiclake.plans.dashboards.objects import (
     current_objects,
     integer_at,
     read_tables,
@@ -34,9 +34,7 @@ def repoint_cards(cards: DataFrame, keys: Sequence[str], tables: DataFrame) -> D
 
     Adds the rewritten ``dataset_query`` as text, and the ``unmapped`` mentions that were left as they are.
     """
-    queries = cards.withColumns(
-        {"dataset_query": F.expr("to_json(try_variant_get(doc, '$.dataset_query'))"), "source_database": F.lit(None)}
-    )
+    queries = cards.withColumn("dataset_query", F.expr("to_json(try_variant_get(doc, '$.dataset_query'))"))
     database = F.expr("database_id::variant")
     rewritten = F.parse_json(replace_mentions(F.col("dataset_query"), F.col("replacements")))
     return (
@@ -49,7 +47,7 @@ def repoint_cards(cards: DataFrame, keys: Sequence[str], tables: DataFrame) -> D
                 "dataset_query": variants.as_text(F.col("query")),
             }
         )
-        .drop("query", "replacements", "source_database")
+        .drop("query", "replacements")
     )
 
 
@@ -173,7 +171,7 @@ def card_field_usage(spark: SparkSession, source_dir: str) -> DataFrame:
         .count()
     )
     known = read_tables(spark, source_dir).selectExpr("explode(fields.id) AS field_id", "true AS known").distinct()
-    return salted_lookup(uses, known, ["field_id"], spread_by=["id"]).selectExpr(
+    return salted_join(uses, known, ["field_id"], spread_by=["id"]).selectExpr(
         "id AS card_id", "field_id", "count AS uses", "known IS NOT NULL AS known"
     )
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.text import or_empty
 from civiclake.operators.keyed import latest
-from civiclake.operators.skew import salted_lookup
-from civiclake.plans.dashboards.catalog import namesakes
+from civiclake.operators.skew import salted_join
+from civiclake.plans.dashboards.crosswalk import namesakes
 
 # The text that precedes an id. It doubles as the id's kind, since tables and fields share numbers.
 TABLE = '"source-table":'
@@ -54,27 +54,24 @@ def replace_mentions(json_text: Column, replacements: Column) -> Column:
 def with_replacements(objects: DataFrame, keys: Sequence[str], json_text: str, tables: DataFrame) -> DataFrame:
     """Add to each object the ``replacements`` that switch the JSON in a column to its ``database_id``.
 
-    A mention leads by id to a table and field name, and by these names into the other database. Where
-    ``source_database`` is not null, only that database's ids count. Mentions that lead nowhere are
-    listed as ``unmapped``. What is gathered per object is no more than its own distinct mentions.
+    A mention leads by id to a table and field name, and by these names into the other database. If the
+    objects have a ``source_database``, only its ids count. Mentions that lead nowhere are listed as
+    ``unmapped``. What is gathered per object is no more than its own distinct mentions.
     """
+    scope = [name for name in objects.columns if name == "source_database"]
     # A field id that several tables list belongs to the newest of them.
-    names = latest(
-        tables.selectExpr(
-            "database_id AS home_database", "table_id", "table_name", f"{_parts('table_id', 'fields')} AS (part, mention)"
-        ),
-        ["mention"],
-        "table_id",
+    listed = tables.selectExpr(
+        "database_id AS source_database", "table_id", "table_name", f"{_parts('table_id', 'fields')} AS (part, mention)"
     )
+    names = latest(listed, [*scope, "mention"], "table_id")
     highest_of_name = "filter(new_fields, f -> NOT exists(new_fields, g -> (g.name = f.name AND g.id > f.id) <=> true))"
     targets = namesakes(tables).selectExpr(
         "database_id", "table_name", f"{_parts('new_table_id', highest_of_name)} AS (part, replacement)"
     )
     distinct_mentions = F.array_distinct(mentions(or_empty(json_text)))
-    used = objects.select(*keys, "database_id", "source_database", F.explode(distinct_mentions).alias("mention"))
+    used = objects.select(*keys, "database_id", *scope, F.explode(distinct_mentions).alias("mention"))
     resolved = (
-        salted_lookup(used, names, ["mention"], spread_by=keys, how="inner")
-        .where("source_database IS NULL OR source_database = home_database")
+        salted_join(used, names, [*scope, "mention"], spread_by=keys, how="inner")
         .join(targets, ["database_id", "table_name", "part"])
         .groupBy(*keys)
         .agg(F.expr("map_from_entries(collect_set(struct(mention, replacement))) AS replacements"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.columns import union_all
+from civiclake.operators.skew import salted_join
 from civiclake.sources.landing import read_source
 
 QUESTIONNAIRE = ["client", "questionnaire_id"]
@@ -12,6 +13,8 @@ SESSION = [*QUESTIONNAIRE, "session_token"]
 # What an answer needs in order to find its cell in a filter table.
 PLACEABLE = "session_token IS NOT NULL AND position IS NOT NULL AND question_title IS NOT NULL"
 
+FILTERS_PER_TASK = 100
+
 
 def configured_questionnaires(tenants: DataFrame) -> DataFrame:
     """The distinct questionnaires that the registry lists for each tenant."""
@@ -55,27 +58,24 @@ def answers_concat(spark: SparkSession, source_dir: str) -> DataFrame:
 def answers_by_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many sessions combined each single-choice answer with each choice of another question.
 
-    A session first shrinks to its distinct choices, which the questionnaire's options bound, and
-    sessions that chose alike become one weighted row. Combinations are formed within that row and
-    summed in the same task, so only partial cells of the cross table are shuffled.
+    Answers first shrink to each session's distinct choices, so every combination that is formed adds
+    one to a cell of the result, and is summed in the task that formed it. A session with implausibly
+    many choices is spread over several tasks.
     """
-    choice = "struct(position, answer)"
-    return (
+    choices = (
         read_source(spark, source_dir, "form_answers")
         .where("question_type IN ('single_option', 'multiple_option')")
-        .where("session_token IS NOT NULL AND position IS NOT NULL AND answer IS NOT NULL")
-        .groupBy(*SESSION)
-        .agg(
-            F.expr(f"sort_array(collect_set({choice}) FILTER (WHERE question_type = 'single_option')) AS filters"),
-            F.expr(f"sort_array(collect_set({choice})) AS choices"),
-        )
-        .groupBy(*QUESTIONNAIRE, "filters", "choices")
-        .count()
-        .selectExpr(*QUESTIONNAIRE, "count", "choices", "inline(filters) AS (filter_position, filter_answer)")
-        .selectExpr("*", "inline(choices)")
+        .dropna(subset=[*SESSION, "position", "answer"])
+        .groupBy(*SESSION, "position", "answer")
+        .agg(F.expr("any(question_type = 'single_option') AS is_filter"))
+    )
+    filters = choices.where("is_filter").selectExpr(*SESSION, "position AS filter_position", "answer AS filter_answer")
+    cell = ["filter_position", "filter_answer"]
+    return (
+        salted_join(filters, choices, SESSION, spread_by=cell, how="inner", rows_per_shard=FILTERS_PER_TASK)
         .where("position != filter_position")
-        .groupBy(*QUESTIONNAIRE, "filter_position", "filter_answer", "position", "answer")
-        .agg(F.expr("sum(count) AS sessions"))
+        .groupBy(*QUESTIONNAIRE, *cell, "position", "answer")
+        .agg(F.expr("count(*) AS sessions"))
     )
 
 

@@ -1,11 +1,13 @@
 """Exporting the ledger as monthly CSV files, and marking what was exported."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import defaults
+from civiclake.operators.bounded import collect_metadata
 from civiclake.plans.ledger.entries import entries, ledger_rows, read_lines, screen_invoices
 from civiclake.session import run_concurrently
 from civiclake.sinks import files
@@ -25,6 +27,7 @@ CSV_HEADERS = {
     "credit": "Credit",
 }
 FILE_NAME = "{run_date}_for_{year_month}_output_invoices.csv"
+ROWS_PER_FILE = 5_000_000
 
 # Quoting as in RFC 4180. By default Spark would escape with backslashes and trim the values.
 _CSV_OPTIONS = {
@@ -41,7 +44,12 @@ _LEDGER_SCHEMA = """
 
 
 def ledger_export(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, run_date: date = defaults.RUN_DATE
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date = defaults.RUN_DATE,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Export the sales documents that were not exported yet, mark them, and return the rows exported.
 
@@ -61,10 +69,10 @@ def ledger_export(
 
     def write_files() -> None:
         if ledger.upsert(new_rows.withColumn("run_date", F.lit(run_date))):
+            months = [row[0] for row in collect_metadata(new_rows.select("year_month").distinct(), "months")]
             # A second export on one day takes the same file names, so it repeats that day's earlier rows.
-            of_the_day = ledger.read(F.col("partition_day") == run_date)
-            months = new_rows.select("year_month").distinct()
-            _write_monthly_files(warehouse, of_the_day.join(months, "year_month", "left_semi"), run_date)
+            of_the_day = ledger.read((F.col("partition_day") == run_date) & F.col("year_month").isin(months))
+            _write_monthly_files(warehouse, of_the_day, run_date, rows_per_file)
 
     unexportable = screened.where("obstacle IN ('no_partner', 'bad_date')").drop("issued_on")
     run_concurrently(spark, [write_files, lambda: warehouse.report("unexportable_invoices", unexportable)])
@@ -101,28 +109,32 @@ def mark_exported(invoices: DataFrame, exported_ids: DataFrame) -> DataFrame:
     )
 
 
-def _write_monthly_files(warehouse: Warehouse, rows: DataFrame, run_date: date) -> None:
-    """Write one CSV per month; a file appears under its name only when it is complete.
+def _write_monthly_files(warehouse: Warehouse, rows: DataFrame, run_date: date, rows_per_file: int) -> None:
+    """Write each month's CSV, which appears under its name only when it is complete.
 
-    A single file can only have a single writer. All joining is done before, so that writer merely
-    streams a month's rows to disk, and the months are written side by side.
+    A single file has a single writer. A month of more than ``rows_per_file`` rows is therefore written
+    by several tasks, and its name is that of a folder of parts, each with the header and whole invoices.
     """
     spark = warehouse.spark
     folder = warehouse.section("ledger_files")
+    sizes = collect_metadata(rows.groupBy("year_month").count(), "months")
+    parts = {month: math.ceil(size / rows_per_file) for month, size in sizes}
+    parts_of_month = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))[F.col("year_month")]
     # Large and tiny doubles would be written with an exponent, which the import does not read.
     amounts = {side: F.expr(f"format_number({side}, '0.0##############')") for side in ("debit", "credit")}
     by_month = (
-        rows.withColumns(amounts)
-        .repartition("year_month")
-        .sortWithinPartitions("year_month", "date", "invoice_id", *CSV_HEADERS)
-        .select("year_month", *CSV_HEADERS)
-        .toDF("year_month", *CSV_HEADERS.values())
+        rows.repartition(sum(parts.values()), "year_month", F.pmod(F.hash("invoice_id"), parts_of_month))
+        .sortWithinPartitions("year_month", "date", "invoice_id", "code", "libelle_compte", "debit", "credit")
+        .select("year_month", *[amounts.get(name, F.col(name)).alias(header) for name, header in CSV_HEADERS.items()])
     )
     with scratch_folder(spark, folder.path("_staging")) as staging:
         by_month.write.options(**_CSV_OPTIONS).partitionBy("year_month").csv(staging, mode="append")
-        for partition in files.list_names(spark, staging):
-            (part,) = files.list_names(spark, f"{staging}/{partition}")
-            target = folder.path(FILE_NAME.format(run_date=run_date, year_month=partition.partition("=")[2]))
+        for month, count in parts.items():
+            written = f"{staging}/year_month={month}"
+            if count == 1:
+                (only_file,) = files.list_names(spark, written)
+                written = f"{written}/{only_file}"
+            target = folder.path(FILE_NAME.format(run_date=run_date, year_month=month))
             if files.exists(spark, target):
                 warehouse.archive(target)
-            files.move(spark, f"{staging}/{partition}/{part}", target)
+            files.move(spark, written, target)

@@ -61,8 +61,7 @@ def train(traits: DataFrame) -> LogisticRegressionModel:
     weighted = traits.where("split = 'train'").groupBy("label", *TRAITS).agg(F.expr("count(*) AS weight"))
     prior = traits.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label", "1L AS weight")
     examples = checkpoint(weighted.unionByName(prior, allowMissingColumns=True))
-    regression = LogisticRegression(weightCol="weight", regParam=0.001, standardization=False, maxIter=30, tol=1e-4)
-    return regression.fit(_with_features(examples))
+    return LogisticRegression(weightCol="weight", regParam=0.05, tol=1e-4).fit(_with_features(examples))
 
 
 def score(traits: DataFrame, model: LogisticRegressionModel) -> DataFrame:

@@ -17,6 +17,7 @@ from civiclake.functions.text import quoted
 from civiclake.operators.bounded import collect_metadata, empty_frame, literal_frame
 from civiclake.operators.columns import conform, union_all
 from civiclake.operators.quality import dangling_references, repeated_keys, require_no_rows
+from civiclake.plans.sheets import documents
 from civiclake.plans.sheets.cell_types import CELL_TYPES, LIST_FAMILIES, is_linked, list_items
 from civiclake.plans.sheets.integrity import reference_targets
 from civiclake.plans.sheets.metadata import constraint_name, table_definitions, table_listings, table_name
@@ -126,37 +127,33 @@ def sheet_dump_document(
     source_dir: str,
     output_dir: str | None = None,
     *,
-    document: str = "eco",
+    document: str = documents.ECO_CITIZENSHIP,
     prefix: str | None = None,
-    explode: Sequence[str] = ("Mobilite.Transport",),
+    explode: Sequence[str] | None = None,
     gate: bool = False,
 ) -> DataFrame:
     """Refresh a whole document as typed tables and link tables, and summarise each table written."""
+    explode = documents.EXPLODED_COLUMNS.get(document, ()) if explode is None else explode
     return dump_document(spark, source_dir, output_dir, document, prefix, explode=explode, gate=gate).summary()
 
 
-# The columns of the services table that revenue reporting relies on, whatever the sheet declares.
-SERVICES_SCHEMA = """
-    id bigint, label string, customer bigint, amount double, days bigint, billed boolean, starts_on date,
-    signed_at timestamp_ntz, stage string, tags array<string>, partners array<bigint>, extra string
-"""
-
-
 def sheet_dump_selected(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
     *,
-    document: str = "ca",
+    document: str = documents.REVENUE,
     prefix: str | None = None,
-    tables: Sequence[str] = ("Clients", "Prestations"),
+    tables: Sequence[str] | None = None,
     gate: bool = False,
 ) -> DataFrame:
     """Refresh chosen tables of a document, leaving its other tables alone, and return the last one."""
+    tables = tables or documents.SELECTED_TABLES.get(document)
     if not tables:
-        raise ValueError("name at least one table")
+        raise ValueError(f"name the tables of document {document} to dump")
     *_, last = dump_document(spark, source_dir, output_dir, document, prefix, tables, gate=gate).tables.values()
-    return conform(last, SERVICES_SCHEMA) if (document, tables[-1]) == ("ca", "Prestations") else last
+    relied_on = documents.RELIED_ON_SCHEMAS.get((document, tables[-1]))
+    return conform(last, relied_on) if relied_on else last
 
 
 def _describe_tables(

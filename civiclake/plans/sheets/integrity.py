@@ -11,7 +11,6 @@ from civiclake.operators.quality import dangling_references, require_no_rows
 from civiclake.plans.sheets.cell_types import REFERENCE_FAMILIES, list_items, read_reference
 from civiclake.plans.sheets.cells import declared_cells
 from civiclake.plans.sheets.metadata import TABLE, table_definitions
-from civiclake.session import run_concurrently
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source, verify_sources
 
@@ -50,7 +49,7 @@ def sheet_primary_key_violations(spark: SparkSession, source_dir: str, *, gate:
 def sheet_foreign_key_violations(spark: SparkSession, source_dir: str, *, gate: bool = False) -> DataFrame:
     """References, direct or in lists, to records that do not exist. With ``gate``, any is an error."""
     records = read_source(spark, source_dir, "sheet_records")
-    references = _references(records, table_definitions(spark, source_dir), REFERENCE_FAMILIES)
+    references = _references(records, table_definitions(spark, source_dir), REFERENCE_FAMILIES).drop("seq")
     violations = dangling_references(references, reference_targets(records), TARGET)
     if gate:
         require_no_rows(violations, "references must point to existing records")
@@ -60,32 +59,30 @@ def sheet_foreign_key_violations(spark: SparkSession, source_dir: str, *, gate:
 def sheet_cascade_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside every record whose direct references lead, in any number of steps, to a missing record.
 
-    Writes ``quarantined_records`` and ``consistent_records``; among the latter no direct reference
-    dangles. Returns those set aside, with the number of steps as ``round``.
+    The current records are written to ``checked_records``, in the folders ``status=set_aside`` and
+    ``status=remaining``; among the latter no direct reference dangles. Returns those set aside, with the
+    number of steps as ``round``. The chains are followed on keys alone, without the records' cells.
     """
     verify_sources(spark, source_dir, "sheet_records", "api_objects")
-    warehouse = Warehouse(spark, output_dir)
     landed = read_source(spark, source_dir, "sheet_records")
-    records = latest(landed, RECORD)
-    existing = landed.select(*RECORD).distinct().selectExpr("struct(doc_id, table_id, record_id) AS existing")
+    current = landed.groupBy(*RECORD).agg(F.expr("max(seq) AS seq"))
+    # A record's last seq identifies it, and is a smaller key than document, table and id.
+    targets = current.selectExpr("struct(doc_id, table_id AS ref_table, record_id AS target_id) AS key", "seq AS target")
     links = (
-        _references(records, table_definitions(spark, source_dir), ["Ref:"])
-        .selectExpr(
-            "struct(doc_id, table_id, record_id) AS node",
-            "struct(doc_id, ref_table AS table_id, target_id AS record_id) AS target",
-        )
-        .join(existing, F.expr("target = existing"), "left")
-        .selectExpr("node", "target", "existing IS NULL AS broken")
+        _references(landed, table_definitions(spark, source_dir), ["Ref:"])
+        .join(current, "seq", "left_semi")
+        .join(targets, F.struct(*TARGET) == F.col("key"), "left")
+        .selectExpr("seq AS node", "target", "target IS NULL AS broken")
     )
-    set_aside = distance_to_broken_link(links).selectExpr("node.*", "distance AS round")
-    quarantined, _ = run_concurrently(
-        spark,
-        [
-            lambda: warehouse.report("quarantined_records", records.join(set_aside, RECORD)),
-            lambda: warehouse.publish("consistent_records", records.join(set_aside, RECORD, "left_anti")),
-        ],
+    distances = distance_to_broken_link(links).selectExpr("node AS seq", "distance AS round")
+    checked = (
+        landed.join(current, "seq", "left_semi")
+        .join(distances, "seq", "left")
+        .withColumn("status", F.expr("if(round IS NULL, 'remaining', 'set_aside')"))
     )
-    return quarantined.select(*RECORD, "round")
+    table = Warehouse(spark, output_dir).table("checked_records", checked.schema, ["status"])
+    table.write(checked)
+    return table.read().where("status = 'set_aside'").select(*RECORD, "round")
 
 
 def _references(records: DataFrame, definitions: DataFrame, families: Sequence[str]) -> DataFrame:
@@ -93,5 +90,5 @@ def _references(records: DataFrame, definitions: DataFrame, families: Sequence[s
     values = F.when(F.col("family") == "Ref:", F.array("cell")).otherwise(list_items(F.col("cell")))
     target_ids = F.array_compact(F.transform(values, read_reference))
     return declared_cells(records, definitions, families).select(
-        *TABLE, "column_id", "record_id", F.explode(target_ids).alias("target_id"), "ref_table"
+        *TABLE, "column_id", "record_id", F.explode(target_ids).alias("target_id"), "ref_table", "seq"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake import defaults
 from civiclake.functions.dates import time_literal
 from civiclake.operators.keyed import latest
-from civiclake.operators.skew import salted_lookup
+from civiclake.operators.skew import salted_join
 from civiclake.plans.sync.target import SyncTarget
 from civiclake.plans.tenants.entities import records_of_kind
 from civiclake.session import run_concurrently
@@ -66,7 +66,7 @@ def help_articles_sync(
 
     names = latest(categories.selectExpr("doc.id AS parent", "doc.name AS category", "seq"), ["parent"]).drop("seq")
     incoming = (
-        salted_lookup(articles, names, ["parent"], spread_by=["seq"], how="inner")
+        salted_join(articles, names, ["parent"], spread_by=["seq"], how="inner")
         .where("doc.id IS NOT NULL")
         .selectExpr(
             "doc.id AS article_id",

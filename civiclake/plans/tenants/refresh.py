@@ -17,32 +17,29 @@ from civiclake.sources.landing import read_source, verify_sources
 
 SOURCES = ("tenants", "platform_users", "platform_records", "participations", "form_answers", "web_reports")
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
-
-def cross_tenant_tables(run_date: date) -> dict[str, Query]:
-    """The query of each table, the heavier ones first so that they start first."""
-    queries = (
-        aggregates.aggregate_by_referrers,
-        aggregates.aggregate_by_country_of_visit,
-        aggregates.aggregate_by_form_answerers_status,
-        aggregates.aggregate_by_participations,
-        aggregates.aggregate_by_proposal_authoring_users,
-        aggregates.aggregate_by_comment_authoring_users,
-        aggregates.aggregate_by_participating_users,
-        aggregates.aggregate_by_authoring_users,
-        aggregates.aggregate_by_participation_date,
-        aggregates.aggregate_by_budgets,
-        aggregates.aggregate_by_budgets_budgets,
-        aggregates.aggregate_by_participatory_spaces,
-        aggregates.aggregate_by_all_users,
-        aggregates.aggregate_by_users,
-        aggregates.aggregate_by_processes,
-        aggregates.aggregate_by_components,
-        aggregates.aggregate_by_initiatives,
-    )
-    growth = partial(aggregates.aggregate_by_users_growth, run_date=run_date)
-    return {"aggregate_by_users_growth": growth} | {query.__name__: query for query in queries}
+# The heavier ones come first, so that they start first.
+CROSS_TENANT_TABLES: tuple[Query, ...] = (
+    aggregates.aggregate_by_referrers,
+    aggregates.aggregate_by_country_of_visit,
+    aggregates.aggregate_by_form_answerers_status,
+    aggregates.aggregate_by_participations,
+    aggregates.aggregate_by_proposal_authoring_users,
+    aggregates.aggregate_by_comment_authoring_users,
+    aggregates.aggregate_by_participating_users,
+    aggregates.aggregate_by_authoring_users,
+    aggregates.aggregate_by_participation_date,
+    aggregates.aggregate_by_users_growth,
+    aggregates.aggregate_by_budgets,
+    aggregates.aggregate_by_budgets_budgets,
+    aggregates.aggregate_by_participatory_spaces,
+    aggregates.aggregate_by_all_users,
+    aggregates.aggregate_by_users,
+    aggregates.aggregate_by_processes,
+    aggregates.aggregate_by_components,
+    aggregates.aggregate_by_initiatives,
+)
 
 
 def crossclient_refresh(
@@ -58,11 +55,14 @@ def crossclient_refresh(
     # As a list, not a join, the registry is pushed down into every scan.
     registered = F.col("client").isin([row.client for row in collect_metadata(tenants, "registered tenants")])
 
-    def rebuild(name: str, query: Query) -> DataFrame:
-        stored = warehouse.publish(name, query(spark, source_dir).where(registered))
-        return stored.selectExpr(f"'{name}' AS table_name", "client", "true AS stored")
+    def rebuild(query: Query) -> DataFrame:
+        options = {"run_date": run_date} if query is aggregates.aggregate_by_users_growth else {}
+        stored = warehouse.publish(query.__name__, query(spark, source_dir, **options).where(registered))
+        return stored.selectExpr(f"'{query.__name__}' AS table_name", "client", "true AS stored")
 
-    tables = cross_tenant_tables(run_date)
-    stored_rows = run_concurrently(spark, [partial(rebuild, *table) for table in tables.items()])
-    expected = tenants.select(F.explode(F.lit(list(tables))).alias("table_name"), "client")
-    return union_all([*stored_rows, expected]).groupBy("table_name", "client").agg(F.expr("count(stored) AS row_count"))
+    stored_rows = run_concurrently(spark, [partial(rebuild, query) for query in CROSS_TENANT_TABLES])
+    names = ", ".join(f"'{query.__name__}'" for query in CROSS_TENANT_TABLES)
+    expected = tenants.selectExpr(f"explode(array({names})) AS table_name", "client", "false AS stored")
+    return (
+        union_all([*stored_rows, expected]).groupBy("table_name", "client").agg(F.expr("count_if(stored) AS row_count"))
+    )

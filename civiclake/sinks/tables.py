@@ -4,6 +4,7 @@ Each table has one writing job at a time.
 """
 
 import logging
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -155,7 +156,8 @@ class Warehouse:
         """The path of a table or section. Names may come from data, so they cannot leave the root."""
         if not name.strip("."):
             raise ValueError(f"{name!r} cannot name a table")
-        return f"{self.root}/{quote(name, safe='=')}"
+        visible = re.sub(r"^\.", "%2E", quote(name, safe="="))
+        return f"{self.root}/{visible}"
 
     def section(self, name: str) -> "Warehouse":
         return Warehouse(self.spark, self.path(name))
