@@ -1,17 +1,23 @@
 """Helpers for building small sources and comparing results."""
 
+import itertools
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from civiclake.sinks import files
+from civiclake.sinks.tables import Table
 from civiclake.sources.schemas import SCHEMAS
 
 _JSON_COLUMNS = ("body", "fields", "metadata")
@@ -43,6 +49,46 @@ class Landing:
         self._files += 1
         pq.write_table(pa.Table.from_pylist(complete, schema), f"{self.path}/{source}.parquet/{self._files:05}.parquet")
 
+    def add_objects(self, kind: str, bodies: Iterable, **shared) -> None:
+        self.add("api_objects", [{"body": body} for body in bodies], kind=kind, **shared)
+
+    def add_records(self, doc_id: str, table_id: str, records: Iterable[tuple[int, object]]) -> None:
+        rows = [{"record_id": record_id, "fields": fields} for record_id, fields in records]
+        self.add("sheet_records", rows, doc_id=doc_id, table_id=table_id)
+
+    def declare_columns(self, doc_id: str, table_id: str, types: Mapping[str, str]) -> None:
+        columns = [{"id": name, "fields": {"type": source_type}} for name, source_type in types.items()]
+        self.add_objects("sheet_columns", [{"columns": columns}], parent=doc_id, table_id=table_id)
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stop_after(changes: int) -> Iterator[list[str]]:
+    """Let that many writes and moves succeed and fail all later ones. Yields the list of those refused."""
+    allowance = itertools.count()
+    refused: list[str] = []
+
+    def guarded(change: Callable) -> Callable:
+        def guard(*arguments):
+            if next(allowance) >= changes:
+                refused.append(change.__name__)
+                raise Stopped
+            return change(*arguments)
+
+        return guard
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_save", guarded(Table._save))
+        patch.setattr(files, "move", guarded(files.move))
+        try:
+            yield refused
+        except (Stopped, StreamingQueryException):
+            if not refused:
+                raise
+
 
 def run_sql(statement: str, source_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the sources as views."""
