@@ -39,7 +39,8 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
         command.add_argument("--output", required=_writes_tables(job), help="the folder to write to")
         for option in _options(job):
             default = clock.get(option.name, option.default)
-            presence = {"required": True} if default is option.empty else {"default": default, "help": f"default: {default}"}
+            optional = {"default": default, "help": f"default: {default}"}
+            presence = {"required": True} if default is option.empty else optional
             command.add_argument(f"--{option.name.replace('_', '-')}", **_OPTION_KINDS[option.annotation], **presence)
     return parser
 

@@ -35,7 +35,9 @@ def resolve_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
 def recipient_lists(resolved: DataFrame) -> DataFrame:
     """The distinct ``user_ids`` of each tenant that has any; no longer than its list of addresses."""
     return (
-        resolved.where("user_id IS NOT NULL").groupBy("client").agg(F.expr("sort_array(collect_set(user_id)) AS user_ids"))
+        resolved.where("user_id IS NOT NULL")
+        .groupBy("client")
+        .agg(F.expr("sort_array(collect_set(user_id)) AS user_ids"))
     )
 
 
@@ -50,12 +52,13 @@ def alert_recipients(spark: SparkSession, source_dir: str, output_dir: str | Non
     sendable = F.expr("count(user_id) OVER (PARTITION BY client) > 0")
     resolved = checkpoint(resolve_addresses(spark, source_dir).withColumn("sendable", sendable))
     tenants = read_source(spark, source_dir, "tenants").select("client", "alert_emails")
+    unreachable = tenants.join(resolved.where("sendable"), "client", "left_anti")
     run_concurrently(
         spark,
         [
             lambda: warehouse.publish("alert_recipients", recipient_lists(resolved)),
             lambda: warehouse.report("unresolved_alert_addresses", resolved.where("user_id IS NULL")),
-            lambda: warehouse.report("failed_alert_tenants", tenants.join(resolved.where("sendable"), "client", "left_anti")),
+            lambda: warehouse.report("failed_alert_tenants", unreachable),
         ],
     )
     return resolved

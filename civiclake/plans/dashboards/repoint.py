@@ -74,14 +74,12 @@ def inspect_dashboards(dashboards: DataFrame) -> DataFrame:
 
 def repoint_dashboards(dashboards: DataFrame, keys: Sequence[str], tables: DataFrame) -> DataFrame:
     """Switch the ``doc`` and ``filters`` of inspected dashboards on one database to their ``database_id``."""
-    replacements = F.col("replacements")
+    replacements, database = F.col("replacements"), F.expr("database_id::variant")
 
     def switch(tile: Column) -> Column:
-        card = F.try_variant_get(tile, "$.card", "variant")
+        card = variants.with_members(F.try_variant_get(tile, "$.card", "variant"), database_id=database)
         filters = F.parse_json(replace_mentions(F.coalesce(F.to_json(_filters_of(tile)), F.lit("[]")), replacements))
-        switched = variants.with_members(
-            tile, card=variants.with_members(card, database_id=F.expr("database_id::variant")), parameter_mappings=filters
-        )
+        switched = variants.with_members(tile, card=card, parameter_mappings=filters)
         return F.when(_has_database(tile), switched).otherwise(tile)
 
     on_one_database = dashboards.withColumn("source_database", F.get("source_databases", 0))
@@ -147,10 +145,13 @@ def dashboard_repoint(
 
     def write_cards() -> DataFrame:
         cards = checkpoint(placed_cards(spark, source_dir, switchable, "client"))
-        return warehouse.publish("repointed_dashboard_cards", with_body(repoint_cards(cards, ["client", "card_id"], tables)))
+        repointed = repoint_cards(cards, ["client", "card_id"], tables)
+        return warehouse.publish("repointed_dashboard_cards", with_body(repointed))
 
     mixed = dashboards.where("status = 'mixed'").select("client", "dashboard_id", "source_databases")
-    stored, *_ = run_concurrently(spark, [write_dashboards, write_cards, lambda: warehouse.report("mixed_dashboards", mixed)])
+    stored, *_ = run_concurrently(
+        spark, [write_dashboards, write_cards, lambda: warehouse.report("mixed_dashboards", mixed)]
+    )
     return stored.select(
         "dashboard_id",
         "client",

@@ -30,7 +30,8 @@ def mentions(json_text: Column | str) -> Column:
 def mentioned_ids(json_text: Column | str, kind: str) -> Column:
     """The ids of one kind in compact JSON, in order and with repeats."""
     of_kind = F.filter(mentions(json_text), lambda mention: mention.startswith(kind))
-    return F.array_compact(F.transform(of_kind, lambda mention: F.substr(mention, F.lit(len(kind) + 1)).try_cast("bigint")))
+    ids = F.transform(of_kind, lambda mention: F.substr(mention, F.lit(len(kind) + 1)).try_cast("bigint"))
+    return F.array_compact(ids)
 
 
 def ascending_set(values: Column) -> Column:

@@ -4,7 +4,8 @@ _WITH_ENTRIES = r"""
 WITH documents AS (
     SELECT *, move_type IN ('out_invoice', 'out_refund') AS is_sale,
            coalesce(status_in_payment IN ('draft', 'blocked', 'cancel'), false) AS is_held,
-           CASE WHEN regexp_full_match(invoice_date, '\d{4}-\d\d-\d\d') THEN try_cast(invoice_date AS DATE) END AS issued
+           CASE WHEN regexp_full_match(invoice_date, '\d{4}-\d\d-\d\d')
+                THEN try_cast(invoice_date AS DATE) END AS issued
     FROM invoices
 ), listed AS (
     SELECT d.*, l.id AS found_id, l.debit, l.credit,

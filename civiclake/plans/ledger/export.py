@@ -62,7 +62,9 @@ def ledger_export(
     warehouse = Warehouse(spark, output_dir)
     landed = read_source(spark, source_dir, "invoices")
     exported = warehouse.table("exported_invoices", "id bigint")
-    ledger = warehouse.keyed_table("ledger", _LEDGER_SCHEMA, ["run_date", "invoice_id"], Partitioning.by_day("run_date"))
+    ledger = warehouse.keyed_table(
+        "ledger", _LEDGER_SCHEMA, ["run_date", "invoice_id"], Partitioning.by_day("run_date")
+    )
 
     screened = screen_invoices(mark_exported(landed, exported.read()))
     new_rows = checkpoint(ledger_rows(screened, read_lines(spark, source_dir)))

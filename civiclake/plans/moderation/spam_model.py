@@ -41,7 +41,8 @@ SCORE_DIGITS = 6
 
 def account_traits(accounts: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Each account's traits, its ``label`` and its ``split``: train, test or unlabelled."""
-    split = f"CASE WHEN spam IS NULL THEN 'unlabelled' WHEN date(created_at) >= date '{test_from}' THEN 'test' ELSE 'train' END"
+    is_recent = f"date(created_at) >= date '{test_from}'"
+    split = f"CASE WHEN spam IS NULL THEN 'unlabelled' WHEN {is_recent} THEN 'test' ELSE 'train' END"
     return accounts.selectExpr(
         "client",
         "id",

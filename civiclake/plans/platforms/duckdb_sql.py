@@ -59,7 +59,8 @@ PLATFORM_INVENTORY_SYNC = f"""{_WITH_PLATFORMS}
 SELECT namespace, name, p.host, p.ready, p.version, p.image,
        ifnull(make_timestamp(epoch_us(try_cast(last_transition_time AS TIMESTAMPTZ)))::DATE, DATE '2025-10-15')
            AS last_update,
-       s.notes, CASE WHEN s.version = p.version THEN NULL WHEN s.version != '' THEN 'updated' ELSE 'new' END AS change_type
+       s.notes,
+       CASE WHEN s.version = p.version THEN NULL WHEN s.version != '' THEN 'updated' ELSE 'new' END AS change_type
 FROM last_poll AS p LEFT JOIN stored AS s USING (namespace, name)
 UNION ALL
 SELECT namespace, name, host, ready, version, image, last_update, notes, NULL

@@ -56,8 +56,9 @@ WITH RECURSIVE listed AS (
     FROM (SELECT * EXCLUDE (cell), unnest(({elements("cell")})[2:]) AS item FROM cells WHERE target_type LIKE 'array%')
     WHERE (item ->> '$') != '0'
 ), refs AS (
-    SELECT *, NOT EXISTS (FROM sheet_records AS t
-                          WHERE t.doc_id = r.doc_id AND t.table_id = r.ref_table AND t.record_id = r.target_id) AS dangles
+    SELECT *, NOT EXISTS (
+        FROM sheet_records AS t WHERE t.doc_id = r.doc_id AND t.table_id = r.ref_table AND t.record_id = r.target_id
+    ) AS dangles
     FROM (SELECT * EXCLUDE (cell), {whole_number("cell")} AS target_id FROM cells WHERE source_type LIKE 'Ref:%'
           UNION ALL
           SELECT * EXCLUDE (item), {whole_number("item")} FROM items WHERE source_type LIKE 'RefList:%') AS r
@@ -76,7 +77,8 @@ FROM declared
 """
 
 SHEET_CONSTRAINT_PLAN = f"""{_WITH_SHEETS}
-SELECT doc_id, table_id, phase, column_id, if(length(raw) <= 63, raw, raw[:54] || '_' || sha1(raw)[:8]) AS constraint_name
+SELECT doc_id, table_id, phase, column_id,
+       if(length(raw) <= 63, raw, raw[:54] || '_' || sha1(raw)[:8]) AS constraint_name
 FROM (SELECT *, lower(['pk_', 'fk_'][phase] || doc_id || '_' || {_slug("table_id")} || '_' || column_id) AS raw
       FROM (SELECT doc_id, table_id, 1 AS phase, 'id' AS column_id FROM definitions
             UNION ALL SELECT doc_id, table_id, 2, column_id FROM declared WHERE source_type LIKE 'Ref:%'))
@@ -151,7 +153,8 @@ SELECT 'eco_mobilite_exploded_by_Transport', ['source', 'target_Transport'],
 
 SHEET_DUMP_SELECTED = f"""{_WITH_SHEETS}
 SELECT record_id AS id, doc ->> 'label' AS label, nullif({whole_number("doc -> 'customer'")}, 0) AS customer,
-       {number("doc -> 'amount'")} AS amount, {integer("doc -> 'days'")} AS days, {boolean("doc -> 'billed'")} AS billed,
+       {number("doc -> 'amount'")} AS amount, {integer("doc -> 'days'")} AS days,
+       {boolean("doc -> 'billed'")} AS billed,
        {epoch_timestamp("doc -> 'starts_on'")}::DATE AS starts_on, {epoch_timestamp("doc -> 'signed_at'")} AS signed_at,
        doc ->> 'stage' AS stage, [(item ->> '$') FOR item IN ({elements("doc -> 'tags'")})[2:]] AS tags,
        [{whole_number("item")} FOR item IN ({elements("doc -> 'partners'")})[2:]] AS partners, doc ->> 'extra' AS extra

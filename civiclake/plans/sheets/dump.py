@@ -204,7 +204,8 @@ def _typed_table(records: DataFrame, sheet: Row) -> OutputTable:
     cells, columns = F.col("cells"), _kept_columns(sheet)
     typed = [CELL_TYPES[column.family].read(cells[column.column_id]).alias(column.column_id) for column in columns]
     references = {column.column_id: column.ref_table for column in columns if column.family == "Ref:"}
-    return OutputTable(sheet.name, _cells_of(records, sheet).select(F.expr("record_id AS id"), *typed), "id", references)
+    rows = _cells_of(records, sheet).select(F.expr("record_id AS id"), *typed)
+    return OutputTable(sheet.name, rows, "id", references)
 
 
 def _link_table(records: DataFrame, sheet: Row, column_id: str) -> OutputTable:

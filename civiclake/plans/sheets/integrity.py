@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.chains import distance_to_broken_link
-from civiclake.operators.keyed import latest
 from civiclake.operators.quality import dangling_references, require_no_rows
 from civiclake.plans.sheets.cell_types import REFERENCE_FAMILIES, list_items, read_reference
 from civiclake.plans.sheets.cells import declared_cells
@@ -67,7 +66,9 @@ def sheet_cascade_quarantine(spark: SparkSession, source_dir: str, output_dir: s
     landed = read_source(spark, source_dir, "sheet_records")
     current = landed.groupBy(*RECORD).agg(F.expr("max(seq) AS seq"))
     # A record's last seq identifies it, and is a smaller key than document, table and id.
-    targets = current.selectExpr("struct(doc_id, table_id AS ref_table, record_id AS target_id) AS key", "seq AS target")
+    targets = current.selectExpr(
+        "struct(doc_id, table_id AS ref_table, record_id AS target_id) AS key", "seq AS target"
+    )
     links = (
         _references(landed, table_definitions(spark, source_dir), ["Ref:"])
         .join(current, "seq", "left_semi")

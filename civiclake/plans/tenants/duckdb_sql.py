@@ -78,7 +78,9 @@ AGGREGATE_BY_PROPOSAL_AUTHORING_USERS = _authors("proposal", "first_author_id",
 
 AGGREGATE_BY_COMMENT_AUTHORING_USERS = _authors("comment", "author_id", "comments_count")
 
-AGGREGATE_BY_PROCESSES = f"SELECT p.client, p.id AS ps_id, p.title, p.subtitle, p.published_at FROM {_kind('process')} AS p"
+AGGREGATE_BY_PROCESSES = f"""
+SELECT p.client, p.id AS ps_id, p.title, p.subtitle, p.published_at FROM {_kind("process")} AS p
+"""
 
 AGGREGATE_BY_COMPONENTS = f"""
 SELECT c.client, c.id AS component_id, c.manifest_name, c.component_name, c.published_at, c.ps_title, c.ps_subtitle,

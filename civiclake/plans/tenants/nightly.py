@@ -54,7 +54,8 @@ def nightly_tenant_run(
         except JOB_FAILURES as error:
             log.exception("stage %s failed", stage)
             outcomes = tenants.select("client", F.lit("*"), F.lit("failed"), F.lit(first_line(error)))
-        run_log.replace_partitions(done.union(outcomes).withColumns({"run_date": F.lit(run_date), "stage": F.lit(stage)}))
+        stage_log = done.union(outcomes).withColumns({"run_date": F.lit(run_date), "stage": F.lit(stage)})
+        run_log.replace_partitions(stage_log)
 
     expected = tenants.select("client", F.explode(F.lit(list(stages))).alias("stage"))
     return (

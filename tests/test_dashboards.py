@@ -29,9 +29,30 @@ def bodies(table, key: str) -> dict:
 def tool(landing):
     """Template table 12 becomes 50 for north. Its fields 12 and 123 become 123 and 8; field 5 has no namesake."""
     # The addresses are made up for the tests.
-    north = {"client": "north", "database_id": 100, "language": "nl", "alert_emails": [" Ada@x.example\xa0", "who@x.example"]}
-    landing.add("tenants", [north, {"client": "south", "database_id": 101, "alert_emails": [None]}, {"client": "east", "database_id": 102}], collection_name="Home")
-    landing.add_objects("bi_user", [{"id": 1, "email": "ada@x.example"}, {"id": 2, "email": "ADA@x.example"}, {"id": "3", "email": "ada@x.example"}, {"id": 4, "email": " "}])
+    north = {
+        "client": "north",
+        "database_id": 100,
+        "language": "nl",
+        "alert_emails": [" Ada@x.example\xa0", "who@x.example"],
+    }
+    landing.add(
+        "tenants",
+        [
+            north,
+            {"client": "south", "database_id": 101, "alert_emails": [None]},
+            {"client": "east", "database_id": 102},
+        ],
+        collection_name="Home",
+    )
+    landing.add_objects(
+        "bi_user",
+        [
+            {"id": 1, "email": "ada@x.example"},
+            {"id": 2, "email": "ADA@x.example"},
+            {"id": "3", "email": "ada@x.example"},
+            {"id": 4, "email": " "},
+        ],
+    )
     tables = [
         (12, 1, "prod", {12: "a", 123: "b", 5: "c"}),
         (49, 100, "prod", {900: "a", 901: "c"}),
@@ -41,7 +62,13 @@ def tool(landing):
     landing.add_objects(
         "bi_table",
         [
-            {"id": table_id, "db_id": database, "schema": schema, "name": "users", "fields": [{"id": k, "name": v} for k, v in fields.items()]}
+            {
+                "id": table_id,
+                "db_id": database,
+                "schema": schema,
+                "name": "users",
+                "fields": [{"id": k, "name": v} for k, v in fields.items()],
+            }
             for table_id, database, schema, fields in tables
         ],
     )
@@ -50,19 +77,35 @@ def tool(landing):
 
 def test_ids_are_rewritten_once_and_nothing_else_is(spark, tool, warehouse):
     def query(database: int, table: int, a: int) -> dict:
-        lookalikes = {"sql": '["field",12,null] {"source-table":12}', "my-source-table": 12, "not first": ["x", "field", 12]}
+        lookalikes = {
+            "sql": '["field",12,null] {"source-table":12}',
+            "my-source-table": 12,
+            "not first": ["x", "field", 12],
+        }
         joins = [{"source-table": "card__12"}, {"source-table": 77, "database": 1}]
         fields = [field(a, {"nested": field(a)}), field(5), field("12"), field(1234), ["field", a]]
         return {"database": database, "query": {"source-table": table, "joins": joins, "fields": fields, **lookalikes}}
 
-    tool.add_objects("bi_card", [{"id": 1}, {"id": 1, "database_id": 1, "dataset_query": query(1, 12, 12)}, {"id": 2}], parent="north")
+    tool.add_objects(
+        "bi_card",
+        [{"id": 1}, {"id": 1, "database_id": 1, "dataset_query": query(1, 12, 12)}, {"id": 2}],
+        parent="north",
+    )
     tool.add_objects("bi_card", [{"id": 3}], parent="gone")
     first, without_query = rows_of(card_repoint(spark, tool.path, warehouse.root))
     assert json.loads(first[3]) == query(100, 50, 123)
     assert first[4:] == ([50, 77], [5, 123, 1234], 3)
     assert without_query == (2, "north", 100, None, [], [], 0)
-    assert bodies(warehouse.table("repointed_cards"), "card_id")[1] == {"id": 1, "database_id": 100, "dataset_query": query(100, 50, 123)}
-    assert rows_of(warehouse.table("unmapped_card_ids").read(), "kind", "unmapped_id") == [("field", 5), ("field", 1234), ("table", 77)]
+    assert bodies(warehouse.table("repointed_cards"), "card_id")[1] == {
+        "id": 1,
+        "database_id": 100,
+        "dataset_query": query(100, 50, 123),
+    }
+    assert rows_of(warehouse.table("unmapped_card_ids").read(), "kind", "unmapped_id") == [
+        ("field", 5),
+        ("field", 1234),
+        ("table", 77),
+    ]
     assert rows_of(card_field_usage(spark, tool.path)) == [(1, 5, 1, True), (1, 12, 3, True), (1, 1234, 1, False)]
 
 
@@ -71,9 +114,17 @@ def test_repointed_sample_cards_equal_a_walk_of_their_queries(spark, samples):
     repointed = card_repoint(spark, source_dir)
     assert_matches_sql(repointed.drop("dataset_query"), duckdb_sql.REPOINTED_CARD_IDS, source_dir)
 
-    tables = {(r["client"], r["old_table_id"]): r["new_table_id"] for r in run_sql(duckdb_sql.TABLE_CROSSWALK, source_dir).to_pylist()}
-    fields = {(r["client"], r["old_field_id"]): r["new_field_id"] for r in run_sql(duckdb_sql.FIELD_CROSSWALK, source_dir).to_pylist()}
-    landed = run_sql("SELECT body FROM api_objects WHERE kind = 'bi_card' AND json_valid(body) ORDER BY seq", source_dir)
+    tables = {
+        (r["client"], r["old_table_id"]): r["new_table_id"]
+        for r in run_sql(duckdb_sql.TABLE_CROSSWALK, source_dir).to_pylist()
+    }
+    fields = {
+        (r["client"], r["old_field_id"]): r["new_field_id"]
+        for r in run_sql(duckdb_sql.FIELD_CROSSWALK, source_dir).to_pylist()
+    }
+    landed = run_sql(
+        "SELECT body FROM api_objects WHERE kind = 'bi_card' AND json_valid(body) ORDER BY seq", source_dir
+    )
     originals = {card.get("id"): card for card in map(json.loads, landed["body"].to_pylist())}
 
     def walk(node, client: str, key: str | None = None):
@@ -129,7 +180,9 @@ def test_alert_addresses_resolve_to_the_latest_user(spark, tool, warehouse):
 
 
 def test_provisioning_makes_deep_localised_copies(spark, tool, warehouse):
-    tool.add_objects("bi_card", [{"id": n, "name": f"Card {n}", "dataset_query": {"tags": [field(12)]}} for n in (1, 2)])
+    tool.add_objects(
+        "bi_card", [{"id": n, "name": f"Card {n}", "dataset_query": {"tags": [field(12)]}} for n in (1, 2)]
+    )
     tiles = {1: [tile(1, 1, 12), tile(1, 1)], 2: [tile(2, 1), tile(404, 1)], 3: [tile(1, 1), tile(2, 2)]}
     tool.add_objects("bi_dashboard", [{"id": n, "dashcards": placed} for n, placed in tiles.items()])
     offered = [("global", "nl", 1), ("global", "fr", 2), ("local", "fr", 3), ("alert", "fr", 2)]

@@ -25,14 +25,25 @@ def filter_table(warehouse, client: str):
 
 
 def test_answers_are_joined_in_order_of_entry(spark, landing, answer):
-    answer(("s", 1, 9, "Late", "last"), ("s", 1, 2, "B", "é"), ("s", 1, 2, "A", "z"), ("s", 1, 2, "A", "z"), ("s", 1, 1, None, ""))
+    answer(
+        ("s", 1, 9, "Late", "last"),
+        ("s", 1, 2, "B", "é"),
+        ("s", 1, 2, "A", "z"),
+        ("s", 1, 2, "A", "z"),
+        ("s", 1, 1, None, ""),
+    )
     answer(("s", 2, 1, None, None), (None, 1, 1, "Q", "no session"), ("s", None, 1, "Q", "no position"))
-    assert [row[3:] for row in rows_of(answers_concat(spark, landing.path))] == [(1, "A", " z z é last", 5), (2, None, None, 0)]
+    assert [row[3:] for row in rows_of(answers_concat(spark, landing.path))] == [
+        (1, "A", " z z é last", 5),
+        (2, None, None, 0),
+    ]
 
 
 def test_filter_tables_take_their_columns_from_the_data(spark, landing, warehouse, answer):
     landing.add("tenants", [{"client": "north", "questionnaire_ids": [1, 2]}])
-    answer(("s", 1, 1, LONG_TITLE, "Oui"), ("s", 1, 2, "Edited", "Non"), ("t", 10, 3, "Z", "NaN"), ("t", 2, 4, "A", None))
+    answer(
+        ("s", 1, 1, LONG_TITLE, "Oui"), ("s", 1, 2, "Edited", "Non"), ("t", 10, 3, "Z", "NaN"), ("t", 2, 4, "A", None)
+    )
     answer(("u", 3, 5, "Free text", "ignored"), question_type="long_answer")
     filter_table(warehouse, "north").write(spark.range(1))
 
@@ -57,7 +68,13 @@ def test_filters_of_one_tenant(spark, landing, warehouse, answer):
 
 def test_checks_find_repeats_and_retitled_questions(spark, landing, answer):
     landing.add("tenants", [{"client": "north", "questionnaire_ids": [1, 2, 2, None]}, {"client": "south"}])
-    answer(("s", 1, 1, "Q", "a"), ("s", 1, 1, "Q", "a"), ("t", 1, 2, "q", "a"), ("u", 1, 3, None, "a"), (None, 2, 4, "R", "a"))
+    answer(
+        ("s", 1, 1, "Q", "a"),
+        ("s", 1, 1, "Q", "a"),
+        ("t", 1, 2, "q", "a"),
+        ("u", 1, 3, None, "a"),
+        (None, 2, 4, "R", "a"),
+    )
     assert rows_of(questionnaire_checks(spark, landing.path)) == [
         ("north", 1, "repeats", 5, 2, 2, 1, 1),
         ("north", 2, "empty", 0, 0, 0, 0, 0),

@@ -51,7 +51,17 @@ def test_bounded_identifier_shortens_only_long_names(check):
 
 
 def test_parse_date_accepts_one_format(check):
-    unreadable = ["2025-02-30", "2025-2-3", "31/01/2025", "2025-01-31 ", "2025-01-31\n", "0000-01-01", "False", "", None]
+    unreadable = [
+        "2025-02-30",
+        "2025-2-3",
+        "31/01/2025",
+        "2025-01-31 ",
+        "2025-01-31\n",
+        "0000-01-01",
+        "False",
+        "",
+        None,
+    ]
     check(dates.parse_date, {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(unreadable)})
 
 
@@ -81,7 +91,12 @@ def test_minute_of_is_not_moved_by_daylight_saving(check):
 
 def test_within_days_excludes_the_next_midnight(check):
     day, midnight, tick = date(2025, 5, 1), datetime(2025, 5, 1), timedelta(microseconds=1)
-    cases = {midnight - tick: False, midnight: True, midnight + timedelta(1) - tick: True, midnight + timedelta(1): False}
+    cases = {
+        midnight - tick: False,
+        midnight: True,
+        midnight + timedelta(1) - tick: True,
+        midnight + timedelta(1): False,
+    }
     check(lambda _: dates.within_days("x", day, day), cases, "timestamp_ntz")
     with pytest.raises(ValueError, match="lies after"):
         dates.within_days("x", day, day - timedelta(1))
@@ -119,7 +134,9 @@ def test_strict_readers_give_null_for_every_other_kind(check, reader, fitting):
 
 
 def test_text_of_a_non_string_is_its_compact_json(check):
-    check(lambda x: variants.as_text(variants.parse(x)), {'"a"': "a", '[1, "é"]': '[1,"é"]', "true": "true", "null": None})
+    check(
+        lambda x: variants.as_text(variants.parse(x)), {'"a"': "a", '[1, "é"]': '[1,"é"]', "true": "true", "null": None}
+    )
 
 
 def test_with_members_sets_members_of_objects_only(check):

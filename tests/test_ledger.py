@@ -19,11 +19,19 @@ JANUARY, FEBRUARY = (f"2025-10-15_for_2025-0{month}_output_invoices.csv" for mon
 def bill(landing):
     accounts = {1: "411100 Clients (copie)\xa0(copie)", 2: "706000", 3: "445 TVA due (Copie)", 4: None}
     amounts = {1: (12_000_000.5, 0.0), 2: (None, 0.125), 3: (-0.125, None), 4: (9.0, 0.0)}
-    lines = [{"id": n, "account_id": {"name": name}, "debit": amounts[n][0], "credit": amounts[n][1]} for n, name in accounts.items()]
+    lines = [
+        {"id": n, "account_id": {"name": name}, "debit": amounts[n][0], "credit": amounts[n][1]}
+        for n, name in accounts.items()
+    ]
     landing.add("invoice_lines", lines)
 
     def land(*invoices: dict) -> None:
-        usual = {"move_type": "out_invoice", "partner_id": {"name": "Town"}, "invoice_date": "2025-01-31", "line_ids": [2]}
+        usual = {
+            "move_type": "out_invoice",
+            "partner_id": {"name": "Town"},
+            "invoice_date": "2025-01-31",
+            "line_ids": [2],
+        }
         landing.add("invoices", [{"name": f"N{invoice['id']}", **invoice} for invoice in invoices], **usual)
 
     return land
@@ -38,11 +46,19 @@ def exported_files(warehouse) -> dict[str, list[list[str]]]:
 
 
 def test_one_file_per_month(spark, landing, warehouse, bill):
-    bill({"id": 1, "line_ids": [1, 2, 2, 4, 99, None]}, {"id": 2, "move_type": "out_refund", "invoice_date": "2025-02-01", "line_ids": [3]})
+    bill(
+        {"id": 1, "line_ids": [1, 2, 2, 4, 99, None]},
+        {"id": 2, "move_type": "out_refund", "invoice_date": "2025-02-01", "line_ids": [3]},
+    )
     assert ledger_export(spark, landing.path, warehouse.root).count() == 4
     revenue = ["VTE", "31/01/2025", "N1", "706000", "706000", "Facture - Town", "", "0.125"]
     assert exported_files(warehouse) == {
-        JANUARY: [HEADER, ["VTE", "31/01/2025", "N1", "411100", "Town", "Facture - Town", "12000000.5", "0.0"], revenue, revenue],
+        JANUARY: [
+            HEADER,
+            ["VTE", "31/01/2025", "N1", "411100", "Town", "Facture - Town", "12000000.5", "0.0"],
+            revenue,
+            revenue,
+        ],
         FEBRUARY: [HEADER, ["VTE", "01/02/2025", "N2", "445", "TVA due (Copie)", "Avoir - Town", "-0.125", ""]],
     }
 
@@ -74,13 +90,17 @@ def test_each_invoice_gets_the_first_reason_that_applies(spark, landing, warehou
     }
     bill(*[{"id": number, **invoice} for number, invoice in enumerate(outcomes.values())])
     flags = list(enumerate([True, True, None, None, False, None, True]))
-    assert rows_of(invoice_mark_exported(spark, landing.path, warehouse.root), "id", "outcome") == list(enumerate(outcomes))
+    assert rows_of(invoice_mark_exported(spark, landing.path, warehouse.root), "id", "outcome") == list(
+        enumerate(outcomes)
+    )
     assert rows_of(warehouse.table("invoices").read(), "id", "is_csv_generated") == flags
 
     ledger_export(spark, landing.path, warehouse.root)
     marked = warehouse.table("invoices").read()
     assert rows_of(marked, "id", "is_csv_generated") == flags
-    assert rows_of(marked.drop("is_csv_generated")) == rows_of(read_source(spark, landing.path, "invoices").drop("is_csv_generated"))
+    assert rows_of(marked.drop("is_csv_generated")) == rows_of(
+        read_source(spark, landing.path, "invoices").drop("is_csv_generated")
+    )
     assert rows_of(warehouse.table("unexportable_invoices").read(), "obstacle") == [("bad_date",), ("no_partner",)]
 
     Table(spark, f"{landing.path}/invoices.parquet").write(marked)
@@ -106,8 +126,16 @@ def test_nothing_is_marked_if_the_files_cannot_be_written(spark, landing, wareho
 
 
 def test_half_cents_go_away_from_zero(spark, landing, bill):
-    bill({"id": 1, "line_ids": [2, 2, 3, 4, 99, None]}, {"id": 2, "line_ids": None}, {"id": 3, "invoice_date": "2025-03-01"})
-    assert rows_of(invoice_balance_check(spark, landing.path)) == [(1, 5, 1, 1, -39), (2, 0, 0, 0, 0), (3, 1, 0, 0, -13)]
+    bill(
+        {"id": 1, "line_ids": [2, 2, 3, 4, 99, None]},
+        {"id": 2, "line_ids": None},
+        {"id": 3, "invoice_date": "2025-03-01"},
+    )
+    assert rows_of(invoice_balance_check(spark, landing.path)) == [
+        (1, 5, 1, 1, -39),
+        (2, 0, 0, 0, 0),
+        (3, 1, 0, 0, -13),
+    ]
     assert rows_of(ledger_account_totals(spark, landing.path)) == [
         ("445", "2025-01", 1, -13, 0, -13),
         ("706000", "2025-01", 2, 0, 26, -26),

@@ -62,6 +62,9 @@ def test_blank_accounts_are_scored_even_without_labels(spark, landing):
 def test_median_delay_counts_only_spam_reported_after_sign_up(spark, landing):
     created = datetime(2025, 3, 9)
     delays = [(True, 179), (True, 600), (True, -1), (False, 1), (None, 1)]
-    accounts = [{"id": n, "spam": spam, "spam_reported_at": created + timedelta(minutes=m)} for n, (spam, m) in enumerate(delays)]
+    accounts = [
+        {"id": n, "spam": spam, "spam_reported_at": created + timedelta(minutes=m)}
+        for n, (spam, m) in enumerate(delays)
+    ]
     landing.add("platform_users", accounts, client="north", created_at=created)
     assert rows_of(moderation_overview(spark, landing.path))[0][2:] == (5, 1, 3, 3, None, 2)

@@ -32,7 +32,9 @@ def test_upsert_is_a_dictionary_update_and_can_be_repeated(spark, stored, incomi
 
 
 def test_latest_keeps_the_whole_last_row_nulls_included(spark):
-    rows = literal_frame(spark, [("a", 1, "x"), ("a", 3, None), (None, 2, "y"), (None, 0, "z")], "k string, seq int, v string")
+    rows = literal_frame(
+        spark, [("a", 1, "x"), ("a", 3, None), (None, 2, "y"), (None, 0, "z")], "k string, seq int, v string"
+    )
     assert rows_of(latest(rows, ["k"])) == [(None, 2, "y"), ("a", 3, None)]
 
 
@@ -50,7 +52,11 @@ def test_union_and_conform_match_columns_by_name(spark):
     drifted = literal_frame(spark, [("7", 1, "dropped")], "Count string, id int, extra string")
     conformed = conform(drifted, "id bigint, count bigint, host string, note string", {"host": ""})
     assert rows_of(conformed) == [(1, 7, "", None)]
-    assert rows_of(union_all([spark.range(1), conformed, spark.range(2, 3)]), "id", "count") == [(0, None), (1, 7), (2, None)]
+    assert rows_of(union_all([spark.range(1), conformed, spark.range(2, 3)]), "id", "count") == [
+        (0, None),
+        (1, 7),
+        (2, None),
+    ]
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -85,7 +91,9 @@ def test_percentile_is_the_nearest_rank(spark, percent):
 
 def distances(spark, links: list[tuple[int, int]]) -> dict[int, int]:
     """Run the operator on links whose negative targets do not exist."""
-    frame = literal_frame(spark, [(node, target, target < 0) for node, target in links], "node int, target int, broken boolean")
+    frame = literal_frame(
+        spark, [(node, target, target < 0) for node, target in links], "node int, target int, broken boolean"
+    )
     return dict(chains.distance_to_broken_link(frame).collect())
 
 

@@ -43,7 +43,9 @@ def test_cells_are_typed_and_misfits_become_null(spark, landing):
 
 
 def test_dump_writes_link_and_empty_tables_and_reports(spark, document, warehouse):
-    summary = sheet_dump_document(spark, document.path, warehouse.root, document="club", prefix="c", explode=["People.friends"])
+    summary = sheet_dump_document(
+        spark, document.path, warehouse.root, document="club", prefix="c", explode=["People.friends"]
+    )
     assert rows_of(summary) == [
         ("c_idle_2", ["id"], 0, 0, 0),
         ("c_people", ["boss", "friends", "id"], 3, 1, 1),
@@ -104,14 +106,19 @@ def test_gates_let_clean_data_pass(spark, landing):
 def test_listings_of_any_shape(spark, landing, caplog):
     landing.add_objects("sheet_tables", [["Stale"], [{"id": 5, "name": "É b"}, 7, "", {"id": None}, "É b"]], parent="d")
     landing.add_objects("sheet_tables", [["Stale"], {"tables": "none"}], parent="broken")
-    assert rows_of(metadata.sheet_table_list(spark, landing.path)) == [("d", 1, "É b", "d_é_b"), ("d", 2, "É b", "d_é_b")]
+    assert rows_of(metadata.sheet_table_list(spark, landing.path)) == [
+        ("d", 1, "É b", "d_é_b"),
+        ("d", 2, "É b", "d_é_b"),
+    ]
     assert "document broken" in caplog.text
 
 
 def test_numeric_coercion(spark, landing):
     numeric = {" 42 ": 42.0, "+7": 7.0, "007": 7.0, "1e3": 1000.0, ".5": 0.5, "5.": 5.0}
     other = dict.fromkeys(["", "12,5", "1 200", "3d", "NaN", "Infinity", "1e999", "\t1", "1\n", "٣", "."])
-    landing.add_records("d", "T", [(1, {text: text for text in numeric | other}), (2, '{"t":true,"l":[1],"big":1e999}')])
+    landing.add_records(
+        "d", "T", [(1, {text: text for text in numeric | other}), (2, '{"t":true,"l":[1],"big":1e999}')]
+    )
     coerced = cells.sheet_numeric_coercion(spark, landing.path)
     assert dict(rows_of(coerced, "column_id", "value")) == numeric | other | {"t": 1.0, "l": None, "big": None}
     with pytest.raises(JOB_FAILURES, match="is not numeric"):
@@ -126,5 +133,16 @@ def test_quarantine_follows_chains_across_tables_and_spares_cycles(spark, landin
     landing.add_records("d", "A", lost + sound)
     landing.add_records("d", "B", [(1, {"x": "4"}), (2, {"x": 1})])
     set_aside = integrity.sheet_cascade_quarantine(spark, landing.path, warehouse.root)
-    assert [row[1:] for row in rows_of(set_aside)] == [("A", 1, 1), ("A", 2, 2), ("A", 3, 3), ("A", 4, 3), ("B", 1, 4), ("B", 2, 2)]
-    assert rows_of(spark.read.parquet(f"{warehouse.root}/checked_records/status=remaining"), "record_id") == [(5,), (6,), (7,)]
+    assert [row[1:] for row in rows_of(set_aside)] == [
+        ("A", 1, 1),
+        ("A", 2, 2),
+        ("A", 3, 3),
+        ("A", 4, 3),
+        ("B", 1, 4),
+        ("B", 2, 2),
+    ]
+    assert rows_of(spark.read.parquet(f"{warehouse.root}/checked_records/status=remaining"), "record_id") == [
+        (5,),
+        (6,),
+        (7,),
+    ]

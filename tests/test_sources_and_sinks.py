@@ -23,7 +23,9 @@ from tests.support import rows_of
 def test_verification_names_missing_and_retyped_columns(spark, tmp_path):
     lines = literal_frame(spark, [("1", "x")], "id string, name string")
     lines.write.parquet(str(tmp_path / "invoice_lines.parquet"))
-    with pytest.raises(SourceSchemaError, match="id should be bigint but is string; debit should be double but is missing"):
+    with pytest.raises(
+        SourceSchemaError, match="id should be bigint but is string; debit should be double but is missing"
+    ):
         verify_sources(spark, str(tmp_path), "invoice_lines")
 
 
@@ -43,16 +45,23 @@ def test_tenant_folders_are_united_by_name(spark, tmp_path):
 def test_tenant_sources_may_have_any_format(spark, tmp_path):
     (tmp_path / "north_db.csv").write_text("visits,id\n4,1\n")
     (tmp_path / "south_db.csv").write_text("id\n")
-    tenants = literal_frame(spark, [("north", "north_db"), ("south", "south_db")], "client string, database_name string")
+    tenants = literal_frame(
+        spark, [("north", "north_db"), ("south", "south_db")], "client string, database_name string"
+    )
     united = read_tenant_sources(
-        tenants, lambda tenant: spark.read.csv(f"{tmp_path}/{tenant.database_name}.csv", header=True), "id int, visits int"
+        tenants, lambda tenant: spark.read.csv(
+            f"{tmp_path}/{tenant.database_name}.csv", header=True
+        ), "id int, visits int"
     )
     assert rows_of(united) == [("north", 1, 4)]
 
 
 def test_questionnaire_ids_default_to_none(spark):
     tenants = literal_frame(spark, [("north",), ("south",)], "client string")
-    assert rows_of(with_questionnaire_ids(tenants, '{"north": [9, 2], "gone": [1]}')) == [("north", [9, 2]), ("south", [])]
+    assert rows_of(with_questionnaire_ids(tenants, '{"north": [9, 2], "gone": [1]}')) == [
+        ("north", [9, 2]),
+        ("south", []),
+    ]
 
 
 def test_write_modes(spark, warehouse):
@@ -82,7 +91,9 @@ def keyed(spark, warehouse):
 def test_upsert_rewrites_only_the_partitions_it_touches(keyed, warehouse):
     january = Path(warehouse.path("usage")) / "partition_month=2025-01-01"
     files_before = set(january.iterdir())
-    assert keyed.table.upsert(keyed.frame((date(2025, 2, 1), None, 20), (date(2025, 2, 2), "b", 4))) == [date(2025, 2, 1)]
+    assert keyed.table.upsert(keyed.frame((date(2025, 2, 1), None, 20), (date(2025, 2, 2), "b", 4))) == [
+        date(2025, 2, 1)
+    ]
     assert keyed.table.upsert(keyed.frame()) == []
     assert rows_of(keyed.table.read(), "calls") == [(1,), (3,), (4,), (20,)]
     assert set(january.iterdir()) == files_before
@@ -98,7 +109,11 @@ def test_a_failed_upsert_changes_nothing(keyed):
 def test_names_from_data_stay_inside_the_warehouse(spark, warehouse):
     warehouse.publish("../été *", spark.range(1))
     assert warehouse.names() == ["../été *"]
-    for refused in (lambda: warehouse.path(".."), lambda: warehouse.archive("/elsewhere"), lambda: Warehouse(spark, "")):
+    for refused in (
+        lambda: warehouse.path(".."),
+        lambda: warehouse.archive("/elsewhere"),
+        lambda: Warehouse(spark, ""),
+    ):
         with pytest.raises(ValueError):
             refused()
 

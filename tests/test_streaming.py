@@ -26,7 +26,9 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("stream", "statement", "source"), STREAMS, ids=[stream.__name__ for stream, *_ in STREAMS])
-def test_shuffled_arrivals_with_a_stop_and_a_replayed_batch(spark, samples, landing, warehouse, tmp_path, stream, statement, source):
+def test_shuffled_arrivals_with_a_stop_and_a_replayed_batch(
+    spark, samples, landing, warehouse, tmp_path, stream, statement, source
+):
     def sample(name: str) -> list[dict]:
         return pq.read_table(samples / "sf0.001" / f"{name}.parquet").to_pylist()
 

@@ -22,7 +22,12 @@ def payloads(rows) -> list:
 
 def test_known_prospects_match_whatever_their_case_and_padding(spark, landing):
     landing.add_records("sync", "Prospects", [(1, STORED_ADA), (2, STORED_ADA)])
-    users = [ADA | {"email": "\tADA@x.example\xa0"}, ADA | {"lastName": ""}, ADA | {"lastName": " "}, ADA | {"firstName": "Adà"}]
+    users = [
+        ADA | {"email": "\tADA@x.example\xa0"},
+        ADA | {"lastName": ""},
+        ADA | {"lastName": " "},
+        ADA | {"firstName": "Adà"},
+    ]
     landing.add_objects("identity_user", [*users, "[]", None])
     assert rows_of(new_prospects(spark, landing.path), "prenom", "nom") == [("ada", ""), ("ada", ""), ("adà", None)]
 
@@ -55,9 +60,15 @@ def test_notes_edited_between_runs_are_kept(spark, landing, warehouse):
 def test_articles_of_one_collection_are_upserted(spark, landing, warehouse):
     landing.add_objects("help_category", [{"id": "c", "name": "Old"}, {"id": "c", "name": "Start"}], parent="faq")
     landing.add_objects("help_category", [{"id": "other", "name": "Hidden"}], parent="internal")
-    landing.add_objects("help_article", [{"id": "1", "status": "published"}, {"id": "2"}, {"name": "no id"}], parent="c")
+    landing.add_objects(
+        "help_article", [{"id": "1", "status": "published"}, {"id": "2"}, {"name": "no id"}], parent="c"
+    )
     landing.add_objects("help_article", [{"id": "1", "status": "draft"}], parent="other")
-    stored = [{"article_id": "2", "published": True, "notes": "n"}, {"article_id": "3", "category": "Kept"}, {"notes": "x"}]
+    stored = [
+        {"article_id": "2", "published": True, "notes": "n"},
+        {"article_id": "3", "category": "Kept"},
+        {"notes": "x"},
+    ]
     landing.add_records("sync", "Articles", enumerate(stored))
     synced = help_articles_sync(spark, landing.path, warehouse.root, collection="faq")
     assert rows_of(synced, "article_id", "category", "published", "notes") == [
@@ -71,7 +82,12 @@ def test_articles_of_one_collection_are_upserted(spark, landing, warehouse):
 
 def test_proposals_go_out_whole_in_batches(spark, landing, warehouse):
     body = 'line "one"\n🌍 ' * 500
-    landing.add("platform_records", [{"id": n, "body": body if n == 0 else None} for n in range(2500)], client="north", kind="proposal")
+    landing.add(
+        "platform_records",
+        [{"id": n, "body": body if n == 0 else None} for n in range(2500)],
+        client="north",
+        kind="proposal",
+    )
     landing.add("platform_records", [{"client": "south", "kind": "proposal", "id": 9999}])
     run_time = datetime(2025, 3, 9, 2, 30, 0, 5000)
     for _ in range(2):
@@ -100,11 +116,18 @@ def test_image_names_and_versions(spark, landing):
         None: ("", ""),
     }
     landing.add("deployments", [{"spec": {"image": image}, "status": {"version": ""}} for image in images])
-    assert [row[1:] for row in rows_of(deployment_flatten(spark, landing.path), "seq", "image", "version")] == list(images.values())
+    assert [row[1:] for row in rows_of(deployment_flatten(spark, landing.path), "seq", "image", "version")] == list(
+        images.values()
+    )
 
 
 def test_the_last_ready_condition_counts_and_missing_parts_get_defaults(spark, landing):
-    conditions = [{"type": "Ready", "status": "True"}, {"type": "Ready", "message": "m"}, None, {"type": "ready", "status": "x"}]
+    conditions = [
+        {"type": "Ready", "status": "True"},
+        {"type": "Ready", "message": "m"},
+        None,
+        {"type": "ready", "status": "x"},
+    ]
     landing.add("deployments", [{}, {"status": {"conditions": conditions}}])
     assert rows_of(deployment_flatten(spark, landing.path).drop("seq", "polled_at")) == [
         ("", "", "", "Unknown", "", "", "", ""),
@@ -114,9 +137,18 @@ def test_the_last_ready_condition_counts_and_missing_parts_get_defaults(spark, l
 
 def test_inventory_sync_records_announces_and_keeps_unpolled_platforms(spark, landing, warehouse):
     stored = {"same": " 1", "bumped": "1", "blank": None, "gone": "1"}
-    landing.add_records("sync", "Platforms", enumerate({"namespace": "n", "name": k, "version": v, "notes": k} for k, v in stored.items()))
+    landing.add_records(
+        "sync",
+        "Platforms",
+        enumerate({"namespace": "n", "name": k, "version": v, "notes": k} for k, v in stored.items()),
+    )
     ready = [{"type": "Ready", "status": "True", "last_transition_time": "2025-10-01T23:30:00-05:00"}]
-    poll = [platform("same\t", "1", 15), platform("bumped", "2", 15, conditions=ready), platform("blank", "1", 15), platform("fresh", None, 15)]
+    poll = [
+        platform("same\t", "1", 15),
+        platform("bumped", "2", 15, conditions=ready),
+        platform("blank", "1", 15),
+        platform("fresh", None, 15),
+    ]
     landing.add("deployments", [*poll, platform("earlier poll", "1")])
     messages = payloads(version_changes(spark, landing.path))
 
@@ -145,7 +177,10 @@ def test_an_unreadable_inventory_counts_as_empty(spark, landing):
 
 def test_history_keeps_the_latest_of_equal_changes_in_a_minute(spark, landing, warehouse):
     landing.add_records("sync", "Platforms", [(1, {"namespace": "n", "name": "app", "version": "1"})])
-    flapping = [platform("app", version, second=second) | {"spec": {"host": str(second)}} for second, version in enumerate("12122")]
+    flapping = [
+        platform("app", version, second=second) | {"spec": {"host": str(second)}}
+        for second, version in enumerate("12122")
+    ]
     landing.add("deployments", flapping)
     for _ in range(2):
         history = version_history(spark, landing.path, warehouse.root)

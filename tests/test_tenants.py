@@ -53,7 +53,9 @@ def test_ids_mean_nothing_outside_their_tenant(spark, landing):
     acts = [{"client": "north", "participation_id": None}, {"client": "south"}, {"client": "east"}]
     landing.add("participations", acts, user_id=1, component_id=5, participation_id=1)
     assert rows_of(aggregates.aggregate_by_participating_users(spark, landing.path)) == [("north", 1, 0)]
-    assert rows_of(aggregates.aggregate_by_participations(spark, landing.path)) == [("north", None, None, "Parks", 0, 1)]
+    assert rows_of(aggregates.aggregate_by_participations(spark, landing.path)) == [
+        ("north", None, None, "Parks", 0, 1)
+    ]
 
 
 def test_every_tenant_with_initiatives_gets_one_marker(spark, landing):
@@ -68,7 +70,9 @@ def test_growth_counts_sign_up_months_and_the_calendar_counts_all(spark, landing
     months = [month_start(date(2025, 10, 1), -back) for back in range(15) if back not in (3, 4)]
     created = [datetime(month.year, month.month, 9) for month in months] + [None]
     landing.add("platform_users", [{"id": n, "created_at": at} for n, at in enumerate(created)], client="north")
-    assert rows_of(aggregates.aggregate_by_users_growth(spark, landing.path)) == [("north", datetime(2025, 10, 1), 13, 1)]
+    assert rows_of(aggregates.aggregate_by_users_growth(spark, landing.path)) == [
+        ("north", datetime(2025, 10, 1), 13, 1)
+    ]
     calendar = rows_of(insights.users_growth_calendar(spark, landing.path, run_date=date(2025, 11, 30)))
     assert calendar[-2:] == [("north", date(2025, 10, 1), 1, 13, 3), ("north", date(2025, 11, 1), 0, 13, 4)]
     assert len(calendar) == 16
@@ -109,7 +113,10 @@ def test_estimated_participants_are_close_for_a_large_tenant(spark, landing):
 
 @pytest.fixture
 def night(landing):
-    landing.add("tenants", [{"client": "north", "questionnaire_ids": [1, 1, 2, None]}, {"client": "south", "questionnaire_ids": [1]}])
+    landing.add(
+        "tenants",
+        [{"client": "north", "questionnaire_ids": [1, 1, 2, None]}, {"client": "south", "questionnaire_ids": [1]}],
+    )
     # The last body is cut off on purpose, made up for this test.
     responses = [
         {"report": "pages", "body": [{"label": "/"}]},
@@ -120,7 +127,13 @@ def night(landing):
         {"report": "pages", "body": "[{", "client": "south"},
     ]
     landing.add("web_reports", responses, client="north", site_id=1, report_day=YESTERDAY)
-    answer = {"questionnaire_id": 1, "question_type": "single_option", "session_token": "s", "position": 1, "answer_id": 1}
+    answer = {
+        "questionnaire_id": 1,
+        "question_type": "single_option",
+        "session_token": "s",
+        "position": 1,
+        "answer_id": 1,
+    }
     landing.add("form_answers", [{"client": "north"}, {"client": "south"}], question_title="Q", answer="yes", **answer)
     return landing
 

@@ -33,7 +33,14 @@ def test_missing_keys_are_filled_in_before_grouping(spark, landing):
 def test_only_the_top_level_output_of_valid_json_is_a_verdict(spark, landing):
     verdicts = ['{"output":"spam"}', '{ "x": 1, "output" : "Not_Spam" }', '{"output":"\\u0053PAM"}']
     # Misspelt or broken on purpose, made up for this test.
-    others = ['{"output":" SPAM"}', '{"x":{"output":"SPAM"}}', '{"output":"SPAM"', "{'output':'SPAM'}", '["SPAM"]', None]
+    others = [
+        '{"output":" SPAM"}',
+        '{"x":{"output":"SPAM"}}',
+        '{"output":"SPAM"',
+        "{'output':'SPAM'}",
+        '["SPAM"]',
+        None,
+    ]
     landing.add("model_calls", [{"metadata": text} for text in verdicts + others], ts=NOON)
     assert rows_of(usage_backfill(spark, landing.path), "calls", "spam_calls", "not_spam_calls") == [(9, 2, 1)]
 
@@ -54,7 +61,9 @@ def test_maintenance_from_one_month_to_the_next(spark, landing, warehouse):
     usage_daily_maintenance(spark, landing.path, warehouse.root)
     assert logged(warehouse) == [(1, "2025_04"), (2, "2025_10"), (3, "default"), (4, "default")]
 
-    landing.add("model_calls", [{"call_id": 5, "ts": datetime(2025, 10, 31)}, {"call_id": 6, "ts": datetime(2025, 1, 1)}])
+    landing.add(
+        "model_calls", [{"call_id": 5, "ts": datetime(2025, 10, 31)}, {"call_id": 6, "ts": datetime(2025, 1, 1)}]
+    )
     usage = usage_daily_maintenance(spark, landing.path, warehouse.root, run_date=date(2025, 11, 1))
     assert logged(warehouse) == [(2, "2025_10"), (3, "2026_02"), (4, "default"), (5, "2025_10"), (6, "default")]
     assert rows_of(usage, "day", "calls") == [(NOON.date(), 1), (date(2025, 10, 31), 1)]
@@ -67,7 +76,9 @@ def test_routing_can_empty_the_default_partition_and_then_moves_nothing(spark, l
     assert rows_of(call_partition_routing(spark, landing.path, warehouse.root)) == first
     assert [row[1] for row in first] == [2, 0, 0, 0, 0]
     assert set(Path(warehouse.path("model_calls")).rglob("*.parquet")) == stored
-    assert rows_of(CallLog(warehouse).read().drop("partition_name")) == rows_of(spark.read.parquet(f"{landing.path}/model_calls.parquet"))
+    assert rows_of(CallLog(warehouse).read().drop("partition_name")) == rows_of(
+        spark.read.parquet(f"{landing.path}/model_calls.parquet")
+    )
 
 
 def test_retention_spares_the_cutoff_month_and_the_default_partition(spark, landing, warehouse):
@@ -82,11 +93,15 @@ def test_retention_spares_the_cutoff_month_and_the_default_partition(spark, land
 def test_estimated_latencies_lie_within_half_a_percent_of_their_rank(spark, samples):
     source_dir = str(samples / "sf0.1")
     exact = sorted(tuple(row.values()) for row in run_sql(duckdb_sql.SORTED_LATENCIES, source_dir).to_pylist())
-    for found, (*key, latencies) in zip(rows_of(costs.approx_latency_percentiles(spark, source_dir)), exact, strict=True):
+    for found, (*key, latencies) in zip(
+        rows_of(costs.approx_latency_percentiles(spark, source_dir)), exact, strict=True
+    ):
         count = len(latencies)
         assert list(found[:4]) == [*key, count]
         for share, estimate in zip((0.5, 0.95, 0.99), found[4:], strict=True):
-            lowest, highest = max(1, math.floor((share - 0.005) * count)), min(count, math.ceil((share + 0.005) * count))
+            lowest, highest = max(1, math.floor((share - 0.005) * count)), min(
+                count, math.ceil((share + 0.005) * count)
+            )
             assert latencies[lowest - 1] <= estimate <= latencies[highest - 1]
 
 

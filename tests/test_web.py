@@ -62,14 +62,22 @@ def test_a_very_deep_tree_is_flattened_whole(spark, landing, respond):
 
 
 def test_report_tables_have_their_own_typed_lower_case_columns(respond, load):
-    respond({"nb_visits": "5", "Rate": 0.5, "Search": {"Top": {"n": 1}, "none": {}}, "hours": [8], "ok": True}, report="visits")
-    respond([{"label": "/", "URL": None, "url": "/a", "date": "today", "goals": {"g": 1}, "subtable": [{"unset": None}]}])
+    respond(
+        {"nb_visits": "5", "Rate": 0.5, "Search": {"Top": {"n": 1}, "none": {}}, "hours": [8], "ok": True},
+        report="visits",
+    )
+    respond(
+        [{"label": "/", "URL": None, "url": "/a", "date": "today", "goals": {"g": 1}, "subtable": [{"unset": None}]}]
+    )
     store = load(TUESDAY)
     visits, pages = store.read("visits"), store.read("pages")
     assert own_columns(visits) == {"hours": "string", "ok": "boolean", "rate": "double", "search.top.n": "bigint"}
     assert rows_of(visits, "nb_visits", "hours", "ok", "rate", "`search.top.n`") == [(5, "[8]", True, 0.5, 1)]
     assert own_columns(pages) == {"member_date": "string", "unset": "string", "url": "string"}
-    assert rows_of(pages, "entry_path", "sub_type", "url", "date") == [("1", None, "/a", TUESDAY), ("1.1", "/", None, TUESDAY)]
+    assert rows_of(pages, "entry_path", "sub_type", "url", "date") == [
+        ("1", None, "/a", TUESDAY),
+        ("1.1", "/", None, TUESDAY),
+    ]
     assert store.read("never loaded").isEmpty()
 
 
@@ -136,7 +144,18 @@ def test_gaps_are_runs_of_missing_and_failed_days(spark, landing, respond):
 
 
 def test_a_week_is_compared_only_with_the_week_before(spark, landing, respond):
-    for day, visits in {date(2025, 9, 15): 9, date(2025, 9, 29): 0, date(2025, 10, 12): 4, MONDAY: 5, TUESDAY: 1}.items():
+    for day, visits in {
+        date(2025, 9, 15): 9,
+        date(2025, 9, 29): 0,
+        date(2025, 10, 12): 4,
+        MONDAY: 5,
+        TUESDAY: 1,
+    }.items():
         respond({"nb_visits": visits}, report="visits", day=day)
     weeks = reports.weekly_visit_change(spark, landing.path)
-    assert [row[2:] for row in rows_of(weeks)] == [(9, 1, None, None), (0, 1, None, None), (4, 1, 0, None), (6, 2, 4, 0.5)]
+    assert [row[2:] for row in rows_of(weeks)] == [
+        (9, 1, None, None),
+        (0, 1, None, None),
+        (4, 1, 0, None),
+        (6, 2, 4, 0.5),
+    ]
