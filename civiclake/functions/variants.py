@@ -5,12 +5,22 @@ Spark's ``variant`` type remembers whether a value was ``12``, ``12.0`` or ``"12
 where a cast would convert it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civiclake.functions.text import quoted
+
 OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
 
+_STRICT_SYNTAX = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
+
 
 def parse(text: Column | str, shape: str = "variant") -> Column:
     """Parse JSON text into ``shape``; null if the text is invalid or has another shape.
@@ -18,9 +28,35 @@ def parse(text: Column | str, shape: str = "variant") -> Column:
     Within a struct shape, a ``string`` member reads like ``as_text``, and a ``variant`` member is
     left for one of the strict readers.
     """
-    # Spark stops reading after the first value. Inside an object, trailing text is an error.
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$.value", shape)
+    # Spark stops reading after the first value. Inside a larger document, trailing text is an error.
+    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
+    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].value", shape)
+
+
+def parse_members(text: Column | str, members: Mapping[str, str]) -> Column:
+    """A one-row generator of the named members of a JSON object, as a struct; null for any other text.
+
+    Each member is read as ``string`` or as ``variant``. The others are skipped rather than built, and
+    an object that is read as ``string`` keeps the order of its members, which a variant does not.
+    """
+    fields = ", ".join(f"{quoted(name)}: {data_type}" for name, data_type in members.items())
+    schema = f"value struct<{fields}>, is_whole boolean, unreadable string"
+    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"is_whole":true}'))
+    parsed = F.array(F.from_json(enclosed, schema, _STRICT_SYNTAX))
+    return F.explode(F.transform(parsed, lambda it: F.when(it["is_whole"] & F.isnull(it["unreadable"]), it["value"])))
+
+
+def member_text(text: Column | str, name: str) -> Column:
+    """One top-level member of a JSON object, read like ``as_text``; meant for the largest tables.
+
+    A short, flat object of plain words is valid JSON by its form alone. A pattern reads it three times
+    as fast as the parser, which gets every other text.
+    """
+    plain = r'[\w .-]*+'
+    other = rf'"(?!{name}")\w++": ?"{plain}"'
+    flat_object = rf'^\{{(?:{other}, ?){{0,8}}+"{name}": ?"({plain})"(?:, ?{other}){{0,8}}+\}}\z'
+    word = F.regexp_extract_all(text, F.lit(flat_object), 1)
+    return F.coalesce(F.get(word, 0), parse(text, f"struct<{name}: string>")[name])
 
 
 def parse_once(text: Column | str, shape: str = "variant") -> Column:
@@ -42,6 +78,10 @@ def is_absent(value: Column) -> Column:
     return F.isnull(value) | F.is_variant_null(value)
 
 
+def is_object(value: Column) -> Column:
+    return F.isnotnull(as_shape(value, "struct<>"))
+
+
 def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 

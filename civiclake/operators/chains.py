@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.sinks.scratch import checkpoint
+from civiclake.scratch import checkpoint
 
 
 def distance_to_broken_link(links: DataFrame) -> DataFrame:

@@ -47,12 +47,15 @@ def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_null_safe(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], incoming_keys: DataFrame | None = None
+) -> DataFrame:
     """Let the incoming rows of a key replace all its stored rows, and keep the other keys.
 
-    Columns that only one side has are null on the other.
+    Columns that only one side has are null on the other. ``incoming_keys`` spares computing the
+    incoming rows a second time for their keys.
     """
-    return union_all([without_keys_of(stored, incoming, keys), incoming])
+    return union_all([without_keys_of(stored, incoming if incoming_keys is None else incoming_keys, keys), incoming])
 
 
 def _values(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -18,8 +18,9 @@ def mark_percentile(
     Only the distinct values of a group meet in one task, never its rows, and ranks are compared in
     integers, free of rounding.
     """
-    by_value = Window.partitionBy(*keys).orderBy(value)
+    # With a hash in front, the sort tells groups apart by one number instead of by their texts.
+    by_value = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(value)
     counted = F.sum(F.when(F.isnotnull(value), F.col(count)))
     so_far = counted.over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = counted.over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return histogram.withColumn("reaches_percentile", so_far * 100 >= total * percent)
+    return histogram.repartition(*keys).withColumn("reaches_percentile", so_far * 100 >= total * percent)

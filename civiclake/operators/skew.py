@@ -1,13 +1,56 @@
-"""A join for hot keys that adaptive execution would not split."""
+"""Keeping all tasks busy: for inputs that come in few pieces, and for keys that hold many of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 250_000
+from civiclake.operators.bounded import literal_frame
+
+ROWS_PER_SHARD = 20_000
 MAX_HOT_KEYS = 10_000
 
+# A shard's worth of rows leaves this many in the sample, so a key of twice that size is all but sure to show.
+_SAMPLED_PER_SHARD = 25
+# Shards are hashed to tasks, and several per task even out the collisions.
+_SHARDS_PER_TASK = 4
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks costly work on a scan or checkpoint should get: one per split, and one per core at least."""
+    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Deal a small scan out to all cores ahead of costly work per row, such as parsing JSON.
+
+    A Parquet row group is read by one task, and a few megabytes of it can hold minutes of parsing.
+    A scan with more splits than there are cores is returned as it is, so large tables are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if task_count(rows) > cores else rows.repartition(cores, unique_column)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD) -> dict[int, int]:
+    """The keys with more rows than one shard should hold: their ``xxhash64`` and the shards they need.
+
+    The counts come from a sample, and at most the ``MAX_HOT_KEYS`` largest keys are fetched, so no key
+    that is left out holds more than a ten-thousandth of the rows. Callers use the answer only to decide
+    where rows are processed. It never changes a result.
+    """
+    fraction = min(1.0, _SAMPLED_PER_SHARD / rows_per_shard)
+    most_shards = _SHARDS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    largest = (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .agg(F.ceil(F.count("*") / (fraction * rows_per_shard)).alias("shards"))
+        .where("shards > 1")
+        .orderBy(F.desc("shards"))
+        .take(MAX_HOT_KEYS)
+    )
+    return {key.key_hash: min(key.shards, most_shards) for key in largest}
+
 
 def salted_join(
     rows: DataFrame,
@@ -15,7 +58,7 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    rows_per_shard: int = ROWS_PER_SHARD,
+    hot_keys: dict[int, int] | None = None,
 ) -> DataFrame:
     """A left or inner join that spreads the hot keys of ``rows`` over many tasks.
 
@@ -23,21 +66,20 @@ def salted_join(
     just aggregated by the join key does not. Nor does it notice a key whose input is small and whose
     output is large.
 
-    Here the rows are counted per key first. A hot key is cut into shards by a hash of ``spread_by``,
-    and only its rows in ``others`` are repeated, once per shard. What is broadcast is the list of hot
-    keys, at most ``MAX_HOT_KEYS`` long. All other keys join unsalted, so the result is that of a plain join.
+    A hot key is cut into shards by a hash of ``spread_by``, and only its rows in ``others`` are repeated,
+    once per shard. All other keys join unsalted, and without hot keys this is a plain join. Pass
+    ``hot_keys`` where something cheaper than ``rows`` can be sampled for them.
     """
-    keys = list(keys)
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.expr(f"int(ceil(count(*) / {rows_per_shard})) AS shards"))
-        .where("shards > 1")
-        .orderBy(F.desc("shards"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-    shards = F.expr("coalesce(shards, 1)")
-    salted = rows.join(hot_keys, keys, "left").withColumn("salt", F.pmod(F.hash(*spread_by), shards))
-    repeated = others.join(hot_keys, keys, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), shards - 1))
-    )
-    return salted.drop("shards").join(repeated.drop("shards"), [*keys, "salt"], how).drop("salt")
+    if hot_keys is None:
+        hot_keys = find_hot_keys(rows, keys)
+    if not hot_keys:
+        return rows.join(others, list(keys), how)
+    # At most MAX_HOT_KEYS rows of two numbers.
+    shard_counts = F.broadcast(literal_frame(rows.sparkSession, list(hot_keys.items()), "key_hash bigint, shards int"))
+
+    def with_shards(side: DataFrame) -> DataFrame:
+        return side.withColumn("key_hash", F.xxhash64(*keys)).join(shard_counts, "key_hash", "left").fillna(1, "shards")
+
+    salted = with_shards(rows).select(*rows.columns, F.pmod(F.hash(*spread_by), F.col("shards")).alias("salt"))
+    repeated = with_shards(others).select(*others.columns, F.expr("explode(sequence(0, shards - 1)) AS salt"))
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")

@@ -6,7 +6,7 @@ the table and no shuffle, however deep the deepest document is.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions import variants
@@ -29,19 +29,22 @@ def descend(roots: Column, children: Callable[[Column], Column], steps: Column)
     return F.flatten(F.aggregate(F.array_repeat(F.lit(0), steps), F.array(roots), add_level))
 
 
-def dotted_leaves(members: Column) -> Column:
-    """The ``(key, value)`` pairs of a map of variants, with nested objects dissolved into dotted keys.
+def explode_leaves(rows: DataFrame, members: str) -> DataFrame:
+    """Replace a map of variants by one row per leaf: the ``path`` of names that leads to it, and its ``value``.
 
-    Arrays are leaves, and empty objects give nothing.
+    Nested objects are dissolved. Arrays are leaves, and empty objects give nothing.
     """
 
-    def is_object(node: Column) -> Column:
-        return F.isnotnull(variants.as_shape(node["value"], variants.OBJECT))
-
     def children(node: Column) -> Column:
-        nested = variants.as_shape(node["value"], variants.OBJECT)
-        return F.map_entries(F.transform_keys(nested, lambda key, _: F.concat_ws(".", node["key"], key)))
-
-    roots = F.map_entries(members)
-    nodes = descend(roots, children, count_character(F.to_json(members), "{"))
-    return F.when(F.exists(roots, is_object), F.filter(nodes, lambda node: ~is_object(node))).otherwise(roots)
+        def child(member: Column) -> Column:
+            return F.struct(F.array_append(node["path"], member["key"]).alias("path"), member["value"].alias("value"))
+
+        return F.transform(F.map_entries(variants.as_shape(node["value"], variants.OBJECT)), child)
+
+    root = F.expr("array(struct(array(key) AS path, value))")
+    nodes = descend(root, children, count_character(F.to_json("value"), "{"))
+    leaves = F.filter(nodes, lambda node: ~variants.is_object(node["value"]))
+    others = [name for name in rows.columns if name != members]
+    return rows.select(*others, F.explode(members)).select(
+        *others, F.inline(F.when(variants.is_object(F.col("value")), leaves).otherwise(root))
+    )

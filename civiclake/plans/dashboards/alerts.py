@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from civiclake.functions import variants
 from civiclake.functions.text import match_key, or_empty
+from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
-from civiclake.sinks.scratch import checkpoint
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import objects_of_kind, read_source, verify_sources
 

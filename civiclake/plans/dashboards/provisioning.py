@@ -18,8 +18,8 @@ from civiclake.plans.dashboards.repoint import (
     with_body,
     with_tiles,
 )
+from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
-from civiclake.sinks.scratch import checkpoint
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source, verify_sources
 
@@ -107,7 +107,11 @@ def dashboard_provisioning(
         return warehouse.publish("cards", with_body(copied).select(*_COPY, "copy_id", "collection", "body", "unmapped"))
 
     alerts = feasible.where("role = 'alert'").selectExpr(
-        "client", "copy_id AS card_id", "user_ids", f"'{ALERT_SCHEDULE}' AS schedule", f"'{ALERT_TIME_ZONE}' AS time_zone"
+        "client",
+        "copy_id AS card_id",
+        "user_ids",
+        f"'{ALERT_SCHEDULE}' AS schedule",
+        f"'{ALERT_TIME_ZONE}' AS time_zone",
     )
     dashboards, cards, _ = run_concurrently(
         spark, [write_dashboards, write_cards, lambda: warehouse.publish("alerts", alerts)]

@@ -19,26 +19,33 @@ from civiclake.plans.dashboards.rewriting import (
     FIELD,
     TABLE,
     ascending_set,
+    distinct_mentions,
+    id_of,
     mentioned_ids,
     replace_mentions,
     with_replacements,
 )
+from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
-from civiclake.sinks.scratch import checkpoint
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import verify_sources
 
 
+def inspect_cards(cards: DataFrame) -> DataFrame:
+    """Add each card's ``dataset_query`` as compact JSON, and the ``mentions`` of tables and fields in it."""
+    query = F.expr("to_json(try_variant_get(doc, '$.dataset_query'))")
+    return cards.withColumn("dataset_query", query).withColumn("mentions", distinct_mentions("dataset_query"))
+
+
 def repoint_cards(cards: DataFrame, keys: Sequence[str], tables: DataFrame) -> DataFrame:
-    """Switch each card's ``doc`` to its ``database_id``.
+    """Switch the ``doc`` and ``dataset_query`` of inspected cards to their ``database_id``.
 
-    Adds the rewritten ``dataset_query`` as text, and the ``unmapped`` mentions that were left as they are.
+    Adds the ``unmapped`` mentions, which were left as they are.
     """
-    queries = cards.withColumn("dataset_query", F.expr("to_json(try_variant_get(doc, '$.dataset_query'))"))
     database = F.expr("database_id::variant")
     rewritten = F.parse_json(replace_mentions(F.col("dataset_query"), F.col("replacements")))
     return (
-        with_replacements(queries, keys, "dataset_query", tables)
+        with_replacements(cards, keys, tables)
         .withColumn("query", rewritten)
         .withColumn("query", variants.with_members(F.col("query"), database=database))
         .withColumns(
@@ -52,7 +59,7 @@ def repoint_cards(cards: DataFrame, keys: Sequence[str], tables: DataFrame) -> D
 
 
 def inspect_dashboards(dashboards: DataFrame) -> DataFrame:
-    """Add the ``source_databases`` and ``card_ids`` of the placed cards, their ``filters`` and a ``status``.
+    """Add the ``source_databases``, ``card_ids``, ``filters`` and ``mentions`` of the placed cards, and a ``status``.
 
     Text tiles have no database and do not count. Only a dashboard on exactly one database can be switched.
     """
@@ -65,6 +72,7 @@ def inspect_dashboards(dashboards: DataFrame) -> DataFrame:
                 "filters": F.to_json(F.transform("tiles", _filters_of)),
             }
         )
+        .withColumn("mentions", distinct_mentions("filters"))
         .selectExpr(
             "* EXCEPT (tiles)",
             "CASE size(source_databases) WHEN 0 THEN 'empty' WHEN 1 THEN 'switched' ELSE 'mixed' END AS status",
@@ -84,7 +92,7 @@ def repoint_dashboards(dashboards: DataFrame, keys: Sequence[str], tables: DataF
 
     on_one_database = dashboards.withColumn("source_database", F.get("source_databases", 0))
     return (
-        with_replacements(on_one_database, keys, "filters", tables)
+        with_replacements(on_one_database, keys, tables)
         .withColumns({"doc": with_tiles(switch), "filters": replace_mentions(F.col("filters"), replacements)})
         .drop("replacements", "source_database")
     )
@@ -96,9 +104,10 @@ def with_tiles(change: Callable[[Column], Column]) -> Column:
 
 
 def placed_cards(spark: SparkSession, source_dir: str, dashboards: DataFrame, *owner: str) -> DataFrame:
-    """The cards on inspected dashboards, once per ``owner`` however often they are placed."""
+    """The cards on inspected dashboards, inspected too, once per ``owner`` however often they are placed."""
     wanted = dashboards.selectExpr(*owner, "database_id", "explode(card_ids) AS card_id").distinct()
-    return wanted.join(current_objects(spark, source_dir, "bi_card").selectExpr("id AS card_id", "doc"), "card_id")
+    cards = current_objects(spark, source_dir, "bi_card").selectExpr("id AS card_id", "doc")
+    return inspect_cards(wanted.join(cards, "card_id"))
 
 
 def card_repoint(
@@ -108,7 +117,7 @@ def card_repoint(
 
     Writes ``repointed_cards``, and lists the ids that have no counterpart in ``unmapped_card_ids``.
     """
-    tables, cards = _checkpointed_inputs(spark, source_dir, schema, "bi_card")
+    tables, cards = _checkpointed_inputs(spark, source_dir, schema, "bi_card", inspect_cards)
     warehouse = Warehouse(spark, output_dir)
     repointed = repoint_cards(cards.withColumnRenamed("id", "card_id"), ["card_id"], tables)
     stored = warehouse.publish("repointed_cards", with_body(repointed))
@@ -164,10 +173,9 @@ def dashboard_repoint(
 
 def card_field_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fields that each card refers to by id, and whether any table still has them."""
-    query = F.expr("to_json(try_variant_get(doc, '$.dataset_query'))")
-    uses = (
-        current_objects(spark, source_dir, "bi_card")
-        .select("id", F.explode(mentioned_ids(query, FIELD)).alias("field_id"))
+    uses = checkpoint(
+        inspect_cards(current_objects(spark, source_dir, "bi_card"))
+        .select("id", F.explode(mentioned_ids("dataset_query", FIELD)).alias("field_id"))
         .groupBy("id", "field_id")
         .count()
     )
@@ -184,10 +192,11 @@ def with_body(objects: DataFrame) -> DataFrame:
 
 def unmapped_ids(repointed: DataFrame, *keys: str) -> DataFrame:
     """One row per id that was left as it is: its ``kind`` (table or field) and ``unmapped_id``."""
-    return repointed.selectExpr(*keys, "explode(unmapped) AS mention").selectExpr(
+    mention = F.col("mention")
+    return repointed.selectExpr(*keys, "explode(unmapped) AS mention").select(
         *keys,
-        f"if(startswith(mention, '{FIELD}'), 'field', 'table') AS kind",
-        "try_cast(regexp_extract(mention, '-?[0-9]+$', 0) AS bigint) AS unmapped_id",
+        F.when(mention.startswith(FIELD), "field").otherwise("table").alias("kind"),
+        id_of(mention).alias("unmapped_id"),
     )
 
 
@@ -196,14 +205,14 @@ def _checkpointed_inputs(
     source_dir: str,
     schema: str,
     kind: str,
-    prepare: Callable[[DataFrame], DataFrame] = lambda copies: copies,
+    inspect: Callable[[DataFrame], DataFrame],
 ) -> list[DataFrame]:
     """The tables and the registered tenants' copies of a kind, parsed once for their several uses."""
     tables = tables_in_schema(spark, source_dir, schema)
     verify_sources(spark, source_dir, "api_objects", "tenants")
     objects = current_objects(spark, source_dir, kind).withColumnRenamed("parent", "client")
     copies = objects.join(tenant_databases(spark, source_dir), "client")
-    return run_concurrently(spark, [lambda: checkpoint(tables), lambda: checkpoint(prepare(copies))])
+    return run_concurrently(spark, [lambda: checkpoint(tables), lambda: checkpoint(inspect(copies))])
 
 
 def _tiles() -> Column:

@@ -27,11 +27,15 @@ def mentions(json_text: Column | str) -> Column:
     return F.regexp_extract_all(json_text, F.lit(_MENTION), 0)
 
 
+def id_of(mention: Column) -> Column:
+    """The id at the end of a mention; null beyond 64 bits."""
+    return F.substring_index(F.substring_index(mention, ",", -1), ":", -1).try_cast("bigint")
+
+
 def mentioned_ids(json_text: Column | str, kind: str) -> Column:
     """The ids of one kind in compact JSON, in order and with repeats."""
     of_kind = F.filter(mentions(json_text), lambda mention: mention.startswith(kind))
-    ids = F.transform(of_kind, lambda mention: F.substr(mention, F.lit(len(kind) + 1)).try_cast("bigint"))
-    return F.array_compact(ids)
+    return F.array_compact(F.transform(of_kind, id_of))
 
 
 def ascending_set(values: Column) -> Column:
@@ -52,39 +56,48 @@ def replace_mentions(json_text: Column, replacements: Column) -> Column:
     return F.array_join(F.zip_with(pieces, F.array_prepend(mentions(json_text), ""), rewrite), "")
 
 
-def with_replacements(objects: DataFrame, keys: Sequence[str], json_text: str, tables: DataFrame) -> DataFrame:
-    """Add to each object the ``replacements`` that switch the JSON in a column to its ``database_id``.
+def distinct_mentions(json_text: Column | str) -> Column:
+    """The mentions in compact JSON, each once; none in null."""
+    return F.array_distinct(mentions(or_empty(json_text)))
+
+
+def with_replacements(objects: DataFrame, keys: Sequence[str], tables: DataFrame) -> DataFrame:
+    """Add to each checkpointed object the ``replacements`` that switch its ``mentions`` to its ``database_id``.
 
     A mention leads by id to a table and field name, and by these names into the other database. If the
     objects have a ``source_database``, only its ids count. Mentions that lead nowhere are listed as
     ``unmapped``. What is gathered per object is no more than its own distinct mentions.
     """
     scope = [name for name in objects.columns if name == "source_database"]
-    # A field id that several tables list belongs to the newest of them.
-    listed = tables.selectExpr(
-        "database_id AS source_database", "table_id", "table_name", f"{_parts('table_id', 'fields')} AS (part, mention)"
+    mentioned = ["part_id", "is_field", *scope]
+    used = objects.selectExpr(*keys, "database_id", *scope, "explode(mentions) AS mention").withColumns(
+        {"is_field": F.col("mention").startswith(FIELD), "part_id": id_of(F.col("mention"))}
     )
-    names = latest(listed, [*scope, "mention"], "table_id")
-    highest_of_name = "filter(new_fields, f -> NOT exists(new_fields, g -> (g.name = f.name AND g.id > f.id) <=> true))"
-    targets = namesakes(tables).selectExpr(
-        "database_id", "table_name", f"{_parts('new_table_id', highest_of_name)} AS (part, replacement)"
+    # A field id that several tables list belongs to the newest of them.
+    listed = _parts(tables, "table_id", "fields").withColumnRenamed("database_id", "source_database")
+    names = latest(listed, mentioned, "table_id")
+    counterparts = (
+        _parts(namesakes(tables), "new_table_id", "new_fields")
+        .groupBy("database_id", "table_name", "is_field", "part_name")
+        .agg(F.expr("max(part_id) AS new_id"))
     )
-    distinct_mentions = F.array_distinct(mentions(or_empty(json_text)))
-    used = objects.select(*keys, "database_id", *scope, F.explode(distinct_mentions).alias("mention"))
+    replacement = f"if(is_field, '{FIELD}', '{TABLE}') || new_id"
     resolved = (
-        salted_join(used, names, [*scope, "mention"], spread_by=keys, how="inner")
-        .join(targets, ["database_id", "table_name", "part"])
+        salted_join(used, names, mentioned, spread_by=keys, how="inner")
+        .join(counterparts, ["database_id", "table_name", "is_field", "part_name"])
         .groupBy(*keys)
-        .agg(F.expr("map_from_entries(collect_set(struct(mention, replacement))) AS replacements"))
+        .agg(F.expr(f"map_from_entries(collect_list(struct(mention, {replacement}))) AS replacements"))
+    )
+    unmapped = F.expr("array_except(mentions, coalesce(map_keys(replacements), array()))")
+    return objects.join(resolved, list(keys), "left").withColumn("unmapped", unmapped).drop("mentions")
+
+
+def _parts(tables: DataFrame, table_id: str, fields: str) -> DataFrame:
+    """One row per thing that can be mentioned: each table itself, and each of its named fields."""
+    itself = f"array(struct({table_id} AS id, '' AS name))"
+    return (
+        tables.selectExpr("*", f"posexplode({itself} || coalesce({fields}, array())) AS (index, part)")
+        .where("part.id IS NOT NULL AND part.name IS NOT NULL")
+        .withColumns({"is_field": F.col("index") > 0, "part_id": F.col("part.id"), "part_name": F.col("part.name")})
+        .select("database_id", "table_name", table_id, "is_field", "part_id", "part_name")
     )
-    unmapped = F.array_except(distinct_mentions, F.expr("coalesce(map_keys(replacements), array())"))
-    return objects.join(resolved, list(keys), "left").withColumn("unmapped", unmapped)
-
-
-def _parts(table_id: str, fields: str) -> str:
-    """SQL that lists what can be mentioned of a table: itself as ``''``, and each field as ``.name``."""
-    of_fields = f"""transform(
-        filter({fields}, field -> field.id IS NOT NULL AND field.name IS NOT NULL),
-        field -> struct('.' || field.name AS part, '{FIELD}' || field.id AS mention)
-    )"""
-    return f"inline(array(struct('' AS part, '{TABLE}' || {table_id} AS mention)) || coalesce({of_fields}, array()))"

@@ -1,10 +1,10 @@
 """Queries over questionnaire answers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.columns import union_all
-from civiclake.operators.skew import salted_join
+from civiclake.operators.skew import find_hot_keys, salted_join
 from civiclake.sources.landing import read_source
 
 QUESTIONNAIRE = ["client", "questionnaire_id"]
@@ -13,7 +13,12 @@ SESSION = [*QUESTIONNAIRE, "session_token"]
 # What an answer needs in order to find its cell in a filter table.
 PLACEABLE = "session_token IS NOT NULL AND position IS NOT NULL AND question_title IS NOT NULL"
 
-FILTERS_PER_TASK = 100
+# Beyond these sizes the answers of one cell, or of one session, are shared out among tasks.
+ANSWERS_PER_RUN = 10_000
+CHOICES_PER_SHARD = 1_000
+
+# The token leads because Spark sorts groups fastest when their first key tells them apart.
+_CELL = ["session_token", "position", *QUESTIONNAIRE]
 
 
 def configured_questionnaires(tenants: DataFrame) -> DataFrame:
@@ -31,22 +36,23 @@ def single_choice_answers(answers: DataFrame, questionnaires: DataFrame) -> Data
 def concat_answers(answers: DataFrame) -> DataFrame:
     """One row per session and question: its answers joined in order of entry, under its first title.
 
-    What is gathered per group is the text to be returned, and nothing besides.
+    A cell with very many answers is sorted and joined run by run in many tasks. The last task gets
+    only those few runs, which are the text to be returned.
     """
+    pieces = answers.where("session_token IS NOT NULL AND position IS NOT NULL").selectExpr(
+        *_CELL,
+        "answer_id AS place",
+        "answer",
+        "bigint(answer IS NOT NULL) AS answers",
+        "if(question_title IS NULL, null, struct(answer_id, question_title)) AS title",
+    )
+    if crowded := find_hot_keys(pieces, _CELL, ANSWERS_PER_RUN):
+        is_crowded = F.xxhash64(*_CELL).isin(*crowded)
+        pieces = pieces.where(~is_crowded).unionByName(_joined_runs(pieces.where(is_crowded)))
     return (
-        answers.where("session_token IS NOT NULL AND position IS NOT NULL")
-        .groupBy(*SESSION, "position")
-        .agg(
-            F.expr("min(struct(answer_id, question_title)) FILTER (WHERE question_title IS NOT NULL) AS earliest"),
-            F.expr("collect_list(struct(answer_id, answer)) FILTER (WHERE answer IS NOT NULL) AS given"),
-        )
-        .selectExpr(
-            *SESSION,
-            "position",
-            "earliest.question_title",
-            "if(size(given) > 0, array_join(sort_array(given).answer, ' '), null) AS answer",
-            "bigint(size(given)) AS answers",
-        )
+        pieces.groupBy(*_CELL)
+        .agg(_in_order("answer"), *_cell_totals())
+        .select(*SESSION, "position", "title.question_title", "answer", "answers")
     )
 
 
@@ -60,21 +66,28 @@ def answers_by_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Answers first shrink to each session's distinct choices, so every combination that is formed adds
     one to a cell of the result, and is summed in the task that formed it. A session with implausibly
-    many choices is spread over several tasks.
+    many answers is spread over several tasks.
     """
-    choices = (
+    answers = (
         read_source(spark, source_dir, "form_answers")
         .where("question_type IN ('single_option', 'multiple_option')")
         .dropna(subset=[*SESSION, "position", "answer"])
-        .groupBy(*SESSION, "position", "answer")
-        .agg(F.expr("any(question_type = 'single_option') AS is_filter"))
     )
-    filters = choices.where("is_filter").selectExpr(*SESSION, "position AS filter_position", "answer AS filter_answer")
-    cell = ["filter_position", "filter_answer"]
+    crowded = find_hot_keys(answers, SESSION, CHOICES_PER_SHARD)
+    if not crowded:
+        # One shuffle then serves both the removal of repeats and the join.
+        answers = answers.repartition(*SESSION)
+    choices = answers.select(*SESSION, "position", "answer").distinct()
+    filters = (
+        answers.where("question_type = 'single_option'")
+        .selectExpr(*SESSION, "position AS filter_position", "answer AS filter_answer")
+        .distinct()
+    )
+    chosen_filter = ["filter_position", "filter_answer"]
     return (
-        salted_join(filters, choices, SESSION, spread_by=cell, how="inner", rows_per_shard=FILTERS_PER_TASK)
+        salted_join(filters, choices, SESSION, spread_by=chosen_filter, how="inner", hot_keys=crowded)
         .where("position != filter_position")
-        .groupBy(*QUESTIONNAIRE, *cell, "position", "answer")
+        .groupBy(*QUESTIONNAIRE, *chosen_filter, "position", "answer")
         .agg(F.expr("count(*) AS sessions"))
     )
 
@@ -117,3 +130,27 @@ def questionnaire_checks(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
         .selectExpr(*QUESTIONNAIRE, f"{status} AS status", *counts)
     )
+
+
+def _joined_runs(pieces: DataFrame) -> DataFrame:
+    """Shrink pieces to one per cell and range of answers, placed by the number of that range.
+
+    Copies of an answer are counted first, since no range could split them.
+    """
+    return (
+        pieces.groupBy(*_CELL, "place", "answer")
+        .agg(*_cell_totals())
+        .repartitionByRange(*_CELL, "place", "answer")
+        .withColumn("run", F.spark_partition_id())
+        .groupBy(*_CELL, "run")
+        .agg(_in_order("repeat(answer || ' ', answers - 1) || answer"), *_cell_totals())
+        .withColumnRenamed("run", "place")
+    )
+
+
+def _in_order(text: str) -> Column:
+    return F.expr(f"listagg({text}, ' ') WITHIN GROUP (ORDER BY place, answer) AS answer")
+
+
+def _cell_totals() -> list[Column]:
+    return [F.expr("sum(answers) AS answers"), F.expr("min(title) AS title")]

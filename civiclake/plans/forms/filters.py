@@ -23,8 +23,8 @@ from civiclake.plans.forms.answers import (
     configured_questionnaires,
     single_choice_answers,
 )
+from civiclake.scratch import scratch_folder
 from civiclake.session import run_concurrently
-from civiclake.sinks.scratch import scratch_folder
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source, verify_sources
 

@@ -37,21 +37,24 @@ def screen_invoices(invoices: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The invoice lines with a cleaned ``account`` name, and their amounts also in whole cents."""
-    return read_source(spark, source_dir, "invoice_lines").select(
-        F.expr("id AS line_id"),
-        F.regexp_replace("account_id.name", COPY_MARK, "").alias("account"),
+    """The invoice lines with the name of their ``account``, and their amounts also in whole cents."""
+    return read_source(spark, source_dir, "invoice_lines").selectExpr(
+        "id AS line_id",
+        "account_id.name AS account",
         "debit",
         "credit",
-        *[F.expr(f"coalesce(bigint(round({side} * 100)), 0) AS {side}_cents") for side in ("debit", "credit")],
+        *[f"coalesce(bigint(round({side} * 100)), 0) AS {side}_cents" for side in ("debit", "credit")],
     )
 
 
 def entries(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per listed line that exists and has an account, with the account's ``code``."""
+    """One row per listed line that exists and has an account, with the cleaned ``account`` and its ``code``."""
+    account = F.col("account")
+    cleaned = F.when(account.contains("("), F.regexp_replace(account, COPY_MARK, "")).otherwise(account)
     return (
         invoices.withColumn("line_id", F.explode("line_ids"))
         .join(lines.where("account IS NOT NULL"), "line_id")
+        .withColumn("account", cleaned)
         .withColumn("code", F.substring_index("account", " ", 1))
     )
 

@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake import defaults
+from civiclake import defaults, files
 from civiclake.operators.bounded import collect_metadata
 from civiclake.plans.ledger.entries import entries, ledger_rows, read_lines, screen_invoices
+from civiclake.scratch import checkpoint, scratch_folder
 from civiclake.session import run_concurrently
-from civiclake.sinks import files
-from civiclake.sinks.scratch import checkpoint, scratch_folder
 from civiclake.sinks.tables import Partitioning, Warehouse
 from civiclake.sources.landing import read_source, verify_sources
 

@@ -13,7 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.sinks.scratch import checkpoint
+from civiclake.operators.skew import spread
+from civiclake.scratch import checkpoint
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source, verify_sources
 
@@ -112,7 +113,7 @@ def spam_account_model(
     else:
         model = LogisticRegressionModel.load(warehouse.path("spam_model"))
 
-    scores = warehouse.publish("spam_scores", score(traits, model))
+    scores = warehouse.publish("spam_scores", score(spread(traits, "id"), model))
     log.info("on held-out accounts: %s", warehouse.publish("spam_model_quality", quality(scores)).first().asDict())
     return scores.drop("label")
 

@@ -11,16 +11,19 @@ from civiclake.sinks.tables import KeyedTable, Partitioning, Warehouse
 HISTORY_KEYS = (*PLATFORM, "update_date", "previous_version", "new_version")
 HISTORY_SCHEMA = """
     namespace string, name string, update_date timestamp_ntz, previous_version string, new_version string,
-    host string, image string, change_type string
+    host string, image string, change_type string, polled_at timestamp_ntz
 """
 SIGHTING_COLUMNS = (*PLATFORM, "polled_at", "seq", "version", "host", "image")
 
-# A platform's rows share a partition, so that its history can be rewritten when a poll arrives late.
-BY_PLATFORM = Partitioning.by_hash(PLATFORM, buckets=16)
-
 
 def history_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("version_history", HISTORY_SCHEMA, HISTORY_KEYS, BY_PLATFORM)
+    """``version_history``, by day, so that recording a poll rewrites only the changes of its own day."""
+    return warehouse.keyed_table("version_history", HISTORY_SCHEMA, HISTORY_KEYS, Partitioning.by_day("update_date"))
+
+
+def read_history(warehouse: Warehouse) -> DataFrame:
+    """The recorded changes, without the exact time that only serves to order those of one minute."""
+    return history_table(warehouse).read().drop("polled_at")
 
 
 def change_type(previous_version: str) -> str:
@@ -63,4 +66,4 @@ def replay_polls(sightings: DataFrame, known: DataFrame) -> DataFrame:
         .where("polled_at IS NOT NULL AND NOT (previous_version <=> version)")
         .fillna("", "previous_version")
     )
-    return latest(as_history(changes), HISTORY_KEYS, "polled_at").drop("polled_at")
+    return latest(as_history(changes), HISTORY_KEYS, "polled_at")

@@ -12,12 +12,13 @@ from civiclake.functions.dates import parse_utc_date, time_literal
 from civiclake.functions.variants import json_object
 from civiclake.operators.bounded import empty_frame
 from civiclake.operators.keyed import pair_latest
-from civiclake.plans.platforms.history import as_history, change_type, history_table, replay_polls
+from civiclake.operators.skew import spread
+from civiclake.plans.platforms.history import as_history, change_type, history_table, read_history, replay_polls
 from civiclake.plans.platforms.polls import COMPARED, PLATFORM, polled_platforms
 from civiclake.plans.sync.target import SyncTarget
+from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
 from civiclake.sinks.outbox import Outbox
-from civiclake.sinks.scratch import checkpoint
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source, verify_sources
 from civiclake.sources.schemas import SCHEMAS
@@ -70,9 +71,10 @@ def version_history(spark: SparkSession, source_dir: str, output_dir: str | None
     """Replay all polls, starting from the landed inventory, upsert the changes and return the history."""
     verify_sources(spark, source_dir, "deployments", "sheet_records")
     known = INVENTORY.landed(read_source(spark, source_dir, "sheet_records"))
-    history = history_table(Warehouse(spark, output_dir))
-    history.upsert(replay_polls(polled_platforms(read_source(spark, source_dir, "deployments")), known))
-    return history.read()
+    warehouse = Warehouse(spark, output_dir)
+    polls = polled_platforms(spread(read_source(spark, source_dir, "deployments"), "seq"))
+    history_table(warehouse).upsert(replay_polls(polls, known))
+    return read_history(warehouse)
 
 
 def platform_inventory_sync(
@@ -94,7 +96,7 @@ def platform_inventory_sync(
     run_concurrently(
         spark,
         [
-            lambda: history_table(warehouse).upsert(as_history(changes).drop("polled_at")),
+            lambda: history_table(warehouse).upsert(as_history(changes)),
             lambda: change_outbox(warehouse).post(_messages(merged), identity, json_object(*_MESSAGE)),
             lambda: INVENTORY.hand_over(warehouse, merged, run_time),
         ],

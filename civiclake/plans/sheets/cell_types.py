@@ -1,13 +1,14 @@
 """The spreadsheet's column types, and how a cell of each is read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions import variants
 from civiclake.functions.dates import from_epoch_seconds
+from civiclake.operators.skew import spread
 
 
 def list_items(cell: Column) -> Column:
@@ -36,6 +37,7 @@ class CellType:
 
     target_type: str
     read_value: Callable[[Column], Column]
+    parsed_as: str = "variant"
 
     @property
     def is_list(self) -> bool:
@@ -48,11 +50,14 @@ class CellType:
         return self.read_value(cell)
 
 
+# Any value fits a text column, so the parser hands it over as text.
+_TEXT = CellType("string", lambda text: text, parsed_as="string")
+
 # Keyed by family: the type's name up to and including its colon. Columns of other types are dropped.
 CELL_TYPES = {
-    "Text": CellType("string", variants.as_text),
-    "Choice": CellType("string", variants.as_text),
-    "Any": CellType("string", variants.as_text),
+    "Text": _TEXT,
+    "Choice": _TEXT,
+    "Any": _TEXT,
     "Numeric": CellType("double", variants.as_number),
     "Int": CellType("bigint", variants.as_integer),
     "Bool": CellType("boolean", variants.as_boolean),
@@ -64,3 +69,17 @@ CELL_TYPES = {
 }
 LIST_FAMILIES = tuple(family for family, cell_type in CELL_TYPES.items() if cell_type.is_list)
 REFERENCE_FAMILIES = ("Ref:", "RefList:")
+
+
+def typed_cells(records: DataFrame, families: Mapping[str, str], identity: Column | str) -> DataFrame:
+    """The ``identity`` of landed records and one typed column per cell named in ``families``.
+
+    A record whose ``fields`` are no JSON object stays, with nulls.
+    """
+    if not families:
+        return records.select(identity)
+    types = {name: CELL_TYPES[family] for name, family in families.items()}
+    parsed = variants.parse_members("fields", {name: cell_type.parsed_as for name, cell_type in types.items()})
+    cells = F.col("cells")
+    typed = [cell_type.read(cells[name]).alias(name) for name, cell_type in types.items()]
+    return spread(records, "seq").withColumn("cells", parsed).select(identity, *typed)

@@ -4,6 +4,7 @@ A document owns the folder ``sheets/<document>``: its tables lie in ``tables``,
 ``dropped_columns`` and ``violations``.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -17,14 +18,17 @@ from civiclake.functions.text import quoted
 from civiclake.operators.bounded import collect_metadata, empty_frame, literal_frame
 from civiclake.operators.columns import conform, union_all
 from civiclake.operators.quality import dangling_references, repeated_keys, require_no_rows
+from civiclake.operators.skew import spread
 from civiclake.plans.sheets import documents
-from civiclake.plans.sheets.cell_types import CELL_TYPES, LIST_FAMILIES, is_linked, list_items
+from civiclake.plans.sheets.cell_types import CELL_TYPES, LIST_FAMILIES, is_linked, list_items, typed_cells
 from civiclake.plans.sheets.integrity import reference_targets
 from civiclake.plans.sheets.metadata import constraint_name, table_definitions, table_listings, table_name
 from civiclake.session import run_concurrently
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source, verify_sources
 
+log = logging.getLogger(__name__)
+
 _DROPPED_SCHEMA = "table_name string, column_id string, source_type string"
 
 
@@ -82,13 +86,15 @@ def dump_document(
     """Write the given ``tables`` of a document, or all it lists, then check their keys and references.
 
     Each ``Table.column`` in ``explode`` also becomes a link table. A dump of the whole document takes
-    its earlier tables that no longer exist out of service. Violations are reported; with ``gate`` they
-    also fail the job, primary keys before references.
+    its earlier tables that no longer exist out of service, unless the listing came back unreadable.
+    Violations are reported; with ``gate`` they also fail the job, primary keys before references.
     """
     verify_sources(spark, source_dir, "sheet_records", "api_objects")
     records = read_source(spark, source_dir, "sheet_records").where(F.col("doc_id") == document)
     exploded = [spec.rpartition(".")[::2] for spec in dict.fromkeys(explode)]
-    sheets = _describe_tables(spark, source_dir, document, prefix or document, tables, [t for t, _ in exploded])
+    listed = _listed_tables(spark, source_dir, document) if tables is None else None
+    exploded_tables = [table_id for table_id, _ in exploded]
+    sheets = _describe_tables(spark, source_dir, document, prefix or document, tables or listed or [], exploded_tables)
     dumped = [sheet for sheet in sheets.values() if sheet.position is not None]
     outputs = [_typed_table(records, sheet) for sheet in dumped]
     outputs += [_link_table(records, sheets[table_id], column_id) for table_id, column_id in exploded]
@@ -111,7 +117,7 @@ def dump_document(
         ],
     )
     written = {table.name: rows for table, rows in zip(outputs, stored, strict=True)}
-    if tables is None:
+    if listed is not None:
         for name in set(shelf.names()) - set(written):
             home.archive(shelf.path(name))
 
@@ -156,21 +162,21 @@ def sheet_dump_selected(
     return conform(last, relied_on) if relied_on else last
 
 
+def _listed_tables(spark: SparkSession, source_dir: str, document: str) -> list[str] | None:
+    """The table ids in the document's latest listing, or None if that is unreadable."""
+    listings = collect_metadata(table_listings(spark, source_dir).where(F.col("doc_id") == document), "table listings")
+    if not listings:
+        raise ValueError(f"document {document} has no readable table listing, since none was ever landed")
+    if listings[0].table_ids is None:
+        log.warning("the latest table listing of document %s is unreadable, so its tables stay as they are", document)
+    return listings[0].table_ids
+
+
 def _describe_tables(
-    spark: SparkSession,
-    source_dir: str,
-    document: str,
-    prefix: str,
-    tables: Sequence[str] | None,
-    also: Sequence[str],
+    spark: SparkSession, source_dir: str, document: str, prefix: str, tables: Sequence[str], also: Sequence[str]
 ) -> dict[str, Row]:
     """The ``name`` and ``columns`` of the tables to dump, in order, and of ``also``, which get no ``position``."""
     of_document = F.col("doc_id") == document
-    if tables is None:
-        listing = collect_metadata(table_listings(spark, source_dir).where(of_document), "table listings")
-        if not listing or listing[0].table_ids is None:
-            raise ValueError(f"document {document} has no readable table listing")
-        tables = listing[0].table_ids
     positions = dict.fromkeys(also) | {table_id: position for position, table_id in enumerate(tables)}
     described = (
         literal_frame(spark, list(positions.items()), "table_id string, position int")
@@ -195,27 +201,33 @@ def _kept_columns(sheet: Row) -> list[Row]:
     return list(kept.values())
 
 
-def _cells_of(records: DataFrame, sheet: Row) -> DataFrame:
-    own = records.where(F.col("table_id") == sheet.table_id)
-    return own.select("record_id", variants.parse("fields", variants.OBJECT).alias("cells"))
+def _records_of(records: DataFrame, sheet: Row) -> DataFrame:
+    return records.where(F.col("table_id") == sheet.table_id)
 
 
 def _typed_table(records: DataFrame, sheet: Row) -> OutputTable:
-    cells, columns = F.col("cells"), _kept_columns(sheet)
-    typed = [CELL_TYPES[column.family].read(cells[column.column_id]).alias(column.column_id) for column in columns]
+    columns = _kept_columns(sheet)
+    families = {column.column_id: column.family for column in columns}
     references = {column.column_id: column.ref_table for column in columns if column.family == "Ref:"}
-    rows = _cells_of(records, sheet).select(F.expr("record_id AS id"), *typed)
+    rows = typed_cells(_records_of(records, sheet), families, F.expr("record_id AS id"))
     return OutputTable(sheet.name, rows, "id", references)
 
 
 def _link_table(records: DataFrame, sheet: Row, column_id: str) -> OutputTable:
-    """One row per item of a list column. Its ``source`` is a record's own id and so cannot dangle."""
+    """One row per item of a list column. Its ``source`` is a record's own id and so cannot dangle.
+
+    Of a table without any readable metadata the items are kept as text.
+    """
     column = next((column for column in sheet.columns if column.column_id == column_id), None)
+    if not sheet.columns:
+        log.warning("table %s has no readable columns, so %s is exploded as text", sheet.table_id, column_id)
+        column = Row(family="ChoiceList", ref_table=None)
     if column is None or column.family not in LIST_FAMILIES:
         raise ValueError(f"{sheet.table_id}.{column_id} is not a list column and cannot be exploded")
     target = f"target_{column_id}"
     rows = (
-        _cells_of(records, sheet)
+        spread(_records_of(records, sheet), "seq")
+        .withColumn("cells", variants.parse_members("fields", {column_id: "variant"}))
         .withColumn("item", F.explode(F.filter(list_items(F.col("cells")[column_id]), is_linked)))
         .select(F.expr("record_id AS source"), CELL_TYPES[column.family].read_value(F.col("item")).alias(target))
     )

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from civiclake import defaults
 from civiclake.functions.dates import time_literal
 from civiclake.operators.keyed import latest
-from civiclake.operators.skew import salted_join
+from civiclake.operators.skew import find_hot_keys, salted_join
 from civiclake.plans.sync.target import SyncTarget
 from civiclake.plans.tenants.entities import records_of_kind
+from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
-from civiclake.sinks.scratch import checkpoint
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import objects_of_kind, read_source, verify_sources
 
@@ -65,8 +65,9 @@ def help_articles_sync(
     articles = objects_of_kind(api_objects, "help_article", _ARTICLE_SHAPE)
 
     names = latest(categories.selectExpr("doc.id AS parent", "doc.name AS category", "seq"), ["parent"]).drop("seq")
+    large_categories = find_hot_keys(api_objects.where("kind = 'help_article'"), ["parent"])
     incoming = (
-        salted_join(articles, names, ["parent"], spread_by=["seq"], how="inner")
+        salted_join(articles, names, ["parent"], spread_by=["seq"], how="inner", hot_keys=large_categories)
         .where("doc.id IS NOT NULL")
         .selectExpr(
             "doc.id AS article_id",

@@ -11,9 +11,9 @@ from civiclake.functions.dates import from_epoch_seconds
 from civiclake.functions.text import match_key
 from civiclake.operators.keyed import join_null_safe, without_keys_of
 from civiclake.plans.sync.target import SyncTarget
+from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
 from civiclake.sinks.outbox import Outbox
-from civiclake.sinks.scratch import checkpoint
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import objects_of_kind, read_source, verify_sources
 
@@ -89,19 +89,24 @@ def prospect_sync(
     api_objects = read_source(spark, source_dir, "api_objects")
     stored = PROSPECTS.stored(read_source(spark, source_dir, "sheet_records"), warehouse)
 
-    cleaned = {f"clean_{name}": match_key(name) for name in PERSON}
-    known = as_persons(stored).toDF(*cleaned).distinct().withColumn("known", F.lit(True))
-    upserted = PROSPECTS.merge(stored, identity_users(api_objects)).drop("stored", "incoming")
-    merged = checkpoint(join_null_safe(upserted.withColumns(cleaned), known, list(cleaned), "left").drop(*cleaned))
+    upserted = PROSPECTS.merge(stored, identity_users(api_objects))
+    merged = checkpoint(upserted.withColumn("was_stored", F.isnotnull("stored")).drop("stored", "incoming"))
+    known = as_persons(merged.where("was_stored"))
+    newcomers = without_keys_of(as_persons(merged.where("NOT was_stored")), known, PERSON)
 
     unreadable = objects_of_kind(api_objects, "identity_user", _USER_SHAPE).where("doc IS NULL").drop("doc")
     run_concurrently(
         spark,
         [
             lambda: warehouse.report("unreadable_identity_users", unreadable),
-            lambda: announce_prospects(warehouse, as_persons(merged.where("known IS NULL"))),
+            lambda: announce_prospects(warehouse, newcomers),
             lambda: PROSPECTS.hand_over(warehouse, merged, run_time),
         ],
     )
     PROSPECTS.save(warehouse, merged)
-    return merged.selectExpr(*PROSPECTS.columns, "known IS NULL AS notified")
+
+    cleaned = {f"clean_{name}": match_key(name) for name in PERSON}
+    marks = known.toDF(*cleaned).distinct().withColumn("known", F.lit(True))
+    return join_null_safe(merged.withColumns(cleaned), marks, list(cleaned), "left").selectExpr(
+        *PROSPECTS.columns, "known IS NULL AS notified"
+    )

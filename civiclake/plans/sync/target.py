@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import defaults
-from civiclake.functions import variants
 from civiclake.functions.dates import time_literal
 from civiclake.functions.text import or_empty, strip
 from civiclake.operators.keyed import pair_latest
-from civiclake.plans.sheets.cell_types import CELL_TYPES
+from civiclake.plans.sheets.cell_types import typed_cells
 from civiclake.sinks.outbox import in_batches
 from civiclake.sinks.tables import Table, Warehouse
 
@@ -40,14 +39,9 @@ class SyncTarget:
 
     def landed(self, sheet_records: DataFrame) -> DataFrame:
         """The table's landed records, typed, with their ``seq``."""
-        cells = F.col("cells")
-        typed = {name: CELL_TYPES[family].read(cells[name]) for name, family in {**self.cells, "notes": "Text"}.items()}
-        typed |= {name: or_empty(strip(typed[name])) for name in self.stripped}
-        return (
-            sheet_records.where((F.col("doc_id") == self.doc_id) & (F.col("table_id") == self.table_id))
-            .select("seq", variants.parse_once("fields", variants.OBJECT).alias("cells"))
-            .select(*[value.alias(name) for name, value in typed.items()], "seq")
-        )
+        own = sheet_records.where((F.col("doc_id") == self.doc_id) & (F.col("table_id") == self.table_id))
+        typed = typed_cells(own, {**self.cells, "notes": "Text"}, "seq")
+        return typed.withColumns({name: or_empty(strip(name)) for name in self.stripped})
 
     def stored(self, sheet_records: DataFrame, warehouse: Warehouse) -> DataFrame:
         """The landed records and the rows of the last sync, with a ``precedence`` among equal keys.

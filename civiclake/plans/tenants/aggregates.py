@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake import defaults
 from civiclake.functions.dates import day_of, month_start
+from civiclake.operators.skew import find_hot_keys, salted_join
 from civiclake.plans.tenants.entities import (
     authors,
     components,
@@ -99,17 +100,16 @@ def aggregate_by_budgets_budgets(spark: SparkSession, source_dir: str) -> DataFr
 def aggregate_by_participations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Participations and distinct participants per tenant, type, component name and space.
 
-    Acts are summed per user before the join, so only one row per participant of a busy component is
-    left for the adaptive skew join to split.
+    Hardly anyone acts twice alike in one component, so summing per user before the join would cost a
+    shuffle and save nothing. Busy components are salted instead, by row number, which also parts copies.
     """
+    acts = read_source(spark, source_dir, "participations").withColumn("row", F.col("_metadata.row_index"))
+    hosts = components(spark, source_dir, "component_name", "ps_title")
     return (
-        read_source(spark, source_dir, "participations")
-        .groupBy(*_COMPONENT_KEY, "participation_type", "user_id")
-        .agg(F.expr("count(participation_id) AS acts"))
-        .join(components(spark, source_dir, "component_name", "ps_title"), _COMPONENT_KEY)
+        salted_join(acts, hosts, _COMPONENT_KEY, spread_by=["row"], how="inner")
         .groupBy("client", "participation_type", "component_name", "ps_title")
         .agg(
-            F.expr("sum(acts) AS participation_count"),
+            F.expr("count(participation_id) AS participation_count"),
             F.expr("count(DISTINCT user_id) AS participating_user_count"),
         )
     )
@@ -177,22 +177,24 @@ def aggregate_by_participatory_spaces(spark: SparkSession, source_dir: str) -> D
 def aggregate_by_form_answerers_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registered and anonymous respondents per questionnaire.
 
-    A respondent is a pair of session and user. Answers shrink to respondents before they are joined.
+    A respondent is a pair of session and user. Answers shrink to respondents before they meet their
+    component, and to counts before they meet their form, so popular forms make no hot join key.
     """
     forms = records_of_kind(spark, source_dir, "form").selectExpr(
         "client", "id AS questionnaire_id", "title AS questionnaire_title"
     )
     hosts = components(spark, source_dir, "component_name", "ps_title", "published_at AS component_published_at")
-    titles = ("questionnaire_title", "component_name", "ps_title", "component_published_at")
+    host = ("component_name", "ps_title", "component_published_at")
+    answers = read_source(spark, source_dir, "form_answers")
+    respondent = ["questionnaire_id", "session_token", "user_id"]
+    respondents = answers.select(*_COMPONENT_KEY, *respondent).distinct()
+    busy = find_hot_keys(answers, _COMPONENT_KEY)
     return (
-        read_source(spark, source_dir, "form_answers")
-        .select("client", "questionnaire_id", "component_id", "session_token", "user_id")
-        .distinct()
-        .join(forms, ["client", "questionnaire_id"])
-        .join(hosts, _COMPONENT_KEY)
-        .groupBy("client", "questionnaire_id", F.expr("user_id IS NOT NULL AS registered_answerer"), *titles)
+        salted_join(respondents, hosts, _COMPONENT_KEY, spread_by=respondent, how="inner", hot_keys=busy)
+        .groupBy("client", "questionnaire_id", F.expr("user_id IS NOT NULL AS registered_answerer"), *host)
         .agg(F.expr("count(DISTINCT struct(session_token, user_id)) AS count"))
-        .select("client", "questionnaire_id", "registered_answerer", "count", *titles)
+        .join(forms, ["client", "questionnaire_id"])
+        .select("client", "questionnaire_id", "registered_answerer", "count", "questionnaire_title", *host)
         .orderBy("client", "questionnaire_id")
     )
 

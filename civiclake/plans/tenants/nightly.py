@@ -17,10 +17,10 @@ from civiclake.errors import JOB_FAILURES, first_line
 from civiclake.operators.keyed import latest
 from civiclake.plans.forms.answers import configured_questionnaires
 from civiclake.plans.forms.filters import outcomes_of, publish_filter_tables
-from civiclake.plans.web.responses import SLICE, read_responses
+from civiclake.plans.web.responses import SLICE, read_responses, triage
 from civiclake.plans.web.store import ReportStore
+from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
-from civiclake.sinks.scratch import checkpoint
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source, verify_sources
 
@@ -81,13 +81,14 @@ def _load_web_reports(
         .where(F.col("date") == run_date - timedelta(days=1))
         .join(tenants, "client", "left_semi")
     )
+    triaged = checkpoint(triage(responses))
     units = checkpoint(
-        latest(responses.drop("body"), SLICE, "response_id")
+        latest(triaged.drop("body"), SLICE, "response_id")
         .withColumn("unit", F.expr("'site ' || site_id || ', report ' || report"))
         .join(done, _UNIT, "left_anti")
     )
     store = ReportStore(warehouse)
-    run_concurrently(spark, [lambda: store.load(units.where("state = 'data'")), lambda: store.set_aside(responses)])
+    run_concurrently(spark, [lambda: store.load(units.where("state = 'data'")), lambda: store.set_aside(triaged)])
     return units.selectExpr(
         *_UNIT,
         "CASE state WHEN 'data' THEN 'loaded' WHEN 'empty' THEN 'empty' ELSE 'failed' END",

@@ -6,8 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake import files
 from civiclake.functions.dates import month_start
-from civiclake.sinks import files
 from civiclake.sinks.tables import Table, Warehouse
 from civiclake.sources.landing import stream_source
 from civiclake.sources.schemas import SCHEMAS

@@ -28,7 +28,7 @@ def usage_histogram(calls: DataFrame) -> DataFrame:
 
     Histograms of different calls can simply be stacked, and a busy host is spread over its latencies.
     """
-    verdict = F.upper(variants.parse("metadata", "struct<output: string>")["output"])
+    verdict = F.upper(variants.member_text("metadata", "output"))
     return (
         calls.where("ts IS NOT NULL")
         .fillna(KEY_DEFAULTS)
@@ -63,8 +63,8 @@ def usage_from_histogram(histogram: DataFrame) -> DataFrame:
 
 
 def usage_table(warehouse: Warehouse) -> KeyedTable:
-    """``daily_usage``. Its files are sorted by day, so reading a few days skips the rest of their month."""
-    return warehouse.keyed_table("daily_usage", USAGE_SCHEMA, USAGE_KEYS, Partitioning.by_month("day"))
+    """``daily_usage``, in weekly partitions: few enough for years of backfill, small enough to rewrite daily."""
+    return warehouse.keyed_table("daily_usage", USAGE_SCHEMA, USAGE_KEYS, Partitioning.by_week("day"))
 
 
 def upsert_usage(warehouse: Warehouse, calls: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -1,10 +1,8 @@
-"""From an entry's members to table cells: column names, campaign columns and column types."""
+"""From an entry's members to table cells: campaign columns and column types."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civiclake.functions import variants
-
 # Members that hold further rows or breakdowns rather than a value of the entry.
 STRUCTURAL_MEMBERS = ("subtable", "goals")
 
@@ -19,30 +17,22 @@ CAMPAIGN_COLUMNS = {
 SOURCE_AND_MEDIUM = "MarketingCampaignsReporting_CampaignSourceMedium"
 
 # The kinds of value seen in a column are bits, so that `bit_or` accumulates them in any order.
-NOTHING, INTEGER, FLOAT, BOOLEAN, TEXT = 0, 1, 2, 4, 8
+INTEGER, FLOAT, BOOLEAN, TEXT = 1, 2, 4, 8
+# The mixes of kinds that fit a narrower type than text.
+NARROW_TYPES = {INTEGER: "INTEGER", FLOAT: "FLOAT", INTEGER | FLOAT: "FLOAT", BOOLEAN: "BOOLEAN"}
 SPARK_TYPES = {"INTEGER": "bigint", "FLOAT": "double", "BOOLEAN": "boolean", "TEXT": "string"}
 
 
 def value_kind(value: Column) -> Column:
     """The kind bit of a variant."""
-    return (
-        F.when(variants.is_integer(value), INTEGER)
-        .when(variants.is_string(value), TEXT)
-        .when(variants.is_absent(value), NOTHING)
-        .when(variants.is_number(value), FLOAT)
-        .when(variants.is_boolean(value), BOOLEAN)
-        .otherwise(TEXT)
-    )
+    kinds = F.expr(f"map('BIGINT', {INTEGER}, 'DECIMAL', {FLOAT}, 'DOUBLE', {FLOAT}, 'BOOLEAN', {BOOLEAN}, 'VOID', 0)")
+    return F.coalesce(kinds[F.substring_index(F.schema_of_variant(value), "(", 1)], F.lit(TEXT))
 
 
 def column_type(kinds: Column) -> Column:
     """The narrowest type that holds every kind of value seen in a column."""
-    return (
-        F.when(kinds == INTEGER, "INTEGER")
-        .when(kinds.isin(FLOAT, INTEGER | FLOAT), "FLOAT")
-        .when(kinds == BOOLEAN, "BOOLEAN")
-        .otherwise("TEXT")
-    )
+    types = F.map_from_arrays(F.lit(list(NARROW_TYPES)), F.lit(list(NARROW_TYPES.values())))
+    return F.coalesce(types[kinds], F.lit("TEXT"))
 
 
 def split_source_and_medium(combined: Column) -> dict[str, Column]:

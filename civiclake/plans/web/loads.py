@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from civiclake import defaults
 from civiclake.functions.dates import check_day_range
-from civiclake.plans.web.responses import SLICE, current_responses, read_responses
+from civiclake.plans.web.responses import SLICE, read_responses, triage
 from civiclake.plans.web.store import ReportStore
+from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import verify_sources
@@ -20,12 +21,15 @@ def load_responses(store: ReportStore, responses: DataFrame, keep_later: bool =
     A slice without a usable response keeps what it holds. With ``keep_later``, so does a slice that
     holds a later response than the one offered.
     """
-
-    def load() -> None:
-        current = current_responses(responses)
-        store.load(store.without_superseded(current) if keep_later else current)
-
-    run_concurrently(responses.sparkSession, [load, lambda: store.set_aside(responses)])
+    triaged = checkpoint(triage(responses))
+    usable = triaged.where("state = 'data'")
+    run_concurrently(
+        responses.sparkSession,
+        [
+            lambda: store.load(store.without_superseded(usable) if keep_later else usable),
+            lambda: store.set_aside(triaged),
+        ],
+    )
 
 
 def web_report_day_load(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake import defaults
 from civiclake.functions import variants
 from civiclake.functions.dates import each_day
-from civiclake.functions.trees import dotted_leaves
+from civiclake.operators.trees import explode_leaves
 from civiclake.plans.web import cells
 from civiclake.plans.web.responses import (
     REPORTS,
@@ -29,18 +29,19 @@ def report_tree_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_object_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every leaf of every object response under its dotted, lower-case name, as a number or a text."""
-    value = F.col("value")
-    return (
-        read_responses(spark, source_dir)
+    # Most bodies are arrays, which their first character gives away before they are parsed.
+    objects = read_source(spark, source_dir, "web_reports").where("NOT startswith(body, '[')")
+    members = (
+        judge_responses(objects)
         .where("is_object AND state = 'data'")
         .select("response_id", variants.as_shape(F.col("doc"), variants.OBJECT).alias("members"))
-        .select("response_id", F.inline(dotted_leaves(F.col("members"))))
-        .select(
-            "response_id",
-            F.lower("key").alias("column_name"),
-            variants.as_number(value).alias("number_value"),
-            F.when(~variants.is_number(value), variants.as_text(value)).alias("text_value"),
-        )
+    )
+    value = F.col("value")
+    return explode_leaves(members, "members").select(
+        "response_id",
+        F.lower(F.array_join("path", ".")).alias("column_name"),
+        variants.as_number(value).alias("number_value"),
+        F.when(~variants.is_number(value), variants.as_text(value)).alias("text_value"),
     )
 
 

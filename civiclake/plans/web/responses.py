@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from civiclake.functions import variants
 from civiclake.functions.text import count_character
-from civiclake.functions.trees import descend
 from civiclake.operators.keyed import latest
+from civiclake.operators.skew import spread
+from civiclake.operators.trees import descend
 from civiclake.sources.landing import read_source
 
 # The reports that are fetched for every site and day.
@@ -50,7 +51,8 @@ def judge_responses(web_reports: DataFrame) -> DataFrame:
     ``data`` is any other object or a non-empty array, and ``empty`` is the rest. ``nesting`` bounds
     the depth of the body's tree.
     """
-    parsed = web_reports.withColumnRenamed("report_day", "date").withColumn("doc", variants.parse_once("body"))
+    responses = spread(web_reports, "response_id").withColumnRenamed("report_day", "date")
+    parsed = responses.withColumn("doc", variants.parse_once("body"))
     head = variants.as_shape(F.col("doc"), "struct<result: string, message: string>")
     state = """
         CASE
@@ -79,6 +81,19 @@ def current_responses(responses: DataFrame) -> DataFrame:
     return latest(usable, SLICE, "response_id")
 
 
+def triage(responses: DataFrame) -> DataFrame:
+    """Shrink judged responses to what a load needs, so that it parses each body once.
+
+    Left are every failed response with its ``body``, and of each slice the last response that holds
+    data and the last one that is empty.
+    """
+    failed = F.col("state").isin(*FAILED_STATES)
+    marked = responses.drop("fetched_at").withColumns(
+        {"failure": F.when(failed, F.col("response_id")), "body": F.when(failed, F.col("body"))}
+    )
+    return latest(marked, [*SLICE, "state", "failure"], "response_id").drop("failure")
+
+
 def flatten_entries(responses: DataFrame, members: tuple[str, ...] | None = ()) -> DataFrame:
     """One row per entry of judged responses, entries nested in ``subtable`` at any depth included.
 

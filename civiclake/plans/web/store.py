@@ -3,7 +3,7 @@
 ``report_rows`` holds the entries of all reports under one fixed schema, with the members in a map.
 Slices are replaced there, for all reports in one pass. The typed table of each report,
 ``reports/report=<name>/date=<day>``, is a projection of it and can always be rebuilt from it.
-``report_columns`` lists the columns of these tables.
+``report_members`` lists the members that each report has had, and with which kinds of value.
 """
 
 import logging
@@ -11,42 +11,32 @@ from collections import defaultdict
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.functions import variants
 from civiclake.functions.text import quoted
-from civiclake.functions.trees import dotted_leaves
 from civiclake.operators.bounded import collect_metadata, empty_frame, literal_frame
+from civiclake.operators.skew import task_count
+from civiclake.operators.trees import explode_leaves
 from civiclake.plans.web import cells
+from civiclake.plans.web.layout import COMMON_COLUMNS, MemberPath, ReportColumn, report_columns
 from civiclake.plans.web.responses import FAILED_STATES, SLICE, flatten_entries
+from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
 from civiclake.sinks.tables import Partitioning, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The columns that every report table has.
-COMMON_COLUMNS = {
-    "client": "string",
-    "site_id": "bigint",
-    "response_id": "bigint",
-    "entry_path": "string",
-    "entry_depth": "int",
-    "label": "string",
-    "sub_type": "string",
-    "nb_visits": "bigint",
-    "report": "string",
-    "date": "date",
-}
 _COMMON_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in COMMON_COLUMNS.items())
-_ROWS_SCHEMA = f"{_COMMON_SCHEMA}, cells map<string, struct<text: string, kind: int>>"
-_COLUMNS_SCHEMA = "report string, column_name string, kinds int"
+_ROWS_SCHEMA = f"{_COMMON_SCHEMA}, members map<string, variant>"
+_MEMBERS_SCHEMA = "report string, path array<string>, kinds int"
 _REJECTED_SCHEMA = """
     response_id bigint, client string, site_id bigint, report string, date date, state string,
     message string, body string
 """
 
-Layout = tuple[tuple[str, str], ...]
+# Per report, the kinds of value seen for each member.
+MemberKinds = dict[str, dict[MemberPath, int]]
 
 
 class ReportStore:
@@ -55,43 +45,48 @@ class ReportStore:
     def __init__(self, warehouse: Warehouse):
         by_day = Partitioning.by_day("date")
         self._spark = warehouse.spark
-        self._rows = warehouse.keyed_table(
-            "report_rows", _ROWS_SCHEMA, ("report", "client", "site_id", "date"), by_day
-        )
-        self._columns = warehouse.table("report_columns", _COLUMNS_SCHEMA)
+        self._rows = warehouse.keyed_table("report_rows", _ROWS_SCHEMA, ("report", "client", "site_id", "date"), by_day)
+        self._members = warehouse.table("report_members", _MEMBERS_SCHEMA)
         self._tables = warehouse.table("reports", _COMMON_SCHEMA, ("report", "date"))
         self._rejected = warehouse.keyed_table("rejected_responses", _REJECTED_SCHEMA, ["response_id"], by_day)
 
     def load(self, responses: DataFrame) -> None:
-        """Let each usable response, one per slice, replace the stored rows of its slice.
+        """Let each checkpointed, usable response, one per slice, replace the stored rows of its slice.
 
         New members become columns, which older days read as null. When a column needs a wider type,
-        all days of that report are projected again. Loading again after a stop completes the work.
+        all days of that report are projected again. The members are recorded last, so loading again
+        after a stop completes the work.
         """
-        days = self._rows.upsert(_report_rows(responses))
+        # Responses are smaller than their rows, so they are the ones to be shuffled. Ranges keep a day and
+        # report together, and the id lets a large one span several tasks.
+        clustered = responses.repartitionByRange(task_count(responses), "date", "report", "response_id")
+        days = self._rows.upsert(_report_rows(clustered), changed_keys=responses, clustered=True)
         if not days:
             return
-        columns = collect_metadata(self._column_changes(days), "report columns")
-        layouts: dict[str, list[tuple[str, str]]] = defaultdict(list)
-        for column in sorted(columns):
-            layouts[column.report].append((column.column_name, cells.SPARK_TYPES[column.new_type]))
-        retyped = sorted({column.report for column in columns if column.old_type not in (None, column.new_type)})
-        stale = self._rows.read(F.col("partition_day").isin(days) | F.col("report").isin(retyped))
+        before = _member_kinds(self._members.read())
+        after = _member_kinds(self._members.read().unionByName(self._members_of(days)))
 
         # Reports with the same columns share one write.
-        alike: dict[Layout, list[str]] = defaultdict(list)
-        for report, layout in layouts.items():
-            alike[tuple(layout)].append(report)
+        alike: dict[tuple[ReportColumn, ...], list[str]] = defaultdict(list)
+        for report, kinds in after.items():
+            alike[report_columns(kinds)].append(report)
+        retyped = [report for report in before if _changes_type(before[report], after[report])]
+        stale = self._rows.read(F.col("partition_day").isin(days) | F.col("report").isin(retyped))
         run_concurrently(self._spark, [partial(self._project, stale, *group) for group in alike.items()])
 
-        news = [column[:3] for column in columns if column.kinds != column.old_kinds]
+        news = [
+            (report, list(path), kinds)
+            for report, members in after.items()
+            for path, kinds in members.items() - before.get(report, {}).items()
+        ]
         if news:
-            self._columns.write(literal_frame(self._spark, news, _COLUMNS_SCHEMA).coalesce(1), "append")
+            self._members.write(literal_frame(self._spark, news, _MEMBERS_SCHEMA).coalesce(1), "append")
 
     def set_aside(self, responses: DataFrame) -> None:
-        """Keep the error responses and invalid bodies among judged ``responses``, and warn of them."""
+        """Keep the error responses and invalid bodies among checkpointed ``responses``, and warn of them."""
         failed = responses.where(F.col("state").isin(*FAILED_STATES))
-        days = self._rejected.upsert(failed.select("response_id", *SLICE, "state", "message", "body"))
+        rejected = failed.select("response_id", *SLICE, "state", "message", "body")
+        days = self._rejected.upsert(rejected, changed_keys=failed)
         if days:
             log.warning("failed responses for %s to %s are in rejected_responses", min(days), max(days))
 
@@ -105,10 +100,8 @@ class ReportStore:
 
     def read(self, report: str) -> DataFrame:
         """One report's table with all the columns it has gained so far."""
-        known = self._columns.read().where(F.col("report") == report)
-        types = known.groupBy("column_name").agg(cells.column_type(F.bit_or("kinds")))
-        layout = [(name, cells.SPARK_TYPES[kind]) for name, kind in sorted(collect_metadata(types, "columns"))]
-        own = [f"{quoted(name)} {data_type}" for name, data_type in layout if name not in COMMON_COLUMNS]
+        kinds = _member_kinds(self._members.read().where(F.col("report") == report)).get(report, {})
+        own = [f"{quoted(column.name)} {column.data_type}" for column in report_columns(kinds)]
         schema = ", ".join([_COMMON_SCHEMA, *own])
         folder = self._tables.partitions().get(report)
         rows = Table(self._spark, folder, schema).read() if folder else empty_frame(self._spark, schema)
@@ -134,84 +127,41 @@ class ReportStore:
         stored = self._rows.read(F.col("partition_day").isin(days))
         stored_ids = stored.groupBy(*SLICE).agg(F.expr("max(response_id) AS stored_id"))
         joined = responses.join(stored_ids, list(SLICE), "left")
-        return joined.where("stored_id IS NULL OR response_id >= stored_id").drop("stored_id")
-
-    def _column_changes(self, days: list[date]) -> DataFrame:
-        """Every report's columns, with their kinds and type before and after the load of ``days``."""
-        # A report without members of its own is still listed, by a common column.
-        loaded = (
-            self._rows.read(F.col("partition_day").isin(days))
-            .select("report", F.explode_outer("cells"))
-            .selectExpr("report", "coalesce(key, 'label') AS column_name", "coalesce(value.kind, 0) AS kinds")
-        )
-        known = self._columns.read().withColumn("old_kinds", F.col("kinds"))
-        return (
-            known.unionByName(loaded, allowMissingColumns=True)
-            .groupBy("report", "column_name")
-            .agg(F.expr("bit_or(kinds) AS kinds"), F.expr("bit_or(old_kinds) AS old_kinds"))
-            .withColumn("new_type", cells.column_type(F.col("kinds")))
-            .withColumn("old_type", F.when(F.isnotnull("old_kinds"), cells.column_type(F.col("old_kinds"))))
+        return checkpoint(joined.where("stored_id IS NULL OR response_id >= stored_id").drop("stored_id"))
+
+    def _members_of(self, days: list[date]) -> DataFrame:
+        """The members stored for ``days``. An empty path lists a report whose entries have none of their own."""
+        rows = self._rows.read(F.col("partition_day").isin(days))
+        leaves = explode_leaves(rows.select("report", "members"), "members")
+        return leaves.select("report", "path", cells.value_kind(F.col("value")).alias("kinds")).unionByName(
+            rows.selectExpr("report", "array() AS path", "0 AS kinds")
         )
 
-    def _project(self, rows: DataFrame, layout: Layout, reports: list[str]) -> None:
-        typed = [
-            F.col("cells")[name]["text"].cast(data_type).alias(name)
-            for name, data_type in layout
-            if name not in COMMON_COLUMNS
-        ]
+    def _project(self, rows: DataFrame, columns: tuple[ReportColumn, ...], reports: list[str]) -> None:
+        typed = [column.read(F.col("members")) for column in columns]
         table = rows.where(F.col("report").isin(reports)).select(*COMMON_COLUMNS, *typed)
         # The rows are stored by day and sorted by report, so they need no shuffle.
         self._tables.replace_partitions(table, rebalance=False)
 
 
 def _report_rows(responses: DataFrame) -> DataFrame:
-    """The entries of the responses, with their members as a map from column name to text and kind."""
-
-    def cell(name: Column, text: Column, kind: Column) -> Column:
-        return F.struct(name.alias("name"), F.struct(text.alias("text"), kind.alias("kind")).alias("value"))
-
-    def member_cell(leaf: Column) -> Column:
-        value = leaf["value"]
-        return cell(_column_name(leaf["key"]), variants.as_text(value), cells.value_kind(value))
-
-    combined = variants.as_text(F.col("entry")[cells.SOURCE_AND_MEDIUM])
-    pieces = [
-        cell(F.lit(name), text, F.lit(cells.TEXT))
-        for name, text in cells.split_source_and_medium(combined).items()
-    ]
-    taken_out = (*cells.STRUCTURAL_MEMBERS, cells.SOURCE_AND_MEDIUM, "label", "nb_visits")
+    """The entries of the responses: the common columns, and their other members as they came."""
+    taken_out = (*cells.STRUCTURAL_MEMBERS, "label", "nb_visits")
     return (
         flatten_entries(responses, members=None)
         .withColumnsRenamed({"path": "entry_path", "depth": "entry_depth"})
-        .withColumn("members", F.map_filter("entry", lambda name, _: ~name.isin(*taken_out)))
-        .withColumn(
-            "listed",
-            F.concat(
-                F.when(F.isnotnull(combined), F.array(*pieces)).otherwise(F.array()),
-                F.transform(dotted_leaves(F.col("members")), member_cell),
-            ),
-        )
-        .select(*COMMON_COLUMNS, F.expr(_CELL_MAP).alias("cells"))
+        .select(*COMMON_COLUMNS, F.map_filter("entry", lambda name, _: ~name.isin(*taken_out)).alias("members"))
     )
 
 
-# Members whose names fall together share a column: the first one with a value fills it.
-_CELL_MAP = """
-    if(
-        size(array_distinct(listed.name)) = size(listed),
-        map_from_entries(listed),
-        map_from_entries(transform(array_distinct(listed.name), name -> coalesce(
-            get(filter(listed, cell -> cell.name = name AND cell.value.kind != 0), 0),
-            get(filter(listed, cell -> cell.name = name), 0)
-        )))
-    )
-"""
+def _member_kinds(members: DataFrame) -> MemberKinds:
+    merged = members.groupBy("report", "path").agg(F.bit_or("kinds"))
+    found: MemberKinds = {}
+    for report, path, kinds in collect_metadata(merged, "report members"):
+        found.setdefault(report, {})[tuple(path)] = kinds
+    return found
 
 
-def _column_name(member: Column) -> Column:
-    """Lower-case a member's name, keeping it off the common columns and making campaigns readable."""
-    renamed = {name.lower(): column for name, column in cells.CAMPAIGN_COLUMNS.items()}
-    renamed |= {name: f"member_{name}" for name in ("", *COMMON_COLUMNS)}
-    lookup = F.expr("map(" + ", ".join(f"'{old}', '{new}'" for old, new in renamed.items()) + ")")
-    name = F.lower(member)
-    return F.coalesce(lookup[name], name)
+def _changes_type(before: dict[MemberPath, int], after: dict[MemberPath, int]) -> bool:
+    types = {column.name: column.data_type for column in report_columns(after)}
+    return any(types[column.name] != column.data_type for column in report_columns(before))

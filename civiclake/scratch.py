@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.sinks import files
+from civiclake import files
 
 SETTING = "spark.checkpoint.dir"
 

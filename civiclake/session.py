@@ -9,13 +9,20 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# What the jobs rely on in any session, also one that was started elsewhere.
+RELIED_ON_SETTINGS = {
     # Split hot join keys even where the split costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that names a member twice is readable; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+SETTINGS = {
+    **RELIED_ON_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A stream that runs for months must not leave a checkpoint behind for every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs that write many tables at once would evict each other's generated classes.
@@ -33,6 +40,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def complete_settings(spark: SparkSession) -> None:
+    """Add the settings that the jobs rely on to a session. A value that its owner chose is left alone."""
+    for name, value in RELIED_ON_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that small ones leave no executor idle.
 

@@ -1 +1 @@
-"""Where jobs write: plain Parquet tables, outboxes and scratch space on shared storage."""
+"""Where jobs write: plain Parquet tables on shared storage, and outboxes for other services."""

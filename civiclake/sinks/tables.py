@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civiclake import files
 from civiclake.errors import TableExistsError
 from civiclake.operators.bounded import collect_metadata, empty_frame
-from civiclake.operators.keyed import upsert
-from civiclake.sinks import files
-from civiclake.sinks.scratch import checkpoint, new_scratch_folder
+from civiclake.operators.keyed import upsert, without_keys_of
+from civiclake.scratch import checkpoint, new_scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -95,6 +95,10 @@ class Partitioning:
     def by_day(cls, column: str) -> "Partitioning":
         return cls("partition_day", "date", f"date({column})")
 
+    @classmethod
+    def by_week(cls, column: str) -> "Partitioning":
+        return cls("partition_week", "date", f"trunc(date({column}), 'week')")
+
     @classmethod
     def by_month(cls, column: str) -> "Partitioning":
         return cls("partition_month", "date", f"trunc(date({column}), 'month')")
@@ -107,41 +111,64 @@ class Partitioning:
 class KeyedTable:
     """A table that is updated by key, rewriting only the partitions that the incoming keys fall into."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning):
         self.keys = tuple(keys)
         self._partitioning = partitioning
         stored_schema = f"{schema}, {partitioning.name} {partitioning.data_type}"
-        self._table = Table(spark, path, stored_schema, [partitioning.name], sort_by=self.keys)
+        self._table = Table(spark, path, stored_schema, [partitioning.name], sort_by=self.keys[:1])
 
     def is_new(self) -> bool:
         """Whether no row was stored yet."""
         return not self._table.partitions()
 
     def read(self, where: Column | None = None) -> DataFrame:
-        """The stored rows. ``where`` may use the partition column to skip whole partitions."""
+        """The stored rows. ``where`` may use the partition column to skip whole partitions.
+
+        Files are sorted by the first key, so a condition on that skips most of their row groups.
+        """
         rows = self._table.read()
         return (rows if where is None else rows.where(where)).drop(self._partitioning.name)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str] | None = None) -> list:
+    def upsert(self, rows: DataFrame, changed_keys: DataFrame | None = None, clustered: bool = False) -> list:
         """Let ``rows`` replace the stored rows of their keys, and return the partition values written.
 
-        Repeating it changes nothing. ``keys`` may be a part of the table's key that still decides
-        the partition; whole groups of stored rows are then replaced.
+        Repeating it changes nothing. The keys are needed before the rows, so the rows are checkpointed
+        unless ``changed_keys`` offers the same keys cheaply. Rows that are ``clustered`` by partition
+        already are written without a shuffle.
         """
         partition = self._partitioning
-        rows = rows.withColumn(partition.name, F.expr(partition.expression))
+        rows = self._with_partition(rows)
         if self.is_new():
-            self._table.replace_partitions(rows)
+            self._table.replace_partitions(rows, rebalance=not clustered)
             return [partition.parse(value) for value in self._table.partitions()]
-        rows = checkpoint(rows)
-        touched = [row[0] for row in collect_metadata(rows.select(partition.name).distinct(), "partitions")]
+        if changed_keys is None:
+            rows = changed_keys = checkpoint(rows)
+        touched = self._partitions_of(changed_keys)
         if touched:
             stored = self._table.read().where(F.col(partition.name).isin(touched))
-            self._table.replace_partitions(upsert(stored, rows, keys or self.keys))
+            self._table.replace_partitions(upsert(stored, rows, self.keys, changed_keys), rebalance=not clustered)
         return touched
 
+    def remove(self, keys: DataFrame) -> None:
+        """Rewrite the partitions of the given keys without their rows."""
+        name = self._partitioning.name
+        keys = checkpoint(keys)
+        touched = self._partitions_of(keys)
+        if not touched:
+            return
+        kept = checkpoint(without_keys_of(self._table.read().where(F.col(name).isin(touched)), keys, self.keys))
+        self._table.replace_partitions(kept)
+        # A partition that keeps no row is not among those that Spark has just replaced.
+        for value in set(touched) - set(self._partitions_of(kept)):
+            Table(kept.sparkSession, f"{self._table.path}/{name}={value}").write(kept.drop(name).limit(0))
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._partitioning.name, F.expr(self._partitioning.expression))
+
+    def _partitions_of(self, rows: DataFrame) -> list:
+        values = rows.selectExpr(self._partitioning.expression).distinct()
+        return [value for (value,) in collect_metadata(values, "partitions")]
+
 
 class Warehouse:
     """A folder of tables. Without ``root`` it is a fresh scratch folder, which suits trial runs."""

@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 
 from civiclake.errors import SourceSchemaError
 from civiclake.functions import variants
-from civiclake.session import run_concurrently
+from civiclake.operators.skew import spread
+from civiclake.session import complete_settings, run_concurrently
 from civiclake.sources.schemas import SCHEMAS
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a source with its declared schema, which spares the job that would infer one."""
+    complete_settings(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
 
 
@@ -21,6 +23,7 @@ def stream_source(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a source as a stream of the files that land in it."""
+    complete_settings(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -38,7 +41,8 @@ def verify_sources(spark: SparkSession, source_dir: str, *names: str) -> None:
 
 def objects_of_kind(api_objects: DataFrame, kind: str, shape: str) -> DataFrame:
     """The landed JSON objects of one kind, with the body parsed into ``doc``; null if unreadable."""
-    return api_objects.where(F.col("kind") == kind).withColumn("doc", variants.parse_once("body", shape))
+    objects = spread(api_objects.where(F.col("kind") == kind), "seq")
+    return objects.withColumn("doc", variants.parse_once("body", shape))
 
 
 def _verify(spark: SparkSession, source_dir: str, name: str) -> None:

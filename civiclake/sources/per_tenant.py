@@ -10,10 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from civiclake import files
 from civiclake.operators.bounded import collect_metadata, empty_frame
 from civiclake.operators.columns import conform, union_all
 from civiclake.session import run_concurrently
-from civiclake.sinks import files
 from civiclake.sinks.tables import Table
 
 

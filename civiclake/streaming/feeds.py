@@ -88,9 +88,10 @@ def stream_new_prospects(
 
     def announce(batch: DataFrame, _: int) -> None:
         known = as_persons(PROSPECTS.landed(read_source(spark, source_dir, "sheet_records")))
-        announce_prospects(warehouse, without_keys_of(batch.distinct(), known, PERSON))
+        arrivals = as_persons(identity_users(batch)).distinct()
+        announce_prospects(warehouse, without_keys_of(arrivals, known, PERSON))
 
-    arrivals = as_persons(identity_users(stream_source(spark, source_dir, "api_objects", files_per_batch)))
-    run_stream(arrivals, announce, warehouse, "new_prospects", every)
-    messages = prospect_outbox(warehouse).read()
-    return messages.select(F.from_json("payload", arrivals.schema).alias("person")).select("person.*")
+    objects = stream_source(spark, source_dir, "api_objects", files_per_batch)
+    run_stream(objects.where("kind = 'identity_user'"), announce, warehouse, "new_prospects", every)
+    person = F.from_json("payload", ", ".join(f"{name} string" for name in PERSON))
+    return prospect_outbox(warehouse).read().select(person.alias("person")).select("person.*")

@@ -10,8 +10,8 @@ from civiclake.operators.bounded import collect_metadata
 from civiclake.operators.keyed import with_keys_of
 from civiclake.plans.tenants.entities import components
 from civiclake.plans.usage.daily import HISTOGRAM_SCHEMA, usage_from_histogram, usage_histogram, usage_table
+from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
-from civiclake.sinks.scratch import checkpoint
 from civiclake.sinks.tables import KeyedTable, Partitioning, Warehouse
 from civiclake.sources.landing import stream_source, verify_sources
 from civiclake.streaming.runner import run_stream
@@ -50,9 +50,18 @@ class DailyRollup:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         new = checkpoint(self._summarise(batch).withColumn("batch", F.expr(f"{batch_id}L")))
-        complete = new if self._partials.is_new() else new.unionByName(self._earlier_partials(new, batch_id))
-        changed = checkpoint(self._finish(complete))
-        run_concurrently(batch.sparkSession, [lambda: self._table.upsert(changed), lambda: self._partials.upsert(new)])
+        if self._partials.is_new():
+            changed = self._finish(new)
+        else:
+            # Computed ahead, because it reads a slot that is about to be rewritten.
+            changed = checkpoint(self._finish(new.unionByName(self._earlier_partials(new, batch_id))))
+        run_concurrently(
+            batch.sparkSession,
+            [
+                lambda: self._table.upsert(changed, changed_keys=new),
+                lambda: self._partials.upsert(new, changed_keys=new),
+            ],
+        )
 
     def _earlier_partials(self, new: DataFrame, batch_id: int) -> DataFrame:
         days = [row.day for row in collect_metadata(new.select("day").distinct(), "days in a batch")]

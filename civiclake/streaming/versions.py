@@ -1,14 +1,17 @@
 """The version history, kept from the stream of polls."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.operators.keyed import latest
-from civiclake.plans.platforms.history import BY_PLATFORM, SIGHTING_COLUMNS, history_table, replay_polls
+from civiclake.functions.dates import day_of
+from civiclake.operators.keyed import latest, without_keys_of
+from civiclake.plans.platforms.history import HISTORY_KEYS, SIGHTING_COLUMNS, history_table, read_history, replay_polls
 from civiclake.plans.platforms.polls import PLATFORM, polled_platforms
+from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
-from civiclake.sinks.scratch import checkpoint
-from civiclake.sinks.tables import Warehouse
+from civiclake.sinks.tables import Partitioning, Warehouse
 from civiclake.sources.landing import stream_source, verify_sources
 from civiclake.streaming.runner import run_stream
 
@@ -22,38 +25,53 @@ class VersionTracker:
 
     Sightings that follow a platform's last known one are compared with just that. A sighting that comes
     late can alter changes that are already recorded, so that platform's history is replayed from the log
-    of all its sightings. A batch that is repeated after a stop looks late and takes the same way.
+    of sightings, starting with the late day. A batch that is repeated after a stop looks late and takes
+    the same way.
     """
 
     def __init__(self, warehouse: Warehouse):
         state = warehouse.section("_state")
-        self.history = history_table(warehouse)
-        self._log = state.table("platform_sightings", _SIGHTING_SCHEMA)
-        self._last_known = state.keyed_table("platform_versions", _SIGHTING_SCHEMA, PLATFORM, BY_PLATFORM)
+        self._history = history_table(warehouse)
+        self._log = state.table("platform_sightings", f"{_SIGHTING_SCHEMA}, poll_day date", ["poll_day"])
+        self._last_known = state.keyed_table(
+            "platform_versions", _SIGHTING_SCHEMA, PLATFORM, Partitioning.by_hash(PLATFORM, buckets=8)
+        )
 
     def __call__(self, batch: DataFrame, _: int) -> None:
         sightings = checkpoint(latest(batch, [*PLATFORM, "polled_at"]))
-        logged = self._log.read()
         known = self._last_known.read().join(sightings, list(PLATFORM), "left_semi")
+        late = (
+            sightings.join(known.selectExpr(*PLATFORM, "polled_at AS known_at"), list(PLATFORM))
+            .where("polled_at <= known_at")
+            .groupBy(*PLATFORM)
+            .agg(F.min(day_of("polled_at")).alias("since"))
+        )
+        punctual = sightings.join(late, list(PLATFORM), "left_anti")
         # Replays keep one row per platform and poll, so rows that a repeated batch logs twice do no harm.
-        run_concurrently(
+        since, *_ = run_concurrently(
             batch.sparkSession,
-            [lambda: self._log.write(sightings, "append"), lambda: self._record(sightings, known, logged)],
+            [
+                lambda: late.agg(F.min("since")).first()[0],
+                lambda: self._log.write(sightings.withColumn("poll_day", day_of("polled_at")), "append"),
+                lambda: self._history.upsert(replay_polls(punctual, known)),
+            ],
         )
+        if since is not None:
+            self._replay(late, since)
         self._last_known.upsert(latest(known.unionByName(sightings), PLATFORM, F.struct("polled_at", "seq")))
 
-    def _record(self, sightings: DataFrame, known: DataFrame, logged: DataFrame) -> None:
-        platform = list(PLATFORM)
-        late = (
-            sightings.join(known.selectExpr(*platform, "polled_at AS known_at"), platform)
-            .where("polled_at <= known_at")
-            .select(*platform)
-            .distinct()
-        )
-        self.history.upsert(replay_polls(sightings.join(late, platform, "left_anti"), known))
-        if not late.isEmpty():
-            everything = logged.unionByName(sightings).join(late, platform, "left_semi")
-            self.history.upsert(replay_polls(everything, known.limit(0)), keys=platform)
+    def _replay(self, platforms: DataFrame, since: date) -> None:
+        """Record the platforms' changes from that day on anew, and withdraw those that no longer hold."""
+
+        def of_platforms(rows: DataFrame) -> DataFrame:
+            return rows.join(platforms, list(PLATFORM), "left_semi")
+
+        earlier = latest(of_platforms(self._history.read(F.col("partition_day") < since)), PLATFORM, "polled_at")
+        known = earlier.selectExpr(*PLATFORM, "new_version AS version", "0L AS seq")
+        changes = checkpoint(replay_polls(of_platforms(self._log.read().where(F.col("poll_day") >= since)), known))
+        self._history.upsert(changes, changed_keys=changes)
+        recorded = of_platforms(self._history.read(F.col("partition_day") >= since))
+        self._history.remove(without_keys_of(recorded, changes, HISTORY_KEYS))
 
 
 def stream_version_history(
@@ -67,7 +85,6 @@ def stream_version_history(
     """Record every version change as the polls arrive, no platform being known at first; return the history."""
     verify_sources(spark, source_dir, "deployments")
     warehouse = Warehouse(spark, output_dir)
-    tracker = VersionTracker(warehouse)
     polls = polled_platforms(stream_source(spark, source_dir, "deployments", files_per_batch))
-    run_stream(polls.select(*SIGHTING_COLUMNS), tracker, warehouse, "version_history", every)
-    return tracker.history.read()
+    run_stream(polls.select(*SIGHTING_COLUMNS), VersionTracker(warehouse), warehouse, "version_history", every)
+    return read_history(warehouse)

@@ -16,6 +16,7 @@ from tests.support import Landing
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.

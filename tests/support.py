@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from civiclake.sinks import files
+from civiclake import files
 from civiclake.sinks.tables import Table
 from civiclake.sources.schemas import SCHEMAS
 

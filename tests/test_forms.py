@@ -1,5 +1,7 @@
 """Questionnaire answers and filter tables."""
 
+import random
+
 import pytest
 
 from civiclake.plans.forms.answers import answers_by_filter, answers_concat, questionnaire_checks
@@ -39,6 +41,21 @@ def test_answers_are_joined_in_order_of_entry(spark, landing, answer):
     ]
 
 
+def test_a_crowded_cell_gives_the_same_text_as_any_other(spark, landing, answer, monkeypatch):
+    monkeypatch.setattr("civiclake.plans.forms.answers.ANSWERS_PER_RUN", 20)
+    draw = random.Random(3)
+    given = [(draw.randrange(60), draw.choice(["a", "a !", "", "é", None])) for _ in range(900)]
+    answer(*[("crowded", 1, place, f"Title {place}", text) for place, text in given], ("quiet", 1, 1, "Q", "only"))
+    texts = [text for _, text in sorted(pair for pair in given if pair[1] is not None)]
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert [row[2:] for row in rows_of(answers_concat(session, landing.path))] == [
+        ("crowded", 1, "Title 0", " ".join(texts), len(texts)),
+        ("quiet", 1, "Q", "only", 1),
+    ]
+
+
 def test_filter_tables_take_their_columns_from_the_data(spark, landing, warehouse, answer):
     landing.add("tenants", [{"client": "north", "questionnaire_ids": [1, 2]}])
     answer(
@@ -81,7 +98,9 @@ def test_checks_find_repeats_and_retitled_questions(spark, landing, answer):
     ]
 
 
-def test_cross_table_counts_sessions_not_rows(spark, landing, answer):
+@pytest.mark.parametrize("choices_per_shard", [2, 1000])
+def test_cross_table_counts_sessions_not_rows(spark, landing, answer, monkeypatch, choices_per_shard):
+    monkeypatch.setattr("civiclake.plans.forms.answers.CHOICES_PER_SHARD", choices_per_shard)
     answer(("s", 1, 1, "Q", "yes"), ("s", 1, 1, "Q", "yes"), ("t", 1, 2, "Q", "yes"), ("t", 2, 3, "R", "bus"))
     answer(("s", 2, 4, "R", "bus"), ("s", 2, 4, "R", "bike"), ("t", 2, 3, "R", "bus"), question_type="multiple_option")
     assert [row[2:] for row in rows_of(answers_by_filter(spark, landing.path))] == [

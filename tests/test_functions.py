@@ -4,13 +4,13 @@ import hashlib
 import json
 from collections.abc import Callable
 from datetime import date, datetime, timedelta, timezone
+from itertools import product
 
 import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from civiclake.functions import dates, text, variants
-from civiclake.functions.trees import dotted_leaves
 from civiclake.operators.bounded import literal_frame
 
 
@@ -114,7 +114,7 @@ def test_month_start_crosses_years():
 
 def test_parse_rejects_what_is_not_json(check):
     # Broken on purpose, made up for this test.
-    invalid = ['{"a":', "", "<html>", "{'a':1}", "NaN", '{"a":1} trailing', "[1] [2]", "[1]]", None]
+    invalid = ['{"a":', "", "<html>", "{'a':1}", "NaN", '{"a":1} trailing', "[1] [2]", "[1]]", "{}}", None]
     check(lambda x: F.isnull(variants.parse(x)), {**dict.fromkeys(invalid, True), "null": False, " [] ": False})
 
 
@@ -146,13 +146,23 @@ def test_with_members_sets_members_of_objects_only(check):
     check(with_one, {'{"a":0,"b":{"a":null}}': '{"a":1,"b":{"a":null}}', "{}": '{"a":1}', "[2]": "[2]", None: None})
 
 
-def test_dotted_leaves_dissolve_objects_but_not_arrays(spark):
-    document = {"a": 1, "b": {"c": {"d": None}, "empty": {}, "list": [{"x": 1}]}, "b.list": "same name"}
-    rows = literal_frame(spark, [(json.dumps(document),)], "x string")
-    leaves = rows.select(variants.parse("x", variants.OBJECT).alias("m")).select(F.inline(dotted_leaves(F.col("m"))))
-    assert sorted(leaves.select("key", F.to_json("value")).collect()) == [
-        ("a", "1"),
-        ("b.c.d", "null"),
-        ("b.list", '"same name"'),
-        ("b.list", '[{"x":1}]'),
-    ]
+def test_named_members_are_read_from_whole_objects_only(spark):
+    # Broken on purpose, made up for this test.
+    others = ['{"a":"x"', '{"a":"x"}}', '{"a":"x"} trailing', "{'a':'x'}", '[{"a":"x"}]', '{"a":NaN}', "null", "", None]
+    objects = {'{"a":"x","b":1}': "x", '{"a":1,"a":2}': "2", '{"a":{"z":1.0,"b":2}}': '{"z":1.0,"b":2}', "{}": None}
+    rows = literal_frame(spark, [(case,) for case in [*objects, *others]], "x string")
+    found = dict(rows.select("x", variants.parse_members("x", {"a": "string"})).collect())
+    assert found == {case: (member,) for case, member in objects.items()} | dict.fromkeys(others)
+
+
+def test_the_short_cut_to_a_member_agrees_with_a_parser(check):
+    members = ['"out": "A b"', '"out":""', '"x": "y"', '"x": {"out": "deep"}', '"out": "\\u0041"', '"out" "A"', ""]
+    texts = ["{" + ", ".join(chosen) + end for chosen in product(members, repeat=2) for end in ("}", "", "}}", "}\n")]
+
+    def parsed(case: str) -> str | None:
+        try:
+            return json.loads(case).get("out")
+        except ValueError:
+            return None
+
+    check(lambda x: variants.member_text(x, "out"), {case: parsed(case) for case in texts})

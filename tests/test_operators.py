@@ -1,5 +1,6 @@
 """The reusable operators, each against a plain Python version."""
 
+import json
 import math
 import random
 
@@ -9,13 +10,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from civiclake.errors import DataQualityError, TooManyRowsError
+from civiclake.functions import variants
 from civiclake.operators import chains
 from civiclake.operators.bounded import broadcast_if_small, collect_metadata, literal_frame
 from civiclake.operators.columns import conform, union_all
 from civiclake.operators.keyed import latest, pair_latest, upsert
 from civiclake.operators.percentiles import mark_percentile
 from civiclake.operators.quality import dangling_references, repeated_keys, require_no_rows
-from civiclake.operators.skew import salted_join
+from civiclake.operators.skew import find_hot_keys, salted_join, spread
+from civiclake.operators.trees import explode_leaves
 from tests.support import assert_same_rows, rows_of
 
 few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -63,7 +66,7 @@ def test_union_and_conform_match_columns_by_name(spark):
 def test_salted_join_equals_a_plain_join(spark, how):
     rows = spark.range(900).selectExpr("id", "CASE WHEN id < 600 THEN 0 WHEN id < 880 THEN id % 7 END AS key")
     lookup = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
-    salted = salted_join(rows, lookup, ["key"], ["id"], how, rows_per_shard=20)
+    salted = salted_join(rows, lookup, ["key"], ["id"], how, find_hot_keys(rows, ["key"], rows_per_shard=20))
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
@@ -72,10 +75,32 @@ def test_salted_join_spreads_a_hot_key(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(8000).selectExpr("id", "if(id < 6000, 0, id) AS key")
-    joined = salted_join(rows, session.range(8000).toDF("key"), ["key"], ["id"], rows_per_shard=100)
+    hot_keys = find_hot_keys(rows, ["key"], rows_per_shard=100)
+    joined = salted_join(rows, session.range(8000).toDF("key"), ["key"], ["id"], hot_keys=hot_keys)
+    assert len(hot_keys) == 1
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
 
 
+def test_only_an_input_in_few_pieces_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    large = spark.range(1000, numPartitions=cores + 1)
+    assert spread(large, "id") is large
+    dealt = spread(spark.range(1000 * cores, numPartitions=1), "id")
+    assert dealt.select(F.spark_partition_id()).distinct().count() == cores
+
+
+def test_leaves_dissolve_objects_but_not_arrays(spark):
+    document = {"a": 1, "b": {"c": {"d": None}, "empty": {}, "list": [{"x": 1}]}, "b.list": "same name"}
+    rows = literal_frame(spark, [(json.dumps(document),)], "x string")
+    leaves = explode_leaves(rows.select(variants.parse("x", variants.OBJECT).alias("members")), "members")
+    assert sorted(leaves.select("path", F.to_json("value")).collect()) == [
+        (["a"], "1"),
+        (["b", "c", "d"], "null"),
+        (["b", "list"], '[{"x":1}]'),
+        (["b.list"], '"same name"'),
+    ]
+
+
 @pytest.mark.parametrize("percent", [50, 95])
 def test_percentile_is_the_nearest_rank(spark, percent):
     draw = random.Random(percent)

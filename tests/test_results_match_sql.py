@@ -1,12 +1,15 @@
 """Every query and job against the DuckDB statement of its result."""
 
 import pkgutil
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from civiclake import plans
 from civiclake.catalog import JOBS
+from tests.scrambled import scramble
 from tests.support import Landing, assert_matches_sql
 
 STATEMENTS = {
@@ -28,24 +31,34 @@ def test_only_results_that_sql_cannot_state_lack_a_statement():
     }
 
 
-@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_result_on_sample(spark, samples, name, sample):
-    if sample == "odd" and not (samples / sample).exists():
-        pytest.skip("there is no sample with extra nulls and repeats")
-    source_dir = str(samples / sample)
-    assert_matches_sql(JOBS[name](spark, source_dir), STATEMENTS[name], source_dir)
+@pytest.fixture(scope="module")
+def source_dirs(samples, tmp_path_factory) -> dict[str, str]:
+    """A sample, a scrambled copy of it, and sources without rows but for the listing that a dump insists on."""
+    scrambled = tmp_path_factory.mktemp("scrambled")
+    scramble(samples / "sf0.01", scrambled, seed=2)
+    empty = Landing(tmp_path_factory.mktemp("empty"))
+    empty.add_objects("sheet_tables", [["Mobilite"]], parent="eco")
+    empty.declare_columns("eco", "Mobilite", {"Transport": "RefList:Modes"})
+    given = {sample: str(samples / sample) for sample in ("sf0.01", "odd") if (samples / sample).exists()}
+    return given | {"scrambled": str(scrambled), "empty": empty.path}
 
 
 @pytest.fixture(scope="module")
-def nothing_landed(tmp_path_factory) -> str:
-    """Sources without rows, but for the metadata that a dump insists on."""
-    landing = Landing(tmp_path_factory.mktemp("empty"))
-    landing.add_objects("sheet_tables", [["Mobilite"]], parent="eco")
-    landing.declare_columns("eco", "Mobilite", {"Transport": "RefList:Modes"})
-    return landing.path
+def comparisons(request, spark, source_dirs) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, started together: on data this small, one alone leaves most cores idle."""
 
+    def compare(name: str, sample: str) -> None:
+        assert_matches_sql(JOBS[name](spark, source_dirs[sample]), STATEMENTS[name], source_dirs[sample])
 
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["sample"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd", "scrambled", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_on_empty_sources(spark, nothing_landed, name):
-    assert_matches_sql(JOBS[name](spark, nothing_landed), STATEMENTS[name], nothing_landed)
+def test_result_matches_its_statement(comparisons, source_dirs, name, sample):
+    if sample not in source_dirs:
+        pytest.skip("there is no sample with extra nulls and repeats")
+    comparisons[name, sample].result()

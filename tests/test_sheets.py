@@ -72,6 +72,24 @@ def test_only_a_whole_dump_retires_tables_and_only_its_own(spark, document, ware
     assert (own.names(), other.names()) == (["club_idle_2", "club_people"], ["club_2_people"])
 
 
+def test_unreadable_metadata_takes_no_table_out_of_service(spark, document, warehouse):
+    sheet_dump_document(spark, document.path, warehouse.root, document="club")
+    # Cut off on purpose, made up for this test.
+    document.add_objects("sheet_tables", ['{"tables": ['], parent="club")
+    document.add_objects("sheet_columns", [None], parent="club", table_id="People")
+    dump = dump_document(spark, document.path, warehouse.root, "club", explode=["People.friends"])
+    assert rows_of(dump.tables["club_people_exploded_by_friends"]) == [(1, "2"), (1, "9"), (1, "n/a")]
+    stored = warehouse.section("sheets").section("club").section("tables").names()
+    assert stored == ["club_idle_2", "club_people", "club_people_exploded_by_friends"]
+
+
+def test_an_object_in_a_text_cell_keeps_its_member_order_and_fractions(spark, landing):
+    landing.declare_columns("club", "Notes", {"extra": "Any"})
+    landing.add_records("club", "Notes", [(1, '{"extra": "first", "extra": {"z": 2.0, "a": [1]}}')])
+    dump = dump_document(spark, landing.path, None, "club", tables=["Notes"])
+    assert rows_of(dump.tables["club_notes"]) == [(1, '{"z":2.0,"a":[1]}')]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -9,10 +9,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from civiclake import scratch
 from civiclake.errors import JOB_FAILURES, SourceSchemaError, TableExistsError
 from civiclake.operators.bounded import literal_frame
-from civiclake.session import run_concurrently
-from civiclake.sinks import scratch
+from civiclake.session import RELIED_ON_SETTINGS, complete_settings, run_concurrently
 from civiclake.sinks.outbox import Outbox, deliver, in_batches
 from civiclake.sinks.tables import Partitioning, Warehouse
 from civiclake.sources.landing import verify_sources
@@ -99,6 +99,11 @@ def test_upsert_rewrites_only_the_partitions_it_touches(keyed, warehouse):
     assert set(january.iterdir()) == files_before
 
 
+def test_removing_keys_can_empty_a_partition(keyed):
+    keyed.table.remove(keyed.frame((date(2025, 1, 1), "a", None), (date(2025, 2, 1), None, None)))
+    assert rows_of(keyed.table.read()) == keyed.stored[2:]
+
+
 def test_a_failed_upsert_changes_nothing(keyed):
     broken = keyed.table.read().withColumn("calls", F.expr("if(calls = 3, raise_error('lost'), 0)"))
     with pytest.raises(JOB_FAILURES):
@@ -160,6 +165,15 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch.new_scratch_folder(cluster)
 
 
+def test_a_session_from_elsewhere_gains_only_the_settings_it_lacks(spark):
+    session = spark.newSession()
+    chosen, lacking = RELIED_ON_SETTINGS
+    session.conf.set(chosen, "false")
+    session.conf.unset(lacking)
+    complete_settings(session)
+    assert (session.conf.get(chosen), session.conf.get(lacking)) == ("false", "true")
+
+
 def test_concurrent_actions_all_run_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -61,6 +61,14 @@ def test_a_late_poll_corrects_recorded_changes(spark, landing, warehouse):
     assert poll(45, "1") == [(0, "", "1"), (15, "1", "2"), (45, "2", "1")]
 
 
+def test_a_late_poll_is_replayed_from_its_day_and_can_empty_a_later_one(spark, landing, warehouse):
+    for day, version in [(1, "1"), (3, "2"), (2, "2")]:
+        landing.add("deployments", [{"polled_at": datetime(2025, 1, day), "status": {"version": version}}])
+        history = versions.stream_version_history(spark, landing.path, warehouse.root)
+    changes = history.selectExpr("day(update_date)", "previous_version", "new_version")
+    assert rows_of(changes) == [(1, "", "1"), (2, "1", "2")]
+
+
 def test_batches_that_share_a_slot_keep_each_others_sums(spark, landing, warehouse, monkeypatch):
     monkeypatch.setattr(rollups, "SLOTS_PER_MONTH", 2)
     for latency in range(4):

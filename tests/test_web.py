@@ -7,8 +7,9 @@ import pytest
 from civiclake.operators.bounded import empty_frame
 from civiclake.plans.web import reports
 from civiclake.plans.web.cells import SOURCE_AND_MEDIUM
+from civiclake.plans.web.layout import COMMON_COLUMNS
 from civiclake.plans.web.loads import web_report_backfill, web_report_day_load
-from civiclake.plans.web.store import COMMON_COLUMNS, ReportStore
+from civiclake.plans.web.store import ReportStore
 from civiclake.sinks.tables import Table
 from civiclake.sources.schemas import SCHEMAS
 from tests.support import rows_of
@@ -110,6 +111,14 @@ def test_tables_gain_columns_and_widen_types(spark, warehouse, respond, load):
     assert rows_of(without_the_library, "date", "seconds", "code", "users") == expected
 
 
+def test_a_member_may_be_an_object_in_some_entries_and_a_number_in_others(respond, load):
+    respond([{"time": {"max": 9}}, {"time": 4}, "no object"])
+    respond('[{"time": 1, "time": 2}]', site=2)
+    table = load(TUESDAY).read("pages")
+    assert own_columns(table) == {"time": "bigint", "time.max": "bigint"}
+    assert rows_of(table, "time", "`time.max`") == [(None, None), (None, 9), (2, None), (4, None)]
+
+
 def test_a_load_replaces_only_slices_that_have_a_usable_response(spark, landing, warehouse, respond, load):
     respond([{"label": "other day"}], day=MONDAY)
     respond([{"label": "old"}, {"label": "older"}])
