@@ -4,21 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from civiclake.plans.dashboards import alerts, crosswalk, provisioning, repoint
+from civiclake.plans.dashboards import alerts, crosswalk, health, provisioning, repoint
 from civiclake.plans.forms import answers, filters
 from civiclake.plans.ledger import entries, export
 from civiclake.plans.moderation import overview, spam_model
 from civiclake.plans.platforms import inventory, polls
 from civiclake.plans.sheets import cells, dump, integrity, metadata
-from civiclake.plans.sync import content, prospects
+from civiclake.plans.sync import content, orphans, prospects
 from civiclake.plans.tenants import insights, nightly, refresh
 from civiclake.plans.usage import costs, daily, maintenance
 from civiclake.plans.web import loads, reports
-from civiclake.streaming import feeds, rollups, versions
+from civiclake.sources import responses
+from civiclake.streaming import feeds, monitors, rollups, versions
 
 Job = Callable[..., DataFrame]
 
 SUBJECTS: dict[str, tuple[Job, ...]] = {
+    "landing": (responses.unpack_responses,),
     "tenants": (
         refresh.crossclient_refresh,
         *refresh.CROSS_TENANT_TABLES,
@@ -27,6 +29,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         insights.top_authors,
         insights.users_growth_calendar,
         insights.participation_demographics,
+        insights.participant_cohorts,
         insights.visits_and_participation,
         insights.budget_allocation,
         insights.approx_participants,
@@ -39,10 +42,12 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         maintenance.call_retention,
         daily.usage_backfill,
         costs.usage_by_namespace,
+        costs.usage_lateness,
         costs.approx_latency_percentiles,
         costs.call_cost_model,
         feeds.stream_call_ingest,
         rollups.stream_daily_usage,
+        monitors.stream_model_health,
     ),
     "web": (
         loads.web_report_day_load,
@@ -74,6 +79,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         prospects.new_prospects,
         content.help_articles_sync,
         content.proposal_sync,
+        orphans.sync_orphans,
         feeds.stream_new_prospects,
     ),
     "platforms": (
@@ -81,6 +87,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         inventory.version_changes,
         inventory.version_history,
         polls.deployment_flatten,
+        polls.platform_outages,
         versions.stream_version_history,
     ),
     "ledger": (
@@ -101,6 +108,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         repoint.dashboard_repoint,
         repoint.card_repoint,
         repoint.card_field_usage,
+        health.broken_cards,
         crosswalk.table_crosswalk,
         crosswalk.field_crosswalk,
         alerts.alert_recipients,

@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.catalog import JOBS, Job
+from civiclake.runs import recorded_run
 from civiclake.session import build_session
 from civiclake.sinks.tables import Warehouse
 
@@ -46,7 +47,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run the chosen job. A query's result is stored under its name, or shown if there is no output."""
+    """Run and record the chosen job. A query's result is stored under its name, or shown if there is no output."""
     job = JOBS[arguments.job]
     options = {}
     for option in _options(job):
@@ -54,7 +55,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         options[option.name] = spark.read.json(value, mode="FAILFAST") if option.annotation is DataFrame else value
 
     if _writes_tables(job):
-        job(spark, arguments.source, arguments.output, **options)
+        given = " ".join(f"{name}={getattr(arguments, name)}" for name in options)
+        with recorded_run(Warehouse(spark, arguments.output), arguments.job, given):
+            job(spark, arguments.source, arguments.output, **options)
     elif arguments.output is None:
         job(spark, arguments.source, **options).show(truncate=60)
     else:

@@ -9,6 +9,7 @@ SECONDS_PER_DAY = 86_400
 # Epoch seconds of the first and last second of the years 1 to 9999.
 EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
+_EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
 _OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
@@ -60,7 +61,12 @@ def check_day_range(first_day: date, last_day: date) -> None:
 def from_epoch_seconds(seconds: Column) -> Column:
     """The UTC timestamp of a number of seconds since 1970, exact to the microsecond."""
     elapsed = F.make_dt_interval(secs=seconds.try_cast("decimal(18,6)"))
-    return F.when(seconds.between(*EPOCH_RANGE), F.expr("timestamp_ntz '1970-01-01 00:00:00'") + elapsed)
+    return F.when(seconds.between(*EPOCH_RANGE), F.expr(_EPOCH) + elapsed)
+
+
+def as_instant(timestamp: str) -> Column:
+    """A UTC timestamp without zone as the instant that watermarks need. A cast would assume the session's zone."""
+    return F.timestamp_seconds((F.col(timestamp) - F.expr(_EPOCH)).cast("decimal(18,6)"))
 
 
 def parse_date(text: Column) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.scratch import checkpoint
+from civiclake.operators.columns import union_all
+from civiclake.scratch import checkpoint, scratch_folder, stage
 
 
 def distance_to_broken_link(links: DataFrame) -> DataFrame:
@@ -15,7 +16,8 @@ def distance_to_broken_link(links: DataFrame) -> DataFrame:
     Each pass lets a node learn from its targets and then skip those that have just one link
     themselves (pointer jumping, Wyllie 1979). A chain of length n so takes about log2(n) passes, and
     the number of links never grows. Once a pass improves no distance all are final, which also ends
-    the work on cycles.
+    the work on cycles. Only nodes that something refers to take part; the others, usually most, are
+    looked up once at the end.
     """
     nodes = checkpoint(
         links.groupBy("node").agg(
@@ -24,9 +26,19 @@ def distance_to_broken_link(links: DataFrame) -> DataFrame:
             F.expr("any(broken) AS improved"),
         )
     )
-    while not nodes.where("improved").isEmpty():
-        nodes = checkpoint(_advance(nodes))
-    return nodes.where("distance IS NOT NULL").selectExpr("node", "int(distance) AS distance")
+    referred_to = nodes.selectExpr("explode(links.target) AS node").distinct()
+    with scratch_folder(links.sparkSession) as folder:
+        inner = stage(nodes.join(referred_to, "node", "left_semi"), folder)
+        while not inner.where("improved").isEmpty():
+            inner = stage(_advance(inner), folder)
+        doomed = checkpoint(inner.where("distance > 0").selectExpr("node AS target", "distance + 1 AS distance"))
+
+    through_targets = nodes.selectExpr("node", "explode(links.target) AS target").join(doomed, "target")
+    return (
+        union_all([nodes.where("distance = 1"), through_targets])
+        .groupBy("node")
+        .agg(F.expr("int(min(distance)) AS distance"))
+    )
 
 
 # A link to a target without links is spent. One that outgrows the integers can only be circling.

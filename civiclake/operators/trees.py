@@ -13,12 +13,26 @@ from civiclake.functions import variants
 from civiclake.functions.text import count_character
 
 
+def nesting_depth(json_text: Column | str, opening: str, closing: str) -> Column:
+    """How deeply one kind of bracket is nested in valid JSON; for fewer than three brackets, their number."""
+    string_or_filler = rf'"(?:[^"\\]++|\\.)*+"|[^"\{opening}\{closing}]++'
+    brackets = F.split(F.regexp_replace(json_text, string_or_filler, ""), "")
+
+    def step(state: Column, bracket: Column) -> Column:
+        depth = state["depth"] + F.when(bracket == opening, 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.greatest(depth, state["deepest"]).alias("deepest"))
+
+    deepest = F.aggregate(brackets, F.expr("struct(0 AS depth, 0 AS deepest)"), step)["deepest"]
+    count = count_character(json_text, opening)
+    return F.when(count < 3, count).otherwise(deepest)
+
+
 def descend(roots: Column, children: Callable[[Column], Column], steps: Column) -> Column:
     """All nodes of a forest as one array, level by level.
 
-    ``children`` gives the array of a node's children, or null. ``steps`` is any upper bound of the
-    number of levels below the roots, such as the count of opening brackets in the document; steps
-    past the last level do nothing.
+    ``children`` gives the array of a node's children, or null. ``steps`` is an upper bound of the number
+    of levels below the roots. It has to be a close one, such as ``nesting_depth``, because Spark copies
+    all nodes found so far in every step.
     """
 
     def add_level(levels: Column, _: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake import defaults
 from civiclake.plans.dashboards.objects import tables_in_schema, tenant_databases
+from civiclake.scratch import checkpoint
 
 
 def namesakes(tables: DataFrame) -> DataFrame:
@@ -39,11 +40,16 @@ def field_crosswalk(
     template_databases: Sequence[int] = defaults.TEMPLATE_DATABASES,
 ) -> DataFrame:
     """Each field of a template table beside its namesake, if any, in each tenant's matching table."""
-    new_field_id = "array_max(filter(new_fields, field -> field.name = field_name).id) AS new_field_id"
+    matched = checkpoint(_matched_tables(spark, source_dir, schema, template_databases))
+    new_fields = (
+        matched.selectExpr("new_table_id", "inline(new_fields) AS (id, field_name)")
+        .groupBy("new_table_id", "field_name")
+        .agg(F.expr("max(id) AS new_field_id"))
+    )
     return (
-        _matched_tables(spark, source_dir, schema, template_databases)
-        .selectExpr("*", "inline(fields) AS (old_field_id, field_name)")
-        .selectExpr("client", "old_table_id", "old_field_id", "field_name", "new_table_id", new_field_id)
+        matched.selectExpr("*", "inline(fields) AS (old_field_id, field_name)")
+        .join(new_fields, ["new_table_id", "field_name"], "left")
+        .select("client", "old_table_id", "old_field_id", "field_name", "new_table_id", "new_field_id")
     )
 
 

@@ -17,7 +17,7 @@ def _ascending(value: str, rows: str) -> str:
 _FIELD_ID = f"CASE WHEN (node.value ->> '$[0]') = 'field' THEN {integer('node.value -> 1')} END"
 
 _WITH_CATALOG = f"""
-WITH tables AS (
+WITH RECURSIVE tables AS (
     SELECT id, {integer("doc -> 'db_id'")} AS db_id, doc ->> 'schema' AS schema, doc ->> 'name' AS name, doc
     FROM {_current("bi_table")}
 ), fields AS (
@@ -86,6 +86,23 @@ FROM (SELECT dashboard_id, client,
       FROM dashboards AS d)
 """
 
+BROKEN_CARDS = f"""{_WITH_CATALOG}, bases AS (
+    SELECT card.id AS card_id, node.value ->> '$' AS base
+    FROM {_current("bi_card")} AS card, json_tree(card.doc -> 'dataset_query') AS node
+    WHERE node.key = 'source-table' AND regexp_full_match(base, 'card__[0-9]+')
+), reached AS (
+    SELECT card_id, [card_id] AS trail FROM (
+        SELECT card_id FROM bases ANTI JOIN {_current("bi_card")} ON base = 'card__' || id
+        UNION SELECT card_id FROM card_ids ANTI JOIN tables ON id = old_table_id WHERE old_table_id IS NOT NULL
+        UNION SELECT card_id FROM card_ids ANTI JOIN fields ON field_id = old_field_id WHERE old_field_id IS NOT NULL)
+    UNION
+    SELECT b.card_id, list_append(trail, b.card_id) FROM reached AS r JOIN bases AS b ON base = 'card__' || r.card_id
+    WHERE NOT list_contains(trail, b.card_id)
+)
+SELECT card_id, parent AS client, min(len(trail))::INT AS steps
+FROM reached JOIN {_current("bi_card")} ON id = card_id GROUP BY ALL
+"""
+
 _USER_EMAIL = stripped("doc ->> 'email'")
 
 ALERT_RECIPIENTS = f"""

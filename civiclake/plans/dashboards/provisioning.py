@@ -35,7 +35,8 @@ LOCALISED_NAMES = {
 # The moderation dashboard has its own folder and is not translated.
 MODERATION_COLLECTION = "Analyse utilisateurs"
 MODERATION_DASHBOARD = "Modération"
-# The visits alert goes out on Mondays at nine.
+# The visits alert is checked on Mondays at nine, and goes out when its card returns a row.
+ALERT_CONDITION = "has_result"
 ALERT_SCHEDULE = "0 0 9 ? * MON"
 ALERT_TIME_ZONE = "Europe/Paris"
 
@@ -112,6 +113,8 @@ def dashboard_provisioning(
         "user_ids",
         f"'{ALERT_SCHEDULE}' AS schedule",
         f"'{ALERT_TIME_ZONE}' AS time_zone",
+        f"'{ALERT_CONDITION}' AS send_condition",
+        "true AS send_once",
     )
     dashboards, cards, _ = run_concurrently(
         spark, [write_dashboards, write_cards, lambda: warehouse.publish("alerts", alerts)]

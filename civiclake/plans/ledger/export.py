@@ -72,7 +72,7 @@ def ledger_export(
         if ledger.upsert(new_rows.withColumn("run_date", F.lit(run_date))):
             months = [row[0] for row in collect_metadata(new_rows.select("year_month").distinct(), "months")]
             # A second export on one day takes the same file names, so it repeats that day's earlier rows.
-            of_the_day = ledger.read((F.col("partition_day") == run_date) & F.col("year_month").isin(months))
+            of_the_day = ledger.read(lambda day: day == run_date).where(F.col("year_month").isin(months))
             _write_monthly_files(warehouse, of_the_day, run_date, rows_per_file)
 
     unexportable = screened.where("obstacle IN ('no_partner', 'bad_date')").drop("issued_on")

@@ -16,7 +16,7 @@ _COMPARED = ("namespace", "name", "host", "version", "image")
 _CLEANED = ", ".join(f"ifnull({stripped(name)}, '') AS {name}" for name in _COMPARED)
 _CELLS = ", ".join(f"cells ->> '{name}' AS {name}" for name in (*_COMPARED, "ready", "notes"))
 
-_WITH_PLATFORMS = f"""
+WITH_PLATFORMS = f"""
 WITH polls AS (
     FROM (SELECT * REPLACE ({_CLEANED}) FROM ({DEPLOYMENT_FLATTEN}))
     QUALIFY row_number() OVER (PARTITION BY polled_at, namespace, name ORDER BY seq DESC) = 1
@@ -31,7 +31,7 @@ WITH polls AS (
 
 
 def _history(initial_version: str) -> str:
-    return f"""{_WITH_PLATFORMS}
+    return f"""{WITH_PLATFORMS}
     SELECT namespace, name, date_trunc('minute', polled_at) AS update_date, ifnull(known, '') AS previous_version,
            version AS new_version, host, image, if(known != '', 'updated', 'new') AS change_type
     FROM (SELECT p.*, coalesce(lag(p.version) OVER (PARTITION BY namespace, name ORDER BY polled_at),
@@ -47,7 +47,7 @@ VERSION_HISTORY = _history("s.version")
 
 STREAM_VERSION_HISTORY = _history("NULL")
 
-VERSION_CHANGES = f"""{_WITH_PLATFORMS}
+VERSION_CHANGES = f"""{WITH_PLATFORMS}
 SELECT *, to_json(change)::VARCHAR AS payload FROM (
     SELECT namespace, name, p.host, ifnull(s.version, '') AS old_version, p.version AS new_version, p.ready,
            p.status_message AS status, p.last_transition_time, if(s.version != '', 'updated', 'new') AS change_type
@@ -55,7 +55,7 @@ SELECT *, to_json(change)::VARCHAR AS payload FROM (
 ) AS change
 """
 
-PLATFORM_INVENTORY_SYNC = f"""{_WITH_PLATFORMS}
+PLATFORM_INVENTORY_SYNC = f"""{WITH_PLATFORMS}
 SELECT namespace, name, p.host, p.ready, p.version, p.image,
        ifnull(make_timestamp(epoch_us(try_cast(last_transition_time AS TIMESTAMPTZ)))::DATE, DATE '2025-10-15')
            AS last_update,
@@ -66,3 +66,12 @@ UNION ALL
 SELECT namespace, name, host, ready, version, image, last_update, notes, NULL
 FROM stored ANTI JOIN last_poll USING (namespace, name)
 """
+
+PLATFORM_OUTAGES = f"""{WITH_PLATFORMS}
+SELECT down.namespace, down.name, min(down.polled_at) AS down_since, up.polled_at AS recovered_at, count(*) AS polls,
+       first(down.version ORDER BY down.polled_at) AS version
+FROM (FROM polls WHERE ready != 'True') AS down
+ASOF LEFT JOIN (FROM polls WHERE ready = 'True') AS up
+    ON down.namespace = up.namespace AND down.name = up.name AND down.polled_at < up.polled_at
+GROUP BY ALL
+"""

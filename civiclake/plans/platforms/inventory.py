@@ -60,17 +60,25 @@ def change_outbox(warehouse: Warehouse) -> Outbox:
     return Outbox(warehouse, "version_changes")
 
 
+def latest_poll(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The platforms that the last poll listed."""
+    deployments = read_source(spark, source_dir, "deployments")
+    # As a constant, the time lets the scan skip every file of an earlier poll.
+    (last_polled,) = deployments.select(F.max("polled_at").cast("string")).first()
+    return polled_platforms(deployments.where(F.col("polled_at") == F.lit(last_polled).cast("timestamp_ntz")))
+
+
 def version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The platforms of the latest poll that are new or changed version, each with its JSON message."""
-    stored = INVENTORY.landed(read_source(spark, source_dir, "sheet_records"))
-    changes = _messages(pair_latest(stored, _latest_poll(spark, source_dir), PLATFORM))
+    stored = INVENTORY.landed(read_source(spark, source_dir, "sheet_records"), "version")
+    changes = _messages(pair_latest(stored, latest_poll(spark, source_dir), PLATFORM))
     return changes.select(*_MESSAGE, json_object(*_MESSAGE).alias("payload"))
 
 
 def version_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay all polls, starting from the landed inventory, upsert the changes and return the history."""
     verify_sources(spark, source_dir, "deployments", "sheet_records")
-    known = INVENTORY.landed(read_source(spark, source_dir, "sheet_records"))
+    known = INVENTORY.landed(read_source(spark, source_dir, "sheet_records"), "version")
     warehouse = Warehouse(spark, output_dir)
     polls = polled_platforms(spread(read_source(spark, source_dir, "deployments"), "seq"))
     history_table(warehouse).upsert(replay_polls(polls, known))
@@ -88,7 +96,7 @@ def platform_inventory_sync(
     verify_sources(spark, source_dir, "deployments")
     warehouse = Warehouse(spark, output_dir)
     last_update = F.coalesce(parse_utc_date(F.col("last_transition_time")), time_literal(run_time).cast("date"))
-    polled = _latest_poll(spark, source_dir).withColumn("last_update", last_update)
+    polled = latest_poll(spark, source_dir).withColumn("last_update", last_update)
     merged = checkpoint(INVENTORY.merge(INVENTORY.stored(_sheet_or_nothing(spark, source_dir), warehouse), polled))
 
     changes = merged.where(_VERSION_CHANGED).selectExpr(*PLATFORM, "incoming.*", f"{_OLD_VERSION} AS previous_version")
@@ -107,11 +115,6 @@ def platform_inventory_sync(
     )
 
 
-def _latest_poll(spark: SparkSession, source_dir: str) -> DataFrame:
-    deployments = read_source(spark, source_dir, "deployments")
-    return polled_platforms(deployments.where(F.col("polled_at") == deployments.select(F.max("polled_at")).scalar()))
-
-
 def _messages(paired: DataFrame) -> DataFrame:
     members = [f"{value} AS {name}" for name, value in _MESSAGE.items()]
     return paired.where(_VERSION_CHANGED).selectExpr(*members, "incoming.polled_at")

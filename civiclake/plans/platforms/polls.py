@@ -1,8 +1,10 @@
-"""Flattening the polled cluster resources."""
+"""The polled cluster resources: flattened, and read as a record of outages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiclake.functions.text import strip
+from civiclake.operators.keyed import latest
 from civiclake.sources.landing import read_source
 
 PLATFORM = ("namespace", "name")
@@ -43,3 +45,25 @@ def polled_platforms(deployments: DataFrame) -> DataFrame:
 def deployment_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every polled resource as one flat row, nothing stripped or merged."""
     return flatten_deployments(read_source(spark, source_dir, "deployments"))
+
+
+def platform_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each unbroken run of polls in which a platform was not ready, with the version it began under.
+
+    ``recovered_at`` is the next poll that found the platform ready, or null while it is still down. A poll
+    that does not list the platform neither ends an outage nor starts one.
+    """
+    polls = polled_platforms(read_source(spark, source_dir, "deployments"))
+    sightings = latest(polls.select(*PLATFORM, "polled_at", "seq", "ready", "version"), [*PLATFORM, "polled_at"])
+    next_ready = "min(if(ready = 'True', polled_at, null)) OVER (PARTITION BY namespace, name ORDER BY polled_at DESC)"
+    return (
+        sightings.withColumn("recovered_at", F.expr(next_ready))
+        .where("ready != 'True'")
+        .groupBy(*PLATFORM, "recovered_at")
+        .agg(
+            F.expr("min(polled_at) AS down_since"),
+            F.expr("count(*) AS polls"),
+            F.expr("min_by(version, polled_at) AS version"),
+        )
+        .select(*PLATFORM, "down_since", "recovered_at", "polls", "version")
+    )

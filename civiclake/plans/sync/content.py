@@ -27,6 +27,7 @@ ARTICLES = SyncTarget(
         "url": "Text",
         "name": "Text",
     },
+    needs_key=True,
 )
 PROPOSALS = SyncTarget(
     "Proposals",
@@ -43,30 +44,19 @@ PROPOSALS = SyncTarget(
         "endorsements_count": "Int",
         "imported_at": "DateTime:",
     },
+    needs_key=True,
 )
 
 _CATEGORY_SHAPE = "struct<id: string, name: string>"
 _ARTICLE_SHAPE = "struct<id: string, name: string, status: string, updatedAt: string, publicUrl: string>"
 
 
-def help_articles_sync(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    *,
-    collection: str = defaults.HELP_COLLECTION,
-    run_time: datetime = defaults.RUN_TIME,
-) -> DataFrame:
-    """Upsert the articles of a help collection, with their category names, into the articles table."""
-    verify_sources(spark, source_dir, "api_objects", "sheet_records")
-    warehouse = Warehouse(spark, output_dir)
-    api_objects = read_source(spark, source_dir, "api_objects")
-    categories = objects_of_kind(api_objects, "help_category", _CATEGORY_SHAPE).where(F.col("parent") == collection)
-    articles = objects_of_kind(api_objects, "help_article", _ARTICLE_SHAPE)
-
+def collection_articles(api_objects: DataFrame, collection: str) -> DataFrame:
+    """The readable articles in a help collection's categories, in the columns of the articles table."""
+    categories, articles = _help_objects(api_objects, collection)
     names = latest(categories.selectExpr("doc.id AS parent", "doc.name AS category", "seq"), ["parent"]).drop("seq")
     large_categories = find_hot_keys(api_objects.where("kind = 'help_article'"), ["parent"])
-    incoming = (
+    return (
         salted_join(articles, names, ["parent"], spread_by=["seq"], how="inner", hot_keys=large_categories)
         .where("doc.id IS NOT NULL")
         .selectExpr(
@@ -79,6 +69,28 @@ def help_articles_sync(
             "seq",
         )
     )
+
+
+def tenant_proposals(spark: SparkSession, source_dir: str, tenant: str) -> DataFrame:
+    """A tenant's proposals by ``proposal_id``. Each occurs once, so all have the same ``seq``."""
+    proposals = records_of_kind(spark, source_dir, "proposal").where(F.col("client") == tenant)
+    return proposals.withColumnRenamed("id", "proposal_id").withColumn("seq", F.lit(0))
+
+
+def help_articles_sync(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    collection: str = defaults.HELP_COLLECTION,
+    run_time: datetime = defaults.RUN_TIME,
+) -> DataFrame:
+    """Upsert the articles of a help collection, with their category names, into the articles table."""
+    verify_sources(spark, source_dir, "api_objects", "sheet_records")
+    warehouse = Warehouse(spark, output_dir)
+    api_objects = read_source(spark, source_dir, "api_objects")
+    incoming = collection_articles(api_objects, collection)
+    categories, articles = _help_objects(api_objects, collection)
     unreadable = categories.where("doc.id IS NULL").drop("doc").union(articles.where("doc.id IS NULL").drop("doc"))
     synced, _ = run_concurrently(
         spark,
@@ -100,22 +112,23 @@ def proposal_sync(
 ) -> DataFrame:
     """Upsert one tenant's proposals into the proposals table, stamped with the run time."""
     verify_sources(spark, source_dir, "platform_records", "sheet_records")
-    incoming = (
-        records_of_kind(spark, source_dir, "proposal")
-        .where(F.col("client") == tenant)
-        .withColumnRenamed("id", "proposal_id")
-        .withColumn("imported_at", time_literal(run_time))
-        .selectExpr(*PROPOSALS.cells, "0 AS seq")
-    )
+    stamped = tenant_proposals(spark, source_dir, tenant).withColumn("imported_at", time_literal(run_time))
+    incoming = stamped.select(*PROPOSALS.cells, "seq")
     return _sync(PROPOSALS, source_dir, Warehouse(spark, output_dir), incoming, run_time)
 
 
+def _help_objects(api_objects: DataFrame, collection: str) -> tuple[DataFrame, DataFrame]:
+    """The collection's categories, and the articles of all collections."""
+    categories = objects_of_kind(api_objects, "help_category", _CATEGORY_SHAPE).where(F.col("parent") == collection)
+    return categories, objects_of_kind(api_objects, "help_article", _ARTICLE_SHAPE)
+
+
 def _sync(
     target: SyncTarget, source_dir: str, warehouse: Warehouse, incoming: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """Merge, hand over and store. Stored records without a key cannot be addressed and are ignored."""
+    """Merge the incoming rows into the target, hand over the changed ones, and store the result."""
     stored = target.stored(read_source(warehouse.spark, source_dir, "sheet_records"), warehouse)
-    merged = checkpoint(target.merge(stored.dropna(subset=list(target.keys)), incoming).drop("stored", "incoming"))
+    merged = checkpoint(target.merge(stored, incoming).drop("stored", "incoming"))
     target.hand_over(warehouse, merged, run_time)
     target.save(warehouse, merged)
     return merged.select(*target.columns)

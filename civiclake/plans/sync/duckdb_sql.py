@@ -1,6 +1,7 @@
 """The results of the sync jobs, stated for DuckDB."""
 
 from civiclake.plans.duckdb_sql import boolean, epoch_timestamp, integer, objects, sheet_table, stripped
+from civiclake.plans.platforms.duckdb_sql import WITH_PLATFORMS
 
 
 def _upserted(key: str) -> str:
@@ -42,7 +43,7 @@ SELECT seq, {_CLEANED[0]} AS email, {_CLEANED[1]} AS prenom, {_CLEANED[2]} AS no
 
 STREAM_NEW_PROSPECTS = f"SELECT DISTINCT email, prenom, nom FROM ({NEW_PROSPECTS})"
 
-HELP_ARTICLES_SYNC = f"""
+_WITH_ARTICLES = f"""
 WITH stored AS (
     SELECT seq, {_texts("article_id", "category", "updated")}, {boolean("cells -> 'published'")} AS published,
            {_texts("url", "name", "notes")}
@@ -55,10 +56,11 @@ WITH stored AS (
            coalesce((doc ->> 'status') = 'published', false) AS published, doc ->> 'publicUrl' AS url,
            doc ->> 'name' AS name
     FROM {objects("help_article")} JOIN categories ON parent = category_id WHERE article_id IS NOT NULL
-) {_upserted("article_id")}
-"""
+)"""
+
+HELP_ARTICLES_SYNC = _WITH_ARTICLES + _upserted("article_id")
 
-PROPOSAL_SYNC = f"""
+_WITH_PROPOSALS = f"""
 WITH stored AS (
     SELECT seq, {integer("cells -> 'proposal_id'")} AS proposal_id,
            {_texts("space_slug", "title", "body", "url", "translated_state", "first_category")},
@@ -70,5 +72,23 @@ WITH stored AS (
     SELECT 0 AS seq, p.id AS proposal_id, p.space_slug, p.title, p.body, p.url, p.translated_state, p.first_category,
            p.comments_count, p.endorsements_count, TIMESTAMP '2025-10-15 03:00:00.123' AS imported_at
     FROM platform_records AS p WHERE p.kind = 'proposal' AND p.client = 'brumeval'
-) {_upserted("proposal_id")}
-"""
+)"""
+
+PROPOSAL_SYNC = _WITH_PROPOSALS + _upserted("proposal_id")
+
+
+def _orphans(table_id: str, with_clause: str, source: str, *keys: str) -> str:
+    key = f"to_json(struct_pack({', '.join(keys)}))::VARCHAR"
+    return f"""({with_clause}
+    SELECT '{table_id}' AS table_id, {key} AS key, max(seq) AS seq, last(notes ORDER BY seq) AS notes
+    FROM stored WHERE key NOT IN (SELECT {key} FROM {source}) GROUP BY ALL)"""
+
+
+SYNC_ORPHANS = " UNION ALL ".join(
+    [
+        _orphans("Prospects", _WITH_PROSPECTS, "incoming", "email", "prenom", "nom"),
+        _orphans("Articles", _WITH_ARTICLES, "incoming", "article_id"),
+        _orphans("Proposals", _WITH_PROPOSALS, "incoming", "proposal_id"),
+        _orphans("Platforms", WITH_PLATFORMS, "last_poll", "namespace", "name"),
+    ]
+)

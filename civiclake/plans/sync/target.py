@@ -25,23 +25,30 @@ HANDOVER_SCHEMA = "queued_at timestamp_ntz, records bigint, payload string"
 
 @dataclass(frozen=True)
 class SyncTarget:
-    """``cells`` maps the columns that the job owns to their type family; ``stripped`` are read cleaned."""
+    """A table of the spreadsheet. ``cells`` maps the columns that the job owns to their type family.
+
+    The ``stripped`` cells are read cleaned. With ``needs_key``, a record whose key is null cannot be
+    addressed and is ignored; otherwise null is a key like any other.
+    """
 
     table_id: str
     keys: Sequence[str]
     cells: Mapping[str, str]
     stripped: Sequence[str] = ()
+    needs_key: bool = False
     doc_id: str = defaults.SYNC_DOCUMENT
 
     @property
     def columns(self) -> list[str]:
         return [*self.cells, "notes"]
 
-    def landed(self, sheet_records: DataFrame) -> DataFrame:
-        """The table's landed records, typed, with their ``seq``."""
+    def landed(self, sheet_records: DataFrame, *others: str) -> DataFrame:
+        """The table's landed records: their ``seq``, their keys and the other cells asked for, typed."""
         own = sheet_records.where((F.col("doc_id") == self.doc_id) & (F.col("table_id") == self.table_id))
-        typed = typed_cells(own, {**self.cells, "notes": "Text"}, "seq")
-        return typed.withColumns({name: or_empty(strip(name)) for name in self.stripped})
+        families = {name: self.cells.get(name, "Text") for name in (*self.keys, *others)}
+        cleaned = {name: or_empty(strip(name)) for name in self.stripped if name in families}
+        typed = typed_cells(own, families, "seq").withColumns(cleaned)
+        return typed.dropna(subset=list(self.keys)) if self.needs_key else typed
 
     def stored(self, sheet_records: DataFrame, warehouse: Warehouse) -> DataFrame:
         """The landed records and the rows of the last sync, with a ``precedence`` among equal keys.
@@ -49,7 +56,7 @@ class SyncTarget:
         A synced row remembers the ``seq`` of the record it was merged with. It outranks that record,
         and a record landed later, perhaps with new notes, outranks it.
         """
-        landed = self.landed(sheet_records)
+        landed = self.landed(sheet_records, *self.columns)
         synced = self._table(warehouse, landed).read().select(*landed.columns)
         return landed.selectExpr("*", "struct(seq, 0 AS synced) AS precedence").unionByName(
             synced.selectExpr("*", "struct(seq, 1 AS synced) AS precedence")

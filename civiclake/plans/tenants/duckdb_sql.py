@@ -235,3 +235,15 @@ SELECT p.client, p.participation_date::DATE AS day, c.ps_title,
        count(p.participation_id) AS participation_count, count(DISTINCT p.user_id) AS participating_user_count
 FROM participations AS p {_on_component("p")} WHERE p.participation_date IS NOT NULL GROUP BY ALL
 """
+
+PARTICIPANT_COHORTS = """
+WITH members AS (
+    SELECT client, user_id, date_trunc('month', min(participation_date))::DATE AS cohort
+    FROM participations WHERE user_id IS NOT NULL GROUP BY ALL
+)
+SELECT client, cohort, date_trunc('month', participation_date)::DATE AS month, count(DISTINCT user_id) AS participants,
+       count(DISTINCT user_id) / max(size) AS share_of_cohort
+FROM participations
+JOIN (SELECT *, count(*) OVER (PARTITION BY client, cohort) AS size FROM members) USING (client, user_id)
+WHERE participation_date IS NOT NULL GROUP BY ALL
+"""

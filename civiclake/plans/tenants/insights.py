@@ -73,6 +73,25 @@ def participation_demographics(
     )
 
 
+def participant_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether participants come back: of those who first took part in a month, how many did so later.
+
+    Acts shrink to one row per user and month first, so a user's window holds months and not acts.
+    """
+    active_months = (
+        read_source(spark, source_dir, "participations")
+        .where("user_id IS NOT NULL AND participation_date IS NOT NULL")
+        .select("user_id", "client", month_of("participation_date").alias("month"))
+        .distinct()
+    )
+    return (
+        active_months.withColumn("cohort", F.expr("min(month) OVER (PARTITION BY user_id, client)"))
+        .groupBy("client", "cohort", "month")
+        .agg(F.expr("count(*) AS participants"))
+        .withColumn("share_of_cohort", F.expr("participants / max(participants) OVER (PARTITION BY client, cohort)"))
+    )
+
+
 def tenant_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """One line of key figures for every registered tenant, those without data too."""
     respondents = (

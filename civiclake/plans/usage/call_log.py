@@ -55,10 +55,11 @@ class CallLog:
         """The calls with their ``partition_name``."""
         return self._table.read().drop("batch")
 
-    def calls_of(self, day: date) -> DataFrame:
-        """The one partition that holds the calls of ``day``."""
-        name = partition_name(day)
-        return self.read().where(F.col("partition_name") == (name if name in self.partitions() else DEFAULT_PARTITION))
+    def calls_of(self, days: Iterable[date]) -> DataFrame:
+        """The partitions that hold the calls of ``days``."""
+        stored = self.partitions()
+        names = {name if name in stored else DEFAULT_PARTITION for name in map(partition_name, days)}
+        return self._table.read_folders([folder for name, folder in self._table.partitions().items() if name in names])
 
     def create(self, months: Iterable[date] = ()) -> None:
         """Start a log with these month partitions, unless there is one."""
@@ -85,7 +86,7 @@ class CallLog:
         missing = sorted(set(map(partition_name, months)) - set(self.partitions()))
         if not missing:
             return
-        waiting = self._table.read().where(F.col("partition_name") == DEFAULT_PARTITION)
+        waiting = self._table.read_folders([self._table.partitions()[DEFAULT_PARTITION]])
         rerouted = waiting.withColumn("partition_name", _route(missing))
         if rerouted.where(F.col("partition_name") != DEFAULT_PARTITION).isEmpty():
             self._make_partitions(self._table, missing)

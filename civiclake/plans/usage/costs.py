@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.dates import month_of
+from civiclake.functions.dates import day_of, month_of
 from civiclake.plans.usage.daily import KEY_DEFAULTS
 from civiclake.sources.landing import read_source
 
@@ -38,6 +38,23 @@ def usage_by_namespace(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def usage_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, the calls and cost that were logged a given number of days after the day of the call.
+
+    ``share_logged`` is the part of the month's calls that had arrived by then, which tells how many past
+    days the daily job should recompute. A call from a clock that runs ahead counts as punctual.
+    """
+    by_then = "sum(calls) OVER (PARTITION BY month ORDER BY days_late)"
+    days_late = F.greatest(F.datediff(day_of("logged_at"), day_of("ts")), F.lit(0))
+    return (
+        read_source(spark, source_dir, "model_calls")
+        .where("ts IS NOT NULL")
+        .groupBy(month_of("ts").alias("month"), days_late.alias("days_late"))
+        .agg(F.expr("count(*) AS calls"), F.expr("coalesce(sum(cost), 0) AS sum_cost"))
+        .withColumn("share_logged", F.expr(f"{by_then} / sum(calls) OVER (PARTITION BY month)"))
+    )
+
+
 def approx_latency_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated monthly latency percentiles per provider and model, from mergeable summaries."""
     return (

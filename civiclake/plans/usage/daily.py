@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import defaults
@@ -23,16 +23,20 @@ HISTOGRAM_SCHEMA = f"{_KEY_SCHEMA}, latency_ms int, {_SUM_SCHEMA}, {_VERDICT_SCH
 USAGE_SCHEMA = f"{_KEY_SCHEMA}, {_SUM_SCHEMA}, p95_latency_ms int, {_VERDICT_SCHEMA}"
 
 
+def verdict() -> Column:
+    """What the model answered, upper-cased. Only SPAM and NOT_SPAM count as an answer."""
+    return F.upper(variants.member_text("metadata", "output"))
+
+
 def usage_histogram(calls: DataFrame) -> DataFrame:
     """The usage sums per key and latency.
 
     Histograms of different calls can simply be stacked, and a busy host is spread over its latencies.
     """
-    verdict = F.upper(variants.member_text("metadata", "output"))
     return (
         calls.where("ts IS NOT NULL")
         .fillna(KEY_DEFAULTS)
-        .withColumns({"day": day_of("ts"), "verdict": verdict})
+        .withColumns({"day": day_of("ts"), "verdict": verdict()})
         .groupBy(*USAGE_KEYS, "latency_ms")
         .agg(
             F.expr("count(*) AS calls"),

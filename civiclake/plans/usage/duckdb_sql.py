@@ -1,6 +1,7 @@
 """The results of the model-call queries and jobs, stated for DuckDB."""
 
 _MODEL = "coalesce(provider, 'openai') AS provider, coalesce(model, '') AS model"
+_VERDICT = "CASE WHEN json_valid(metadata) THEN upper(metadata ->> '$.output') END AS verdict"
 
 
 def daily_usage_of(condition: str) -> str:
@@ -12,7 +13,7 @@ def daily_usage_of(condition: str) -> str:
            list(latency_ms ORDER BY latency_ms NULLS LAST)[(95 * count(latency_ms) + 99) // 100] AS p95_latency_ms,
            count(*) FILTER (verdict = 'SPAM') AS spam_calls, count(*) FILTER (verdict = 'NOT_SPAM') AS not_spam_calls
     FROM (SELECT * REPLACE (ifnull(host, '') AS host, ifnull(content_type, '') AS content_type, {_MODEL}),
-                 ts::DATE AS day, CASE WHEN json_valid(metadata) THEN upper(metadata ->> '$.output') END AS verdict
+                 ts::DATE AS day, {_VERDICT}
           FROM model_calls WHERE {condition})
     GROUP BY ALL
     """
@@ -62,6 +63,22 @@ LEFT JOIN (SELECT spec.host AS host, metadata.namespace AS namespace FROM deploy
 WHERE ts IS NOT NULL GROUP BY ALL
 """
 
+USAGE_LATENESS = """
+SELECT month, days_late, count(*) AS calls, sum(ifnull(cost, 0)) AS sum_cost, max(share) AS share_logged
+FROM (SELECT date_trunc('month', ts)::DATE AS month, greatest(logged_at::DATE - ts::DATE, 0)::INT AS days_late, cost,
+             cume_dist() OVER (PARTITION BY month ORDER BY days_late) AS share
+      FROM model_calls WHERE ts IS NOT NULL)
+GROUP BY ALL
+"""
+
+STREAM_MODEL_HEALTH = f"""
+SELECT date_trunc('hour', logged_at) AS hour, {_MODEL}, count(*) AS calls,
+       count(*) FILTER (verdict = 'SPAM') AS spam_calls,
+       count(*) FILTER (ifnull(verdict, '') NOT IN ('SPAM', 'NOT_SPAM')) AS unanswered_calls,
+       max(latency_ms) AS max_latency_ms
+FROM (SELECT *, {_VERDICT} FROM model_calls) GROUP BY 1, 2, 3
+"""
+
 SORTED_LATENCIES = f"""
 SELECT date_trunc('month', ts)::DATE AS month, {_MODEL}, list(latency_ms ORDER BY latency_ms) AS latencies
 FROM model_calls WHERE ts IS NOT NULL AND latency_ms IS NOT NULL GROUP BY 1, 2, 3

@@ -16,14 +16,22 @@ from civiclake.sources.landing import read_source, verify_sources
 
 
 def usage_daily_maintenance(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, run_date: date = defaults.RUN_DATE
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date = defaults.RUN_DATE,
+    late_days: int = 0,
 ) -> DataFrame:
     """Prepare month partitions, apply retention, then upsert yesterday's usage; return the usage table.
 
     A new log gets a partition for every past month with calls, so that retention applies to them.
     Partitions are prepared before new calls are taken in, which spares moving those. Every step can
-    be repeated.
+    be repeated. ``late_days`` more days before yesterday are recomputed too, for calls that came late;
+    ``usage_lateness`` shows how many are worth it.
     """
+    if late_days < 0:
+        raise ValueError("late_days cannot be negative")
     verify_sources(spark, source_dir, "model_calls")
     warehouse = Warehouse(spark, output_dir)
     call_log = CallLog(warehouse)
@@ -32,8 +40,8 @@ def usage_daily_maintenance(
     call_log.prepare(months_around(run_date))
     call_log.ingest(source_dir)
     call_log.expire(run_date)
-    yesterday = run_date - timedelta(days=1)
-    return upsert_usage(warehouse, call_log.calls_of(yesterday), yesterday, yesterday)
+    days = [run_date - timedelta(days=back + 1) for back in range(late_days + 1)]
+    return upsert_usage(warehouse, call_log.calls_of(days), min(days), max(days))
 
 
 def call_partition_routing(

@@ -52,7 +52,7 @@ class ReportColumn:
 
     def read(self, members: Column) -> Column:
         """The typed cell, from an entry's map of members."""
-        values = [_leaf(members, path).cast(self.data_type) for path in self.paths]
+        values = [variants.as_shape(_leaf(members, path), self.data_type) for path in self.paths]
         value = F.coalesce(*values, F.lit(None).cast(self.data_type))
         if self.from_combined:
             combined = variants.as_text(members[cells.SOURCE_AND_MEDIUM])

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions import variants
-from civiclake.functions.text import count_character
 from civiclake.operators.keyed import latest
 from civiclake.operators.skew import spread
-from civiclake.operators.trees import descend
+from civiclake.operators.trees import descend, nesting_depth
 from civiclake.sources.landing import read_source
 
 # The reports that are fetched for every site and day.
@@ -63,7 +62,7 @@ def judge_responses(web_reports: DataFrame) -> DataFrame:
         END AS state
     """
     return (
-        parsed.withColumns({"head": head, "nesting": count_character("body", "[")})
+        parsed.withColumns({"head": head, "nesting": F.when(F.isnotnull("doc"), nesting_depth("body", "[", "]"))})
         .selectExpr("*", state, "if(head.result = 'error', head.message, null) AS message")
         .withColumn("is_object", F.isnotnull("head"))
         .drop("head")

@@ -8,7 +8,6 @@ Slices are replaced there, for all reports in one pass. The typed table of each
 
 import logging
 from collections import defaultdict
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -63,15 +62,17 @@ class ReportStore:
         days = self._rows.upsert(_report_rows(clustered), changed_keys=responses, clustered=True)
         if not days:
             return
+        stale = self._rows.read(lambda day: day in days)
         before = _member_kinds(self._members.read())
-        after = _member_kinds(self._members.read().unionByName(self._members_of(days)))
+        after = _member_kinds(self._members.read().unionByName(_members_of(stale)))
+        if retyped := [report for report in before if _changes_type(before[report], after[report])]:
+            other_days = self._rows.read(lambda day: day not in days)
+            stale = stale.unionByName(other_days.where(F.col("report").isin(retyped)))
 
         # Reports with the same columns share one write.
         alike: dict[tuple[ReportColumn, ...], list[str]] = defaultdict(list)
         for report, kinds in after.items():
             alike[report_columns(kinds)].append(report)
-        retyped = [report for report in before if _changes_type(before[report], after[report])]
-        stale = self._rows.read(F.col("partition_day").isin(days) | F.col("report").isin(retyped))
         run_concurrently(self._spark, [partial(self._project, stale, *group) for group in alike.items()])
 
         news = [
@@ -123,20 +124,12 @@ class ReportStore:
         """Drop the responses whose slice already holds a later one."""
         if self._rows.is_new():
             return responses
-        days = [row.date for row in collect_metadata(responses.select("date").distinct(), "report days")]
-        stored = self._rows.read(F.col("partition_day").isin(days))
+        days = {row.date for row in collect_metadata(responses.select("date").distinct(), "report days")}
+        stored = self._rows.read(lambda day: day in days)
         stored_ids = stored.groupBy(*SLICE).agg(F.expr("max(response_id) AS stored_id"))
         joined = responses.join(stored_ids, list(SLICE), "left")
         return checkpoint(joined.where("stored_id IS NULL OR response_id >= stored_id").drop("stored_id"))
 
-    def _members_of(self, days: list[date]) -> DataFrame:
-        """The members stored for ``days``. An empty path lists a report whose entries have none of their own."""
-        rows = self._rows.read(F.col("partition_day").isin(days))
-        leaves = explode_leaves(rows.select("report", "members"), "members")
-        return leaves.select("report", "path", cells.value_kind(F.col("value")).alias("kinds")).unionByName(
-            rows.selectExpr("report", "array() AS path", "0 AS kinds")
-        )
-
     def _project(self, rows: DataFrame, columns: tuple[ReportColumn, ...], reports: list[str]) -> None:
         typed = [column.read(F.col("members")) for column in columns]
         table = rows.where(F.col("report").isin(reports)).select(*COMMON_COLUMNS, *typed)
@@ -154,6 +147,14 @@ def _report_rows(responses: DataFrame) -> DataFrame:
     )
 
 
+def _members_of(rows: DataFrame) -> DataFrame:
+    """The members of stored rows. An empty path lists a report even if its entries have none of their own."""
+    leaves = explode_leaves(rows.select("report", "members"), "members")
+    return leaves.select("report", "path", cells.value_kind(F.col("value")).alias("kinds")).unionByName(
+        rows.selectExpr("report", "array() AS path", "0 AS kinds")
+    )
+
+
 def _member_kinds(members: DataFrame) -> MemberKinds:
     merged = members.groupBy("report", "path").agg(F.bit_or("kinds"))
     found: MemberKinds = {}

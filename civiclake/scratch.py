@@ -1,6 +1,5 @@
 """Intermediate results that outlive any executor, kept in the folder named by ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -36,11 +35,22 @@ def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[s
         file_system.delete(location, True)
 
 
+def stage(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as a new table inside a scratch folder and read them back.
+
+    Loops need this instead of ``checkpoint``. A checkpoint inherits the size estimate of its plan, every
+    self-join squares it, and after some twenty passes Spark spends its time multiplying huge numbers.
+    """
+    path = new_scratch_folder(rows.sparkSession, folder)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="civiclake-"))
     return (configured or context.getCheckpointDir()).rstrip("/")

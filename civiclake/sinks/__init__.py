@@ -1 +1 @@
-"""Where jobs write: plain Parquet tables on shared storage, and outboxes for other services."""
+"""Where jobs write: plain Parquet tables on shared storage, relational databases, and outboxes for other services."""

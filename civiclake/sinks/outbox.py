@@ -1,6 +1,6 @@
-"""The boundary to outside services: jobs queue JSON in tables, and ``deliver`` hands it to a client."""
+"""The boundary to outside services: jobs queue JSON in tables, from which ``streaming.delivery`` sends it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +15,17 @@ class Outbox:
     """Messages of one topic. Each has an id, and an id is queued once, however often a job reruns."""
 
     def __init__(self, warehouse: Warehouse, topic: str):
-        self._table = warehouse.section("outbox").table(topic, "message_id string, payload string")
+        self.table = warehouse.section("outbox").table(topic, "message_id string, payload string")
 
     def post(self, rows: DataFrame, identity: Sequence[str], payload: Column) -> None:
         """Queue one message per distinct ``identity`` that was not queued before."""
         messages = rows.select(
             F.sha2(json_object(*identity), 256).alias("message_id"), payload.alias("payload")
         ).dropDuplicates(["message_id"])
-        self._table.write(messages.join(self.read(), "message_id", "left_anti"), "append")
+        self.table.write(messages.join(self.read(), "message_id", "left_anti"), "append")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
 
 def in_batches(rows: DataFrame, keys: Sequence[str], size: int = BATCH_SIZE) -> DataFrame:
@@ -45,8 +45,3 @@ def in_batches(rows: DataFrame, keys: Sequence[str], size: int = BATCH_SIZE) ->
         )
         .select("records", "payload")
     )
-
-
-def deliver(queued: DataFrame, send: Callable[[str], None]) -> None:
-    """Call ``send`` with every payload, on the executors. A retried task sends its payloads again."""
-    queued.select("payload").foreach(lambda row: send(row.payload))

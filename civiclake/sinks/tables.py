@@ -6,13 +6,13 @@ Each table has one writing job at a time.
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import quote, unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,15 @@ log = logging.getLogger(__name__)
 
 SAVE_MODES = {"fail": "errorifexists", "append": "append", "replace": "overwrite"}
 
+PartitionValue = date | int
+
+
+def save_mode(mode: str) -> str:
+    """Spark's name for a write mode."""
+    if mode not in SAVE_MODES:
+        raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
+    return SAVE_MODES[mode]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -47,12 +56,16 @@ class Table:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """Some partition folders of a table with a schema. A filter would have Spark list all of them first."""
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
     def write(self, rows: DataFrame, mode: str = "replace") -> None:
         """Load the table. Mode ``fail`` raises ``TableExistsError`` if it exists, even without rows."""
-        if mode not in SAVE_MODES:
-            raise ValueError(f"mode must be one of {', '.join(SAVE_MODES)}, not {mode!r}")
         try:
-            self._save(rows, SAVE_MODES[mode], "static")
+            self._save(rows, save_mode(mode), "static")
         except AnalysisException as error:
             if error.getCondition() == "PATH_ALREADY_EXISTS":
                 raise TableExistsError(self.path) from error
@@ -72,11 +85,11 @@ class Table:
         names = files.list_names(self.spark, self.path)
         return {unquote(name.partition("=")[2]): f"{self.path}/{name}" for name in names}
 
-    def _save(self, rows: DataFrame, save_mode: str, overwrite_mode: str) -> None:
+    def _save(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode=save_mode, partitionBy=list(self.partition_by) or None)
+        writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by) or None)
         log.info("wrote %s", self.path)
 
 
@@ -88,7 +101,7 @@ class Partitioning:
     data_type: str
     expression: str
 
-    def parse(self, folder_value: str) -> date | int:
+    def parse(self, folder_value: str) -> PartitionValue:
         return date.fromisoformat(folder_value) if self.data_type == "date" else int(folder_value)
 
     @classmethod
@@ -121,31 +134,32 @@ class KeyedTable:
         """Whether no row was stored yet."""
         return not self._table.partitions()
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The stored rows. ``where`` may use the partition column to skip whole partitions.
+    def read(self, wanted: Callable[[PartitionValue], bool] | None = None) -> DataFrame:
+        """The stored rows, or those of the partitions whose value is ``wanted``.
 
         Files are sorted by the first key, so a condition on that skips most of their row groups.
         """
-        rows = self._table.read()
-        return (rows if where is None else rows.where(where)).drop(self._partitioning.name)
+        rows = self._table.read() if wanted is None else self._read_partitions(wanted)
+        return rows.drop(self._partitioning.name)
 
-    def upsert(self, rows: DataFrame, changed_keys: DataFrame | None = None, clustered: bool = False) -> list:
+    def upsert(
+        self, rows: DataFrame, changed_keys: DataFrame | None = None, clustered: bool = False
+    ) -> set[PartitionValue]:
         """Let ``rows`` replace the stored rows of their keys, and return the partition values written.
 
         Repeating it changes nothing. The keys are needed before the rows, so the rows are checkpointed
         unless ``changed_keys`` offers the same keys cheaply. Rows that are ``clustered`` by partition
         already are written without a shuffle.
         """
-        partition = self._partitioning
         rows = self._with_partition(rows)
         if self.is_new():
             self._table.replace_partitions(rows, rebalance=not clustered)
-            return [partition.parse(value) for value in self._table.partitions()]
+            return set(map(self._partitioning.parse, self._table.partitions()))
         if changed_keys is None:
             rows = changed_keys = checkpoint(rows)
         touched = self._partitions_of(changed_keys)
         if touched:
-            stored = self._table.read().where(F.col(partition.name).isin(touched))
+            stored = self._read_partitions(lambda value: value in touched)
             self._table.replace_partitions(upsert(stored, rows, self.keys, changed_keys), rebalance=not clustered)
         return touched
 
@@ -156,18 +170,22 @@ class KeyedTable:
         touched = self._partitions_of(keys)
         if not touched:
             return
-        kept = checkpoint(without_keys_of(self._table.read().where(F.col(name).isin(touched)), keys, self.keys))
+        kept = checkpoint(without_keys_of(self._read_partitions(lambda value: value in touched), keys, self.keys))
         self._table.replace_partitions(kept)
         # A partition that keeps no row is not among those that Spark has just replaced.
-        for value in set(touched) - set(self._partitions_of(kept)):
+        for value in touched - self._partitions_of(kept):
             Table(kept.sparkSession, f"{self._table.path}/{name}={value}").write(kept.drop(name).limit(0))
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._partitioning.name, F.expr(self._partitioning.expression))
 
-    def _partitions_of(self, rows: DataFrame) -> list:
+    def _read_partitions(self, wanted: Callable[[PartitionValue], bool]) -> DataFrame:
+        stored = self._table.partitions().items()
+        return self._table.read_folders([folder for value, folder in stored if wanted(self._partitioning.parse(value))])
+
+    def _partitions_of(self, rows: DataFrame) -> set[PartitionValue]:
         values = rows.selectExpr(self._partitioning.expression).distinct()
-        return [value for (value,) in collect_metadata(values, "partitions")]
+        return {value for (value,) in collect_metadata(values, "partitions")}
 
 
 class Warehouse:

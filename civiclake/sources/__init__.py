@@ -1 +1 @@
-"""Reading the raw tables that other services land as Parquet."""
+"""Reading what other services provide: landed Parquet, raw responses and the tenants' own databases."""

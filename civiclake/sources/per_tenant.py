@@ -4,7 +4,7 @@ Everything downstream then runs once for all tenants, with ``client`` in every k
 """
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -16,12 +16,13 @@ from civiclake.operators.columns import conform, union_all
 from civiclake.session import run_concurrently
 from civiclake.sinks.tables import Table
 
+ROWS_PER_FETCH = 10_000
+
 
 def read_tenant_sources(tenants: DataFrame, read: Callable[[Row], DataFrame], schema: str) -> DataFrame:
     """Unite one source per registered tenant, however far their schemas have drifted apart.
 
-    ``read`` gets a tenant's registry row and opens its source in any format, for instance
-    ``lambda tenant: spark.read.jdbc(f"{server}/{tenant.database_name}", "prod.users")``.
+    ``read`` gets a tenant's registry row and opens its source in any format.
     """
     spark = tenants.sparkSession
     tagged_schema = f"client string, {schema}"
@@ -34,6 +35,33 @@ def read_tenant_sources(tenants: DataFrame, read: Callable[[Row], DataFrame], sc
     return union_all([empty_frame(spark, tagged_schema), *sources])
 
 
+def read_tenant_databases(
+    tenants: DataFrame,
+    server_url: str,
+    table: str,
+    schema: str,
+    properties: Mapping[str, str] | None = None,
+    split_by: str = "id",
+    connections: int = 4,
+) -> DataFrame:
+    """Unite one table of the tenants' databases ``<server_url>/<database_name>`` over JDBC.
+
+    Each database is asked for the range of the integer column ``split_by`` and is then read in
+    ``connections`` parts, so that the largest tenant does not pass through one task.
+    """
+    spark = tenants.sparkSession
+    # Without a fetch size, PostgreSQL's client holds a whole result in memory.
+    options = {"fetchsize": str(ROWS_PER_FETCH), **(properties or {})}
+
+    def read(tenant: Row) -> DataFrame:
+        url = f"{server_url}/{tenant.database_name}"
+        bounds = f"(SELECT min({split_by}) AS lowest, max({split_by}) AS highest FROM {table}) AS bounds"
+        lowest, highest = spark.read.jdbc(url, bounds, properties=options).first()
+        return spark.read.jdbc(url, table, split_by, lowest or 0, highest or 0, connections, properties=options)
+
+    return read_tenant_sources(tenants, read, schema)
+
+
 def read_tenant_folders(tenants: DataFrame, folder: str, schema: str) -> DataFrame:
     """Unite the Parquet sources ``<folder>/client=<client>`` of the registered tenants.
 

@@ -1,6 +1,7 @@
 """Structured Streaming forms of the jobs that react to arriving data.
 
-Rows count however late they come, so no watermark could ever expire state. What a stream remembers
-is therefore kept in partitioned tables beside its output, and each micro-batch updates them in a
-way that can be repeated. Restarts and batch boundaries do not show in the results.
+In the tables that the business relies on, rows count however late they come, so no watermark could
+ever expire state. What these streams remember is therefore kept in partitioned tables beside their
+output, and each micro-batch updates them in a way that can be repeated. Restarts and batch boundaries
+do not show in the results. Only the monitors, which go by time of arrival, use Spark's state store.
 """

@@ -65,8 +65,8 @@ class DailyRollup:
 
     def _earlier_partials(self, new: DataFrame, batch_id: int) -> DataFrame:
         days = [row.day for row in collect_metadata(new.select("day").distinct(), "days in a batch")]
-        months = sorted({day.year * 100 + day.month for day in days})
-        of_months = self._partials.read(F.expr(f"month_slot DIV {SLOTS_PER_MONTH}").isin(months))
+        months = {day.year * 100 + day.month for day in days}
+        of_months = self._partials.read(lambda slot: slot // SLOTS_PER_MONTH in months)
         earlier = of_months.where(F.col("day").isin(days) & (F.col("batch") < batch_id))
         return with_keys_of(earlier, new, self._table.keys)
 

@@ -66,11 +66,12 @@ class VersionTracker:
         def of_platforms(rows: DataFrame) -> DataFrame:
             return rows.join(platforms, list(PLATFORM), "left_semi")
 
-        earlier = latest(of_platforms(self._history.read(F.col("partition_day") < since)), PLATFORM, "polled_at")
+        earlier = latest(of_platforms(self._history.read(lambda day: day < since)), PLATFORM, "polled_at")
         known = earlier.selectExpr(*PLATFORM, "new_version AS version", "0L AS seq")
-        changes = checkpoint(replay_polls(of_platforms(self._log.read().where(F.col("poll_day") >= since)), known))
+        recent = [folder for day, folder in self._log.partitions().items() if date.fromisoformat(day) >= since]
+        changes = checkpoint(replay_polls(of_platforms(self._log.read_folders(recent)), known))
         self._history.upsert(changes, changed_keys=changes)
-        recorded = of_platforms(self._history.read(F.col("partition_day") >= since))
+        recorded = of_platforms(self._history.read(lambda day: day >= since))
         self._history.remove(without_keys_of(recorded, changes, HISTORY_KEYS))
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from civiclake import cli
 from civiclake.catalog import JOBS
+from civiclake.runs import failure_outbox, job_runs
 from tests.support import rows_of
 
 PARSER = cli.build_parser(now=datetime(2030, 1, 1, 2))
@@ -42,3 +43,15 @@ def test_a_job_gets_its_options(spark, landing, warehouse, tmp_path):
     command = ["dashboard_provisioning", "--source", landing.path, "--output", warehouse.root]
     cli.run(spark, PARSER.parse_args([*command, "--templates", str(templates)]))
     assert rows_of(warehouse.section("provisioning").table("dashboards").read(), "role") == [("local",)]
+
+
+def test_runs_are_recorded_and_a_failure_raises_an_alert(spark, landing, warehouse):
+    command = ["usage_backfill", "--source", landing.path, "--output", warehouse.root]
+    cli.run(spark, PARSER.parse_args(command))
+    with pytest.raises(ValueError, match="lies after"):
+        cli.run(spark, PARSER.parse_args([*command, "--first-day", "2031-01-01"]))
+
+    reason = "the first day 2031-01-01 lies after the last day 2029-12-31"
+    assert rows_of(job_runs(warehouse), "job", "error") == [("usage_backfill", None), ("usage_backfill", reason)]
+    ((alert,),) = rows_of(failure_outbox(warehouse, "usage_backfill").read(), "payload")
+    assert all(part in json.loads(alert)["text"] for part in ("usage_backfill", "first_day=2031-01-01", reason))

@@ -7,6 +7,7 @@ import pytest
 from civiclake.operators.bounded import literal_frame
 from civiclake.plans.dashboards import duckdb_sql
 from civiclake.plans.dashboards.alerts import alert_recipients
+from civiclake.plans.dashboards.health import broken_cards
 from civiclake.plans.dashboards.provisioning import ALERT_SCHEDULE, TEMPLATES_SCHEMA, dashboard_provisioning
 from civiclake.plans.dashboards.repoint import card_field_usage, card_repoint, dashboard_repoint
 from tests.support import assert_matches_sql, rows_of, run_sql
@@ -213,3 +214,16 @@ def test_provisioning_makes_deep_localised_copies(spark, tool, warehouse):
     assert cards["global"]["dataset_query"] == {"database": 100, "tags": [field(123)]}
     assert (alert.card_id, alert.user_ids, alert.schedule) == (cards["alert"]["id"], [2], ALERT_SCHEDULE)
     assert rows_of(dashboard_provisioning(spark, tool.path, warehouse.root, templates=templates)) == first_run
+
+
+def test_a_broken_card_breaks_those_built_on_it(spark, tool):
+    queries = {
+        1: {"source-table": 12, "breakout": [field(123)]},
+        2: {"source-table": 12, "breakout": [field(1234)]},
+        3: {"source-table": "card__1", "joins": [{"source-table": "card__2"}]},
+        4: {"source-table": "card__3"},
+        5: {"source-table": "card__99"},
+        6: {"source-table": "card__1"},
+    }
+    tool.add_objects("bi_card", [{"id": card, "dataset_query": {"query": query}} for card, query in queries.items()])
+    assert rows_of(broken_cards(spark, tool.path), "card_id", "steps") == [(2, 1), (3, 2), (4, 3), (5, 1)]

@@ -149,6 +149,11 @@ def test_a_long_chain_takes_few_passes_and_cycles_end(spark, monkeypatch):
     assert len(passes) <= 11
 
 
+def test_a_long_ladder_of_double_references_is_followed_to_its_end(spark):
+    ladder = [(node, node - step) for node in range(64) for step in (1, 2)]
+    assert distances(spark, ladder) == {node: node // 2 + 1 for node in range(64)}
+
+
 def test_key_checks_and_their_gate(spark):
     references = literal_frame(spark, [(1,), (1,), (2,), (2,), (2,), (3,)], "id int")
     assert rows_of(repeated_keys(references, ["id"])) == [(1, 2), (2, 3)]

@@ -28,6 +28,7 @@ def test_only_results_that_sql_cannot_state_lack_a_statement():
         "card_repoint",
         "dashboard_provisioning",
         "spam_account_model",
+        "unpack_responses",
     }
 
 

@@ -2,21 +2,30 @@
 
 import json
 import uuid
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from civiclake import scratch
 from civiclake.errors import JOB_FAILURES, SourceSchemaError, TableExistsError
 from civiclake.operators.bounded import literal_frame
 from civiclake.session import RELIED_ON_SETTINGS, complete_settings, run_concurrently
-from civiclake.sinks.outbox import Outbox, deliver, in_batches
+from civiclake.sinks.jdbc import write_to_database
+from civiclake.sinks.loads import run_loads
+from civiclake.sinks.outbox import Outbox, in_batches
 from civiclake.sinks.tables import Partitioning, Warehouse
 from civiclake.sources.landing import verify_sources
-from civiclake.sources.per_tenant import read_tenant_folders, read_tenant_sources, with_questionnaire_ids
+from civiclake.sources.per_tenant import (
+    read_tenant_databases,
+    read_tenant_folders,
+    read_tenant_sources,
+    with_questionnaire_ids,
+)
+from civiclake.streaming.delivery import deliver, deliver_new
 from tests.support import rows_of
 
 
@@ -56,6 +65,32 @@ def test_tenant_sources_may_have_any_format(spark, tmp_path):
     assert rows_of(united) == [("north", 1, 4)]
 
 
+def test_a_tenant_database_is_read_in_ranges_of_its_ids(spark, monkeypatch):
+    reads = []
+
+    def answer(_, url, table, *split, properties):
+        if not split:
+            return literal_frame(spark, [(5, 90)], "lowest int, highest int")
+        reads.append((url, table, *split, properties))
+        return spark.range(1)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    tenants = literal_frame(spark, [("north", "north_db")], "client string, database_name string")
+    # The server and the user are made up for the test.
+    united = read_tenant_databases(tenants, "jdbc:postgresql://db.example", "prod.users", "id int", {"user": "reader"})
+    assert rows_of(united) == [("north", 0)]
+    options = {"fetchsize": "10000", "user": "reader"}
+    assert reads == [("jdbc:postgresql://db.example/north_db", "prod.users", "id", 5, 90, 4, options)]
+
+
+def test_a_database_gets_flat_columns_and_keeps_its_table(spark, monkeypatch):
+    writes = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *arguments: writes.append((writer._df, *arguments)))
+    write_to_database(spark.range(1).selectExpr("id", "array('a') AS `x.y`"), "jdbc:postgresql://db.example/bi", "t")
+    ((rows, _, _, mode, options),) = writes
+    assert (rows_of(rows), mode, options["truncate"]) == ([(0, '["a"]')], "overwrite", "true")
+
+
 def test_questionnaire_ids_default_to_none(spark):
     tenants = literal_frame(spark, [("north",), ("south",)], "client string")
     assert rows_of(with_questionnaire_ids(tenants, '{"north": [9, 2], "gone": [1]}')) == [
@@ -79,6 +114,20 @@ def test_write_modes(spark, warehouse):
         table.write(spark.range(1), "merge")
 
 
+def test_a_series_of_loads_reports_refusals_and_stops_at_other_failures(spark, warehouse):
+    rows = literal_frame(spark, [("north",), ("north",)], "client string")
+    table = warehouse.table("acts", rows.schema)
+    outcomes = run_loads(table, [("fail", rows), ("append", rows), ("fail", rows), ("replace", rows.limit(0))])
+    assert [row[2:] for row in rows_of(outcomes)] == [
+        ("written", 2, 1),
+        ("written", 4, 1),
+        ("refused", 4, 1),
+        ("written", 0, 0),
+    ]
+    with pytest.raises(JOB_FAILURES):
+        run_loads(table, [("append", rows.selectExpr("string(raise_error(client)) AS client"))])
+
+
 @pytest.fixture
 def keyed(spark, warehouse):
     schema = "day date, host string, calls int"
@@ -91,10 +140,10 @@ def keyed(spark, warehouse):
 def test_upsert_rewrites_only_the_partitions_it_touches(keyed, warehouse):
     january = Path(warehouse.path("usage")) / "partition_month=2025-01-01"
     files_before = set(january.iterdir())
-    assert keyed.table.upsert(keyed.frame((date(2025, 2, 1), None, 20), (date(2025, 2, 2), "b", 4))) == [
+    assert keyed.table.upsert(keyed.frame((date(2025, 2, 1), None, 20), (date(2025, 2, 2), "b", 4))) == {
         date(2025, 2, 1)
-    ]
-    assert keyed.table.upsert(keyed.frame()) == []
+    }
+    assert keyed.table.upsert(keyed.frame()) == set()
     assert rows_of(keyed.table.read(), "calls") == [(1,), (3,), (4,), (20,)]
     assert set(january.iterdir()) == files_before
 
@@ -148,6 +197,20 @@ def test_batches_are_bounded_complete_and_deliverable(spark, tmp_path):
     assert records == [{"id": number, "note": None} for number in range(5000)]
 
 
+def test_delivery_keeps_the_order_of_runs_and_skips_what_was_sent(spark, warehouse, tmp_path):
+    sent = tmp_path / "sent.txt"
+
+    def send(payload: str) -> None:
+        with sent.open("a") as file:
+            file.write(payload)
+
+    queue = warehouse.section("handover").table("people", "queued_at timestamp_ntz, payload string")
+    for batches in ([(datetime(2025, 1, 2), "b"), (datetime(2025, 1, 1), "a")], [(datetime(2025, 1, 3), "c")]):
+        queue.write(literal_frame(spark, batches, queue.schema), "append")
+        deliver_new(warehouse, queue, send)
+    assert sent.read_text() == "abc"
+
+
 def test_scratch_follows_the_session_setting_and_removes_only_its_own_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -12,7 +12,7 @@ from civiclake.plans.sync.prospects import prospect_sync
 from civiclake.plans.tenants.duckdb_sql import STREAM_PARTICIPATION_COUNTS
 from civiclake.plans.usage.duckdb_sql import STREAM_CALL_INGEST, STREAM_DAILY_USAGE
 from civiclake.plans.web.duckdb_sql import STREAM_REPORT_LOAD
-from civiclake.streaming import feeds, rollups, versions
+from civiclake.streaming import feeds, monitors, rollups, versions
 from tests.support import assert_matches_sql, rows_of, stop_after
 
 STREAMS = [
@@ -77,6 +77,18 @@ def test_batches_that_share_a_slot_keep_each_others_sums(spark, landing, warehou
     assert rows_of(usage, "calls", "p95_latency_ms") == [(4, 3)]
 
 
+def test_hourly_health_adds_to_open_hours_across_restarts_and_closes_old_ones(spark, landing, warehouse):
+    skipped_in_the_session_zone = datetime(2025, 3, 9, 2, 30)
+    next_week = datetime(2025, 3, 16)
+    for arrival in (skipped_in_the_session_zone, skipped_in_the_session_zone, next_week, skipped_in_the_session_zone):
+        landing.add("model_calls", [{"metadata": {"output": "spam"}}, {}], logged_at=arrival)
+        health = monitors.stream_model_health(spark, landing.path, warehouse.root)
+    assert rows_of(health, "hour", "calls", "spam_calls", "unanswered_calls") == [
+        (datetime(2025, 3, 9, 2), 4, 2, 2),
+        (next_week, 2, 1, 1),
+    ]
+
+
 def test_stream_and_sync_announce_a_person_once_between_them(spark, landing, warehouse):
     # The address is made up for the test.
     landing.add_objects("identity_user", [{"email": "ada@x.example"}, {"email": " ADA@x.example"}])

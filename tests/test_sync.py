@@ -5,8 +5,9 @@ from datetime import date, datetime
 
 from civiclake.plans.platforms.history import history_table
 from civiclake.plans.platforms.inventory import change_outbox, platform_inventory_sync, version_changes, version_history
-from civiclake.plans.platforms.polls import deployment_flatten
+from civiclake.plans.platforms.polls import deployment_flatten, platform_outages
 from civiclake.plans.sync.content import ARTICLES, PROPOSALS, help_articles_sync, proposal_sync
+from civiclake.plans.sync.orphans import sync_orphans
 from civiclake.plans.sync.prospects import PROSPECTS, new_prospects, prospect_outbox, prospect_sync
 from civiclake.sinks.tables import Table
 from tests.support import rows_of
@@ -185,3 +186,22 @@ def test_history_keeps_the_latest_of_equal_changes_in_a_minute(spark, landing, w
     for _ in range(2):
         history = version_history(spark, landing.path, warehouse.root)
         assert rows_of(history, "previous_version", "new_version", "host") == [("1", "2", "3"), ("2", "1", "2")]
+
+
+def test_an_outage_lasts_until_a_poll_finds_the_platform_ready(spark, landing):
+    states = {0: "True", 1: "False", 3: None, 4: "True", 5: "False"}
+    polls = [
+        {"polled_at": datetime(2025, 1, 1, hour), "status": {"conditions": [{"type": "Ready", "status": state}]}}
+        for hour, state in states.items()
+    ]
+    landing.add("deployments", polls)
+    outages = platform_outages(spark, landing.path).selectExpr("hour(down_since)", "hour(recovered_at)", "polls")
+    assert rows_of(outages) == [(1, 4, 2), (5, None, 1)]
+
+
+def test_orphans_are_stored_keys_that_the_source_lacks(spark, landing):
+    landing.add_records("sync", "Prospects", [(1, STORED_ADA)])
+    landing.add_records("sync", "Articles", [(1, {"article_id": "a"}), (2, {"article_id": "a", "notes": "n"}), (3, {})])
+    landing.add_objects("identity_user", [ADA])
+    orphans = sync_orphans(spark, landing.path)
+    assert rows_of(orphans, "table_id", "key", "notes") == [("Articles", '{"article_id":"a"}', "n")]

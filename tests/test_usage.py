@@ -69,6 +69,19 @@ def test_maintenance_from_one_month_to_the_next(spark, landing, warehouse):
     assert rows_of(usage, "day", "calls") == [(NOON.date(), 1), (date(2025, 10, 31), 1)]
 
 
+def test_maintenance_can_recompute_late_days_across_a_month_end(spark, landing):
+    landing.add("model_calls", [{"ts": datetime(2025, month, day)} for month, day in [(9, 29), (9, 30), (10, 1)]])
+    usage = usage_daily_maintenance(spark, landing.path, run_date=date(2025, 10, 2), late_days=1)
+    assert rows_of(usage, "day") == [(date(2025, 9, 30),), (date(2025, 10, 1),)]
+
+
+def test_lateness_counts_days_and_forgives_fast_clocks(spark, landing):
+    arrivals = [datetime(2025, 9, 1), NOON, datetime(2025, 10, 15), datetime(2025, 10, 17)]
+    landing.add("model_calls", [{"logged_at": arrival} for arrival in arrivals], ts=NOON)
+    lateness = costs.usage_lateness(spark, landing.path)
+    assert rows_of(lateness, "days_late", "calls", "share_logged") == [(0, 2, 0.5), (1, 1, 0.75), (3, 1, 1.0)]
+
+
 def test_routing_can_empty_the_default_partition_and_then_moves_nothing(spark, landing, warehouse):
     landing.add("model_calls", [{"call_id": 1}, {"call_id": 1}], ts=NOON, metadata="{}")
     first = rows_of(call_partition_routing(spark, landing.path, warehouse.root))

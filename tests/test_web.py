@@ -9,6 +9,7 @@ from civiclake.plans.web import reports
 from civiclake.plans.web.cells import SOURCE_AND_MEDIUM
 from civiclake.plans.web.layout import COMMON_COLUMNS
 from civiclake.plans.web.loads import web_report_backfill, web_report_day_load
+from civiclake.plans.web.responses import read_responses
 from civiclake.plans.web.store import ReportStore
 from civiclake.sinks.tables import Table
 from civiclake.sources.schemas import SCHEMAS
@@ -62,6 +63,13 @@ def test_a_very_deep_tree_is_flattened_whole(spark, landing, respond):
     assert rows_of(flat, "depth", "nb_visits") == [(level, level) for level in range(1, 301)]
 
 
+def test_a_very_wide_tree_takes_no_more_steps_than_it_is_deep(spark, landing, respond):
+    respond([{"label": ']]"]\\', "subtable": [{"label": "[[", "subtable": [{}]}]}] * 20_000)
+    assert rows_of(read_responses(spark, landing.path), "nesting") == [(3,)]
+    levels = reports.report_tree_flatten(spark, landing.path).groupBy("depth").count()
+    assert rows_of(levels) == [(1, 20_000), (2, 20_000), (3, 20_000)]
+
+
 def test_report_tables_have_their_own_typed_lower_case_columns(respond, load):
     respond(
         {"nb_visits": "5", "Rate": 0.5, "Search": {"Top": {"n": 1}, "none": {}}, "hours": [8], "ok": True},
