@@ -4,44 +4,29 @@ A document owns the folder ``sheets/<document>``: its tables lie in ``tables``,
 ``dropped_columns`` and ``violations``.
 """
 
-import logging
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions import variants
 from civiclake.functions.text import quoted
-from civiclake.operators.bounded import collect_metadata, empty_frame, literal_frame
+from civiclake.operators.bounded import empty_frame, literal_frame
 from civiclake.operators.columns import conform, union_all
 from civiclake.operators.quality import dangling_references, repeated_keys, require_no_rows
-from civiclake.operators.skew import spread
 from civiclake.plans.sheets import documents
-from civiclake.plans.sheets.cell_types import CELL_TYPES, LIST_FAMILIES, is_linked, list_items, typed_cells
 from civiclake.plans.sheets.integrity import reference_targets
-from civiclake.plans.sheets.metadata import constraint_name, table_definitions, table_listings, table_name
+from civiclake.plans.sheets.metadata import constraint_name
+from civiclake.plans.sheets.tables import OutputTable, declared_columns, describe_sheets, listed_tables
 from civiclake.session import run_concurrently
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source, verify_sources
 
-log = logging.getLogger(__name__)
-
 _DROPPED_SCHEMA = "table_name string, column_id string, source_type string"
 
 
-@dataclass(frozen=True)
-class OutputTable:
-    """A table to write. ``references`` maps its columns to the ids of the tables they point into."""
-
-    name: str
-    rows: DataFrame
-    primary_key: str | None = None
-    references: dict[str, str] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Dump:
     """The stored tables by name, and the stored report of their key violations."""
@@ -91,28 +76,35 @@ def dump_document(
     """
     verify_sources(spark, source_dir, "sheet_records", "api_objects")
     records = read_source(spark, source_dir, "sheet_records").where(F.col("doc_id") == document)
-    exploded = [spec.rpartition(".")[::2] for spec in dict.fromkeys(explode)]
-    listed = _listed_tables(spark, source_dir, document) if tables is None else None
-    exploded_tables = [table_id for table_id, _ in exploded]
-    sheets = _describe_tables(spark, source_dir, document, prefix or document, tables or listed or [], exploded_tables)
-    dumped = [sheet for sheet in sheets.values() if sheet.position is not None]
-    outputs = [_typed_table(records, sheet) for sheet in dumped]
-    outputs += [_link_table(records, sheets[table_id], column_id) for table_id, column_id in exploded]
+    listed, columns = run_concurrently(
+        spark,
+        [
+            lambda: listed_tables(spark, source_dir, document) if tables is None else None,
+            lambda: declared_columns(spark, source_dir, document),
+        ],
+    )
+    table_ids = list(dict.fromkeys(tables or listed or ()))
+    exploded = [spec.rpartition(".") for spec in dict.fromkeys(explode)]
+    sheets = describe_sheets(spark, prefix or document, [*table_ids, *(parts[0] for parts in exploded)], columns)
+    dumped = [sheets[table_id] for table_id in table_ids]
+    outputs = [sheet.typed_table() for sheet in dumped]
+    outputs += [sheets[table_id].link_table(column_id) for table_id, _, column_id in exploded]
     if clashes := [name for name, uses in Counter(table.name for table in outputs).items() if uses > 1]:
         raise ValueError(f"several tables of document {document} would be stored as {', '.join(clashes)}")
 
     home = Warehouse(spark, output_dir).section("sheets").section(document)
     shelf = home.section("tables")
     dropped = [
-        (sheet.name, column.column_id, column.source_type)
-        for sheet in dumped
-        for column in sheet.columns
-        if column not in _kept_columns(sheet)
+        (sheet.name, column.column_id, column.source_type) for sheet in dumped for column in sheet.dropped_columns()
     ]
+
+    def write(table: OutputTable) -> DataFrame:
+        return shelf.publish(table.name, table.build(records))
+
     *stored, _ = run_concurrently(
         spark,
         [
-            *[partial(shelf.publish, table.name, table.rows) for table in outputs],
+            *[partial(write, table) for table in outputs],
             partial(home.report, "dropped_columns", literal_frame(spark, dropped, _DROPPED_SCHEMA).coalesce(1)),
         ],
     )
@@ -162,79 +154,6 @@ def sheet_dump_selected(
     return conform(last, relied_on) if relied_on else last
 
 
-def _listed_tables(spark: SparkSession, source_dir: str, document: str) -> list[str] | None:
-    """The table ids in the document's latest listing, or None if that is unreadable."""
-    listings = collect_metadata(table_listings(spark, source_dir).where(F.col("doc_id") == document), "table listings")
-    if not listings:
-        raise ValueError(f"document {document} has no readable table listing, since none was ever landed")
-    if listings[0].table_ids is None:
-        log.warning("the latest table listing of document %s is unreadable, so its tables stay as they are", document)
-    return listings[0].table_ids
-
-
-def _describe_tables(
-    spark: SparkSession, source_dir: str, document: str, prefix: str, tables: Sequence[str], also: Sequence[str]
-) -> dict[str, Row]:
-    """The ``name`` and ``columns`` of the tables to dump, in order, and of ``also``, which get no ``position``."""
-    of_document = F.col("doc_id") == document
-    positions = dict.fromkeys(also) | {table_id: position for position, table_id in enumerate(tables)}
-    described = (
-        literal_frame(spark, list(positions.items()), "table_id string, position int")
-        .join(table_definitions(spark, source_dir).where(of_document), "table_id", "left")
-        .select(
-            "table_id",
-            "position",
-            table_name(F.lit(prefix)).alias("name"),
-            F.expr("coalesce(columns, array()) AS columns"),
-        )
-    )
-    sheets = sorted(collect_metadata(described, "tables"), key=lambda sheet: sheet.position or 0)
-    return {sheet.table_id: sheet for sheet in sheets}
-
-
-def _kept_columns(sheet: Row) -> list[Row]:
-    """The columns of a supported type. The record id wins over a cell of its name, and so does an earlier column."""
-    kept: dict[str, Row] = {}
-    for column in sheet.columns:
-        if column.column_id and column.family in CELL_TYPES and column.column_id.lower() != "id":
-            kept.setdefault(column.column_id.lower(), column)
-    return list(kept.values())
-
-
-def _records_of(records: DataFrame, sheet: Row) -> DataFrame:
-    return records.where(F.col("table_id") == sheet.table_id)
-
-
-def _typed_table(records: DataFrame, sheet: Row) -> OutputTable:
-    columns = _kept_columns(sheet)
-    families = {column.column_id: column.family for column in columns}
-    references = {column.column_id: column.ref_table for column in columns if column.family == "Ref:"}
-    rows = typed_cells(_records_of(records, sheet), families, F.expr("record_id AS id"))
-    return OutputTable(sheet.name, rows, "id", references)
-
-
-def _link_table(records: DataFrame, sheet: Row, column_id: str) -> OutputTable:
-    """One row per item of a list column. Its ``source`` is a record's own id and so cannot dangle.
-
-    Of a table without any readable metadata the items are kept as text.
-    """
-    column = next((column for column in sheet.columns if column.column_id == column_id), None)
-    if not sheet.columns:
-        log.warning("table %s has no readable columns, so %s is exploded as text", sheet.table_id, column_id)
-        column = Row(family="ChoiceList", ref_table=None)
-    if column is None or column.family not in LIST_FAMILIES:
-        raise ValueError(f"{sheet.table_id}.{column_id} is not a list column and cannot be exploded")
-    target = f"target_{column_id}"
-    rows = (
-        spread(_records_of(records, sheet), "seq")
-        .withColumn("cells", variants.parse_members("fields", {column_id: "variant"}))
-        .withColumn("item", F.explode(F.filter(list_items(F.col("cells")[column_id]), is_linked)))
-        .select(F.expr("record_id AS source"), CELL_TYPES[column.family].read_value(F.col("item")).alias(target))
-    )
-    references = {} if column.ref_table is None else {target: column.ref_table}
-    return OutputTable(f"{sheet.name}_exploded_by_{column_id}", rows, references=references)
-
-
 def _violations(outputs: list[OutputTable], written: dict[str, DataFrame], records: DataFrame) -> DataFrame:
     """Check the stored tables: all primary keys in one aggregation, all references in one join.
 
@@ -242,7 +161,7 @@ def _violations(outputs: list[OutputTable], written: dict[str, DataFrame], recor
     """
 
     def values(table: OutputTable, column: str, ref_table: str | None = None) -> DataFrame:
-        labels: list[Column] = [F.lit(label).cast("string") for label in (table.name, column, ref_table)]
+        labels = [F.lit(label) for label in (table.name, column, ref_table)]
         return written[table.name].select(*labels, quoted(column)).toDF(*none.columns)
 
     none = empty_frame(records.sparkSession, "table_name string, column_id string, ref_table string, value bigint")

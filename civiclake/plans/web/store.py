@@ -122,6 +122,7 @@ class ReportStore:
 
     def without_superseded(self, responses: DataFrame) -> DataFrame:
         """Drop the responses whose slice already holds a later one."""
+        self._rows.recover()
         if self._rows.is_new():
             return responses
         days = {row.date for row in collect_metadata(responses.select("date").distinct(), "report days")}

@@ -24,15 +24,18 @@ def new_scratch_folder(spark: SparkSession, parent: str | None = None) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, parent: str | None = None, keep_on_failure: bool = False) -> Iterator[str]:
     """Make a new folder for the length of the block, and remove that folder afterwards."""
     folder = new_scratch_folder(spark, parent)
     file_system, location = files.resolve(spark, folder)
     files.make_folder(spark, folder)
+    succeeded = False
     try:
         yield folder
+        succeeded = True
     finally:
-        file_system.delete(location, True)
+        if succeeded or not keep_on_failure:
+            file_system.delete(location, True)
 
 
 def stage(rows: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from urllib.parse import quote, unquote
 
@@ -20,7 +20,7 @@ from civiclake import files
 from civiclake.errors import TableExistsError
 from civiclake.operators.bounded import collect_metadata, empty_frame
 from civiclake.operators.keyed import upsert, without_keys_of
-from civiclake.scratch import checkpoint, new_scratch_folder
+from civiclake.scratch import checkpoint, new_scratch_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -122,13 +122,20 @@ class Partitioning:
 
 
 class KeyedTable:
-    """A table that is updated by key, rewriting only the partitions that the incoming keys fall into."""
+    """A table that is updated by key, rewriting only the partitions that the incoming keys fall into.
+
+    Spark replaces a partition by deleting it and renaming the new one into its place. A process killed
+    in between would lose rows that no rerun brings back, so merged partitions are first written to
+    ``_pending``, and ``recover`` applies what a stopped run left there.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning):
         self.keys = tuple(keys)
+        self._spark = spark
         self._partitioning = partitioning
         stored_schema = f"{schema}, {partitioning.name} {partitioning.data_type}"
         self._table = Table(spark, path, stored_schema, [partitioning.name], sort_by=self.keys[:1])
+        self._pending = f"{path}/_pending"
 
     def is_new(self) -> bool:
         """Whether no row was stored yet."""
@@ -151,33 +158,55 @@ class KeyedTable:
         unless ``changed_keys`` offers the same keys cheaply. Rows that are ``clustered`` by partition
         already are written without a shuffle.
         """
-        rows = self._with_partition(rows)
+        self.recover()
+        rows = rows.withColumn(self._partitioning.name, F.expr(self._partitioning.expression))
         if self.is_new():
             self._table.replace_partitions(rows, rebalance=not clustered)
             return set(map(self._partitioning.parse, self._table.partitions()))
         if changed_keys is None:
             rows = changed_keys = checkpoint(rows)
         touched = self._partitions_of(changed_keys)
-        if touched:
+        if not touched.isdisjoint(map(self._partitioning.parse, self._table.partitions())):
             stored = self._read_partitions(lambda value: value in touched)
-            self._table.replace_partitions(upsert(stored, rows, self.keys, changed_keys), rebalance=not clustered)
+            self._rewrite(upsert(stored, rows, self.keys, changed_keys), touched, rebalance=not clustered)
+        elif touched:
+            self._table.replace_partitions(rows, rebalance=not clustered)
         return touched
 
     def remove(self, keys: DataFrame) -> None:
         """Rewrite the partitions of the given keys without their rows."""
-        name = self._partitioning.name
+        self.recover()
         keys = checkpoint(keys)
-        touched = self._partitions_of(keys)
-        if not touched:
-            return
-        kept = checkpoint(without_keys_of(self._read_partitions(lambda value: value in touched), keys, self.keys))
-        self._table.replace_partitions(kept)
+        if touched := self._partitions_of(keys):
+            stored = self._read_partitions(lambda value: value in touched)
+            self._rewrite(without_keys_of(stored, keys, self.keys), touched)
+
+    def recover(self) -> None:
+        """Finish the rewrite of a stopped run. A writer that reads the table first has to call this before."""
+        for name in files.list_names(self._spark, self._pending):
+            folder = f"{self._pending}/{name}"
+            if files.exists(self._spark, f"{folder}/_complete"):
+                self._apply(replace(self._table, path=folder))
+            files.move(self._spark, folder, f"{self._table.path}/_archive/{name}")
+
+    def _rewrite(self, rows: DataFrame, touched: set[PartitionValue], rebalance: bool = True) -> None:
+        with scratch_folder(self._spark, self._pending, keep_on_failure=True) as folder:
+            pending = replace(self._table, path=folder)
+            pending.replace_partitions(rows, rebalance)
+            for name in [*(f"{self._partitioning.name}={value}" for value in touched), "_complete"]:
+                files.make_folder(self._spark, f"{folder}/{name}")
+            self._apply(pending)
+            # Clearing the folder can be interrupted too, and half of it must never be applied.
+            files.move(self._spark, f"{folder}/_complete", f"{folder}/_applied")
+
+    def _apply(self, pending: Table) -> None:
+        rows = pending.read()
+        self._table.replace_partitions(rows, rebalance=False)
         # A partition that keeps no row is not among those that Spark has just replaced.
-        for value in touched - self._partitions_of(kept):
-            Table(kept.sparkSession, f"{self._table.path}/{name}={value}").write(kept.drop(name).limit(0))
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._partitioning.name, F.expr(self._partitioning.expression))
+        for value, folder in pending.partitions().items():
+            if not files.list_names(self._spark, folder):
+                emptied = Table(self._spark, f"{self._table.path}/{self._partitioning.name}={value}")
+                emptied.write(rows.drop(self._partitioning.name).limit(0))
 
     def _read_partitions(self, wanted: Callable[[PartitionValue], bool]) -> DataFrame:
         stored = self._table.partitions().items()

@@ -44,6 +44,7 @@ class DailyRollup:
         self._partials = warehouse.section("_state").keyed_table(
             name, f"{partial_schema}, batch bigint", ["day", "batch"], Partitioning("month_slot", "int", slot)
         )
+        self._partials.recover()
         self._table = table
         self._summarise = summarise
         self._finish = finish

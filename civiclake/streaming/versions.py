@@ -36,6 +36,7 @@ class VersionTracker:
         self._last_known = state.keyed_table(
             "platform_versions", _SIGHTING_SCHEMA, PLATFORM, Partitioning.by_hash(PLATFORM, buckets=8)
         )
+        self._last_known.recover()
 
     def __call__(self, batch: DataFrame, _: int) -> None:
         sightings = checkpoint(latest(batch, [*PLATFORM, "polled_at"]))

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,11 @@ def test_help_lists_every_job():
     assert all(name in PARSER.format_help() for name in JOBS)
 
 
+def test_the_documentation_names_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in text] == []
+
+
 def test_dates_follow_the_clock_unless_given():
     arguments = PARSER.parse_args(["usage_backfill", "--source", "in", "--output", "out", "--first-day", "2029-12-01"])
     assert (arguments.first_day, arguments.last_day) == (date(2029, 12, 1), date(2029, 12, 31))

@@ -26,7 +26,7 @@ from civiclake.sources.per_tenant import (
     with_questionnaire_ids,
 )
 from civiclake.streaming.delivery import deliver, deliver_new
-from tests.support import rows_of
+from tests.support import rows_of, stop_after
 
 
 def test_verification_names_missing_and_retyped_columns(spark, tmp_path):
@@ -153,6 +153,18 @@ def test_removing_keys_can_empty_a_partition(keyed):
     assert rows_of(keyed.table.read()) == keyed.stored[2:]
 
 
+def test_a_partition_lost_in_the_middle_of_a_swap_is_restored(keyed, warehouse, tmp_path):
+    update = keyed.frame((date(2025, 2, 1), "a", 30))
+    with stop_after(1) as refused:
+        keyed.table.upsert(update)
+    assert refused
+    # This is what a kill between Spark's delete and its rename leaves.
+    Path(warehouse.path("usage"), "partition_month=2025-02-01").rename(tmp_path / "lost")
+    keyed.table.upsert(update)
+    assert rows_of(keyed.table.read(), "calls") == [(1,), (2,), (30,)]
+    assert not list(Path(warehouse.path("usage"), "_pending").iterdir())
+
+
 def test_a_failed_upsert_changes_nothing(keyed):
     broken = keyed.table.read().withColumn("calls", F.expr("if(calls = 3, raise_error('lost'), 0)"))
     with pytest.raises(JOB_FAILURES):
