@@ -14,13 +14,12 @@ from civiclake.plans.sync import content, orphans, prospects
 from civiclake.plans.tenants import insights, nightly, refresh
 from civiclake.plans.usage import costs, daily, maintenance
 from civiclake.plans.web import loads, reports
-from civiclake.sources import responses
-from civiclake.streaming import feeds, monitors, rollups, versions
+from civiclake.streaming import feeds, monitors, rollups, unpacking, versions
 
 Job = Callable[..., DataFrame]
 
 SUBJECTS: dict[str, tuple[Job, ...]] = {
-    "landing": (responses.unpack_responses,),
+    "landing": (unpacking.unpack_responses,),
     "tenants": (
         refresh.crossclient_refresh,
         *refresh.CROSS_TENANT_TABLES,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from civiclake import defaults
 from civiclake.errors import JOB_FAILURES, first_line
 from civiclake.operators.keyed import latest
+from civiclake.operators.quality import require_no_rows
 from civiclake.plans.forms.answers import configured_questionnaires
 from civiclake.plans.forms.filters import outcomes_of, publish_filter_tables
 from civiclake.plans.web.responses import SLICE, read_responses, triage
@@ -31,11 +32,17 @@ _UNIT = ["client", "unit"]
 
 
 def nightly_tenant_run(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, run_date: date = defaults.RUN_DATE
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date = defaults.RUN_DATE,
+    gate: bool = False,
 ) -> DataFrame:
     """Run the nightly stages in order and count each tenant's loaded, empty and failed units.
 
     A stage that breaks down as a whole is logged as failed for every tenant, and the next one runs.
+    With ``gate``, the job fails once all stages are through if any unit did.
     """
     verify_sources(spark, source_dir, "tenants")
     warehouse = Warehouse(spark, output_dir)
@@ -58,10 +65,11 @@ def nightly_tenant_run(
         run_log.replace_partitions(stage_log)
 
     expected = tenants.select("client", F.explode(F.lit(list(stages))).alias("stage"))
+    tonight = run_log.read().where(F.col("run_date") == run_date)
+    if gate:
+        require_no_rows(tonight.where("outcome = 'failed'"), "every unit of the nightly run must load")
     return (
-        run_log.read()
-        .where(F.col("run_date") == run_date)
-        .unionByName(expected, allowMissingColumns=True)
+        tonight.unionByName(expected, allowMissingColumns=True)
         .groupBy("client", "stage")
         .agg(
             F.expr("if(count_if(outcome = 'failed') > 0, 'failed', 'done') AS status"),

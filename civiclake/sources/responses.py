@@ -1,23 +1,17 @@
-"""Unpacking the raw responses of the list-shaped services into the landed sources.
+"""Reading the raw responses of the services that answer with lists.
 
 A fetcher only has to write down what it was sent. It drops JSON lines into a folder ``responses``, one
 line per response: ``response_id`` (counting up), ``kind``, ``parent``, ``table_id``, ``fetched_at`` and
 the ``body`` as text. The items inside these bodies become the rows that all other jobs read.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions import variants
-from civiclake.operators.columns import conform, union_all
-from civiclake.operators.keyed import latest
-from civiclake.operators.skew import spread
-from civiclake.scratch import checkpoint
-from civiclake.session import complete_settings, run_concurrently
-from civiclake.sinks.tables import Warehouse
+from civiclake.operators.columns import conform
 from civiclake.sources.schemas import SCHEMAS
 
 RESPONSE_SCHEMA = """
@@ -25,11 +19,7 @@ RESPONSE_SCHEMA = """
 """
 
 # Where each service puts the list of items in its response.
-ITEM_LISTS = {
-    "sheet_record": "$.records",
-    "deployment": "$.items",
-    "invoice": "$",
-    "invoice_line": "$",
+OBJECT_LISTS = {
     "identity_user": "$",
     "help_category": "$.categories.items",
     "help_article": "$.articles.items",
@@ -38,6 +28,7 @@ ITEM_LISTS = {
     "bi_card": "$",
     "bi_dashboard": "$",
 }
+ITEM_LISTS = {"sheet_record": "$.records", "deployment": "$.items", "invoice": "$", "invoice_line": "$", **OBJECT_LISTS}
 # The responses that are one item as a whole.
 WHOLE_KINDS = ("sheet_tables", "sheet_columns")
 # Each response owns this many sequence numbers. A longer one fails the job rather than losing items.
@@ -114,47 +105,24 @@ def api_objects_of(items: DataFrame) -> DataFrame:
     return items.withColumn("body", F.to_json("item"))
 
 
-# The kinds that have a source of their own. All others go to ``api_objects``.
-_OWN_SOURCES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-    "sheet_record": ("sheet_records", sheet_records_of),
-    "deployment": ("deployments", deployments_of),
-    "invoice": ("invoices", invoices_of),
-    "invoice_line": ("invoice_lines", invoice_lines_of),
+# Per source, the kinds of item that it takes and how they are read.
+UNPACKED_SOURCES: dict[str, tuple[Sequence[str], Callable[[DataFrame], DataFrame]]] = {
+    "sheet_records": (["sheet_record"], sheet_records_of),
+    "deployments": (["deployment"], deployments_of),
+    "invoices": (["invoice"], invoices_of),
+    "invoice_lines": (["invoice_line"], invoice_lines_of),
+    "api_objects": ([*OBJECT_LISTS, *WHOLE_KINDS], api_objects_of),
 }
 
 
-def unpack_responses(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the items of the raw responses in the landing folder ``output_dir``; count each source's rows.
-
-    Records, resources and objects are logs: the items that they lack are appended. Invoices and their
-    lines are replaced by the last state of each id. Responses without a readable list go to
-    ``unreadable_responses``. Running again changes nothing.
-    """
-    complete_settings(spark)
-    landing = Warehouse(spark, output_dir)
-    raw = spark.read.schema(RESPONSE_SCHEMA).json(f"{source_dir}/responses", mode="FAILFAST")
-    kept_body = F.when(F.isnull("items"), F.col("body"))
-    responses = checkpoint(with_items(spread(raw, "response_id")).withColumn("body", kept_body))
-    items, kind = explode_items(responses), F.col("kind")
-
-    def land(source: str, rows: DataFrame) -> DataFrame:
-        table = landing.table(f"{source}.parquet", SCHEMAS[source])
-        stored = table.read()
-        if "seq" in stored.columns:
-            table.write(conform(rows, SCHEMAS[source]).join(stored, "seq", "left_anti"), "append")
-        else:
-            table.write(conform(latest(rows, ["id"]), SCHEMAS[source]))
-        return table.read().selectExpr(f"'{source}' AS source", "count(*) AS row_count")
-
-    *counts, _ = run_concurrently(
-        spark,
-        [
-            *[partial(land, source, read(items.where(kind == name))) for name, (source, read) in _OWN_SOURCES.items()],
-            partial(land, "api_objects", api_objects_of(items.where(~kind.isin(*_OWN_SOURCES)))),
-            partial(landing.report, "unreadable_responses", responses.where("items IS NULL").drop("items")),
-        ],
-    )
-    return union_all(counts)
+def rows_by_source(responses: DataFrame) -> dict[str, DataFrame]:
+    """The items of responses in the columns of their sources, each with its ``seq``."""
+    items = explode_items(responses)
+    rows = {}
+    for name, (kinds, read) in UNPACKED_SOURCES.items():
+        schema = SCHEMAS[name] if "seq bigint" in SCHEMAS[name] else f"seq bigint, {SCHEMAS[name]}"
+        rows[name] = conform(read(items.where(F.col("kind").isin(*kinds))), schema)
+    return rows
 
 
 def _member(name: str) -> Column:

@@ -21,6 +21,8 @@ Transformation = Callable[[DataFrame], DataFrame]
 # Batches take turns in this many folders per month. That bounds the folders a batch has to read,
 # and it rewrites only this fraction of a month's partial sums.
 SLOTS_PER_MONTH = 100
+# Partial sums are written without a shuffle, one file per task and month, unless that makes more than this.
+FILES_PER_TASK = 16
 
 
 class DailyRollup:
@@ -51,26 +53,23 @@ class DailyRollup:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         new = checkpoint(self._summarise(batch).withColumn("batch", F.expr(f"{batch_id}L")))
+        days = [row.day for row in collect_metadata(new.select("day").distinct(), "days in a batch")]
+        months = {day.year * 100 + day.month for day in days}
         if self._partials.is_new():
             changed = self._finish(new)
         else:
+            of_months = self._partials.read(lambda slot: slot // SLOTS_PER_MONTH in months)
+            earlier = of_months.where(F.col("day").isin(days) & (F.col("batch") < batch_id))
             # Computed ahead, because it reads a slot that is about to be rewritten.
-            changed = checkpoint(self._finish(new.unionByName(self._earlier_partials(new, batch_id))))
+            changed = checkpoint(self._finish(new.unionByName(with_keys_of(earlier, new, self._table.keys))))
         run_concurrently(
             batch.sparkSession,
             [
                 lambda: self._table.upsert(changed, changed_keys=new),
-                lambda: self._partials.upsert(new, changed_keys=new),
+                lambda: self._partials.upsert(new, changed_keys=new, clustered=len(months) <= FILES_PER_TASK),
             ],
         )
 
-    def _earlier_partials(self, new: DataFrame, batch_id: int) -> DataFrame:
-        days = [row.day for row in collect_metadata(new.select("day").distinct(), "days in a batch")]
-        months = {day.year * 100 + day.month for day in days}
-        of_months = self._partials.read(lambda slot: slot // SLOTS_PER_MONTH in months)
-        earlier = of_months.where(F.col("day").isin(days) & (F.col("batch") < batch_id))
-        return with_keys_of(earlier, new, self._table.keys)
-
 
 def stream_daily_usage(
     spark: SparkSession,

@@ -1,6 +1,7 @@
 """Unpacking raw responses into the landed sources. All responses are made up for the tests."""
 
 import json
+import shutil
 from datetime import datetime
 
 import pytest
@@ -9,7 +10,7 @@ from civiclake.errors import JOB_FAILURES
 from civiclake.plans.ledger.export import ledger_export
 from civiclake.plans.platforms.polls import deployment_flatten
 from civiclake.sources.landing import read_source, verify_sources
-from civiclake.sources.responses import unpack_responses
+from civiclake.streaming.unpacking import unpack_responses
 from tests.support import rows_of
 
 INVOICE = {"id": 1, "name": "F1", "move_type": "out_invoice", "invoice_date": "2025-01-31", "line_ids": [10, 11]}
@@ -55,6 +56,12 @@ def test_logs_grow_by_new_items_only_and_feed_the_other_jobs(spark, warehouse, u
     assert rows_of(warehouse.table("unreadable_responses").read(), "body") == [("<html>",)]
 
 
+def test_a_response_that_is_offered_again_lands_nothing(tmp_path, unpack):
+    counts = unpack(("sheet_record", {"records": [{"id": 4, "fields": {}}]}))
+    shutil.copy(tmp_path / "responses" / "0.json", tmp_path / "responses" / "again.json")
+    assert unpack() == counts
+
+
 def test_a_record_without_an_id_fails_the_job(unpack):
     with pytest.raises(JOB_FAILURES, match="no integer id"):
         unpack(("sheet_record", {"records": [{"id": "four"}]}))

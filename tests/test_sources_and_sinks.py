@@ -57,12 +57,11 @@ def test_tenant_sources_may_have_any_format(spark, tmp_path):
     tenants = literal_frame(
         spark, [("north", "north_db"), ("south", "south_db")], "client string, database_name string"
     )
-    united = read_tenant_sources(
-        tenants, lambda tenant: spark.read.csv(
-            f"{tmp_path}/{tenant.database_name}.csv", header=True
-        ), "id int, visits int"
-    )
-    assert rows_of(united) == [("north", 1, 4)]
+
+    def read_csv(tenant):
+        return spark.read.csv(f"{tmp_path}/{tenant.database_name}.csv", header=True)
+
+    assert rows_of(read_tenant_sources(tenants, read_csv, "id int, visits int")) == [("north", 1, 4)]
 
 
 def test_a_tenant_database_is_read_in_ranges_of_its_ids(spark, monkeypatch):
@@ -140,9 +139,8 @@ def keyed(spark, warehouse):
 def test_upsert_rewrites_only_the_partitions_it_touches(keyed, warehouse):
     january = Path(warehouse.path("usage")) / "partition_month=2025-01-01"
     files_before = set(january.iterdir())
-    assert keyed.table.upsert(keyed.frame((date(2025, 2, 1), None, 20), (date(2025, 2, 2), "b", 4))) == {
-        date(2025, 2, 1)
-    }
+    february = keyed.frame((date(2025, 2, 1), None, 20), (date(2025, 2, 2), "b", 4))
+    assert keyed.table.upsert(february) == {date(2025, 2, 1)}
     assert keyed.table.upsert(keyed.frame()) == set()
     assert rows_of(keyed.table.read(), "calls") == [(1,), (3,), (4,), (20,)]
     assert set(january.iterdir()) == files_before

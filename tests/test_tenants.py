@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from civiclake.errors import JOB_FAILURES, SourceSchemaError
+from civiclake.errors import JOB_FAILURES, DataQualityError, SourceSchemaError
 from civiclake.functions.dates import month_start
+from civiclake.operators.skew import ROWS_PER_SHARD, find_hot_keys
 from civiclake.plans.tenants import aggregates, duckdb_sql, insights
 from civiclake.plans.tenants.nightly import RUN_LOG_SCHEMA, nightly_tenant_run
 from civiclake.plans.tenants.refresh import CROSS_TENANT_TABLES, crossclient_refresh
 from civiclake.plans.web.store import ReportStore
 from civiclake.sinks.tables import Table
+from civiclake.sources.landing import read_source
 from tests.support import assert_matches_sql, rows_of, run_sql
 
 YESTERDAY = date(2025, 10, 14)
@@ -58,6 +60,16 @@ def test_ids_mean_nothing_outside_their_tenant(spark, landing):
     ]
 
 
+def test_a_component_busy_enough_to_be_salted_is_counted_right(spark, landing):
+    landing.add("platform_records", [{"kind": "component"}, {"kind": "form"}], client="north", id=1)
+    people = [{"user_id": number % 500 if number % 3 else None} for number in range(3 * ROWS_PER_SHARD)]
+    landing.add("participations", people, client="north", component_id=1, participation_id=1)
+    landing.add("form_answers", people, client="north", component_id=1, questionnaire_id=1)
+    assert find_hot_keys(read_source(spark, landing.path, "participations"), ["client", "component_id"])
+    for query in (aggregates.aggregate_by_participations, aggregates.aggregate_by_form_answerers_status):
+        assert_matches_sql(query(spark, landing.path), getattr(duckdb_sql, query.__name__.upper()), landing.path)
+
+
 def test_every_tenant_with_initiatives_gets_one_marker(spark, landing):
     initiatives = [{"client": "north", "id": 1}, {"client": "north", "id": 2}, {"client": "south", "id": 1}]
     landing.add("platform_records", initiatives, kind="initiative")
@@ -171,3 +183,9 @@ def test_a_broken_stage_does_not_stop_the_next(spark, night):
     Table(spark, f"{night.path}/web_reports.parquet").write(spark.range(1))
     south = nightly_tenant_run(spark, night.path).where("client = 'south'")
     assert rows_of(south, "stage", "status") == [("questionnaires", "done"), ("web_reports", "failed")]
+
+
+def test_the_nightly_gate_fails_only_after_the_last_stage(spark, night, warehouse):
+    with pytest.raises(DataQualityError, match="busy"):
+        nightly_tenant_run(spark, night.path, warehouse.root, gate=True)
+    assert warehouse.section("forms").names() == ["client=north", "client=south"]

@@ -106,15 +106,13 @@ def test_retention_spares_the_cutoff_month_and_the_default_partition(spark, land
 def test_estimated_latencies_lie_within_half_a_percent_of_their_rank(spark, samples):
     source_dir = str(samples / "sf0.1")
     exact = sorted(tuple(row.values()) for row in run_sql(duckdb_sql.SORTED_LATENCIES, source_dir).to_pylist())
-    for found, (*key, latencies) in zip(
-        rows_of(costs.approx_latency_percentiles(spark, source_dir)), exact, strict=True
-    ):
+    estimated = rows_of(costs.approx_latency_percentiles(spark, source_dir))
+    for found, (*key, latencies) in zip(estimated, exact, strict=True):
         count = len(latencies)
         assert list(found[:4]) == [*key, count]
         for share, estimate in zip((0.5, 0.95, 0.99), found[4:], strict=True):
-            lowest, highest = max(1, math.floor((share - 0.005) * count)), min(
-                count, math.ceil((share + 0.005) * count)
-            )
+            lowest = max(1, math.floor((share - 0.005) * count))
+            highest = min(count, math.ceil((share + 0.005) * count))
             assert latencies[lowest - 1] <= estimate <= latencies[highest - 1]
 
 
