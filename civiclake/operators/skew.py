@@ -14,21 +14,24 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_PER_SHARD = 25
 # Shards are hashed to tasks, and several per task even out the collisions.
 _SHARDS_PER_TASK = 4
+# Keeps a large cluster from cutting a small table into thousands of tiny files.
+_TASKS_PER_SPLIT = 8
 
 
 def task_count(rows: DataFrame) -> int:
-    """How many tasks costly work on a scan or checkpoint should get: one per split, and one per core at least."""
-    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    """How many tasks costly work on a scan or checkpoint should get: one per split, or more to use idle cores."""
+    splits = max(rows.rdd.getNumPartitions(), 1)
+    return max(splits, min(splits * _TASKS_PER_SPLIT, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly work per row, such as parsing JSON.
+    """Deal a small scan out to more cores ahead of costly work per row, such as parsing JSON.
 
-    A Parquet row group is read by one task, and a few megabytes of it can hold minutes of parsing.
+    A Parquet row group is read by one task, and a few megabytes of it can hold a minute of parsing.
     A scan with more splits than there are cores is returned as it is, so large tables are not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if task_count(rows) > cores else rows.repartition(cores, unique_column)
+    tasks = task_count(rows)
+    return rows if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows.repartition(tasks, unique_column)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD) -> dict[int, int]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.operators.bounded import collect_metadata, literal_frame
 from civiclake.operators.columns import union_all
 from civiclake.operators.skew import find_hot_keys, salted_join
 from civiclake.sources.landing import read_source
@@ -29,8 +30,18 @@ def configured_questionnaires(tenants: DataFrame) -> DataFrame:
 
 
 def single_choice_answers(answers: DataFrame, questionnaires: DataFrame) -> DataFrame:
-    """The answers to the single-choice questions of the given questionnaires."""
-    return answers.where("question_type = 'single_option'").join(questionnaires, QUESTIONNAIRE, "left_semi")
+    """The answers to the single-choice questions of the given questionnaires.
+
+    The registry lists few of them. As constants, their clients and ids reach the scan of the answers.
+    """
+    chosen = collect_metadata(questionnaires.select(*QUESTIONNAIRE), "configured questionnaires")
+    clients, ids = ({row[name] for row in chosen} for name in QUESTIONNAIRE)
+    pairs = literal_frame(answers.sparkSession, chosen, "client string, questionnaire_id bigint")
+    return (
+        answers.where("question_type = 'single_option'")
+        .where(F.col("client").isin(*clients) & F.col("questionnaire_id").isin(*ids))
+        .join(pairs, QUESTIONNAIRE, "left_semi")
+    )
 
 
 def concat_answers(answers: DataFrame) -> DataFrame:

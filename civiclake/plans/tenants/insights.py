@@ -62,8 +62,10 @@ def participation_demographics(
     birthday_to_come = f"month(date_of_birth) * 100 + day(date_of_birth) > {run_date:%m%d}"
     age = f"{run_date.year} - year(date_of_birth) - int({birthday_to_come})"
     age_group = f"if(date_of_birth <= date '{run_date}', int(({age}) DIV 10 * 10), null) AS age_group"
+    counts = participations_per_user(read_source(spark, source_dir, "participations"))
     return (
-        _users_with_participations(spark, source_dir)
+        genuine_users(spark, source_dir)
+        .join(counts, ["client", "user_id"], "left")
         .groupBy("client", "gender", F.expr(age_group))
         .agg(
             F.expr("count(*) AS users"),
@@ -93,31 +95,40 @@ def participant_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tenant_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One line of key figures for every registered tenant, those without data too."""
+    """One line of key figures for every registered tenant, those without data too.
+
+    Each source is read once and adds its share to the figures, so nothing is joined.
+    """
+    users = genuine_users(spark, source_dir).selectExpr("client", "user_id", "1 AS users")
+    per_user = (
+        union_all([users, read_source(spark, source_dir, "participations").withColumn("took_part", F.lit(1))])
+        .groupBy("client", "user_id")
+        .agg(
+            F.expr("max(users) AS users"),
+            F.expr("max(users) * max(took_part) AS participants"),
+            F.expr("count(participation_id) AS participations"),
+        )
+    )
     respondents = (
         read_source(spark, source_dir, "form_answers")
         .where("session_token IS NOT NULL")
         .select("client", "questionnaire_id", "session_token")
         .distinct()
     )
-    contributions = [
+    shares = [
         read_source(spark, source_dir, "tenants").selectExpr("client", "true AS registered"),
-        _users_with_participations(spark, source_dir).selectExpr(
-            "client", "true AS users", "participations_count IS NOT NULL AS participants"
-        ),
-        read_source(spark, source_dir, "participations").selectExpr(
-            "client", "participation_id IS NOT NULL AS participations"
-        ),
+        per_user,
         records_of_kind(spark, source_dir, "proposal", "comment").selectExpr(
-            "client", "kind = 'proposal' AS proposals", "kind = 'comment' AS comments"
+            "client", "int(kind = 'proposal') AS proposals", "int(kind = 'comment') AS comments"
         ),
-        respondents.selectExpr("client", "true AS respondents"),
+        respondents.selectExpr("client", "1 AS respondents"),
     ]
     figures = ("users", "participants", "participations", "proposals", "comments", "respondents")
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures]
     return (
-        union_all(contributions)
+        union_all(shares)
         .groupBy("client")
-        .agg(F.expr("any(registered) AS registered"), *[F.expr(f"count_if({name}) AS {name}") for name in figures])
+        .agg(F.expr("any(registered) AS registered"), *totals)
         .where("registered")
         .selectExpr("client", *figures, "try_divide(participants, users) AS participation_rate")
     )
@@ -251,9 +262,3 @@ def tenant_reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
             F.expr(f"count(*) {dangling} AS dangling_ids"),
         )
     )
-
-
-def _users_with_participations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Genuine users with their ``participations_count``, which is null for those who never took part."""
-    counts = participations_per_user(read_source(spark, source_dir, "participations"))
-    return genuine_users(spark, source_dir).join(counts, ["client", "user_id"], "left")

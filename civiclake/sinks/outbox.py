@@ -9,6 +9,7 @@ from civiclake.functions.variants import json_object
 from civiclake.sinks.tables import Warehouse
 
 BATCH_SIZE = 200
+BATCHES_PER_SHARD = 50
 
 
 class Outbox:
@@ -29,12 +30,12 @@ class Outbox:
 
 
 def in_batches(rows: DataFrame, keys: Sequence[str], size: int = BATCH_SIZE) -> DataFrame:
-    """Pack rows with unique keys into JSON arrays of at most ``size``: ``records`` and ``payload``.
+    """Pack checkpointed rows with unique keys into JSON arrays of at most ``size``: ``records`` and ``payload``.
 
-    Rows are numbered within hash shards, one per shuffle partition. That needs one evenly spread
-    shuffle and no global order, and a retried task builds the same batches.
+    Rows are counted, then numbered within hash shards of about fifty batches. That needs no global
+    order, nearly all batches are full, and a retried task builds the same ones.
     """
-    shards = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = rows.count() // (size * BATCHES_PER_SHARD) + 1
     return (
         rows.select(F.pmod(F.xxhash64(*keys), F.lit(shards)).alias("shard"), json_object("*").alias("record"))
         .withColumn("batch", F.expr(f"(row_number() OVER (PARTITION BY shard ORDER BY record) - 1) DIV {size}"))

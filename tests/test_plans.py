@@ -38,6 +38,8 @@ def test_no_python_no_cross_join_and_no_single_task_sort(plan_of, name):
         ("aggregate_by_referrers", "EqualTo(report,referrers)", "fetched_at"),
         ("aggregate_by_authoring_users", "In(participation_type", "email"),
         ("new_prospects", "EqualTo(table_id,Prospects)", "record_id"),
+        ("questionnaire_checks", "In(questionnaire_id", "user_id"),
+        ("version_changes", "EqualTo(polled_at", "api_version"),
         ("usage_by_namespace", "IsNotNull(ts)", "conditions"),
     ],
 )
