@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civiclake.functions import charset
 from civiclake.functions.text import quoted
 
 OBJECT = "map<string,variant>"
@@ -30,7 +31,7 @@ def parse(text: Column | str, shape: str = "variant") -> Column:
     """
     # Spark stops reading after the first value. Inside a larger document, trailing text is an error.
     enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$[0].value", shape)
+    return at(F.try_parse_json(charset.protect(enclosed)), "$[0].value", shape)
 
 
 def parse_members(text: Column | str, members: Mapping[str, str]) -> Column:
@@ -40,6 +41,8 @@ def parse_members(text: Column | str, members: Mapping[str, str]) -> Column:
     an object that is read as ``string`` keeps the order of its members, which a variant does not.
     """
     fields = ", ".join(f"{quoted(name)}: {data_type}" for name, data_type in members.items())
+    if charset.garbles_variants():
+        return parse_once(text, f"struct<{fields}>")
     schema = f"value struct<{fields}>, is_whole boolean, unreadable string"
     enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"is_whole":true}'))
     parsed = F.array(F.from_json(enclosed, schema, _STRICT_SYNTAX))
@@ -68,9 +71,27 @@ def parse_once(text: Column | str, shape: str = "variant") -> Column:
     return F.explode(F.array(parse(text, shape)))
 
 
+def at(value: Column | str, path: str, shape: str = "variant") -> Column:
+    """What lies at a JSON path such as ``$.card.id``; null if it is missing or has another shape.
+
+    Texts have to leave a variant through here or through ``as_json``; ``charset`` explains why.
+    """
+    return charset.restore(F.try_variant_get(value, path, shape), shape)
+
+
 def as_shape(value: Column, shape: str) -> Column:
     """An object as a map or struct, or an array as an array; null for any other value."""
-    return F.try_variant_get(value, "$", shape)
+    return at(value, "$", shape)
+
+
+def as_json(value: Column | str) -> Column:
+    """Any value as compact JSON."""
+    return charset.restore(F.to_json(value), "string")
+
+
+def of_text(text: Column | str) -> Column:
+    """A text as a variant string."""
+    return parse(F.to_json(F.array(text)), ARRAY)[0]
 
 
 def is_absent(value: Column) -> Column:
@@ -106,7 +127,7 @@ def is_whole_number(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A string unchanged, and any other non-null value as compact JSON."""
-    return F.try_variant_get(value, "$", "string")
+    return as_shape(value, "string")
 
 
 def as_string(value: Column) -> Column:

@@ -16,7 +16,7 @@ def current_objects(spark: SparkSession, source_dir: str, kind: str) -> DataFram
 
 
 def integer_at(doc: Column, path: str) -> Column:
-    return variants.as_integer(F.try_variant_get(doc, path, "variant"))
+    return variants.as_integer(variants.at(doc, path))
 
 
 def tenant_databases(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,13 +34,13 @@ def read_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """All tables: ``table_id``, ``database_id``, ``schema``, ``table_name`` and ``fields``."""
     doc = F.col("doc")
     fields = F.transform(
-        F.try_variant_get(doc, "$.fields", "array<struct<id: variant, name: string>>"),
+        variants.at(doc, "$.fields", "array<struct<id: variant, name: string>>"),
         lambda field: F.struct(variants.as_integer(field["id"]).alias("id"), field["name"].alias("name")),
     )
     return current_objects(spark, source_dir, "bi_table").select(
         F.expr("id AS table_id"),
         integer_at(doc, "$.db_id").alias("database_id"),
-        F.expr("try_variant_get(doc, '$.schema', 'string') AS schema"),
-        F.expr("try_variant_get(doc, '$.name', 'string') AS table_name"),
+        variants.at(doc, "$.schema", "string").alias("schema"),
+        variants.at(doc, "$.name", "string").alias("table_name"),
         fields.alias("fields"),
     )

@@ -92,7 +92,7 @@ def dashboard_provisioning(
 
     def write_dashboards() -> DataFrame:
         switched = repoint_dashboards(feasible.where("role != 'alert'"), _COPY, tables)
-        renamed = variants.with_members(F.col("doc"), id=F.expr("copy_id::variant"), name=F.expr("name::variant"))
+        renamed = variants.with_members(F.col("doc"), id=F.expr("copy_id::variant"), name=variants.of_text("name"))
         copied = switched.withColumn("doc", with_tiles(_with_copied_card)).withColumn("doc", renamed)
         return warehouse.publish(
             "dashboards", with_body(copied).select(*_COPY, "copy_id", "collection", "name", "body", "unmapped")
@@ -181,7 +181,7 @@ def _planned_copies(spark: SparkSession, source_dir: str, templates: DataFrame)
             {
                 "status": F.expr(status),
                 "collection": F.expr("collection_name || '/' || folder"),
-                "name": F.expr("coalesce(name, try_variant_get(doc, '$.name', 'string'))"),
+                "name": F.coalesce("name", variants.at("doc", "$.name", "string")),
                 "copy_id": F.when(F.col("is_alert"), _copy_id("card", F.col("template_id"))).otherwise(
                     _copy_id("dashboard", F.col("template_id"))
                 ),
@@ -197,8 +197,6 @@ def _copy_id(kind: str, template_id: Column) -> Column:
 
 def _with_copied_card(tile: Column) -> Column:
     card_id = integer_at(tile, "$.card.id")
-    card = variants.with_members(
-        F.try_variant_get(tile, "$.card", "variant"), id=_copy_id("card", card_id).cast("variant")
-    )
+    card = variants.with_members(variants.at(tile, "$.card"), id=_copy_id("card", card_id).cast("variant"))
     is_copied = F.isnotnull(card_id) & F.isnotnull(integer_at(tile, "$.card.database_id"))
     return F.when(is_copied, variants.with_members(tile, card=card)).otherwise(tile)

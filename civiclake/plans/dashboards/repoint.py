@@ -33,7 +33,7 @@ from civiclake.sources.landing import verify_sources
 
 def inspect_cards(cards: DataFrame) -> DataFrame:
     """Add each card's ``dataset_query`` as compact JSON, and the ``mentions`` of tables and fields in it."""
-    query = F.expr("to_json(try_variant_get(doc, '$.dataset_query'))")
+    query = variants.as_json(variants.at("doc", "$.dataset_query"))
     return cards.withColumn("dataset_query", query).withColumn("mentions", distinct_mentions("dataset_query"))
 
 
@@ -43,7 +43,7 @@ def repoint_cards(cards: DataFrame, keys: Sequence[str], tables: DataFrame) -> D
     Adds the ``unmapped`` mentions, which were left as they are.
     """
     database = F.expr("database_id::variant")
-    rewritten = F.parse_json(replace_mentions(F.col("dataset_query"), F.col("replacements")))
+    rewritten = variants.parse(replace_mentions(F.col("dataset_query"), F.col("replacements")))
     return (
         with_replacements(cards, keys, tables)
         .withColumn("query", rewritten)
@@ -69,7 +69,7 @@ def inspect_dashboards(dashboards: DataFrame) -> DataFrame:
             {
                 "source_databases": ascending_set(F.transform("tiles", _database_of)),
                 "card_ids": ascending_set(F.transform("tiles", lambda tile: integer_at(tile, "$.card.id"))),
-                "filters": F.to_json(F.transform("tiles", _filters_of)),
+                "filters": variants.as_json(F.transform("tiles", _filters_of)),
             }
         )
         .withColumn("mentions", distinct_mentions("filters"))
@@ -85,7 +85,7 @@ def repoint_dashboards(dashboards: DataFrame, keys: Sequence[str], tables: DataF
     replacements, database = F.col("replacements"), F.expr("database_id::variant")
 
     def switch(tile: Column) -> Column:
-        card = variants.with_members(F.try_variant_get(tile, "$.card", "variant"), database_id=database)
+        card = variants.with_members(variants.at(tile, "$.card"), database_id=database)
         filters = F.parse_json(replace_mentions(F.coalesce(F.to_json(_filters_of(tile)), F.lit("[]")), replacements))
         switched = variants.with_members(tile, card=card, parameter_mappings=filters)
         return F.when(_has_database(tile), switched).otherwise(tile)
@@ -187,7 +187,7 @@ def card_field_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def with_body(objects: DataFrame) -> DataFrame:
     """Turn ``doc`` into the JSON text ``body``, ready to be sent back to the dashboard tool."""
-    return objects.withColumn("body", F.to_json("doc")).drop("doc")
+    return objects.withColumn("body", variants.as_json("doc")).drop("doc")
 
 
 def unmapped_ids(repointed: DataFrame, *keys: str) -> DataFrame:
@@ -228,4 +228,4 @@ def _has_database(tile: Column) -> Column:
 
 
 def _filters_of(tile: Column) -> Column:
-    return F.try_variant_get(tile, "$.parameter_mappings", "variant")
+    return variants.at(tile, "$.parameter_mappings")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import defaults
+from civiclake.functions import variants
 from civiclake.functions.dates import day_of, month_start
 from civiclake.operators.skew import find_hot_keys, salted_join
 from civiclake.plans.tenants.entities import (
@@ -215,8 +216,8 @@ def aggregate_by_initiatives(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def aggregate_by_country_of_visit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily visits by country, one row per entry of each site's report."""
-    return current_entries(spark, source_dir, "users_country", ("code",)).selectExpr(
-        "client", "date", "entry.code::string AS code", "nb_visits"
+    return current_entries(spark, source_dir, "users_country", ("code",)).select(
+        "client", "date", variants.as_text(F.col("entry.code")).alias("code"), "nb_visits"
     )
 
 

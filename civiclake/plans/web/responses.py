@@ -118,9 +118,9 @@ def flatten_entries(responses: DataFrame, members: tuple[str, ...] | None = ())
         subtable = variants.as_shape(parent["entry"]["subtable"], f"array<{entry_type}>")
         return F.transform(subtable, child).cast(level_type)
 
-    top_level = F.expr(
-        f"""if(is_object, array(try_variant_get(doc, '$', '{entry_type}')),
-                          try_variant_get(doc, '$', 'array<{entry_type}>'))"""
+    doc = F.col("doc")
+    top_level = F.when(F.col("is_object"), F.array(variants.as_shape(doc, entry_type))).otherwise(
+        variants.as_shape(doc, f"array<{entry_type}>")
     )
     roots = F.transform(top_level, root).cast(level_type)
     nodes = descend(roots, children, F.expr("if(is_object, 0, nesting - 1)"))
@@ -149,5 +149,5 @@ def current_entries(
 def daily_site_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     """``nb_visits`` per client, site and date, from the summary report ``visits``."""
     summaries = read_responses(spark, source_dir).where("report = 'visits' AND is_object AND state = 'data'")
-    visits = variants.as_whole_number(F.expr("try_variant_get(doc, '$.nb_visits')"))
+    visits = variants.as_whole_number(variants.at("doc", "$.nb_visits"))
     return latest(summaries.select(*SLICE, "response_id", visits.alias("nb_visits")), SLICE, "response_id")

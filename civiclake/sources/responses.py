@@ -49,7 +49,7 @@ def with_items(responses: DataFrame) -> DataFrame:
     doc, kind = F.col("doc"), F.col("kind")
     items = F.when(kind.isin(*WHOLE_KINDS) & F.isnotnull(doc), F.array(doc))
     for name, path in ITEM_LISTS.items():
-        items = items.when(kind == name, F.try_variant_get(doc, path, variants.ARRAY))
+        items = items.when(kind == name, variants.at(doc, path, variants.ARRAY))
     return responses.withColumn("doc", variants.parse_once("body")).withColumn("items", items).drop("doc")
 
 
@@ -64,7 +64,7 @@ def explode_items(responses: DataFrame) -> DataFrame:
 
 def sheet_records_of(items: DataFrame) -> DataFrame:
     """Spreadsheet records from ``{"id": ..., "fields": {...}}``. The parent is the document."""
-    fields = F.to_json(_member("fields"))
+    fields = variants.as_json(_member("fields"))
     return items.withColumns({"doc_id": F.col("parent"), "record_id": _id(), "fields": fields})
 
 
@@ -102,7 +102,7 @@ def invoice_lines_of(items: DataFrame) -> DataFrame:
 
 def api_objects_of(items: DataFrame) -> DataFrame:
     """The objects of the smaller services, which stay JSON."""
-    return items.withColumn("body", F.to_json("item"))
+    return items.withColumn("body", variants.as_json("item"))
 
 
 # Per source, the kinds of item that it takes and how they are read.
@@ -126,7 +126,7 @@ def rows_by_source(responses: DataFrame) -> dict[str, DataFrame]:
 
 
 def _member(name: str) -> Column:
-    return F.try_variant_get("item", f"$.{name}", "variant")
+    return variants.at("item", f"$.{name}")
 
 
 def _id() -> Column:
