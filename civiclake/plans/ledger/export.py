@@ -69,7 +69,8 @@ def ledger_export(
     new_rows = checkpoint(ledger_rows(screened, read_lines(spark, source_dir)))
 
     def write_files() -> None:
-        if ledger.upsert(new_rows.withColumn("run_date", F.lit(run_date))):
+        dated = new_rows.withColumn("run_date", F.lit(run_date))
+        if ledger.upsert(dated, changed_keys=dated, clustered=True):
             months = [row[0] for row in collect_metadata(new_rows.select("year_month").distinct(), "months")]
             # A second export on one day takes the same file names, so it repeats that day's earlier rows.
             of_the_day = ledger.read(lambda day: day == run_date).where(F.col("year_month").isin(months))

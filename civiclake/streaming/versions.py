@@ -41,7 +41,7 @@ class VersionTracker:
     def __call__(self, batch: DataFrame, _: int) -> None:
         sightings = checkpoint(latest(batch, [*PLATFORM, "polled_at"]))
         known = self._last_known.read().join(sightings, list(PLATFORM), "left_semi")
-        late = (
+        late = checkpoint(
             sightings.join(known.selectExpr(*PLATFORM, "polled_at AS known_at"), list(PLATFORM))
             .where("polled_at <= known_at")
             .groupBy(*PLATFORM)
