@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import defaults
+from civiclake.operators.skew import salted_join
 from civiclake.plans.dashboards.objects import tables_in_schema, tenant_databases
 from civiclake.scratch import checkpoint
 
@@ -46,10 +47,9 @@ def field_crosswalk(
         .groupBy("new_table_id", "field_name")
         .agg(F.expr("max(id) AS new_field_id"))
     )
-    return (
-        matched.selectExpr("*", "inline(fields) AS (old_field_id, field_name)")
-        .join(new_fields, ["new_table_id", "field_name"], "left")
-        .select("client", "old_table_id", "old_field_id", "field_name", "new_table_id", "new_field_id")
+    old_fields = matched.selectExpr("*", "inline(fields) AS (old_field_id, field_name)")
+    return salted_join(old_fields, new_fields, ["new_table_id", "field_name"], spread_by=["old_table_id"]).select(
+        "client", "old_table_id", "old_field_id", "field_name", "new_table_id", "new_field_id"
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from civiclake.operators.bounded import collect_metadata, literal_frame
 from civiclake.operators.columns import union_all
 from civiclake.operators.skew import find_hot_keys, salted_join
+from civiclake.scratch import checkpoint
 from civiclake.sources.landing import read_source
 
 QUESTIONNAIRE = ["client", "questionnaire_id"]
@@ -20,6 +21,8 @@ CHOICES_PER_SHARD = 1_000
 
 # The token leads because Spark sorts groups fastest when their first key tells them apart.
 _CELL = ["session_token", "position", *QUESTIONNAIRE]
+_FILTER = ["filter_position", "filter_answer"]
+_OF_ANOTHER_QUESTION = "position != filter_position"
 
 
 def configured_questionnaires(tenants: DataFrame) -> DataFrame:
@@ -85,22 +88,13 @@ def answers_by_filter(spark: SparkSession, source_dir: str) -> DataFrame:
         .dropna(subset=[*SESSION, "position", "answer"])
     )
     crowded = find_hot_keys(answers, SESSION, CHOICES_PER_SHARD)
-    if not crowded:
-        # One shuffle then serves both the removal of repeats and the join.
-        answers = answers.repartition(*SESSION)
-    choices = answers.select(*SESSION, "position", "answer").distinct()
-    filters = (
-        answers.where("question_type = 'single_option'")
-        .selectExpr(*SESSION, "position AS filter_position", "answer AS filter_answer")
-        .distinct()
-    )
-    chosen_filter = ["filter_position", "filter_answer"]
-    return (
-        salted_join(filters, choices, SESSION, spread_by=chosen_filter, how="inner", hot_keys=crowded)
-        .where("position != filter_position")
-        .groupBy(*QUESTIONNAIRE, *chosen_filter, "position", "answer")
-        .agg(F.expr("count(*) AS sessions"))
-    )
+    is_crowded = F.xxhash64(*SESSION).isin(*crowded)
+    # For ordinary sessions, one shuffle serves both the removal of repeats and the join.
+    filters, choices = _filters_and_choices(answers.where(~is_crowded).repartition(*SESSION))
+    combinations = filters.join(choices, SESSION).where(_OF_ANOTHER_QUESTION)
+    if crowded:
+        combinations = combinations.unionByName(_crowded_combinations(answers.where(is_crowded), crowded))
+    return combinations.groupBy(*QUESTIONNAIRE, *_FILTER, "position", "answer").agg(F.expr("count(*) AS sessions"))
 
 
 def questionnaire_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,6 +137,26 @@ def questionnaire_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _filters_and_choices(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each session's distinct single-choice answers, and its distinct choices of either kind."""
+    filters = answers.where("question_type = 'single_option'").selectExpr(
+        *SESSION, "position AS filter_position", "answer AS filter_answer"
+    )
+    return filters.distinct(), answers.select(*_CELL, "answer").distinct()
+
+
+def _crowded_combinations(answers: DataFrame, sessions: dict[int, int]) -> DataFrame:
+    """The combinations of very large sessions, in salted joins.
+
+    A filter meets the other questions before it meets their choices. The many answers that a script
+    may have given to one question are therefore never paired with each other.
+    """
+    filters, choices = _filters_and_choices(answers)
+    questions = choices.select(*_CELL).distinct()
+    asked = checkpoint(salted_join(filters, questions, SESSION, _FILTER, "inner", sessions).where(_OF_ANOTHER_QUESTION))
+    return salted_join(asked, choices, _CELL, _FILTER, "inner", find_hot_keys(asked, _CELL, CHOICES_PER_SHARD))
+
+
 def _joined_runs(pieces: DataFrame) -> DataFrame:
     """Shrink pieces to one per cell and range of answers, placed by the number of that range.
 

@@ -23,9 +23,12 @@ def _concatenated(answers: str) -> str:
 ANSWERS_CONCAT = _concatenated("form_answers")
 
 ANSWERS_BY_FILTER = """
+WITH given AS (
+    SELECT DISTINCT client, questionnaire_id, session_token, question_type, position, answer FROM form_answers
+)
 SELECT client, questionnaire_id, f.position AS filter_position, f.answer AS filter_answer, o.position, o.answer,
        count(DISTINCT session_token) AS sessions
-FROM form_answers AS f JOIN form_answers AS o USING (client, questionnaire_id, session_token)
+FROM given AS f JOIN given AS o USING (client, questionnaire_id, session_token)
 WHERE f.question_type = 'single_option' AND o.question_type IN ('single_option', 'multiple_option')
   AND f.position != o.position AND f.answer IS NOT NULL AND o.answer IS NOT NULL
 GROUP BY ALL

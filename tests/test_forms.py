@@ -108,3 +108,9 @@ def test_cross_table_counts_sessions_not_rows(spark, landing, answer, monkeypatc
         (1, "yes", 2, "bus", 2),
         (2, "bus", 1, "yes", 1),
     ]
+
+
+def test_many_answers_to_one_question_are_not_paired_with_each_other(spark, landing, answer):
+    answer(*[("script", 1, n, "Q", str(n)) for n in range(100_000)], ("script", 2, 0, "R", "x"))
+    answer(("person", 1, 0, "Q", "0"), ("person", 2, 0, "R", "x"))
+    assert rows_of(answers_by_filter(spark, landing.path).groupBy("sessions").count()) == [(1, 199_998), (2, 2)]
