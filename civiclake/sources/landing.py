@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from civiclake.errors import SourceSchemaError
@@ -19,12 +20,17 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, schema: str | StructType) -> DataStreamReader:
+    """A reader of landing files. By default Spark would skip one whose time is a week behind the newest."""
+    complete_settings(spark)
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def stream_source(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a source as a stream of the files that land in it."""
-    complete_settings(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = file_stream(spark, SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the path of a single file but accepts a pattern that matches it.

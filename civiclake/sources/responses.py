@@ -31,7 +31,9 @@ OBJECT_LISTS = {
 ITEM_LISTS = {"sheet_record": "$.records", "deployment": "$.items", "invoice": "$", "invoice_line": "$", **OBJECT_LISTS}
 # The responses that are one item as a whole.
 WHOLE_KINDS = ("sheet_tables", "sheet_columns")
-# Each response owns this many sequence numbers. A longer one fails the job rather than losing items.
+# The items that other rows refer to by an integer id.
+IDENTIFIED_KINDS = ("sheet_record", "invoice", "invoice_line")
+# Each response owns this many sequence numbers. A longer list has to be fetched in pages.
 MAX_ITEMS = 1_000_000
 
 _RESOURCE_SHAPE = """struct<
@@ -45,21 +47,27 @@ _RESOURCE_SHAPE = """struct<
 
 
 def with_items(responses: DataFrame) -> DataFrame:
-    """Add each response's ``items``; null if its kind is unknown or its body lacks the list."""
+    """Add each response's ``items``, or null if it cannot be landed whole.
+
+    That is so if its kind is unknown, its list is missing or too long, or an item lacks an id that it needs.
+    """
     doc, kind = F.col("doc"), F.col("kind")
-    items = F.when(kind.isin(*WHOLE_KINDS) & F.isnotnull(doc), F.array(doc))
+    listed = F.when(kind.isin(*WHOLE_KINDS) & F.isnotnull(doc), F.array(doc))
     for name, path in ITEM_LISTS.items():
-        items = items.when(kind == name, variants.at(doc, path, variants.ARRAY))
-    return responses.withColumn("doc", variants.parse_once("body")).withColumn("items", items).drop("doc")
+        listed = listed.when(kind == name, variants.at(doc, path, variants.ARRAY))
+    identified = ~kind.isin(*IDENTIFIED_KINDS) | F.forall("listed", lambda item: F.isnotnull(_id(item)))
+    return (
+        responses.withColumn("doc", variants.parse_once("body"))
+        .withColumn("listed", listed)
+        .withColumn("items", F.when(identified & (F.size("listed") <= MAX_ITEMS), F.col("listed")))
+        .drop("doc", "listed")
+    )
 
 
 def explode_items(responses: DataFrame) -> DataFrame:
     """One row per ``item``. Its ``seq`` follows from its response and place, so a rerun gives the same."""
     exploded = responses.select("*", F.posexplode("items").alias("index", "item"))
-    seq = F.col("response_id") * MAX_ITEMS + F.col("index")
-    complaint = F.format_string("response %d is too long; fetch it in pages", "response_id")
-    checked = F.when(F.col("index") < MAX_ITEMS, seq).otherwise(F.raise_error(complaint))
-    return exploded.withColumn("seq", checked).drop("items", "body", "index")
+    return exploded.withColumn("seq", F.col("response_id") * MAX_ITEMS + F.col("index")).drop("items", "body", "index")
 
 
 def sheet_records_of(items: DataFrame) -> DataFrame:
@@ -129,10 +137,8 @@ def _member(name: str) -> Column:
     return variants.at("item", f"$.{name}")
 
 
-def _id() -> Column:
-    """An item's integer id. Other rows refer to it, so an item without one fails the job."""
-    complaint = F.format_string("an item of response %d has no integer id", "response_id")
-    return F.coalesce(variants.as_integer(_member("id")), F.raise_error(complaint))
+def _id(item: Column | str = "item") -> Column:
+    return variants.as_integer(variants.at(item, "$.id"))
 
 
 def _pair(name: str) -> Column:

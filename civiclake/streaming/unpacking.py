@@ -1,5 +1,6 @@
 """Filling the landing folder from the raw responses that fetchers have saved."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,15 @@ from civiclake.operators.columns import union_all
 from civiclake.operators.keyed import latest
 from civiclake.operators.skew import spread
 from civiclake.scratch import checkpoint
-from civiclake.session import complete_settings, run_concurrently
+from civiclake.session import run_concurrently
 from civiclake.sinks.tables import Table, Warehouse
+from civiclake.sources.landing import file_stream
 from civiclake.sources.responses import RESPONSE_SCHEMA, UNPACKED_SOURCES, rows_by_source, with_items
 from civiclake.sources.schemas import SCHEMAS
 from civiclake.streaming.runner import run_stream
 
+log = logging.getLogger(__name__)
+
 # These sources hold each id once. The others are logs of everything that was ever landed.
 _SNAPSHOTS = ("invoices", "invoice_lines")
 
@@ -25,12 +29,11 @@ def unpack_responses(
     """Land the items of new raw responses in the landing folder ``output_dir``; count each source's rows.
 
     Records, resources and objects are appended. Invoices and their lines take the last state of each id.
-    Responses without a readable list go to ``unreadable_responses``. Every item is landed once, however
-    often its response is offered.
+    Responses that cannot be landed whole go to ``unreadable_responses``, so that they block no later ones.
+    Every item is landed once, however often its response is offered.
     """
-    complete_settings(spark)
     landing = Warehouse(spark, output_dir)
-    raw = spark.readStream.schema(RESPONSE_SCHEMA).json(f"{source_dir}/responses", mode="FAILFAST")
+    raw = file_stream(spark, RESPONSE_SCHEMA).json(f"{source_dir}/responses", mode="FAILFAST")
     run_stream(raw, lambda batch, _: _land_batch(landing, batch), landing, "unpack_responses", every)
     counts = [
         _source(landing, name).read().selectExpr(f"'{name}' AS source", "count(*) AS row_count")
@@ -43,6 +46,8 @@ def _land_batch(landing: Warehouse, batch: DataFrame) -> None:
     body_if_unreadable = F.when(F.isnull("items"), F.col("body"))
     responses = checkpoint(with_items(spread(batch, "response_id")).withColumn("body", body_if_unreadable))
     unreadable = responses.where("items IS NULL").drop("items")
+    if not unreadable.isEmpty():
+        log.warning("unreadable responses: see %s", landing.path("unreadable_responses"))
     run_concurrently(
         batch.sparkSession,
         [

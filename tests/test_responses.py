@@ -6,7 +6,6 @@ from datetime import datetime
 
 import pytest
 
-from civiclake.errors import JOB_FAILURES
 from civiclake.plans.ledger.export import ledger_export
 from civiclake.plans.platforms.polls import deployment_flatten
 from civiclake.sources.landing import read_source, verify_sources
@@ -62,6 +61,7 @@ def test_a_response_that_is_offered_again_lands_nothing(tmp_path, unpack):
     assert unpack() == counts
 
 
-def test_a_record_without_an_id_fails_the_job(unpack):
-    with pytest.raises(JOB_FAILURES, match="no integer id"):
-        unpack(("sheet_record", {"records": [{"id": "four"}]}))
+def test_a_record_without_an_id_sets_its_response_aside_and_blocks_no_other(warehouse, unpack):
+    counts = unpack(*[("sheet_record", {"records": [{"id": 1}, {"id": second}]}) for second in ("two", 2)])
+    assert counts["sheet_records"] == 2
+    assert rows_of(warehouse.table("unreadable_responses").read(), "response_id") == [(0,)]

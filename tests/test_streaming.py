@@ -1,7 +1,9 @@
 """Streams give the results of their SQL, however the rows are cut into batches, ordered and interrupted."""
 
+import os
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,6 +51,15 @@ def test_shuffled_arrivals_with_a_stop_and_a_replayed_batch(
     assert_matches_sql(stream(spark, landing.path, warehouse.root, files_per_batch=1), statement, landing.path)
 
 
+def test_a_file_counts_however_old_it_is_when_it_lands(spark, landing, warehouse):
+    landing.add("model_calls", [{"call_id": 1}])
+    feeds.stream_call_ingest(spark, landing.path, warehouse.root)
+    landing.add("model_calls", [{"call_id": 2}])
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(max(Path(landing.path, "model_calls.parquet").iterdir()), (long_ago, long_ago))
+    assert rows_of(feeds.stream_call_ingest(spark, landing.path, warehouse.root), "calls") == [(2,)]
+
+
 def test_a_late_poll_corrects_recorded_changes(spark, landing, warehouse):
     def poll(minute: int, version: str) -> list[tuple]:
         landing.add("deployments", [{"polled_at": datetime(2025, 1, 1, 0, minute), "status": {"version": version}}])
