@@ -1,6 +1,6 @@
 """The results of the sync jobs, stated for DuckDB."""
 
-from civiclake.plans.duckdb_sql import boolean, epoch_timestamp, integer, objects, sheet_table, stripped
+from civiclake.plans.duckdb_sql import boolean, epoch_timestamp, integer, number, objects, sheet_table, stripped
 from civiclake.plans.platforms.duckdb_sql import WITH_PLATFORMS
 
 
@@ -30,7 +30,7 @@ WITH stored AS (
 ), incoming AS (
     SELECT seq, doc ->> 'email' AS email, doc ->> 'firstName' AS prenom, doc ->> 'lastName' AS nom,
            {boolean("doc -> 'emailVerified'")} AS email_verifie,
-           strftime(epoch_ms({integer("doc -> 'createdTimestamp'")}), '%d-%m-%Y') AS date_de_creation,
+           strftime(epoch_ms(floor({number("doc -> 'createdTimestamp'")})::BIGINT), '%d-%m-%Y') AS date_de_creation,
            doc ->> '$.attributes.structure[0]' AS structure
     FROM {objects("identity_user")} WHERE json_type(doc) = 'OBJECT'
 )"""
