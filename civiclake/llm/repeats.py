@@ -10,8 +10,9 @@ So the corpus is first cut down and dealt out in a way that loses no repeat:
 3. That task sorts the suffixes that can start a repeat, scans the tree of their common-prefix intervals,
    and returns each left-diverse interval to all its occurrences.
 
-Around an anchor with very many occurrences, every window is a piece of its own and is sent by its content.
-Equal pieces leave a bucket once, so a passage in a third of all documents burdens no task.
+Equal pieces leave a bucket once, however many copies it holds. An anchor with very many *different*
+surroundings, as at the edge of a passage in a third of all documents, is *crowded*: each of its windows is a
+piece of its own and is sent by its content, which spreads them over all tasks.
 """
 
 from collections.abc import Callable
@@ -46,15 +47,16 @@ CROWD = 256
 BUCKET_BYTES = 4 << 20
 
 _UNIQUE, _SHARED, _HEAD, _CROWDED = range(4)
-# One shared anchor in this many is a head in any case, which keeps pieces to some ten kilobytes.
-_FORCED_HEADS = 4096
+# Some shared anchors are heads by lot, and more of them the more often they are sent. A piece then takes up
+# some tens of kilobytes in its task, copies included, down to a length of sixteen anchors.
+_LOTS, _MOST_WINNING_LOTS = 4096, 256
 _SPANS_PER_SLICE = 1 << 15
 # The sender of the note in which a bucket keeps, for itself, where its pieces lie.
 _NOTE = -1
 
-# The low bits of ``approach`` give way to whether several rows have the anchor, and the log2 of its count.
+# The low bits of ``approach`` give way to whether several rows have the anchor, and the log2 of its surroundings.
 _ANCHOR = np.dtype([("key", "<u4"), ("approach", "<u8")])
-_SEVERAL_ROWS, _LOG_COUNT, _TALLY_BITS = 16, 15, 5
+_SEVERAL_ROWS, _LOG_SURROUNDINGS, _TALLY_BITS = 16, 15, 5
 _STRETCH = np.dtype([("start", "<i4"), ("windows", "<i4"), ("crowded", "?")])
 _REPEAT = np.dtype([("piece", "<i4"), ("offset", "<i2"), ("length", "<i4"), ("first_doc", "<i8"), ("copies", "<i8")])
 
@@ -69,8 +71,8 @@ def repeat_groups(
     """Every occurrence of the maximal repeats of ``min_length`` bytes or more that several documents hold.
 
     Returns ``repeat_id`` (a hash of the bytes), ``length``, ``n_occurrences``, ``first_doc_id``, ``doc_id`` and
-    the byte ``start``. A repeat is reported in overlapping parts where another one joins it or it runs to tens
-    of kilobytes, and window by window beyond about ``crowd`` occurrences; the bytes covered are the same.
+    the byte ``start``. A repeat is reported in overlapping parts where another one joins it or its copies fill
+    tens of kilobytes, and window by window where it has over ``crowd`` surroundings. The bytes covered are the same.
     Odd rows count as in ``remove_repeats``, and other columns are ignored.
     """
     return _with_repeats(docs.select("doc_id", "text"), min_length, crowd, bucket_bytes, _list_occurrences, _GROUPS)
@@ -154,10 +156,16 @@ def _with_repeats(
 
 
 def _send_anchors(window: int, shards: int, group: pa.Table) -> pa.Table:
-    segments = _Bucket(group, window).segments()
+    bucket = _Bucket(group, window)
+    segments = bucket.segments()
     anchors = Groups(segments.anchor)
+    recurs = anchors.spread(anchors.sizes > 1)
+    contents = Groups(bucket.hashes(segments.start[recurs], segments.windows[recurs] + window - 1))
+    recurs[contents.reduce(np.minimum, np.flatnonzero(recurs))] = False
+    surroundings = anchors.reduce(np.add, ~recurs)
+
     approach = np.where(anchors.differ(segments.approach), 0, anchors.reduce(np.minimum, segments.approach))
-    tally = anchors.differ(segments.text) * _SEVERAL_ROWS + np.minimum(np.frexp(anchors.sizes)[1] - 1, _LOG_COUNT)
+    tally = anchors.differ(segments.text) * _SEVERAL_ROWS + np.minimum(np.frexp(surroundings)[1] - 1, _LOG_SURROUNDINGS)
     asked = records(_ANCHOR, anchors.keys, approach >> _TALLY_BITS << _TALLY_BITS | tally.astype(np.uint64))
     return send(group, shard_of(anchors.keys, shards), asked)
 
@@ -167,8 +175,10 @@ def _judge_anchors(crowd: int, parcels: pa.Table) -> pa.Table:
     anchors, approach = Groups(asked["key"].copy()), asked["approach"] >> _TALLY_BITS
     tally = asked["approach"].astype(np.uint8)
     shared = (anchors.sizes > 1) | (anchors.reduce(np.bitwise_or, tally) & _SEVERAL_ROWS > 0)
-    crowded = anchors.reduce(np.add, np.int64(1) << (tally & _LOG_COUNT)) > crowd
-    head = anchors.differ(approach) | (anchors.reduce(np.minimum, approach) == 0) | (anchors.keys % _FORCED_HEADS == 0)
+    load = anchors.reduce(np.add, np.int64(1) << (tally & _LOG_SURROUNDINGS))
+    crowded = load - anchors.sizes > crowd
+    by_lot = anchors.keys % _LOTS < np.minimum(load, _MOST_WINNING_LOTS)
+    head = anchors.differ(approach) | (anchors.reduce(np.minimum, approach) == 0) | by_lot
     roles = np.select([~shared, crowded, head], [_UNIQUE, _CROWDED, _HEAD], _SHARED)
     return reply(parcels, anchors.spread(roles.astype(np.uint8)))
 
