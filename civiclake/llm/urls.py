@@ -2,7 +2,8 @@
 
 1. Numbers and ids in a path's segments become placeholders, and segments that are rare on their host become
    wildcards. The paths of a host now form a small tree.
-2. Sibling branches whose labelled pages do not differ significantly from their parent's are merged.
+2. Sibling branches whose labels do not differ significantly from their parent's are merged, and so are those
+   that differ from it alike.
 3. Each path through the merged tree is a template. Its purity is the share of bad pages among its labelled
    ones, smoothed towards that of its host, and templates that are pure enough are rejected.
 
@@ -116,7 +117,10 @@ def _generalise_rare_segments(leaves: DataFrame, settings: TreeSettings) -> Data
 
 
 def _merge_similar_branches(paths: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Siblings that do not stand out become one wildcard branch. A branch with none to merge with keeps its name."""
+    """Siblings that do not stand out become the branch ``*``, and those that do with a bad share near 0.9 ``*~0.9``.
+
+    A branch with none to merge with keeps its name.
+    """
     steps = paths.select("*", F.posexplode("segments").alias("level", "segment"))
     steps = steps.withColumn("parent", F.slice("segments", 1, F.col("level")))
     branches = _totals(steps, "host", "parent", "segment")
@@ -127,15 +131,12 @@ def _merge_similar_branches(paths: DataFrame, settings: TreeSettings) -> DataFra
     labelled, share = F.col("labelled"), F.col("share")
     variance = labelled * share * (1 - share) * (1 - F.try_divide(labelled, F.col("pooled")))
     stands_out = (variance > 0) & (F.pow(F.col("bad") - labelled * share, 2) > settings.critical_z**2 * variance)
-    tested = checkpoint(
-        branches.join(parents, ["host", "parent"]).select(
-            "host", "parent", "segment", F.coalesce(stands_out, F.lit(False)).alias("apart")
-        )
-    )
-    merged = tested.groupBy("host", "parent", F.when(F.col("apart"), F.col("segment")).alias("apart_as")).agg(
-        F.min("segment").alias("segment"), F.count("*").alias("branches")
-    )
-    names = checkpoint(merged.where("branches = 1").select("host", "parent", "segment", F.col("segment").alias("name")))
+    band = F.when(stands_out, F.round(F.try_divide("bad", "labelled"), 1).cast("string"))
+    siblings = ["host", "parent", "merged"]
+    tested = branches.join(parents, ["host", "parent"]).withColumn("merged", F.concat_ws("~", F.lit(WILDCARD), band))
+    sizes = checkpoint(tested.groupBy(*siblings).count())
+    name = F.when(F.col("count") > 1, F.col("merged")).otherwise(F.col("segment"))
+    names = tested.join(sizes, siblings).select("host", "parent", "segment", name.alias("name"))
     return _renamed_paths(steps.join(names, ["host", "parent", "segment"], "left"))
 
 
