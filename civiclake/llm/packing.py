@@ -52,8 +52,8 @@ def pack(
     pieces: DataFrame,
     capacity: int = CAPACITY,
     keys: Sequence[str] = ("doc_id", "piece"),
-    groups: int = 256,
-    small_share: float = 0.25,
+    groups: int = 512,
+    small_share: float = 1 / 3,
 ) -> DataFrame:
     """Add the ``sequence_id`` and ``offset`` at which each row's ``length`` tokens go, without gaps.
 
