@@ -4,7 +4,7 @@ The model is counted over all training documents and stays spread over the clust
 
 1. Each bucket of texts sends its distinct byte n-grams and words to shards, which add up their counts.
 2. The n-grams go on by their last three bytes of context, below which the trees are weighted in one task.
-3. The three top depths are weighted per bit prefix, from one summary per subtree.
+3. From one summary per subtree, the next two depths are weighted per bit prefix and last byte, and then the roots.
 4. Mixtures, and then a code length per n-gram, travel back along the same way to the texts.
 
 No group grows with the corpus beyond what the byte alphabet allows, however frequent a word is.
@@ -36,7 +36,9 @@ _SUBTREES = np.dtype([("key", "<u4"), ("sums", "<f8", 3)])
 _MIXTURE = np.dtype([("masses", "<f8", 3)])
 _CODE_LENGTH, _WORD_COUNT = np.dtype("<f4"), np.dtype("<i8")
 
-_SCORED = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, n_bytes bigint, bits double"
+_SCORED = """
+    doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, n_bytes bigint, bits double
+"""
 
 
 def score_documents(
@@ -65,8 +67,10 @@ def score_documents(
 
     counts = per_bucket(texts, partial(_count_features, depth, shards))
     grams = per_bucket(counts, partial(_total_grams, depth, shards))
-    mixtures = per_bucket(per_bucket(grams, partial(_summarise_subtrees, depth)), _weigh_top)
-    code_lengths = with_replies(grams, mixtures, partial(_price_grams, depth))
+    subtrees = per_bucket(grams, partial(_summarise_subtrees, depth, shards))
+    roots = per_bucket(per_bucket(subtrees, _summarise_branches), _weigh_root)
+    mixtures = with_replies(subtrees, roots, _mix_branches)
+    code_lengths = with_replies(grams, mixtures, partial(_price_grams, depth, shards))
     answers = with_replies(counts, code_lengths, partial(_answer_buckets, depth, shards))
     scored = with_replies(texts, answers, partial(_score_texts, depth, shards), _SCORED)
 
@@ -115,7 +119,8 @@ def _features(depth: int, shards: int, group: pa.Table) -> tuple[_Features, _Fea
     """A bucket's n-grams, which go to the first ``shards`` shards, and its words, which go to as many more."""
     texts = group["text"].chunk(0)
     parts = [texts[part] for part in slices(texts)]
-    return _Features([_grams(part, depth) for part in parts], shards, 0), _Features(list(map(_words, parts)), shards, shards)
+    grams = _Features([_grams(part, depth) for part in parts], shards, 0)
+    return grams, _Features([_words(part) for part in parts], shards, shards)
 
 
 def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +140,9 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_features(depth: int, shards: int, group: pa.Table) -> pa.Table:
     training = ~group["held_out"].to_numpy()
-    return pa.concat_tables(send(group, kind.shards, kind.counted(training)) for kind in _features(depth, shards, group))
+    return pa.concat_tables(
+        send(group, kind.shards, kind.counted(training)) for kind in _features(depth, shards, group)
+    )
 
 
 def _add_up(parcels: pa.Table) -> tuple[Groups, np.ndarray]:
@@ -162,27 +169,42 @@ def _total_words(shards: int, parcels: pa.Table) -> pa.Table:
     return pa.table({"tokens": [int(totals.sum())], "words": [int(np.count_nonzero(totals))]})
 
 
-def _subtrees(depth: int, parcels: pa.Table) -> tuple[LeafTier, np.ndarray]:
-    """The weighted subtrees of a shard's n-grams, and the bit prefix of each of their parents."""
+def _subtrees(depth: int, shards: int, parcels: pa.Table) -> tuple[LeafTier, np.ndarray]:
+    """The weighted subtrees of a shard's n-grams, and the shard of the branch that each of their parents is in."""
     grams = received(parcels, _TOTAL_COUNT)
     tier = LeafTier(grams["key"], grams["count"], depth, depth - _TOP_DEPTHS + 1)
-    return tier, tier.parent_keys >> 8 * (_TOP_DEPTHS - 1)
+    return tier, shard_of(mix(tier.parent_keys >> 8), shards)
 
 
-def _summarise_subtrees(depth: int, parcels: pa.Table) -> pa.Table:
-    tier, prefixes = _subtrees(depth, parcels)
-    return send(parcels, prefixes, records(_SUBTREES, tier.parent_keys, tier.parent_sums))
+def _branches(parcels: pa.Table) -> Tier:
+    """The depths between the subtrees and the roots. A root's key is its bit prefix, which serves as its shard."""
+    subtrees = received(parcels, _SUBTREES)
+    return Tier(subtrees["key"], subtrees["sums"], _TOP_DEPTHS - 1, leaves=False)
 
 
-def _weigh_top(parcels: pa.Table) -> pa.Table:
-    subtrees = received(parcels, _SUBTREES)
-    top = Tier(subtrees["key"], subtrees["sums"], _TOP_DEPTHS, leaves=False)
-    return reply(parcels, records(_MIXTURE, top.mix(UNMIXED)))
+def _summarise_subtrees(depth: int, shards: int, parcels: pa.Table) -> pa.Table:
+    tier, branches = _subtrees(depth, shards, parcels)
+    return send(parcels, branches, records(_SUBTREES, tier.parent_keys, tier.parent_sums))
+
+
+def _summarise_branches(parcels: pa.Table) -> pa.Table:
+    tier = _branches(parcels)
+    return send(parcels, tier.parent_keys, records(_SUBTREES, tier.parent_keys, tier.parent_sums))
+
+
+def _weigh_root(parcels: pa.Table) -> pa.Table:
+    branches = received(parcels, _SUBTREES)
+    return reply(parcels, records(_MIXTURE, Tier(branches["key"], branches["sums"], 1, leaves=False).mix(UNMIXED)))
+
+
+def _mix_branches(parcels: pa.Table, roots: pa.Table) -> pa.Table:
+    tier = _branches(parcels)
+    return reply(parcels, records(_MIXTURE, tier.mix(answers_to(tier.parent_keys, roots, _MIXTURE)["masses"])))
 
 
-def _price_grams(depth: int, parcels: pa.Table, mixtures: pa.Table) -> pa.Table:
-    tier, prefixes = _subtrees(depth, parcels)
-    return reply(parcels, tier.code_lengths(answers_to(prefixes, mixtures, _MIXTURE)["masses"]).astype(_CODE_LENGTH))
+def _price_grams(depth: int, shards: int, parcels: pa.Table, mixtures: pa.Table) -> pa.Table:
+    tier, branches = _subtrees(depth, shards, parcels)
+    return reply(parcels, tier.code_lengths(answers_to(branches, mixtures, _MIXTURE)["masses"]).astype(_CODE_LENGTH))
 
 
 def _answer_buckets(depth: int, shards: int, parcels: pa.Table, code_lengths: pa.Table) -> pa.Table:
