@@ -31,7 +31,9 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components. A node without links stands for itself."""
-    joined = rows.join(components.select(F.col("node").alias(column), F.col("component").alias("label")), column, "left")
+    joined = rows.join(
+        components.select(F.col("node").alias(column), F.col("component").alias("label")), column, "left"
+    )
     return joined.withColumn(column, F.coalesce("label", column)).drop("label")
 
 

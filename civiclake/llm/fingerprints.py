@@ -6,7 +6,7 @@ selects the few numbered k-mers with the smallest hashes and hashes them *in the
 texts agree on a slot only if they share those k-mers in the same order.
 
 One hash deals the k-mers over the slots and ranks them there, so the cost does not grow with the slots.
-Everything happens inside the row: nothing is exploded or shuffled.
+Everything happens inside the row: no k-mer becomes a row, and nothing is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.text import or_empty
 from civiclake.llm.corpus import spare_names
 
-# A token is a word or eight characters of a longer one. Scripts written without spaces have one per character.
+# A token is a word or eight characters of a longer one. In Thai, Lao, kana and Chinese it is one character.
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
 TOKEN_PATTERN = rf"[^\s{_UNSPACED}]{{1,8}}|[{_UNSPACED}]"
 
@@ -56,13 +56,15 @@ def with_fingerprint(
 
     def slot(start: Column, index: Column) -> Column:
         minimal = run(start, index, F.lit(tuple_size))
-        in_text_order = F.sort_array(F.transform(minimal, lambda item: F.struct(_position(item), _hash(item).alias("hash"))))
+        in_text_order = F.sort_array(
+            F.transform(minimal, lambda item: F.struct(_position(item), _hash(item).alias("hash")))
+        )
         digits = F.lower(F.hex(F.shiftrightunsigned(F.xxhash64(in_text_order["hash"]), 64 - 4 * SLOT_DIGITS)))
         return F.struct(F.shiftrightunsigned(F.get(items, start), 64 - slot_bits), F.lpad(digits, SLOT_DIGITS, "0"))
 
     tokens = F.regexp_extract_all(or_empty(text), F.lit(TOKEN_PATTERN), 0)
     all_slots = F.sequence(F.lit(0).cast("bigint"), F.lit((1 << slot_bits) - 1))
-    # Each step is a column of its own, so that the lambdas of the next one read it instead of computing it again.
+    # As a one-row generator a step is computed once; the optimiser would copy a plain column into the next lambdas.
     steps = [
         (items_name, tokens),
         (items_name, F.sort_array(F.transform(F.slice(items, 1, F.greatest(F.size(items) - k + 1, F.lit(1))), k_mer))),
@@ -83,7 +85,9 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     It is 1 for equal texts, two empty ones included, and falls towards 0 as edits pile up.
     """
     agree = F.zip_with(
-        _slots(left), _slots(right), lambda one, other: F.when((one != EMPTY_SLOT) | (other != EMPTY_SLOT), one == other)
+        _slots(left), _slots(right), lambda one, other: F.when(
+            (one != EMPTY_SLOT) | (other != EMPTY_SLOT), one == other
+        )
     )
     return F.aggregate(
         F.array_compact(agree),

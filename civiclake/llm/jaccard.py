@@ -58,18 +58,18 @@ def mark_near_duplicates(
     other. A row with a null id links like any other, and a component without ids gets null. Columns named like
     the two are replaced.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10_000)
+    ratio = _ratio(threshold)
     with scratch_folder(docs.sparkSession) as folder:
         sets = stage(shingle_sets(docs, width, ratio, settings.overlap, settings.bucket_bytes), folder)
-        components = _SizeAwareJoin(sets.where("n_shared > 0"), ratio, settings, folder).components()
+        components = _SizeAwareJoin(sets, ratio, settings, folder).components()
         first_ids = docs.groupBy(text_digest().alias("digest")).agg(F.min("doc_id").alias("first_id"))
         texts = sets.select("digest", "size", F.col("node").alias("component")).join(first_ids, "digest")
         texts = stage(relabel(texts, "component", components), folder)
         names = stage(texts.groupBy("component").agg(F.min("first_id").alias("component_id")), folder)
         (found,) = spare_names(docs, "found")
-        classes = checkpoint(texts.join(names, "component").select(F.struct("digest", "size", "component_id").alias(found)))
+        classes = checkpoint(
+            texts.join(names, "component").select(F.struct("digest", "size", "component_id").alias(found))
+        )
 
     size = F.col(found)["size"]
     component_id = F.when(size > 0, F.col(found)["component_id"]).otherwise(F.col("doc_id"))
@@ -77,6 +77,25 @@ def mark_near_duplicates(
     return joined.withColumns({"n_shingles": size, "component_id": component_id}).drop(found)
 
 
+def similar_texts(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, settings: JoinSettings = JoinSettings()
+) -> DataFrame:
+    """Every link between two different texts: ``left_id``, ``right_id`` and their ``similarity``.
+
+    A text goes by the largest ``doc_id`` of its copies, which is their ``keep_id`` in ``mark_exact_duplicates``.
+    Texts link, and odd rows count, as in ``mark_near_duplicates``. Use that to deduplicate: this is the join
+    itself, whose result grows with the square of a group of near copies.
+    """
+    ratio = _ratio(threshold)
+    with scratch_folder(docs.sparkSession) as folder:
+        sets = stage(shingle_sets(docs, width, ratio, settings.overlap, settings.bucket_bytes), folder)
+        links = _SizeAwareJoin(sets, ratio, settings, folder).links()
+        ids = sets.join(docs.groupBy(text_digest().alias("digest")).agg(F.max("doc_id").alias("id")), "digest")
+        for side in ("left", "right"):
+            links = links.join(ids.select("node", "id").toDF(side, f"{side}_id"), side)
+        return checkpoint(links.select("left_id", "right_id", "similarity"))
+
+
 def cheapest_boundary(histogram: Sequence[tuple[int, int, int]], overlap: int) -> int:
     """The prefix size up to which listing subsets beats scanning lists, summed over all prefixes.
 
@@ -90,6 +109,12 @@ def cheapest_boundary(histogram: Sequence[tuple[int, int, int]], overlap: int) -
     return best
 
 
+def _ratio(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
 class _SizeAwareJoin:
     """The steps of one join. An *entry* is a prefix shingle of a set, and so a member of that shingle's list.
 
@@ -99,7 +124,12 @@ class _SizeAwareJoin:
     """
 
     def __init__(self, sets: DataFrame, threshold: Fraction, settings: JoinSettings, folder: str):
-        self._sets, self._threshold, self._settings, self._folder = sets, threshold, settings, folder
+        self._sets = sets.where("n_shared > 0")
+        self._threshold, self._settings, self._folder = threshold, settings, folder
+
+    def links(self) -> DataFrame:
+        prefixes = self._prefixes(self._entries().withColumn("component", F.col("node")))
+        return self._verified(self._candidates(stage(prefixes, self._folder)))
 
     def components(self) -> DataFrame:
         entries = stage(self._entries(), self._folder)
@@ -110,7 +140,7 @@ class _SizeAwareJoin:
         labelled = relabel(relabel(entries.withColumn("component", F.col("node")), "component", early), "leader", early)
         prefixes = stage(self._prefixes(labelled), self._folder)
         links = self._verified(self._candidates(prefixes))
-        return connected_components(links.union(early.select("node", "component")), self._folder)
+        return connected_components(links.drop("similarity").union(early.select("node", "component")), self._folder)
 
     def _entries(self) -> DataFrame:
         """The entries that can match another of their list, with the list's ``length`` and ``leader``."""
@@ -158,7 +188,9 @@ class _SizeAwareJoin:
         if self._settings.boundary is not None:
             return self._settings.boundary
         sizes = prefixes.groupBy(F.size("entries").alias("entries")).agg(F.count("*"), F.sum("scanned"))
-        return cheapest_boundary(sizes.where(F.col("entries") <= _LARGEST_SMALL_PREFIX).collect(), self._settings.overlap)
+        return cheapest_boundary(
+            sizes.where(F.col("entries") <= _LARGEST_SMALL_PREFIX).collect(), self._settings.overlap
+        )
 
     def _subsets(self, sets: DataFrame) -> DataFrame:
         """One entry per subset. It is settled as its first shingle is, and has the room of its last."""
@@ -174,8 +206,12 @@ class _SizeAwareJoin:
     def _meetings(self, scanning: DataFrame, listed: DataFrame) -> DataFrame:
         """One row for each key on which an unsettled entry meets one of another component, with room in both."""
         mine, other = F.col("mine"), F.col("other")
-        visits = scanning.select("key", F.expr("explode(sequence(0, shards - 1)) AS shard"), F.struct("*").alias("mine"))
-        members = listed.select("key", F.pmod(F.hash("node"), F.col("shards")).alias("shard"), F.struct("*").alias("other"))
+        visits = scanning.select(
+            "key", F.expr("explode(sequence(0, shards - 1)) AS shard"), F.struct("*").alias("mine")
+        )
+        members = listed.select(
+            "key", F.pmod(F.hash("node"), F.col("shards")).alias("shard"), F.struct("*").alias("other")
+        )
         # Two entries that both scan would otherwise meet twice.
         once = other["settled"] | (other["small"] != mine["small"]) | (mine["node"] < other["node"])
         fits = self._suffices(F.least(mine["room"], other["room"]), mine["size"], other["size"])
@@ -188,9 +224,12 @@ class _SizeAwareJoin:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         for side in ("left", "right"):
-            pairs = pairs.join(self._sets.select("node", "size", "shared").toDF(side, f"{side}_size", f"{side}_set"), side)
+            sets = self._sets.select("node", "size", "shared").toDF(side, f"{side}_size", f"{side}_set")
+            pairs = pairs.join(sets, side)
         common = F.size(F.array_intersect("left_set", "right_set")).cast("bigint")
-        return pairs.where(self._suffices(common, F.col("left_size"), F.col("right_size"))).select("left", "right")
+        left_size, right_size = F.col("left_size"), F.col("right_size")
+        similarity = (common / (left_size + right_size - common)).alias("similarity")
+        return pairs.where(self._suffices(common, left_size, right_size)).select("left", "right", similarity)
 
     def _suffices(self, common: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes reach the threshold with that many common shingles."""

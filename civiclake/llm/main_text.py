@@ -49,7 +49,8 @@ def fit_content_shares(pages: DataFrame, html: str = "html") -> dict[Feature, fl
     per_zone = [F.sum(F.when(F.col("zone") == zone, F.col("tokens")).otherwise(0)) for zone in (INSIDE, OUTSIDE)]
     shares = {}
     for kind, inside, outside in counts.groupBy("kind").agg(*per_zone).collect():
-        for zone, content, seen in ((INSIDE, inside, inside), (OUTSIDE, 0, outside), (ANYWHERE, inside, inside + outside)):
+        tallies = {INSIDE: (inside, inside), OUTSIDE: (0, outside), ANYWHERE: (inside, inside + outside)}
+        for zone, (content, seen) in tallies.items():
             shares[kind, zone] = (content + _prior((kind, zone))) / (seen + 1)
     return shares
 
@@ -71,7 +72,9 @@ def main_text(html: Column | str, shares: Mapping[Feature, float]) -> Column:
 
     def score(token: Token, feature: Feature) -> float:
         share = shares.get(feature) or _prior(feature)
-        return TAG_COST * (share - 1) if token.is_tag else share * math.ceil(len(token.text.strip()) / _CHARACTERS_PER_WORD)
+        if token.is_tag:
+            return TAG_COST * (share - 1)
+        return share * math.ceil(len(token.text.strip()) / _CHARACTERS_PER_WORD)
 
     return F.arrow_udf(extract, "string")(utf8(html))
 
@@ -94,9 +97,12 @@ def _pages(pages: pa.Array) -> Iterator[list[Token]]:
 
 def _features(tokens: Sequence[Token]) -> list[Feature]:
     plainest = max((token.mark for token in tokens), default=0)
-    return [(token.kind, ANYWHERE if not plainest else INSIDE if token.mark == plainest else OUTSIDE) for token in tokens]
+    return [
+        (token.kind, ANYWHERE if not plainest else INSIDE if token.mark == plainest else OUTSIDE) for token in tokens
+    ]
 
 
 def _prior(feature: Feature) -> float:
     kind, zone = feature
-    return _ZONE_PRIORS.get(zone) or (_TAG_PRIOR if kind[0] == "<" else _LINK_PRIOR if kind.endswith("link") else _TEXT_PRIOR)
+    of_kind = _TAG_PRIOR if kind.startswith("<") else _LINK_PRIOR if kind.endswith("link") else _TEXT_PRIOR
+    return _ZONE_PRIORS.get(zone, of_kind)

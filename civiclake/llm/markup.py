@@ -90,7 +90,9 @@ class _Reader:
         parent = self._stack[-1]
         if not parent.in_furniture:
             decoded = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-            self._tokens.append(Token(f"{parent.block} {'link' if parent.in_link else 'text'}", False, decoded, parent.mark))
+            self._tokens.append(
+                Token(f"{parent.block} {'link' if parent.in_link else 'text'}", False, decoded, parent.mark)
+            )
 
     def _open(self, name: str, attributes: str) -> None:
         block = self._stack[-1].block
@@ -142,7 +144,8 @@ def _classify(name: str, attributes: str, outer_mark: int) -> tuple[int, bool]:
         return mark, is_furniture
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    if is_furniture or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) or _FURNITURE_NAME.search(names):
+    is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+    if is_furniture or is_hidden or _FURNITURE_NAME.search(names):
         return UNMARKED, True
     is_named = name in ("div", "section", "td") and _CONTENT_NAME.search(names)
     return max(mark, MAIN if values.get("role") == "main" else NAMED if is_named else UNMARKED), False

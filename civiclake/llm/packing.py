@@ -43,7 +43,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, e
         for batch in batches:
             for part in slices(batch["text"], SLICE_BYTES):
                 ids, offsets = encode_by_chunks(batch["text"][part], encode, remembered)
-                yield _pieces(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+                yield _pieces(
+                    batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity
+                )
 
     return docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text")).mapInArrow(cut, _PIECES)
 

@@ -56,7 +56,9 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_training_rows: int
     examples = docs.select("doc_id", "text").join(sample, "doc_id").withColumn("statistics", text_statistics("text"))
     one_each = examples.groupBy("doc_id", "label").agg(F.min("statistics").alias("statistics"))
     table = one_each.select("doc_id", "label", "statistics.*").toArrow().sort_by("doc_id")
-    return fit_rule_ensemble({name: table[name].to_numpy() for name in STATISTICS}, table["label"].to_numpy().astype(int))
+    return fit_rule_ensemble(
+        {name: table[name].to_numpy() for name in STATISTICS}, table["label"].to_numpy().astype(int)
+    )
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
@@ -80,7 +82,9 @@ def text_statistics(text: Column | str) -> Column:
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(texts):
-                yield pa.StructArray.from_arrays([*_byte_shares(texts[part]), *_word_statistics(texts[part])], STATISTICS)
+                yield pa.StructArray.from_arrays(
+                    [*_byte_shares(texts[part]), *_word_statistics(texts[part])], STATISTICS
+                )
 
     return F.arrow_udf(measure, ", ".join(f"{name} double" for name in STATISTICS))(utf8(text))
 
@@ -100,5 +104,7 @@ def _word_statistics(texts: pa.Array) -> list[np.ndarray]:
         starts = run_starts(single)
         top = (np.append(starts[1:], len(single)) - starts).max(initial=0)
         repeats.append((top, len(single) - len(starts), np.count_nonzero(phrases[1:] == phrases[:-1])))
-    summed = [np.diff(offsets_of(values)[words.offsets]) for values in (words.lengths, words.lengths <= _SHORT_WORD_BYTES)]
+    summed = [
+        np.diff(offsets_of(values)[words.offsets]) for values in (words.lengths, words.lengths <= _SHORT_WORD_BYTES)
+    ]
     return [counts.astype(float), *[total / np.maximum(counts, 1) for total in (*summed, *np.array(repeats).T)]]

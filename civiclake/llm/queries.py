@@ -41,7 +41,9 @@ def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
 
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's class under a Jaccard similarity of 0.8 or more on five-word shingles."""
-    return mark_near_duplicates(read_table(spark, source_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+    return mark_near_duplicates(read_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id"
+    )
 
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:

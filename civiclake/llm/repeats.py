@@ -148,7 +148,9 @@ def _with_repeats(
         return finish(bucket, starts[pieces.members(repeats["piece"])] + found["offset"], found)
 
     shards = buckets.bucket_count(docs, bucket_bytes)
-    rows = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"), columns_except(docs, "text").alias("row"))
+    rows = docs.select(
+        F.col("doc_id").cast("bigint"), utf8("text").alias("text"), columns_except(docs, "text").alias("row")
+    )
     texts = buckets.in_buckets(rows, shards, "doc_id", "text")
     roles = per_bucket(per_bucket(texts, partial(_send_anchors, window, shards)), partial(_judge_anchors, crowd))
     pieces = with_replies(texts, roles, partial(_send_pieces, window, shards), _PIECES)
@@ -187,7 +189,9 @@ def _send_pieces(window: int, shards: int, group: pa.Table, replies: pa.Table) -
     bucket = _Bucket(group, window)
     segments = bucket.segments()
     anchors = Groups(segments.anchor)
-    stretches, heads = _stretches(segments, anchors.spread(answers_to(shard_of(anchors.keys, shards), replies, np.uint8)))
+    stretches, heads = _stretches(
+        segments, anchors.spread(answers_to(shard_of(anchors.keys, shards), replies, np.uint8))
+    )
     stretch, starts, lengths, pieces = bucket.pieces(stretches)
 
     sample = pieces.reduce(np.minimum, np.arange(len(starts)))
@@ -216,7 +220,9 @@ def _stretches(segments: Segments, roles: np.ndarray) -> tuple[np.ndarray, np.nd
     windows = np.add.reduceat(segments.windows, firsts)
     shared = roles[firsts] != _UNIQUE
     firsts = firsts[shared]
-    return records(_STRETCH, segments.start[firsts], windows[shared], roles[firsts] == _CROWDED), segments.anchor[firsts]
+    return records(
+        _STRETCH, segments.start[firsts], windows[shared], roles[firsts] == _CROWDED
+    ), segments.anchor[firsts]
 
 
 def _find_repeats(window: int, group: pa.Table) -> pa.Table:
@@ -264,7 +270,9 @@ def _maximal_repeats(
     spans = map(slice, starts[entries].tolist(), offsets[piece[entries] + 1].tolist())
     order, common = sort_suffixes(list(map(data.tobytes().__getitem__, spans)))
     entries = entries[order]
-    lengths, firsts, ends = np.array(maximal_repeats(common, before[entries].tolist(), window), np.int64).reshape(-1, 3).T
+    lengths, firsts, ends = np.array(
+        maximal_repeats(common, before[entries].tolist(), window), np.int64
+    ).reshape(-1, 3).T
     members = entries[ranges(firsts, ends - firsts)]
     original = members < counts.sum()
     sizes = np.diff(offsets_of(original)[offsets_of(ends - firsts)])

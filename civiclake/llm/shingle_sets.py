@@ -53,7 +53,9 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         seen.update(fresh)
         if fresh:
             texts = batch["text"]
-            yield pa.record_batch({"digest": list(fresh), "text": [compress(texts[row].as_buffer()) for row in fresh.values()]})
+            yield pa.record_batch(
+                {"digest": list(fresh), "text": [compress(texts[row].as_buffer()) for row in fresh.values()]}
+            )
 
 
 def _read_sets(width: int, group: pa.Table) -> tuple[pa.Array, list[np.ndarray]]:
@@ -80,7 +82,9 @@ def _rate_shingles(parcels: pa.Table) -> pa.Table:
     return reply(parcels, shingles.spread(np.frexp(counts - 1)[1].astype(np.uint8)))
 
 
-def _order_sets(width: int, shards: int, threshold: Fraction, overlap: int, group: pa.Table, replies: pa.Table) -> pa.Table:
+def _order_sets(
+    width: int, shards: int, threshold: Fraction, overlap: int, group: pa.Table, replies: pa.Table
+) -> pa.Table:
     digests, sets = _read_sets(width, group)
     shingles, sizes = Groups(np.concatenate(sets)), np.array(list(map(len, sets)))
     ratings = shingles.spread(answers_to(shard_of(shingles.keys, shards), replies, np.uint8))

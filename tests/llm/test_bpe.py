@@ -40,8 +40,12 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, name):
 
 def test_odd_ids_and_tables(spark):
     codec = BytePairCodec(spark, {bytes([byte]): byte for byte in range(256)})
-    lists = literal_frame(spark, list(enumerate([None, [], [104, 105], [256], [-1], [104, None]])), "row int, ids array<int>")
-    assert [text for _, text in rows_of(lists.select("row", codec.decode("ids")))] == [b"", b"", b"hi", None, None, None]
+    lists = literal_frame(
+        spark, list(enumerate([None, [], [104, 105], [256], [-1], [104, None]])), "row int, ids array<int>"
+    )
+    assert [text for _, text in rows_of(lists.select("row", codec.decode("ids")))] == [
+        b"", b"", b"hi", None, None, None
+    ]
     assert rows_of(documents(spark, [(1, None)]).select(codec.encode("text"))) == [([],)]
     assert rows_of(documents(spark, []).select(codec.encode("text"))) == []
     with pytest.raises(ValueError, match="256 bytes"):

@@ -41,7 +41,9 @@ def test_groups_equal_brute_force_even_where_fingerprints_collide(spark, monkeyp
     rows += [rows[-1], rows[-1], (5, "another text"), (None, "x"), (None, "nameless"), (None, "nameless")]
     expected = []
     for text in {text or "" for _, text in rows}:
-        ids = sorted((doc_id for doc_id, other in rows if (other or "") == text), key=lambda it: -1 if it is None else it)
+        ids = sorted(
+            (doc_id for doc_id, other in rows if (other or "") == text), key=lambda it: -1 if it is None else it
+        )
         expected += [(doc_id, ids[-1], len(ids), place == len(ids)) for place, doc_id in enumerate(ids, 1)]
     marked = exact.mark_exact_duplicates(documents(spark, rows, "kept", "keep_id"), bits)
     assert_same_rows(rows_of(marked, "doc_id", "keep_id", "group_size", "kept"), expected)

@@ -43,7 +43,9 @@ def likenesses(spark, pairs):
 
 def test_fingerprints_equal_brute_force(spark):
     source = random.Random(10)
-    rows = [*enumerate([*ODD_TEXTS, *ODD_TEXTS, *[prose(source, words) for words in (2, 30, 900, 60_000)]]), (None, "x")]
+    rows = [
+        *enumerate([*ODD_TEXTS, *ODD_TEXTS, *[prose(source, words) for words in (2, 30, 900, 60_000)]]), (None, "x")
+    ]
     found = with_fingerprint(documents(spark, rows, "signature"), output="signature")
     assert_same_rows(rows_of(found, "doc_id", "signature"), [(doc_id, brute_force(text)) for doc_id, text in rows])
     assert keeps_clashing_columns(found) and "Python" not in plan_of(found)

@@ -8,7 +8,7 @@ import pytest
 
 from civiclake.llm import duckdb_sql, queries
 from civiclake.llm.components import connected_components
-from civiclake.llm.jaccard import JoinSettings, cheapest_boundary, mark_near_duplicates
+from civiclake.llm.jaccard import JoinSettings, cheapest_boundary, mark_near_duplicates, similar_texts
 from civiclake.operators.bounded import literal_frame
 from tests.llm.support import ODD_TEXTS, documents, edited, keeps_clashing_columns, prose, sql_rows
 from tests.support import assert_same_rows, rows_of
@@ -23,7 +23,9 @@ def brute_force(rows, width, threshold):
             merged = classes[one] | classes[other]
             for member in merged:
                 classes[member] = merged
-    firsts = [min((rows[member][0] for member in members if rows[member][0] is not None), default=None) for members in classes]
+    firsts = [
+        min((rows[member][0] for member in members if rows[member][0] is not None), default=None) for members in classes
+    ]
     return [(doc_id, len(shingles), first) for (doc_id, _), shingles, first in zip(rows, sets, firsts, strict=True)]
 
 
@@ -55,7 +57,9 @@ def corpus():
 def test_classes_equal_brute_force(spark, width, threshold, settings):
     rows = corpus()
     marked = mark_near_duplicates(documents(spark, rows, "component_id"), width, float(threshold), settings)
-    assert_same_rows(rows_of(marked, "doc_id", "n_shingles", "component_id"), brute_force(rows, width, Fraction(threshold)))
+    assert_same_rows(
+        rows_of(marked, "doc_id", "n_shingles", "component_id"), brute_force(rows, width, Fraction(threshold))
+    )
     assert keeps_clashing_columns(marked)
 
 
@@ -65,6 +69,15 @@ def test_texts_without_words_stay_alone(spark, rows):
     assert rows_of(marked, "doc_id", "n_shingles", "component_id") == [(doc_id, 0, doc_id) for doc_id, _ in rows]
 
 
+def test_the_join_lists_every_link_between_different_texts(spark):
+    shared = " ".join(map(str, range(20)))
+    rows = [
+        *((doc_id, f"{shared} own{doc_id}") for doc_id in range(20)), (-1, f"{shared} own0"), (30, "other"), (31, None)
+    ]
+    found = [(*sorted(ids), similarity) for *ids, similarity in rows_of(similar_texts(documents(spark, rows)))]
+    assert_same_rows(found, [(*pair, 16 / 18) for pair in combinations(range(20), 2)])
+
+
 def test_boundary_rises_with_the_length_of_the_lists():
     def histogram(list_length):
         return [(size, 10, 10 * size * list_length) for size in range(2, 100)]

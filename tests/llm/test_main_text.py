@@ -38,7 +38,9 @@ PAGES = {
 @given(st.lists(st.integers(-5, 5)))
 def test_scan_finds_the_best_region(scores):
     start, end = best_region(scores)
-    assert sum(scores[start:end]) == max(sum(scores[low:high]) for high in range(len(scores) + 1) for low in range(high + 1))
+    assert sum(scores[start:end]) == max(
+        sum(scores[low:high]) for high in range(len(scores) + 1) for low in range(high + 1)
+    )
 
 
 def test_pages_give_their_article_and_nothing_else(spark, samples):
@@ -64,11 +66,16 @@ def test_sample_articles_are_found_even_with_their_mark_removed(spark, samples):
     source_dir = str(samples / "sf0.01")
     pages = read_table(spark, source_dir, "pages")
     articles = [
-        (page_id, " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>(.*)</article>", page)[1])).split()))
+        (
+            page_id,
+            " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>(.*)</article>", page)[1])).split()),
+        )
         for page_id, page in rows_of(pages, "page_id", "html")
     ]
     assert rows_of(queries.page_texts(spark, source_dir), "page_id", "text") == articles
 
     shares = fit_content_shares(pages.where("page_id % 2 = 0"))
-    held_out = pages.where("page_id % 2 = 1").select("page_id", main_text(F.expr("replace(html, 'article>', 'div>')"), shares))
+    held_out = pages.where("page_id % 2 = 1").select(
+        "page_id", main_text(F.expr("replace(html, 'article>', 'div>')"), shares)
+    )
     assert len(set(rows_of(held_out)) & set(articles)) >= 0.98 * len(articles) / 2

@@ -31,7 +31,11 @@ def count_gapless_sequences(places, capacity):
 
 def places_of(plan):
     return [
-        (run.first_sequence + index // run.per_sequence, run.first_offset + index % run.per_sequence * run.length, run.length)
+        (
+            run.first_sequence + index // run.per_sequence,
+            run.first_offset + index % run.per_sequence * run.length,
+            run.length,
+        )
         for run in plan
         for index in range(run.pieces)
     ]
@@ -55,7 +59,9 @@ def test_plan_places_every_piece_once(histogram, groups, small_share):
 
 def test_groups_have_equal_cardinality_and_round_up():
     groups = linear_groups({9: 1, 8: 4, 6: 2, 5: 2}, 3)
-    assert {size: list(members) for size, members in groups.items()} == {9: [(9, 1), (8, 2)], 8: [(8, 2), (6, 1)], 6: [(6, 1), (5, 2)]}
+    assert {size: list(members) for size, members in groups.items()} == {
+        9: [(9, 1), (8, 2)], 8: [(8, 2), (6, 1)], 6: [(6, 1), (5, 2)]
+    }
 
 
 def test_configurations_beat_best_fit_on_its_worst_case():
@@ -84,13 +90,18 @@ def test_pieces_hold_the_ids_of_the_library_and_fill_sequences(spark):
     assert_same_rows(rows_of(packed, "doc_id", "piece", "start", "length", "ids"), expected)
     count_gapless_sequences(rows_of(packed, "sequence_id", "offset", "length"), 64)
     sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
-    assert all(sequences[number].startswith(ids, 4 * offset) for number, offset, ids in rows_of(packed, "sequence_id", "offset", "ids"))
+    assert all(
+        sequences[number].startswith(ids, 4 * offset)
+        for number, offset, ids in rows_of(packed, "sequence_id", "offset", "ids")
+    )
 
 
 def test_lengths_that_cannot_be_packed_get_no_place(spark):
     pieces = documents(spark, [(None, ""), (0, ""), (3, ""), (9, "")], "offset").selectExpr("*", "doc_id AS length")
     packed = pack(pieces, capacity=8, keys=["doc_id"])
-    assert rows_of(packed, "length", "sequence_id", "offset") == [(None, None, None), (0, None, None), (3, 0, 0), (9, None, None)]
+    assert rows_of(packed, "length", "sequence_id", "offset") == [
+        (None, None, None), (0, None, None), (3, 0, 0), (9, None, None)
+    ]
     assert keeps_clashing_columns(packed)
 
 

@@ -45,7 +45,9 @@ def test_statistics_of_hand_counted_texts(spark):
     frame = documents(spark, [(1, None), (2, "Ab ab ab ab.\n1234# ab ab ab")])
     (_, empty), (_, found) = rows_of(frame.select("doc_id", text_statistics("text")))
     assert empty.asDict() == dict.fromkeys(STATISTICS, 0)
-    assert list(found) == pytest.approx([14 / 27, 1 / 27, 4 / 27, 1 / 27, 1 / 27, 1 / 27, 8, 20 / 8, 7 / 8, 6 / 8, 5 / 8, 1 / 8])
+    assert list(found) == pytest.approx(
+        [14 / 27, 1 / 27, 4 / 27, 1 / 27, 1 / 27, 1 / 27, 8, 20 / 8, 7 / 8, 6 / 8, 5 / 8, 1 / 8]
+    )
 
 
 def test_odd_rows_are_scored_and_rejections_are_explained(spark):
@@ -67,7 +69,9 @@ def test_odd_rows_are_scored_and_rejections_are_explained(spark):
 @pytest.mark.parametrize(("known", "predicted"), [([], 1), ([(1, 0)], 0), ([(1, 1)], 1)])
 def test_without_both_labels_all_texts_are_judged_alike(spark, known, predicted):
     docs = documents(spark, [(1, "one"), (2, None)])
-    assert rows_of(score_quality(docs, fit_quality_rules(docs, labels(spark, known))), "predicted") == [(predicted,)] * 2
+    assert rows_of(
+        score_quality(docs, fit_quality_rules(docs, labels(spark, known))), "predicted"
+    ) == [(predicted,)] * 2
 
 
 def test_no_documents_give_no_rows(spark):
@@ -77,6 +81,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_held_out_accuracy_on_the_sample(spark, samples):
     source_dir = str(samples / "sf0.01")
-    held_out = queries.quality_scores(spark, source_dir).where("held_out").join(read_table(spark, source_dir, "labels"), "doc_id")
+    held_out = queries.quality_scores(spark, source_dir).where("held_out").join(
+        read_table(spark, source_dir, "labels"), "doc_id"
+    )
     (_, junk_found), (_, good_kept) = rows_of(held_out.groupBy("quality").agg(F.expr("avg(int(predicted = quality))")))
     assert junk_found >= 0.9 and good_kept >= 0.98

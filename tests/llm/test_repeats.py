@@ -27,7 +27,9 @@ def brute_force(rows, length):
                 start = spans.pop()[0] if spans and spans[-1][1] >= at else at
                 spans.append((start, at + length))
         edges = [0, *(edge for span in spans for edge in span), len(text)]
-        expected.append((doc_id, len(text), b"".join(map(text.__getitem__, map(slice, edges[::2], edges[1::2]))), spans))
+        expected.append(
+            (doc_id, len(text), b"".join(map(text.__getitem__, map(slice, edges[::2], edges[1::2]))), spans)
+        )
     return expected
 
 
@@ -36,7 +38,10 @@ def corpus():
     passages, long_text = [prose(source, words) for words in (6, 8, 9, 12, 60)], prose(source, 25_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 49, "a" * 50, "b " + "ab " * 30, long_text, edited(source, long_text, 40)]
     for _ in range(150):
-        parts = [source.choice([prose(source, 5), edited(source, source.choice(passages), source.randint(0, 1))]) for _ in range(4)]
+        parts = [
+            source.choice([prose(source, 5), edited(source, source.choice(passages), source.randint(0, 1))])
+            for _ in range(4)
+        ]
         texts.append(source.choice(["", " "]).join(parts))
     # Two letters repeat by chance and overlap in every way.
     blocks = ["".join(source.choices("ab", k=source.randint(1, 30))) for _ in range(4)]
@@ -53,7 +58,9 @@ def test_stack_scan_gives_every_maximal_repeat_with_all_occurrences(text):
     expected = set()
     for word in {text[start:end] for start in range(len(text)) for end in range(start + 2, len(text) + 1)}:
         places = [at for at in range(len(text)) if text.startswith(word, at)]
-        if all(len({text[at + step :][:1] if at + step >= 0 else b"" for at in places}) > 1 for step in (-1, len(word))):
+        if all(
+            len({text[at + step :][:1] if at + step >= 0 else b"" for at in places}) > 1 for step in (-1, len(word))
+        ):
             expected.add((len(word), frozenset(places)))
     assert found == expected
 

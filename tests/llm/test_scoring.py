@@ -30,7 +30,9 @@ def weighted(events):
         seen[bit] += 1
     if len(events) < 2 or not events[0][0]:
         return estimate
-    children = [[(rest[1:], bit) for rest, bit in events if rest[0] == byte] for byte in {rest[0] for rest, _ in events}]
+    children = [
+        [(rest[1:], bit) for rest, bit in events if rest[0] == byte] for byte in {rest[0] for rest, _ in events}
+    ]
     return (estimate + math.prod(map(weighted, children))) / 2
 
 
@@ -56,14 +58,18 @@ def test_scores_equal_the_definitions(spark, depth):
         )
         known = sum(word in counts for word in words)
         held_out = doc_id is None or doc_id % 4 == 0
-        expected.append((doc_id, held_out, len(words), known, counts.total(), pytest.approx(base, rel=1e-12), pytest.approx(score)))
+        expected.append(
+            (doc_id, held_out, len(words), known, counts.total(), pytest.approx(base, rel=1e-12), pytest.approx(score))
+        )
     scored = score_documents(documents(spark, rows, "score"), F.col("doc_id") % 4 == 0, depth, bucket_bytes=50)
     assert rows_of(scored.drop("bits_per_byte")) == expected
 
 
 def test_without_training_a_byte_of_any_text_costs_eight_bits(spark):
     scored = score_documents(documents(spark, [(1, None), (2, "word " * 300_000)]), F.lit(True))
-    assert rows_of(scored, "n_tokens", "n_known", "train_tokens", "bits_per_byte") == [(1, 0, 0, 8.0), (300_001, 0, 0, 8.0)]
+    assert rows_of(scored, "n_tokens", "n_known", "train_tokens", "bits_per_byte") == [
+        (1, 0, 0, 8.0), (300_001, 0, 0, 8.0)
+    ]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -44,7 +44,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     expected = {doc_id: texts[doc_id] for doc_id in [*range(3, 40, 2), 50]} | {52: f"{fresh}."}
     decode = Tokenizer.from_file(tokenizer_file(TOKENIZER)).decode
-    assert {doc_id: decode(np.frombuffer(ids, "<u4")[:-1]) for doc_id, ids in rows_of(packed, "doc_id", "ids")} == expected
+    assert {
+        doc_id: decode(np.frombuffer(ids, "<u4")[:-1]) for doc_id, ids in rows_of(packed, "doc_id", "ids")
+    } == expected
     last = spark.read.parquet(str(tmp_path / "out" / "4_suffix_array_dedup"))
     assert rows_of(last) == [(doc_id, text, "xx", None, len(text)) for doc_id, text in expected.items()]
 
@@ -74,4 +76,6 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
     source_dir, output_dir = write_source(spark, tmp_path, {1: "hi"}, []), str(tmp_path / "out")
     with pytest.raises(Stopped):
         run_stages(spark, [("first", shout), ("second", stop)], source_dir, output_dir)
-    assert rows_of(run_stages(spark, [("first", stop), ("second", shout)], source_dir, output_dir), "text") == [("hi!!",)]
+    assert rows_of(
+        run_stages(spark, [("first", stop), ("second", shout)], source_dir, output_dir), "text"
+    ) == [("hi!!",)]

@@ -37,7 +37,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_templates_generalise_merge_and_reject(spark):
     def section(pattern, bad, host="example.net"):
         """Twenty labelled pages and an unlabelled one."""
-        return [(f"http://{host}" + pattern.format(page, chr(97 + page) * 3), bad if page else None) for page in range(21)]
+        return [
+            (f"http://{host}" + pattern.format(page, chr(97 + page) * 3), bad if page else None) for page in range(21)
+        ]
 
     rows = [
         *section("/news/{0}.html", False),
@@ -63,7 +65,9 @@ def test_templates_generalise_merge_and_reject(spark):
         ],
     )
     host_share = (20 + 4 * 0.1) / (80 + 4)
-    assert_same_rows(rows_of(found.where("verdict = 'block'").select("purity").distinct()), [((20 + 4 * host_share) / 24,)])
+    assert_same_rows(
+        rows_of(found.where("verdict = 'block'").select("purity").distinct()), [((20 + 4 * host_share) / 24,)]
+    )
 
 
 def test_no_pages_give_no_rows(spark):
@@ -72,5 +76,7 @@ def test_no_pages_give_no_rows(spark):
 
 def test_sample_is_judged_whole_and_without_python(spark, samples):
     verdicts = queries.url_verdicts(spark, str(samples / "sf0.01"))
-    assert rows_of(verdicts.where("verdict IN ('allow', 'block') AND purity > 0"), "page_id") == [(page,) for page in range(250)]
+    assert rows_of(verdicts.where("verdict IN ('allow', 'block') AND purity > 0"), "page_id") == [
+        (page,) for page in range(250)
+    ]
     assert "Python" not in plan_of(verdicts)
