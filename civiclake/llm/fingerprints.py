@@ -28,7 +28,12 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
 def with_fingerprint(
-    docs: DataFrame, text: str = "text", output: str = "fingerprint", k: int = 2, tuple_size: int = 2, slot_bits: int = 7
+    docs: DataFrame,
+    text: str = "text",
+    output: str = "fingerprint",
+    k: int = 2,
+    tuple_size: int = 2,
+    slot_bits: int = 7,
 ) -> DataFrame:
     """Add the signature of a text: ``2 ** slot_bits`` slots of eight hex digits, or of dashes where empty.
 

@@ -21,16 +21,17 @@ PAGES = {
     "": "",
     "<html><body><nav>Menu</nav><div class=ad>Buy now</div><article> </article><footer>Bye</footer>": "",
     "Just text, 1 < 2 &amp; 3 &#0000000062; 2 &#" + "9" * 5000 + ";": "Just text, 1 < 2 & 3 > 2 \ufffd",
-    "<ARTICLE><h1>Hi</h1><p><b>un</b>broken\n\tword<br><p>a&nbsp;b &lt;p&gt;<p>No.</ARTICLE>": "Hi unbroken word a b <p> No.",
+    "<ARTICLE><h1>Hi</h1><p><b>un</b>broken\n\tword<br><p>a&nbsp;b &lt;p&gt;<p>No.</ARTICLE>": (
+        "Hi unbroken word a b <p> No."
+    ),
     f'<title>T</title><script>x="</p>"</script><style>p{{}}</style><!-- <p>no --><p title="a>b">{BODY}<!-- cut': BODY,
     f"""<header>Site</header><div id="cookie-notice"><p>{BODY}</div><main><article><header><h1>Bridge</h1></header>
         <p>{BODY}</p><div class="ad slot"><p>Buy</div><aside>See also</aside><p hidden>No</p><ul><li>One<li>Two</ul>
         <form><button>Send</button></form><section class="comments"><article>{BODY * 9}</article></section></article>
         <div><p>{BODY * 9}</p></div></main>""": f"Bridge {BODY} One Two",
     f'<body class="sidebar"><form><div class="post-body"><p>{BODY}</div><input name=q></form>': BODY,
-    f"<div><ul>{LINKS}</ul></div><div><h1>Bridge</h1><p>{BODY}</p><p>Yes.</p></div><div><ul>{LINKS}</ul></div><div>Bye</div>": (
-        f"Bridge {BODY} Yes."
-    ),
+    f"<div><ul>{LINKS}</ul></div><div><h1>Bridge</h1><p>{BODY}</p><p>Yes.</p></div>"
+    f"<div><ul>{LINKS}</ul></div><div>Bye</div>": f"Bridge {BODY} Yes.",
     "<article>" + f"<div><p><i>{BODY}" * 5000 + "</u>" * 5000: " ".join([BODY] * 5000),
 }
 
