@@ -4,15 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from civiclake import transfers
 from civiclake.plans.dashboards import alerts, crosswalk, health, provisioning, repoint
-from civiclake.plans.forms import answers, filters
+from civiclake.plans.forms import answers, filters, unlisted
 from civiclake.plans.ledger import entries, export
 from civiclake.plans.moderation import overview, spam_model
 from civiclake.plans.platforms import inventory, polls
 from civiclake.plans.sheets import cells, dump, integrity, metadata
 from civiclake.plans.sync import content, orphans, prospects
 from civiclake.plans.tenants import insights, nightly, refresh
-from civiclake.plans.usage import costs, daily, maintenance
+from civiclake.plans.usage import compaction, costs, daily, maintenance
 from civiclake.plans.web import loads, reports
 from civiclake.streaming import feeds, monitors, rollups, unpacking, versions
 
@@ -100,6 +101,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         answers.questionnaire_checks,
         answers.answers_concat,
         answers.answers_by_filter,
+        unlisted.unlisted_questionnaires,
     ),
     "dashboards": (
         provisioning.dashboard_provisioning,
@@ -116,3 +118,14 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in SUBJECTS.values() for job in jobs}
+
+# Commands that work on what is already stored, or that need a database or a sender.
+UPKEEP: dict[str, Callable] = {
+    command.__name__: command
+    for command in (
+        transfers.land_tenant_databases,
+        transfers.drain_outbox,
+        transfers.deliver_handover,
+        compaction.call_log_compaction,
+    )
+}

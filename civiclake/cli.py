@@ -8,9 +8,10 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.catalog import JOBS, Job
+from civiclake.catalog import JOBS, UPKEEP, Job
 from civiclake.runs import recorded_run
 from civiclake.session import build_session
+from civiclake.sinks.jdbc import read_properties, write_to_database
 from civiclake.sinks.tables import Warehouse
 
 _OPTION_KINDS = {
@@ -23,8 +24,8 @@ _OPTION_KINDS = {
     str | None: {},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str] | None: {"nargs": "*"},
-    DataFrame: {"metavar": "JSON-LINES-FILE"},
 }
+_COMMANDS = JOBS | UPKEEP
 
 
 def build_parser(now: datetime) -> argparse.ArgumentParser:
@@ -33,11 +34,17 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
     clock = {"run_time": now, "run_date": now.date(), "first_day": yesterday, "last_day": yesterday}
     parser = argparse.ArgumentParser(prog="civiclake", description="Run a query or job on landed tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        command.add_argument("--source", required=True, help="the folder of the landed tables")
+        if "source_dir" in inspect.signature(job).parameters:
+            command.add_argument("--source", required=True, help="the folder of the landed tables")
         command.add_argument("--output", required=_writes_tables(job), help="the folder to write to")
+        if name in JOBS:
+            command.add_argument(
+                "--to-database", nargs=2, metavar=("JDBC-URL", "TABLE"), help="also load the result there"
+            )
+            command.add_argument("--properties", help="a JSON file of that database's connection properties")
         for option in _options(job):
             default = clock.get(option.name, option.default)
             optional = {"default": default, "help": f"default: {default}"}
@@ -48,20 +55,25 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run and record the chosen job. A query's result is stored under its name, or shown if there is no output."""
-    job = JOBS[arguments.job]
-    options = {}
-    for option in _options(job):
-        value = getattr(arguments, option.name)
-        options[option.name] = spark.read.json(value, mode="FAILFAST") if option.annotation is DataFrame else value
+    job = _COMMANDS[arguments.job]
+    options = {option.name: getattr(arguments, option.name) for option in _options(job)}
+    source = [arguments.source] if "source" in arguments else []
+    database = getattr(arguments, "to_database", None)
+
+    def finish(result: DataFrame) -> None:
+        if database:
+            write_to_database(result, *database, properties=read_properties(arguments.properties))
+        elif arguments.output is None:
+            result.show(truncate=60)
 
     if _writes_tables(job):
-        given = " ".join(f"{name}={getattr(arguments, name)}" for name in options)
+        given = " ".join(f"{name}={value}" for name, value in options.items())
         with recorded_run(Warehouse(spark, arguments.output), arguments.job, given):
-            job(spark, arguments.source, arguments.output, **options)
+            finish(job(spark, *source, arguments.output, **options))
     elif arguments.output is None:
-        job(spark, arguments.source, **options).show(truncate=60)
+        finish(job(spark, *source, **options))
     else:
-        Warehouse(spark, arguments.output).publish(arguments.job, job(spark, arguments.source, **options))
+        finish(Warehouse(spark, arguments.output).publish(arguments.job, job(spark, *source, **options)))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

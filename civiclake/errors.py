@@ -16,6 +16,10 @@ class DataQualityError(ValueError):
     """A quality gate found rows that break its rule."""
 
 
+class DeliveryError(OSError):
+    """A sender refused messages, which stay pending."""
+
+
 class TooManyRowsError(ValueError):
     """Metadata that steers a job (names, schemas, partitions) outgrew its size bound."""
 

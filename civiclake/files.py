@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is set up for."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each file that Spark would read in a folder and below."""
+    file_system, location = resolve(spark, folder)
+    sizes = []
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            sizes += data_file_sizes(spark, f"{folder}/{name}") if status.isDirectory() else [status.getLen()]
+    return sizes
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = resolve(spark, folder)
     if not file_system.mkdirs(location):
@@ -34,6 +47,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def join_text_files(spark: SparkSession, paths: Sequence[str], new_folder: str) -> str:
+    """The path of one file that holds the given ones in the order of their paths. Each must end in a line feed.
+
+    One task copies them into ``new_folder``, a file at a time and without parsing anything.
+    """
+    if len(paths) == 1:
+        return paths[0]
+    parts = spark.read.text(list(paths), wholetext=True).select("_metadata.file_path", "value")
+    # The writer ends every value with a line feed of its own.
+    joined = parts.coalesce(1).sortWithinPartitions("file_path").selectExpr("left(value, length(value) - 1)")
+    joined.write.option("maxRecordsPerFile", 0).text(new_folder)
+    (name,) = list_names(spark, new_folder)
+    return f"{new_folder}/{name}"
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects of a location."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

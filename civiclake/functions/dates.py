@@ -64,11 +64,6 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.when(seconds.between(*EPOCH_RANGE), F.expr(_EPOCH) + elapsed)
 
 
-def as_instant(timestamp: str) -> Column:
-    """A UTC timestamp without zone as the instant that watermarks need. A cast would assume the session's zone."""
-    return F.timestamp_seconds((F.col(timestamp) - F.expr(_EPOCH)).cast("decimal(18,6)"))
-
-
 def parse_date(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd``."""
     return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))

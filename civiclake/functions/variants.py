@@ -16,12 +16,6 @@ from civiclake.functions.text import quoted
 OBJECT = "map<string,variant>"
 ARRAY = "array<variant>"
 
-_STRICT_SYNTAX = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-
 
 def parse(text: Column | str, shape: str = "variant") -> Column:
     """Parse JSON text into ``shape``; null if the text is invalid or has another shape.
@@ -29,24 +23,17 @@ def parse(text: Column | str, shape: str = "variant") -> Column:
     Within a struct shape, a ``string`` member reads like ``as_text``, and a ``variant`` member is
     left for one of the strict readers.
     """
-    # Spark stops reading after the first value. Inside a larger document, trailing text is an error.
-    enclosed = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return at(F.try_parse_json(charset.protect(enclosed)), "$[0].value", shape)
+    # As the argument of a lambda, the text is parsed once for both its uses.
+    return F.transform(F.array(_parse_sealed(text)), lambda sealed: _unseal(sealed, text, shape))[0]
 
 
 def parse_members(text: Column | str, members: Mapping[str, str]) -> Column:
     """A one-row generator of the named members of a JSON object, as a struct; null for any other text.
 
-    Each member is read as ``string`` or as ``variant``. The others are skipped rather than built, and
-    an object that is read as ``string`` keeps the order of its members, which a variant does not.
+    Each member is read as ``string`` or as ``variant``.
     """
     fields = ", ".join(f"{quoted(name)}: {data_type}" for name, data_type in members.items())
-    if charset.garbles_variants():
-        return parse_once(text, f"struct<{fields}>")
-    schema = f"value struct<{fields}>, is_whole boolean, unreadable string"
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"is_whole":true}'))
-    parsed = F.array(F.from_json(enclosed, schema, _STRICT_SYNTAX))
-    return F.explode(F.transform(parsed, lambda it: F.when(it["is_whole"] & F.isnull(it["unreadable"]), it["value"])))
+    return parse_once(text, f"struct<{fields}>")
 
 
 def member_text(text: Column | str, name: str) -> Column:
@@ -59,7 +46,8 @@ def member_text(text: Column | str, name: str) -> Column:
     other = rf'"(?!{name}")\w++": ?"{plain}"'
     flat_object = rf'^\{{(?:{other}, ?){{0,8}}+"{name}": ?"({plain})"(?:, ?{other}){{0,8}}+\}}\z'
     word = F.regexp_extract_all(text, F.lit(flat_object), 1)
-    return F.coalesce(F.get(word, 0), parse(text, f"struct<{name}: string>")[name])
+    # Without the lambda of ``parse``, the whole stage stays in generated code.
+    return F.coalesce(F.get(word, 0), _unseal(_parse_sealed(text), text, f"struct<{name}: string>")[name])
 
 
 def parse_once(text: Column | str, shape: str = "variant") -> Column:
@@ -85,7 +73,7 @@ def as_shape(value: Column, shape: str) -> Column:
 
 
 def as_json(value: Column | str) -> Column:
-    """Any value as compact JSON."""
+    """Any value as compact JSON, in the one form that all readers give: members sorted, no trailing zeros."""
     return charset.restore(F.to_json(value), "string")
 
 
@@ -116,6 +104,11 @@ def is_integer(value: Column) -> Column:
     return F.schema_of_variant(value) == "BIGINT"
 
 
+def is_long_integer(value: Column) -> Column:
+    """Whether the value is a whole number beyond 64 bits, of the 38 digits at most that are kept exact."""
+    return F.schema_of_variant(value).rlike(r"^DECIMAL\(\d+,0\)") & F.isnull(F.try_variant_get(value, "$", "bigint"))
+
+
 def is_number(value: Column) -> Column:
     return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
@@ -160,3 +153,17 @@ def with_members(value: Column, **members: Column) -> Column:
 def json_object(*columns: Column | str) -> Column:
     """The columns as one JSON object. Nulls are written out, so that a receiver clears the value."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def _parse_sealed(text: Column | str) -> Column:
+    """Parse a text as the first element of an array whose second is the text's hash.
+
+    On its own, Spark's parser stops after the first value and ignores the rest. A text could close or extend
+    any fixed wrapper, but it cannot hold its own hash.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.try_parse_json(charset.protect(sealed))
+
+
+def _unseal(sealed: Column, text: Column | str, shape: str) -> Column:
+    return F.when(F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text), at(sealed, "$[0]", shape))

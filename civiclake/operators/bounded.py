@@ -1,15 +1,17 @@
 """The only ways in which rows leave the executors or are broadcast, each behind a size check."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civiclake.errors import TooManyRowsError
 
 MAX_METADATA_ROWS = 200_000
+# No table is given more columns than this. Databases and dashboard tools stop far earlier.
+MAX_COLUMNS = 10_000
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
@@ -22,6 +24,18 @@ def collect_metadata(rows: DataFrame, what: str, max_rows: int = MAX_METADATA_RO
     return found
 
 
+def fetch_schemas(columns: DataFrame, table: Sequence[str]) -> Iterator[tuple[tuple, list[Row] | None]]:
+    """Fetch the rows that describe columns, grouped by the ``table`` keys, a partition at a time.
+
+    A table with more than ``MAX_COLUMNS`` comes with None, so that it can fail alone.
+    """
+    described = F.struct(*[name for name in columns.columns if name not in table])
+    marked = columns.withColumn("fits", F.count("*").over(Window.partitionBy(*table)) <= MAX_COLUMNS)
+    schemas = marked.groupBy(*table, "fits").agg(F.collect_list(F.when(F.col("fits"), described)))
+    for *keys, fits, rows in schemas.toLocalIterator():
+        yield tuple(keys), rows if fits else None
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Measure a join side and broadcast it if it is small; otherwise leave it to a shuffle join.
 

@@ -1,4 +1,4 @@
-"""Following chains of references of any length."""
+"""Following chains of references of any length. A pass joins and writes only the nodes that are still moving."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,58 +13,64 @@ def distance_to_broken_link(links: DataFrame) -> DataFrame:
     ``links`` has ``node``, ``target`` and ``broken``; the result has ``node`` and ``distance``. A node
     may be the target of any number of links but should have few of its own.
 
-    Each pass lets a node learn from its targets and then skip those that have just one link
-    themselves (pointer jumping, Wyllie 1979). A chain of length n so takes about log2(n) passes, and
-    the number of links never grows. Once a pass improves no distance all are final, which also ends
-    the work on cycles. Only nodes that something refers to take part; the others, usually most, are
-    looked up once at the end.
+    Runs of nodes with a single link are skipped first, in a logarithmic number of passes. The distances
+    then spread backwards from the broken links over the nodes with several. Only nodes that something
+    refers to take part; the others, usually most, are looked up once at the end.
     """
     nodes = checkpoint(
         links.groupBy("node").agg(
-            F.expr("if(any(broken), 1L, null) AS distance"),
-            F.expr("if(any(broken), array(), collect_set(struct(target, 1L AS hops))) AS links"),
-            F.expr("any(broken) AS improved"),
+            F.expr("any(broken) AS broken"), F.expr("if(any(broken), array(), collect_set(target)) AS targets")
         )
     )
-    referred_to = nodes.selectExpr("explode(links.target) AS node").distinct()
+    edges = nodes.selectExpr("node", "explode(targets) AS target", "1L AS hops", "size(targets) = 1 AS single")
+    broken = nodes.where("broken").selectExpr("node", "1L AS distance")
     with scratch_folder(links.sparkSession) as folder:
-        inner = stage(nodes.join(referred_to, "node", "left_semi"), folder)
-        while not inner.where("improved").isEmpty():
-            inner = stage(_advance(inner), folder)
-        doomed = checkpoint(inner.where("distance > 0").selectExpr("node AS target", "distance + 1 AS distance"))
-
-    through_targets = nodes.selectExpr("node", "explode(links.target) AS target").join(doomed, "target")
-    return (
-        union_all([nodes.where("distance = 1"), through_targets])
-        .groupBy("node")
-        .agg(F.expr("int(min(distance)) AS distance"))
-    )
+        inner = stage(edges.join(edges.selectExpr("target AS node").distinct(), "node", "left_semi"), folder)
+        shortcuts = _skip_runs(inner.where("single").drop("single"), folder)
+        forks = stage(_follow(inner.where("NOT single"), shortcuts), folder)
+        found = broken if forks.isEmpty() else shortest_distances(broken, forks, folder)
+        doomed = checkpoint(found.unionByName(_step_back(found, shortcuts)))
+    return union_all([broken, _step_back(doomed, edges)]).groupBy("node").agg(F.expr("int(min(distance)) AS distance"))
 
 
-# A link to a target without links is spent. One that outgrows the integers can only be circling.
-_NEXT_LINK = """
-    CASE
-        WHEN size(onward) > 1 THEN struct(target, hops)
-        WHEN size(onward) = 1 AND hops + onward[0].hops <= 2147483647
-            THEN struct(onward[0].target AS target, hops + onward[0].hops AS hops)
-    END
-"""
-
-
-def _advance(nodes: DataFrame) -> DataFrame:
-    targets = nodes.selectExpr("node AS target", "distance AS target_distance", "links AS onward")
-    advanced = (
-        nodes.selectExpr("node", "distance", "inline(links)")
-        .join(targets, "target", "left")
-        .groupBy("node", "distance")
-        .agg(F.expr("min(hops + target_distance) AS found"), F.expr(f"collect_set({_NEXT_LINK}) AS links"))
-        .selectExpr(
-            "node",
-            "least(distance, found) AS distance",
-            "links",
-            "NOT (least(distance, found) <=> distance) AS improved",
-        )
-        .where("distance IS NOT NULL OR size(links) > 0")
+def shortest_distances(starts: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
+    """Spread the ``distance`` of each start ``node`` against edges of ``node``, ``target`` and ``hops``.
+
+    Other columns of ``starts`` keep several searches apart. The result is stored in the scratch ``folder``.
+    """
+    keys = [name for name in starts.columns if name != "distance"]
+    passes = [stage(starts, folder)]
+    while not passes[-1].isEmpty():
+        offers = _step_back(passes[-1], edges).groupBy(*keys).agg(F.expr("min(distance) AS distance"))
+        known = union_all(passes).toDF(*[f"known_{name}" for name in starts.columns])
+        as_good = " AND ".join([*(f"known_{name} = {name}" for name in keys), "known_distance <= distance"])
+        passes.append(stage(offers.join(known, F.expr(as_good), "left_anti"), folder))
+    return union_all(passes).groupBy(*keys).agg(F.expr("min(distance) AS distance"))
+
+
+def _step_back(distances: DataFrame, edges: DataFrame) -> DataFrame:
+    reached = distances.withColumnRenamed("node", "target").join(edges, "target")
+    return reached.withColumn("distance", F.col("distance") + F.col("hops")).select(*distances.columns)
+
+
+def _skip_runs(singles: DataFrame, folder: str) -> DataFrame:
+    """Lead each single link on to the first node without one (pointer jumping, Wyllie 1979).
+
+    A pass in which no link arrives leaves only links that circle for ever, and those are dropped.
+    """
+    arrived, moving = [singles.limit(0)], singles
+    while True:
+        onward = union_all([*arrived, moving.withColumn("onward_moves", F.lit(True))])
+        jumped = stage(_follow(moving, onward, "onward_moves"), folder)
+        arrived.append(jumped.where("onward_moves IS NULL").drop("onward_moves"))
+        moving = jumped.where("onward_moves").drop("onward_moves")
+        if jumped.select("onward_moves").distinct().count() < 2:
+            return union_all(arrived)
+
+
+def _follow(edges: DataFrame, onward: DataFrame, *carried: str) -> DataFrame:
+    """Lengthen each edge by the one that leaves its target, if any."""
+    renamed = onward.selectExpr("node AS target", "target AS further", "hops AS more", *carried)
+    return edges.join(renamed, "target", "left").selectExpr(
+        "node", "coalesce(further, target) AS target", "hops + coalesce(more, 0) AS hops", *carried
     )
-    settled = nodes.where("size(links) = 0").withColumn("improved", F.lit(False))
-    return advanced.unionByName(settled)

@@ -21,10 +21,10 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def conform(rows: DataFrame, schema: str, defaults: Mapping[str, object] | None = None) -> DataFrame:
     """Give ``rows`` exactly the columns of ``schema``, matched by name whatever their case and order.
 
-    A missing column takes its default, or null. In Spark's default ANSI mode a value that cannot be
-    cast fails the job.
+    Of names that differ in case alone, the lower-case one counts. A missing column takes its default, or
+    null. In Spark's default ANSI mode a value that cannot be cast fails the job.
     """
-    present = {name.lower(): F.col(quoted(name)) for name in rows.columns}
+    present = {name.lower(): F.col(quoted(name)) for name in sorted(rows.columns)}
     return rows.select(
         *[
             present.get(field.name.lower(), F.lit((defaults or {}).get(field.name)))

@@ -15,7 +15,7 @@ def mark_percentile(
     values on, so the percentile is ``min(value) FILTER (WHERE reaches_percentile)``. Grouping by
     ``keys`` for that reuses this step's shuffle.
 
-    Only the distinct values of a group meet in one task, never its rows, and ranks are compared in
+    A value may take several rows, so only large groups need merging beforehand. Ranks are compared in
     integers, free of rounding.
     """
     # With a hash in front, the sort tells groups apart by one number instead of by their texts.

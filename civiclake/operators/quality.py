@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.errors import DataQualityError
-from civiclake.operators.keyed import without_keys_of
+from civiclake.operators.keyed import join_null_safe
 
 EXAMPLES_SHOWN = 5
 
@@ -19,10 +19,10 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def dangling_references(references: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows of ``references`` whose key is not in ``targets``, with their ``occurrences``.
 
-    References are counted before the join, so copies of one reference meet their target as one row.
+    Only the few that dangle are counted. Neither side is aggregated first, so Spark can split a hot target.
     """
-    counted = references.groupBy(*references.columns).agg(F.expr("count(*) AS occurrences"))
-    return without_keys_of(counted, targets, keys)
+    dangling = join_null_safe(references, targets.select(*keys), keys, "left_anti")
+    return dangling.groupBy(*references.columns).agg(F.expr("count(*) AS occurrences"))
 
 
 def require_no_rows(violations: DataFrame, rule: str) -> None:

@@ -8,12 +8,9 @@ from civiclake.operators.columns import union_all
 from civiclake.operators.skew import salted_join
 from civiclake.plans.dashboards.objects import current_objects, read_tables
 from civiclake.plans.dashboards.repoint import inspect_cards
-from civiclake.plans.dashboards.rewriting import FIELD, TABLE
+from civiclake.plans.dashboards.rewriting import FIELD, TABLE, base_cards
 from civiclake.scratch import checkpoint
 
-# A card that is built on another names it in the place of a table.
-_BASE_CARD = r'[{,]"source-table":"(card__\d+)"'
-
 
 def broken_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cards that rest on a table, field or card that does not exist, through any number of other cards.
@@ -21,7 +18,8 @@ def broken_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     ``steps`` is 1 for a card that names the missing thing itself, and one more for each card in between,
     so the cards with 1 are the ones to mend.
     """
-    needs = F.array_union("mentions", F.regexp_extract_all("dataset_query", F.lit(_BASE_CARD), 1))
+    bases = F.transform(base_cards("dataset_query"), lambda card_id: F.format_string("card__%d", card_id))
+    needs = F.array_union("mentions", bases)
     cards = checkpoint(
         inspect_cards(current_objects(spark, source_dir, "bi_card")).select("id", "parent", needs.alias("needs"))
     )

@@ -8,10 +8,12 @@ from civiclake.operators.keyed import latest
 from civiclake.sources.landing import objects_of_kind, read_source
 
 
-def current_objects(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
-    """The last landed state of each object with a readable ``id``: its ``parent`` and parsed ``doc``."""
-    objects = objects_of_kind(read_source(spark, source_dir, "api_objects"), kind, "variant")
-    identified = objects.select(integer_at(F.col("doc"), "$.id").alias("id"), "seq", "parent", "doc")
+def current_objects(spark: SparkSession, source_dir: str, kind: str, source: str = "api_objects") -> DataFrame:
+    """The last landed state of each object with a readable ``id``: its parsed ``doc``, and any ``parent``."""
+    objects = objects_of_kind(read_source(spark, source_dir, source), kind, "variant")
+    identified = objects.withColumn("id", integer_at(F.col("doc"), "$.id")).drop(
+        "kind", "table_id", "fetched_at", "body"
+    )
     return latest(identified.where("id IS NOT NULL"), ["id"]).drop("seq")
 
 
@@ -23,21 +25,21 @@ def tenant_databases(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "tenants").select("client", "database_id")
 
 
-def tables_in_schema(spark: SparkSession, source_dir: str, schema: str) -> DataFrame:
+def tables_in_schema(spark: SparkSession, source_dir: str, schema: str, source: str = "api_objects") -> DataFrame:
     """The named tables of one schema, in all databases."""
     if not schema or not schema.strip():
         raise ValueError("the target schema must be named")
-    return read_tables(spark, source_dir).where(F.col("schema") == schema).where("table_name IS NOT NULL")
+    return read_tables(spark, source_dir, source).where(F.col("schema") == schema).where("table_name IS NOT NULL")
 
 
-def read_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_tables(spark: SparkSession, source_dir: str, source: str = "api_objects") -> DataFrame:
     """All tables: ``table_id``, ``database_id``, ``schema``, ``table_name`` and ``fields``."""
     doc = F.col("doc")
     fields = F.transform(
         variants.at(doc, "$.fields", "array<struct<id: variant, name: string>>"),
         lambda field: F.struct(variants.as_integer(field["id"]).alias("id"), field["name"].alias("name")),
     )
-    return current_objects(spark, source_dir, "bi_table").select(
+    return current_objects(spark, source_dir, "bi_table", source).select(
         F.expr("id AS table_id"),
         integer_at(doc, "$.db_id").alias("database_id"),
         variants.at(doc, "$.schema", "string").alias("schema"),

@@ -1,24 +1,28 @@
 """Giving every tenant fresh copies of the template dashboards, in its language and on its database."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import defaults
 from civiclake.functions import variants
 from civiclake.functions.text import capitalize, task_slug
+from civiclake.operators.chains import shortest_distances
 from civiclake.operators.columns import union_all
 from civiclake.operators.keyed import latest
+from civiclake.operators.skew import spread
 from civiclake.plans.dashboards.alerts import recipient_lists, resolve_addresses
 from civiclake.plans.dashboards.objects import current_objects, integer_at, tables_in_schema
-from civiclake.plans.dashboards.repoint import (
-    inspect_dashboards,
-    placed_cards,
-    repoint_cards,
-    repoint_dashboards,
-    with_body,
-    with_tiles,
+from civiclake.plans.dashboards.repoint import inspect_dashboards, repoint_dashboards, with_body, with_tiles
+from civiclake.plans.dashboards.rewriting import (
+    base_cards,
+    mentions,
+    replace_base_cards,
+    replace_mentions,
+    with_replacements,
 )
-from civiclake.scratch import checkpoint
+from civiclake.scratch import checkpoint, scratch_folder, stage
 from civiclake.session import run_concurrently
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source, verify_sources
@@ -40,8 +44,7 @@ ALERT_CONDITION = "has_result"
 ALERT_SCHEDULE = "0 0 9 ? * MON"
 ALERT_TIME_ZONE = "Europe/Paris"
 
-TEMPLATES_SCHEMA = "role string, language string, template_id bigint"
-
+_LIBRARY = "template_objects"
 _COPY = ["client", "role"]
 
 
@@ -65,81 +68,107 @@ def dashboard_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_provisioning(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    *,
-    templates: DataFrame,
-    schema: str = defaults.TARGET_SCHEMA,
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, schema: str = defaults.TARGET_SCHEMA
 ) -> DataFrame:
     """Copy the template dashboards and the visits alert for every tenant; report on each copy.
 
-    ``templates`` gives the ``template_id`` of each ``role`` and ``language``: a dashboard for global,
-    local and moderation, a card for alert. A language without its own template uses the default's.
+    The last entry in ``dashboard_templates`` for a role and language names an object of ``template_objects``:
+    a dashboard for global, local and moderation, a card for alert. A language without one uses the default's.
 
-    Under ``provisioning`` the tables ``dashboards``, ``cards`` and ``alerts`` are replaced by what the
-    dashboard tool should hold. Copies are deep, and their ids follow from tenant, role and template,
-    so a rerun gives the same objects. A copy that cannot be made gets a ``status`` that says why and
-    stops no other.
+    Copies are deep: they take along their cards and the cards that those are built on, and every table and
+    field id in them is switched to the tenant's database. Their ids follow from tenant, role and template, so
+    a rerun gives the same objects. Under ``provisioning`` they replace ``dashboards`` and ``cards``.
+
+    A copy is ``provisioned`` only if no card is missing and no id is unmapped, and only then is it entered in
+    ``alerts``. Any other ``status`` in ``copies`` says what is wrong, and stops no other copy.
     """
-    tables = tables_in_schema(spark, source_dir, schema)
-    verify_sources(spark, source_dir, "api_objects", "tenants")
+    tables = tables_in_schema(spark, source_dir, schema, _LIBRARY)
+    verify_sources(spark, source_dir, "dashboard_templates", _LIBRARY, "api_objects", "tenants")
     warehouse = Warehouse(spark, output_dir).section("provisioning")
-    tables, copies = run_concurrently(
-        spark, [lambda: checkpoint(tables), lambda: checkpoint(_planned_copies(spark, source_dir, templates))]
-    )
-    feasible = copies.where("status = 'provisioned'")
+    originals = with_body(current_objects(spark, source_dir, "bi_card", _LIBRARY))
+    inputs = [tables, originals, _planned_copies(spark, source_dir)]
+    tables, originals, copies = run_concurrently(spark, [partial(checkpoint, rows) for rows in inputs])
+    feasible = copies.where("obstacle IS NULL")
+    needed = _needed_cards(feasible, originals)
 
     def write_dashboards() -> DataFrame:
         switched = repoint_dashboards(feasible.where("role != 'alert'"), _COPY, tables)
         renamed = variants.with_members(F.col("doc"), id=F.expr("copy_id::variant"), name=variants.of_text("name"))
-        copied = switched.withColumn("doc", with_tiles(_with_copied_card)).withColumn("doc", renamed)
+        copied = switched.withColumn("doc", with_tiles(lambda tiles: F.transform(tiles, _with_copied_card)))
+        stored = with_body(copied.withColumn("doc", renamed))
         return warehouse.publish(
-            "dashboards", with_body(copied).select(*_COPY, "copy_id", "collection", "name", "body", "unmapped")
+            "dashboards", stored.select(*_COPY, "copy_id", "collection", "name", "body", "unmapped")
         )
 
-    def write_cards() -> DataFrame:
-        cards = checkpoint(placed_cards(spark, source_dir, feasible, *_COPY, "collection"))
-        copied = (
-            repoint_cards(cards, [*_COPY, "card_id"], tables)
-            .withColumn("copy_id", _copy_id("card", F.col("card_id")))
-            .withColumn("doc", variants.with_members(F.col("doc"), id=F.expr("copy_id::variant")))
-        )
-        return warehouse.publish("cards", with_body(copied).select(*_COPY, "copy_id", "collection", "body", "unmapped"))
-
-    alerts = feasible.where("role = 'alert'").selectExpr(
-        "client",
-        "copy_id AS card_id",
-        "user_ids",
-        f"'{ALERT_SCHEDULE}' AS schedule",
-        f"'{ALERT_TIME_ZONE}' AS time_zone",
-        f"'{ALERT_CONDITION}' AS send_condition",
-        "true AS send_once",
-    )
-    dashboards, cards, _ = run_concurrently(
-        spark, [write_dashboards, write_cards, lambda: warehouse.publish("alerts", alerts)]
+    dashboards, cards = run_concurrently(
+        spark, [
+            write_dashboards, lambda: warehouse.publish("cards", _copied_cards(needed.dropna(subset="body"), tables))
+        ]
     )
     totals = (
-        union_all([cards.withColumn("is_card", F.lit(True)), dashboards])
+        union_all([needed.selectExpr(*_COPY, "body IS NOT NULL AS found"), cards, dashboards])
         .groupBy(*_COPY)
-        .agg(F.expr("count(is_card) AS cards"), F.expr("sum(size(unmapped)) AS unmapped_ids"))
+        .agg(
+            F.expr("count_if(found) AS cards"),
+            F.expr("count_if(NOT found) AS missing_cards"),
+            F.expr("sum(array_size(unmapped)) AS unmapped_ids"),
+        )
     )
-    return copies.join(totals, _COPY, "left").selectExpr(
+    flaw = "CASE WHEN missing_cards > 0 THEN 'missing_cards' WHEN unmapped_ids > 0 THEN 'unmapped_ids' END"
+    report = copies.join(totals, _COPY, "left").selectExpr(
         *_COPY,
         "collection",
         "name",
         "template_id",
-        "if(status = 'provisioned', copy_id, null) AS copy_id",
-        "status",
-        "coalesce(cards, 0) AS cards",
-        "if(status = 'provisioned', size(card_ids) - coalesce(cards, 0), 0) AS missing_cards",
-        "coalesce(unmapped_ids, 0) AS unmapped_ids",
+        "if(obstacle IS NULL, copy_id, null) AS copy_id",
+        f"coalesce(obstacle, {flaw}, 'provisioned') AS status",
+        *[f"coalesce({name}, 0) AS {name}" for name in ("cards", "missing_cards", "unmapped_ids")],
         "if(role = 'alert', size(coalesce(user_ids, array())), null) AS recipients",
     )
+    report = warehouse.publish("copies", report)
+    alerts = feasible.join(report.where("role = 'alert' AND status = 'provisioned'"), _COPY, "left_semi").selectExpr(
+        "client",
+        "copy_id AS card_id",
+        "user_ids",
+        f"'{ALERT_SCHEDULE}' AS schedule",
+        f"'{ALERT_TIME_ZONE}' AS time_zone",
+        f"'{ALERT_CONDITION}' AS send_condition",
+        "true AS send_once",
+    )
+    warehouse.publish("alerts", alerts)
+    return report
+
+
+def _needed_cards(copies: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each copy's cards and all that they are built on, checkpointed. A missing one has no ``body``."""
+    template = ["is_alert", "template_id"]
+    placed = copies.selectExpr(*template, "explode(card_ids) AS node", "0 AS distance").distinct()
+    bases = originals.select(F.explode(base_cards("body")).alias("node"), F.expr("id AS target"), F.expr("1 AS hops"))
+    with scratch_folder(copies.sparkSession) as folder:
+        reached = shortest_distances(placed, stage(bases, folder), folder).selectExpr(*template, "node AS id")
+        cards = reached.join(originals, "id", "left").withColumn("mentions", mentions("body"))
+        return checkpoint(
+            spread(copies.select(*_COPY, *template, "collection", "database_id").join(cards, template), "id")
+        )
 
 
-def _planned_copies(spark: SparkSession, source_dir: str, templates: DataFrame) -> DataFrame:
-    """One row per tenant and role: where the copy goes, its template, and whether it can be made."""
+def _copied_cards(cards: DataFrame, tables: DataFrame) -> DataFrame:
+    """The cards under their new ids, switched as a whole: their result columns and settings too."""
+    database = F.expr("database_id::variant")
+    body = replace_base_cards(F.col("body"), lambda base: _copy_id("card", base))
+    query = variants.with_members(variants.at("doc", "$.dataset_query"), database=database)
+    doc = variants.with_members(F.col("doc"), id=F.expr("copy_id::variant"), database_id=database, dataset_query=query)
+    copied = (
+        with_replacements(cards, [*_COPY, "id"], tables)
+        .withColumn("copy_id", _copy_id("card", F.col("id")))
+        .withColumn("doc", variants.parse_once(replace_mentions(body, F.col("replacements"))))
+        .withColumn("doc", doc)
+    )
+    return with_body(copied).select(*_COPY, "copy_id", "collection", "body", "unmapped")
+
+
+def _planned_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per tenant and role: where the copy goes, its template, and any ``obstacle`` to making it."""
     wanted = with_localised_names(read_source(spark, source_dir, "tenants")).selectExpr(
         "client",
         "database_id",
@@ -152,25 +181,26 @@ def _planned_copies(spark: SparkSession, source_dir: str, templates: DataFrame)
             'alert', sub_collection, null
         ) AS (role, folder, name)""",
     )
-    offered = templates.selectExpr("role AS template_role", "language AS template_language", "bigint(template_id)")
+    offered = read_source(spark, source_dir, "dashboard_templates").selectExpr(
+        "seq", "role AS template_role", "language AS template_language", "object_id AS template_id"
+    )
     suitable = F.expr(f"role = template_role AND template_language IN (language, '{DEFAULT_LANGUAGE}')")
-    own_language_first = F.expr("struct(template_language <=> language, template_id)")
+    own_language_first = F.expr("struct(template_language <=> language, seq)")
     chosen = latest(wanted.join(offered, suitable, "left"), _COPY, own_language_first)
 
     def originals(kind: str) -> DataFrame:
-        objects = current_objects(spark, source_dir, kind).selectExpr("id AS template_id", "doc")
+        objects = current_objects(spark, source_dir, kind, _LIBRARY).selectExpr("id AS template_id", "doc")
         return objects.join(offered, "template_id", "left_semi")
 
     dashboards = inspect_dashboards(originals("bi_dashboard")).withColumn("is_alert", F.lit(False))
     alert_cards = originals("bi_card").selectExpr(
         "*", "true AS is_alert", "array(template_id) AS card_ids", "'switched' AS status"
     )
-    status = """
+    obstacle = """
         CASE
             WHEN status IS NULL THEN 'no_template'
             WHEN status != 'switched' THEN status || '_template'
             WHEN is_alert AND user_ids IS NULL THEN 'no_recipients'
-            ELSE 'provisioned'
         END
     """
     return (
@@ -179,7 +209,7 @@ def _planned_copies(spark: SparkSession, source_dir: str, templates: DataFrame)
         .join(recipient_lists(resolve_addresses(spark, source_dir)), "client", "left")
         .withColumns(
             {
-                "status": F.expr(status),
+                "obstacle": F.expr(obstacle),
                 "collection": F.expr("collection_name || '/' || folder"),
                 "name": F.coalesce("name", variants.at("doc", "$.name", "string")),
                 "copy_id": F.when(F.col("is_alert"), _copy_id("card", F.col("template_id"))).otherwise(

@@ -19,9 +19,9 @@ from civiclake.plans.dashboards.rewriting import (
     FIELD,
     TABLE,
     ascending_set,
-    distinct_mentions,
     id_of,
     mentioned_ids,
+    mentions,
     replace_mentions,
     with_replacements,
 )
@@ -34,7 +34,7 @@ from civiclake.sources.landing import verify_sources
 def inspect_cards(cards: DataFrame) -> DataFrame:
     """Add each card's ``dataset_query`` as compact JSON, and the ``mentions`` of tables and fields in it."""
     query = variants.as_json(variants.at("doc", "$.dataset_query"))
-    return cards.withColumn("dataset_query", query).withColumn("mentions", distinct_mentions("dataset_query"))
+    return cards.withColumn("dataset_query", query).withColumn("mentions", mentions("dataset_query"))
 
 
 def repoint_cards(cards: DataFrame, keys: Sequence[str], tables: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def inspect_dashboards(dashboards: DataFrame) -> DataFrame:
     Text tiles have no database and do not count. Only a dashboard on exactly one database can be switched.
     """
     return (
-        dashboards.withColumn("tiles", F.filter(_tiles(), _has_database))
+        dashboards.withColumn("tiles", F.transform(_tiles(), lambda tile: F.when(_has_database(tile), tile)))
         .withColumns(
             {
                 "source_databases": ascending_set(F.transform("tiles", _database_of)),
@@ -72,7 +72,7 @@ def inspect_dashboards(dashboards: DataFrame) -> DataFrame:
                 "filters": variants.as_json(F.transform("tiles", _filters_of)),
             }
         )
-        .withColumn("mentions", distinct_mentions("filters"))
+        .withColumn("mentions", mentions("filters"))
         .selectExpr(
             "* EXCEPT (tiles)",
             "CASE size(source_databases) WHEN 0 THEN 'empty' WHEN 1 THEN 'switched' ELSE 'mixed' END AS status",
@@ -82,25 +82,28 @@ def inspect_dashboards(dashboards: DataFrame) -> DataFrame:
 
 def repoint_dashboards(dashboards: DataFrame, keys: Sequence[str], tables: DataFrame) -> DataFrame:
     """Switch the ``doc`` and ``filters`` of inspected dashboards on one database to their ``database_id``."""
-    replacements, database = F.col("replacements"), F.expr("database_id::variant")
+    database, no_filters = F.expr("database_id::variant"), F.expr("parse_json('[]')")
 
-    def switch(tile: Column) -> Column:
+    def switch(tile: Column, filters: Column) -> Column:
         card = variants.with_members(variants.at(tile, "$.card"), database_id=database)
-        filters = F.parse_json(replace_mentions(F.coalesce(F.to_json(_filters_of(tile)), F.lit("[]")), replacements))
+        filters = F.when(variants.is_absent(filters), no_filters).otherwise(filters)
         switched = variants.with_members(tile, card=card, parameter_mappings=filters)
         return F.when(_has_database(tile), switched).otherwise(tile)
 
     on_one_database = dashboards.withColumn("source_database", F.get("source_databases", 0))
     return (
         with_replacements(on_one_database, keys, tables)
-        .withColumns({"doc": with_tiles(switch), "filters": replace_mentions(F.col("filters"), replacements)})
+        .withColumn("filters", replace_mentions(F.col("filters"), F.col("replacements")))
+        .withColumn(
+            "doc", with_tiles(lambda tiles: F.zip_with(tiles, variants.parse("filters", variants.ARRAY), switch))
+        )
         .drop("replacements", "source_database")
     )
 
 
 def with_tiles(change: Callable[[Column], Column]) -> Column:
-    """A dashboard's ``doc`` with each of its tiles changed."""
-    return variants.with_members(F.col("doc"), dashcards=F.to_variant_object(F.transform(_tiles(), change)))
+    """A dashboard's ``doc`` with the array of its tiles changed."""
+    return variants.with_members(F.col("doc"), dashcards=F.to_variant_object(change(_tiles())))
 
 
 def placed_cards(spark: SparkSession, source_dir: str, dashboards: DataFrame, *owner: str) -> DataFrame:

@@ -5,7 +5,7 @@ patterns cannot occur inside a string, where every quote is escaped, so they are
 walking the document.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ TABLE = '"source-table":'
 FIELD = '["field",'
 
 _MENTION = r'(?:(?<=[{,])"source-table":|\["field",)-?\d++(?=[,\]}])'
+# A card that is built on another names it in the place of a table.
+_BASE_CARD = r'(?<=[{,]"source-table":"card__)\d++(?=")'
 
 
 def mentions(json_text: Column | str) -> Column:
@@ -42,35 +44,35 @@ def ascending_set(values: Column) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(values)))
 
 
-def replace_mentions(json_text: Column, replacements: Column) -> Column:
-    """Rewrite compact JSON by a map from mention to mention.
+def base_cards(json_text: Column | str) -> Column:
+    """The ids of the cards that compact JSON builds on, in order and with repeats; null beyond 64 bits."""
+    return F.regexp_extract_all(json_text, F.lit(_BASE_CARD), 0).try_cast("array<bigint>")
 
-    The text is cut before every mention and each piece is rewritten once, so a new id is never mapped
-    again and 12 never matches in 123.
-    """
 
-    def rewrite(piece: Column, mention: Column) -> Column:
-        return F.coalesce(F.concat(replacements[mention], F.substr(piece, F.length(mention) + 1)), piece)
+def replace_mentions(json_text: Column, replacements: Column) -> Column:
+    """Rewrite compact JSON with one replacement for each of its mentions, in order."""
+    return _interleave(F.split(json_text, _MENTION), F.coalesce(replacements, F.array()))
+
 
-    pieces = F.split(json_text, f"(?={_MENTION})")
-    return F.array_join(F.zip_with(pieces, F.array_prepend(mentions(json_text), ""), rewrite), "")
+def replace_base_cards(json_text: Column, new_id: Callable[[Column], Column]) -> Column:
+    return _interleave(F.split(json_text, _BASE_CARD), F.transform(base_cards(json_text), new_id).cast("array<string>"))
 
 
-def distinct_mentions(json_text: Column | str) -> Column:
-    """The mentions in compact JSON, each once; none in null."""
-    return F.array_distinct(mentions(or_empty(json_text)))
+def _interleave(between: Column, replacements: Column) -> Column:
+    """Each place is filled once, so a new id is never mapped again and 12 never matches in 123."""
+    return F.array_join(F.zip_with(between, replacements, lambda text, new: F.concat(text, or_empty(new))), "")
 
 
 def with_replacements(objects: DataFrame, keys: Sequence[str], tables: DataFrame) -> DataFrame:
     """Add to each checkpointed object the ``replacements`` that switch its ``mentions`` to its ``database_id``.
 
     A mention leads by id to a table and field name, and by these names into the other database. If the
-    objects have a ``source_database``, only its ids count. Mentions that lead nowhere are listed as
-    ``unmapped``. What is gathered per object is no more than its own distinct mentions.
+    objects have a ``source_database``, only its ids count. Mentions that lead nowhere replace themselves and
+    are listed, once each, as ``unmapped``. A mention carries its place through the joins, so none is looked up.
     """
     scope = [name for name in objects.columns if name == "source_database"]
     mentioned = ["part_id", "is_field", *scope]
-    used = objects.selectExpr(*keys, "database_id", *scope, "explode(mentions) AS mention").withColumns(
+    used = objects.selectExpr(*keys, "database_id", *scope, "posexplode(mentions) AS (place, mention)").withColumns(
         {"is_field": F.col("mention").startswith(FIELD), "part_id": id_of(F.col("mention"))}
     )
     # A field id that several tables list belongs to the newest of them.
@@ -82,14 +84,18 @@ def with_replacements(objects: DataFrame, keys: Sequence[str], tables: DataFrame
         .agg(F.expr("max(part_id) AS new_id"))
     )
     replacement = f"if(is_field, '{FIELD}', '{TABLE}') || new_id"
+    in_order = f"sort_array(collect_list(struct(place, coalesce({replacement}, mention) AS text))).text"
     resolved = (
-        salted_join(used, names, mentioned, spread_by=keys, how="inner")
-        .join(counterparts, ["database_id", "table_name", "is_field", "part_name"])
+        salted_join(used, names, mentioned, spread_by=keys)
+        .join(counterparts, ["database_id", "table_name", "is_field", "part_name"], "left")
         .groupBy(*keys)
-        .agg(F.expr(f"map_from_entries(collect_list(struct(mention, {replacement}))) AS replacements"))
+        .agg(
+            F.expr(f"{in_order} AS replacements"),
+            F.expr("sort_array(collect_set(mention) FILTER (WHERE new_id IS NULL)) AS unmapped"),
+        )
     )
-    unmapped = F.expr("array_except(mentions, coalesce(map_keys(replacements), array()))")
-    return objects.join(resolved, list(keys), "left").withColumn("unmapped", unmapped).drop("mentions")
+    joined = objects.drop("mentions").join(resolved, list(keys), "left")
+    return joined.withColumn("unmapped", F.coalesce("unmapped", F.array()))
 
 
 def _parts(tables: DataFrame, table_id: str, fields: str) -> DataFrame:

@@ -64,3 +64,11 @@ FROM (SELECT DISTINCT client, questionnaire_id, session_token FROM cells)
 JOIN headers USING (client, questionnaire_id)
 LEFT JOIN cells USING (client, questionnaire_id, session_token, filter_name)
 """
+
+UNLISTED_QUESTIONNAIRES = f"""
+SELECT a.client, a.questionnaire_id, max(title) AS title, count(DISTINCT session_token) AS sessions,
+       count(DISTINCT position) AS questions
+FROM (FROM form_answers SEMI JOIN tenants USING (client) ANTI JOIN {_CONFIGURED} USING (client, questionnaire_id)) AS a
+LEFT JOIN platform_records AS r ON (r.client, r.kind, r.id) = (a.client, 'form', a.questionnaire_id)
+WHERE question_type = 'single_option' GROUP BY 1, 2
+"""

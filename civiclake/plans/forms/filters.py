@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civiclake.errors import JOB_FAILURES, first_line
 from civiclake.functions.text import quoted
-from civiclake.operators.bounded import collect_metadata, empty_frame, literal_frame
+from civiclake.operators.bounded import collect_metadata, empty_frame, fetch_schemas, literal_frame
 from civiclake.operators.columns import union_all
 from civiclake.plans.forms.answers import (
     PLACEABLE,
@@ -27,11 +27,13 @@ from civiclake.scratch import scratch_folder
 from civiclake.session import run_concurrently
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source, verify_sources
+from civiclake.sources.per_tenant import with_questionnaire_ids
 
 log = logging.getLogger(__name__)
 
 MAX_FILTER_NAME_LENGTH = 40
 NO_ANSWERS = "the questionnaire has no single-choice answers"
+TOO_WIDE = "the questionnaire has more questions than a table can have columns"
 
 _OUTCOME_SCHEMA = "client string, questionnaire_id bigint, reason string"
 _CELL_SCHEMA = """
@@ -102,25 +104,31 @@ def publish_filter_tables(warehouse: Warehouse, answers: DataFrame, questionnair
         )
         sessions = staging.read()
         names = sessions.select(*QUESTIONNAIRE, F.explode(F.map_keys("filters"))).distinct()
-        columns: dict[tuple, list[str]] = {unit[:2]: [] for unit in units}
-        for client, questionnaire_id, name in sorted(collect_metadata(names, "filter columns")):
-            columns[client, questionnaire_id].append(name)
+        columns = dict(fetch_schemas(names, QUESTIONNAIRE))
         return run_concurrently(
-            spark, [partial(_publish, warehouse, sessions, unit, columns[unit[:2]]) for unit in units]
+            spark, [partial(_publish, warehouse, sessions, unit, columns.get(unit[:2], [])) for unit in units]
         )
 
 
 def questionnaire_filters(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, tenant: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    tenant: str | None = None,
+    questionnaire_ids: str | None = None,
 ) -> DataFrame:
     """Rebuild the filter tables of one tenant, or of all, and return their cells.
 
     Questionnaires without answers go to ``failed_questionnaires``. A table that cannot be written
-    is listed there too, and fails the job once the others are done.
+    is listed there too, and fails the job once the others are done. The JSON setting
+    ``questionnaire_ids``, like ``{"a_client": [98, 2]}``, takes the place of the registry's lists.
     """
     verify_sources(spark, source_dir, "tenants", "form_answers")
     warehouse = Warehouse(spark, output_dir)
     tenants = read_source(spark, source_dir, "tenants")
+    if questionnaire_ids is not None:
+        tenants = with_questionnaire_ids(tenants, questionnaire_ids)
     if tenant is not None:
         tenants = tenants.where(F.col("client") == tenant)
         if tenants.isEmpty():
@@ -135,16 +143,18 @@ def questionnaire_filters(
     return union_all([empty_frame(spark, _CELL_SCHEMA), *[t.cells() for t in tables if t.rows is not None]])
 
 
-def _publish(warehouse: Warehouse, sessions: DataFrame, unit: Row, columns: list[str]) -> FilterTable:
+def _publish(warehouse: Warehouse, sessions: DataFrame, unit: Row, columns: list[Row] | None) -> FilterTable:
     outcome = partial(FilterTable, unit.client, unit.questionnaire_id)
     if not unit.answered:
         return outcome(reason=NO_ANSWERS)
+    if columns is None:
+        return outcome(reason=TOO_WIDE)
     own = f"share = {unit.share}L AND questionnaire_id = {unit.questionnaire_id}L"
     filters = F.col("filters")
     wide = (
         sessions.where(own)
         .where(F.col("client") == unit.client)
-        .select("session_token", *[filters[name].alias(name) for name in columns])
+        .select("session_token", *[filters[name].alias(name) for (name,) in sorted(columns)])
     )
     try:
         folder = warehouse.section("forms").section(f"client={unit.client}")

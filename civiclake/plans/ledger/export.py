@@ -2,12 +2,13 @@
 
 import math
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import defaults, files
-from civiclake.operators.bounded import collect_metadata
+from civiclake.operators.bounded import collect_metadata, literal_frame
 from civiclake.plans.ledger.entries import entries, ledger_rows, read_lines, screen_invoices
 from civiclake.scratch import checkpoint, scratch_folder
 from civiclake.session import run_concurrently
@@ -26,11 +27,10 @@ CSV_HEADERS = {
     "credit": "Credit",
 }
 FILE_NAME = "{run_date}_for_{year_month}_output_invoices.csv"
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_PART = 250_000
 
 # Quoting as in RFC 4180. By default Spark would escape with backslashes and trim the values.
 _CSV_OPTIONS = {
-    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -48,7 +48,7 @@ def ledger_export(
     output_dir: str | None = None,
     *,
     run_date: date = defaults.RUN_DATE,
-    rows_per_file: int = ROWS_PER_FILE,
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
     """Export the sales documents that were not exported yet, mark them, and return the rows exported.
 
@@ -74,7 +74,7 @@ def ledger_export(
             months = [row[0] for row in collect_metadata(new_rows.select("year_month").distinct(), "months")]
             # A second export on one day takes the same file names, so it repeats that day's earlier rows.
             of_the_day = ledger.read(lambda day: day == run_date).where(F.col("year_month").isin(months))
-            _write_monthly_files(warehouse, of_the_day, run_date, rows_per_file)
+            _write_monthly_files(warehouse, of_the_day, run_date, rows_per_part)
 
     unexportable = screened.where("obstacle IN ('no_partner', 'bad_date')").drop("issued_on")
     run_concurrently(spark, [write_files, lambda: warehouse.report("unexportable_invoices", unexportable)])
@@ -111,32 +111,43 @@ def mark_exported(invoices: DataFrame, exported_ids: DataFrame) -> DataFrame:
     )
 
 
-def _write_monthly_files(warehouse: Warehouse, rows: DataFrame, run_date: date, rows_per_file: int) -> None:
-    """Write each month's CSV, which appears under its name only when it is complete.
+def _write_monthly_files(warehouse: Warehouse, rows: DataFrame, run_date: date, rows_per_part: int) -> None:
+    """Write each month's one CSV file, which appears under its name only when it is complete.
 
-    A single file has a single writer. A month of more than ``rows_per_file`` rows is therefore written
-    by several tasks, and its name is that of a folder of parts, each with the header and whole invoices.
+    Tasks sort and format parts of about ``rows_per_part`` rows, each with whole invoices, and the parts are
+    then joined as bytes. The header travels as the first row of the first part.
     """
     spark = warehouse.spark
     folder = warehouse.section("ledger_files")
     sizes = collect_metadata(rows.groupBy("year_month").count(), "months")
-    parts = {month: math.ceil(size / rows_per_file) for month, size in sizes}
+    parts = {month: math.ceil(size / rows_per_part) for month, size in sizes}
     parts_of_month = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))[F.col("year_month")]
     # Large and tiny doubles would be written with an exponent, which the import does not read.
     amounts = {side: F.expr(f"format_number({side}, '0.0##############')") for side in ("debit", "credit")}
-    by_month = (
-        rows.repartition(sum(parts.values()), "year_month", F.pmod(F.hash("invoice_id"), parts_of_month))
-        .sortWithinPartitions("year_month", "date", "invoice_id", "code", "libelle_compte", "debit", "credit")
-        .select("year_month", *[amounts.get(name, F.col(name)).alias(header) for name, header in CSV_HEADERS.items()])
+    lines = rows.withColumns({"part": F.pmod(F.hash("invoice_id"), parts_of_month), **amounts})
+    headers = literal_frame(
+        spark,
+        [(month, 0, True, *CSV_HEADERS.values()) for month in parts],
+        ", ".join(["year_month string, part int, is_header boolean", *(f"{name} string" for name in CSV_HEADERS)]),
     )
+    in_parts = (
+        lines.unionByName(headers, allowMissingColumns=True)
+        .repartition(sum(parts.values()), "year_month", "part")
+        .sortWithinPartitions("year_month", "part", F.desc("is_header"), "date", "invoice_id", *CSV_HEADERS)
+        .select("year_month", "part", *CSV_HEADERS)
+    )
+
+    def publish(staging: str, month: str) -> None:
+        written = [
+            f"{staging}/year_month={month}/{name}" for name in files.list_names(spark, f"{staging}/year_month={month}")
+        ]
+        paths = [f"{part}/{name}" for part in written for name in files.list_names(spark, part)]
+        whole = files.join_text_files(spark, paths, f"{staging}/joined-{month}")
+        target = folder.path(FILE_NAME.format(run_date=run_date, year_month=month))
+        if files.exists(spark, target):
+            warehouse.archive(target)
+        files.move(spark, whole, target)
+
     with scratch_folder(spark, folder.path("_staging")) as staging:
-        by_month.write.options(**_CSV_OPTIONS).partitionBy("year_month").csv(staging, mode="append")
-        for month, count in parts.items():
-            written = f"{staging}/year_month={month}"
-            if count == 1:
-                (only_file,) = files.list_names(spark, written)
-                written = f"{written}/{only_file}"
-            target = folder.path(FILE_NAME.format(run_date=run_date, year_month=month))
-            if files.exists(spark, target):
-                warehouse.archive(target)
-            files.move(spark, written, target)
+        in_parts.write.options(**_CSV_OPTIONS).partitionBy("year_month", "part").csv(staging, mode="append")
+        run_concurrently(spark, [partial(publish, staging, month) for month in parts])

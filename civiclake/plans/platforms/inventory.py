@@ -100,12 +100,12 @@ def platform_inventory_sync(
     merged = checkpoint(INVENTORY.merge(INVENTORY.stored(_sheet_or_nothing(spark, source_dir), warehouse), polled))
 
     changes = merged.where(_VERSION_CHANGED).selectExpr(*PLATFORM, "incoming.*", f"{_OLD_VERSION} AS previous_version")
-    identity = [*PLATFORM, "polled_at", "old_version", "new_version"]
+    occasion = ["polled_at", "old_version", "new_version"]
     run_concurrently(
         spark,
         [
             lambda: history_table(warehouse).upsert(as_history(changes)),
-            lambda: change_outbox(warehouse).post(_messages(merged), identity, json_object(*_MESSAGE)),
+            lambda: change_outbox(warehouse).post(_messages(merged), PLATFORM, json_object(*_MESSAGE), occasion),
             lambda: INVENTORY.hand_over(warehouse, merged, run_time),
         ],
     )

@@ -149,6 +149,8 @@ UNION ALL
 SELECT 'eco_mobilite_exploded_by_Transport', ['source', 'target_Transport'],
        (SELECT count(*) FROM items WHERE (doc_id, table_id, column_id) = ('eco', 'Mobilite', 'Transport')), 0,
        (SELECT count(*) FROM refs WHERE (doc_id, table_id, column_id) = ('eco', 'Mobilite', 'Transport') AND dangles)
+WHERE EXISTS (FROM listed JOIN declared USING (doc_id, table_id)
+              WHERE (doc_id, table_id, column_id) = ('eco', 'Mobilite', 'Transport'))
 """
 
 SHEET_DUMP_SELECTED = f"""{_WITH_SHEETS}

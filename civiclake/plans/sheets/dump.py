@@ -1,7 +1,7 @@
 """Dumping a spreadsheet document as typed tables, with schemas taken from its metadata at run time.
 
 A document owns the folder ``sheets/<document>``: its tables lie in ``tables``, beside the reports
-``dropped_columns`` and ``violations``.
+``dropped_columns``, ``violations`` and, after a listing could not be read, ``failures``.
 """
 
 from collections import Counter
@@ -20,11 +20,12 @@ from civiclake.plans.sheets import documents
 from civiclake.plans.sheets.integrity import reference_targets
 from civiclake.plans.sheets.metadata import constraint_name
 from civiclake.plans.sheets.tables import OutputTable, declared_columns, describe_sheets, listed_tables
-from civiclake.session import run_concurrently
+from civiclake.session import case_sensitive_session, run_concurrently
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source, verify_sources
 
 _DROPPED_SCHEMA = "table_name string, column_id string, source_type string"
+_NO_LISTING = "the latest table listing is missing or unreadable"
 
 
 @dataclass(frozen=True)
@@ -67,32 +68,44 @@ def dump_document(
     tables: Sequence[str] | None = None,
     explode: Sequence[str] = (),
     gate: bool = False,
+    include_metadata: bool = False,
 ) -> Dump:
     """Write the given ``tables`` of a document, or all it lists, then check their keys and references.
 
-    Each ``Table.column`` in ``explode`` also becomes a link table. A dump of the whole document takes
-    its earlier tables that no longer exist out of service, unless the listing came back unreadable.
-    Violations are reported; with ``gate`` they also fail the job, primary keys before references.
+    Each ``Table.column`` in ``explode`` that is dumped also becomes a link table. A dump of the whole document
+    takes its earlier tables that no longer exist out of service; without a readable listing it reports a
+    failure and changes no table. Violations are reported. With ``gate`` they and that failure also fail the
+    job, primary keys before references.
     """
     verify_sources(spark, source_dir, "sheet_records", "api_objects")
-    records = read_source(spark, source_dir, "sheet_records").where(F.col("doc_id") == document)
     listed, columns = run_concurrently(
         spark,
         [
-            lambda: listed_tables(spark, source_dir, document) if tables is None else None,
+            lambda: listed_tables(spark, source_dir, document, include_metadata) if tables is None else None,
             lambda: declared_columns(spark, source_dir, document),
         ],
     )
     table_ids = list(dict.fromkeys(tables or listed or ()))
-    exploded = [spec.rpartition(".") for spec in dict.fromkeys(explode)]
-    sheets = describe_sheets(spark, prefix or document, [*table_ids, *(parts[0] for parts in exploded)], columns)
+    sheets = describe_sheets(spark, prefix or document, table_ids, columns)
     dumped = [sheets[table_id] for table_id in table_ids]
-    outputs = [sheet.typed_table() for sheet in dumped]
-    outputs += [sheets[table_id].link_table(column_id) for table_id, _, column_id in exploded]
+    exploded = [spec.rpartition(".") for spec in dict.fromkeys(explode)]
+    links = [sheets[table_id].link_table(column_id) for table_id, _, column_id in exploded if table_id in sheets]
+    outputs = [*(sheet.typed_table() for sheet in dumped), *filter(None, links)]
     if clashes := [name for name, uses in Counter(table.name for table in outputs).items() if uses > 1]:
         raise ValueError(f"several tables of document {document} would be stored as {', '.join(clashes)}")
 
+    if any(sheet.has_case_twins() for sheet in dumped):
+        spark = case_sensitive_session(spark)
+    records = read_source(spark, source_dir, "sheet_records").where(F.col("doc_id") == document)
     home = Warehouse(spark, output_dir).section("sheets").section(document)
+    if tables is None and (listed is None or home.table("failures").exists()):
+        failures = [(document, _NO_LISTING)] if listed is None else []
+        reported = home.report("failures", literal_frame(spark, failures, "doc_id string, reason string"))
+        if gate:
+            require_no_rows(reported, "a document must list its tables")
+        if failures:
+            return Dump({}, _violations([], {}, records))
+
     shelf = home.section("tables")
     dropped = [
         (sheet.name, column.column_id, column.source_type) for sheet in dumped for column in sheet.dropped_columns()
@@ -129,10 +142,15 @@ def sheet_dump_document(
     prefix: str | None = None,
     explode: Sequence[str] | None = None,
     gate: bool = False,
+    include_metadata: bool = False,
 ) -> DataFrame:
-    """Refresh a whole document as typed tables and link tables, and summarise each table written."""
+    """Refresh a whole document as typed tables and link tables, and summarise each table written.
+
+    With ``include_metadata``, the spreadsheet's own bookkeeping tables are dumped too.
+    """
     explode = documents.EXPLODED_COLUMNS.get(document, ()) if explode is None else explode
-    return dump_document(spark, source_dir, output_dir, document, prefix, explode=explode, gate=gate).summary()
+    dump = dump_document(spark, source_dir, output_dir, document, prefix, None, explode, gate, include_metadata)
+    return dump.summary()
 
 
 def sheet_dump_selected(

@@ -1,6 +1,5 @@
 """From a document's metadata to the tables that a dump writes. No record is read here."""
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -13,8 +12,6 @@ from civiclake.operators.skew import spread
 from civiclake.plans.sheets.cell_types import CELL_TYPES, LIST_FAMILIES, is_linked, list_items, typed_cells
 from civiclake.plans.sheets.metadata import table_definitions, table_listings, table_name
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class OutputTable:
@@ -41,10 +38,15 @@ class Sheet:
         """The columns of a supported type. Of two with one name, the record id or else the earlier one wins."""
         kept: dict[str, Row] = {}
         for column in self.columns:
-            if column.column_id and column.family in CELL_TYPES and column.column_id.lower() != "id":
-                kept.setdefault(column.column_id.lower(), column)
+            if column.column_id and column.family in CELL_TYPES and column.column_id != "id":
+                kept.setdefault(column.column_id, column)
         return list(kept.values())
 
+    def has_case_twins(self) -> bool:
+        """Whether two columns differ in case alone, like ``Nom`` and ``nom``."""
+        names = ["id", *(column.column_id for column in self.kept_columns())]
+        return len({name.lower() for name in names}) < len(names)
+
     def dropped_columns(self) -> list[Row]:
         kept = set(self.kept_columns())
         return [column for column in self.columns if column not in kept]
@@ -60,16 +62,12 @@ class Sheet:
 
         return OutputTable(self.name, build, "id", references)
 
-    def link_table(self, column_id: str) -> OutputTable:
-        """One row per item of a list column. Its ``source`` is a record's own id and so cannot dangle.
-
-        Of a table without any readable metadata the items are kept as text.
-        """
+    def link_table(self, column_id: str) -> OutputTable | None:
+        """One row per item of a list column; None if there is no such column. Its ``source`` cannot dangle."""
         column = next((column for column in self.columns if column.column_id == column_id), None)
-        if not self.columns:
-            log.warning("table %s has no readable columns, so %s is exploded as text", self.table_id, column_id)
-            column = Row(family="ChoiceList", ref_table=None)
-        if column is None or column.family not in LIST_FAMILIES:
+        if column is None:
+            return None
+        if column.family not in LIST_FAMILIES:
             raise ValueError(f"{self.table_id}.{column_id} is not a list column and cannot be exploded")
         target, item_type = f"target_{column_id}", CELL_TYPES[column.family]
 
@@ -88,14 +86,10 @@ class Sheet:
         return records.where(F.col("table_id") == self.table_id)
 
 
-def listed_tables(spark: SparkSession, source_dir: str, document: str) -> list[str] | None:
-    """The table ids in the document's latest listing, or None if that is unreadable."""
-    listings = collect_metadata(table_listings(spark, source_dir).where(F.col("doc_id") == document), "table listings")
-    if not listings:
-        raise ValueError(f"document {document} has no readable table listing, since none was ever landed")
-    if listings[0].table_ids is None:
-        log.warning("the latest table listing of document %s is unreadable, so its tables stay as they are", document)
-    return listings[0].table_ids
+def listed_tables(spark: SparkSession, source_dir: str, document: str, include_metadata: bool) -> list[str] | None:
+    """The table ids in the document's latest listing, or None if that is missing or unreadable."""
+    listing = table_listings(spark, source_dir, include_metadata).where(F.col("doc_id") == document).first()
+    return listing and listing.table_ids
 
 
 def declared_columns(spark: SparkSession, source_dir: str, document: str) -> dict[str, list[Row] | None]:

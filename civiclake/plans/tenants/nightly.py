@@ -2,10 +2,11 @@
 
 A stage runs once for all tenants. Its work falls into units, a site's report or a questionnaire,
 that fail alone. The outcome of each unit goes to ``run_log``, and a resumed run skips the units that
-are logged as loaded.
+are logged as loaded, unless a newer response has landed for them.
 """
 
 import logging
+from collections import deque
 from collections.abc import Callable
 from datetime import date, timedelta
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from civiclake import defaults
 from civiclake.errors import JOB_FAILURES, first_line
+from civiclake.operators.columns import union_all
 from civiclake.operators.keyed import latest
 from civiclake.operators.quality import require_no_rows
 from civiclake.plans.forms.answers import configured_questionnaires
@@ -24,10 +26,16 @@ from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
 from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source, verify_sources
+from civiclake.sources.per_tenant import with_questionnaire_ids
 
 log = logging.getLogger(__name__)
 
-RUN_LOG_SCHEMA = "client string, unit string, outcome string, reason string, run_date date, stage string"
+RUN_LOG_SCHEMA = """
+    client string, unit string, outcome string, reason string, response_id bigint, run_date date, stage string
+"""
+# Enough to single out dozens of bad units. Beyond that the storage is at fault, and the rest wait for a rerun.
+MAX_FAILED_LOADS = 500
+
 _UNIT = ["client", "unit"]
 
 
@@ -38,15 +46,19 @@ def nightly_tenant_run(
     *,
     run_date: date = defaults.RUN_DATE,
     gate: bool = False,
+    questionnaire_ids: str | None = None,
 ) -> DataFrame:
     """Run the nightly stages in order and count each tenant's loaded, empty and failed units.
 
-    A stage that breaks down as a whole is logged as failed for every tenant, and the next one runs.
-    With ``gate``, the job fails once all stages are through if any unit did.
+    A stage whose source cannot be read is logged as failed for every tenant, and the next one runs.
+    With ``gate``, the job fails once all stages are through if any unit did. The JSON setting
+    ``questionnaire_ids``, like ``{"a_client": [98, 2]}``, takes the place of the registry's lists.
     """
     verify_sources(spark, source_dir, "tenants")
     warehouse = Warehouse(spark, output_dir)
     tenants = read_source(spark, source_dir, "tenants")
+    if questionnaire_ids is not None:
+        tenants = with_questionnaire_ids(tenants, questionnaire_ids)
     run_log = warehouse.table("run_log", RUN_LOG_SCHEMA, ("run_date", "stage"))
     stages: dict[str, Callable[[DataFrame], DataFrame]] = {
         "web_reports": lambda done: _load_web_reports(warehouse, source_dir, tenants, run_date, done),
@@ -55,14 +67,14 @@ def nightly_tenant_run(
 
     for stage, run in stages.items():
         this_stage = run_log.read().where((F.col("run_date") == run_date) & (F.col("stage") == stage))
-        done = this_stage.where("outcome = 'loaded'").select(*_UNIT, "outcome", "reason")
+        done = this_stage.where("outcome = 'loaded'").drop("run_date", "stage")
         try:
             outcomes = run(done)
         except JOB_FAILURES as error:
             log.exception("stage %s failed", stage)
-            outcomes = tenants.select("client", F.lit("*"), F.lit("failed"), F.lit(first_line(error)))
-        stage_log = done.union(outcomes).withColumns({"run_date": F.lit(run_date), "stage": F.lit(stage)})
-        run_log.replace_partitions(stage_log)
+            failure = [F.lit(value) for value in ("*", "failed", first_line(error), None)]
+            outcomes = done.union(tenants.select("client", *failure))
+        run_log.replace_partitions(outcomes.withColumns({"run_date": F.lit(run_date), "stage": F.lit(stage)}))
 
     expected = tenants.select("client", F.explode(F.lit(list(stages))).alias("stage"))
     tonight = run_log.read().where(F.col("run_date") == run_date)
@@ -93,16 +105,39 @@ def _load_web_reports(
     units = checkpoint(
         latest(triaged.drop("body"), SLICE, "response_id")
         .withColumn("unit", F.expr("'site ' || site_id || ', report ' || report"))
-        .join(done, _UNIT, "left_anti")
-    )
-    store = ReportStore(warehouse)
-    run_concurrently(spark, [lambda: store.load(units.where("state = 'data'")), lambda: store.set_aside(triaged)])
-    return units.selectExpr(
-        *_UNIT,
-        "CASE state WHEN 'data' THEN 'loaded' WHEN 'empty' THEN 'empty' ELSE 'failed' END",
-        """CASE state WHEN 'invalid' THEN 'the response is not JSON'
-                      WHEN 'error' THEN concat_ws(': ', 'the service reported an error', message) END""",
+        .join(done.selectExpr(*_UNIT, "response_id", "true AS done"), [*_UNIT, "response_id"], "left")
     )
+    store, pending = ReportStore(warehouse), units.where("state = 'data' AND done IS NULL")
+    failures, _ = run_concurrently(spark, [lambda: _load_apart(store, pending), lambda: store.set_aside(triaged)])
+    reason = """
+        CASE state WHEN 'invalid' THEN 'the response is not JSON'
+                   WHEN 'error' THEN concat_ws(': ', 'the service reported an error', message)
+                   ELSE failure END
+    """
+    outcome = "CASE WHEN reason IS NOT NULL THEN 'failed' WHEN state = 'data' THEN 'loaded' ELSE 'empty' END AS outcome"
+    judged = units.join(failures, _UNIT, "left").withColumn("reason", F.expr(reason))
+    return judged.selectExpr(*_UNIT, outcome, "reason", "response_id")
+
+
+def _load_apart(store: ReportStore, units: DataFrame) -> DataFrame:
+    """Load all units together, halving any group that fails, and return the ``failure`` of each that fails alone."""
+    failures = [units.selectExpr(*_UNIT, "string(null) AS failure").limit(0)]
+    groups, failed_loads = deque([units]), 0
+    while groups:
+        group = groups.popleft()
+        try:
+            store.load(group)
+        except JOB_FAILURES as error:
+            log.warning("a load of web reports failed: %s", first_line(error))
+            failed_loads += 1
+            lot = F.xxhash64(*_UNIT)
+            lowest, highest = group.select(F.min(lot), F.max(lot)).first()
+            if lowest == highest or failed_loads > MAX_FAILED_LOADS:
+                failures.append(group.select(*_UNIT, F.lit(first_line(error)).alias("failure")))
+            else:
+                lower = lot <= (lowest + highest) // 2
+                groups += [group.where(lower), group.where(~lower)]
+    return union_all(failures)
 
 
 def _load_questionnaires(warehouse: Warehouse, source_dir: str, tenants: DataFrame, done: DataFrame) -> DataFrame:
@@ -111,4 +146,5 @@ def _load_questionnaires(warehouse: Warehouse, source_dir: str, tenants: DataFra
     pending = configured_questionnaires(tenants).withColumn("unit", unit).join(done, _UNIT, "left_anti")
     answers = read_source(warehouse.spark, source_dir, "form_answers")
     outcomes = outcomes_of(warehouse.spark, publish_filter_tables(warehouse, answers, pending.drop("unit")))
-    return outcomes.select("client", unit, F.expr("if(reason IS NULL, 'loaded', 'failed')"), "reason")
+    outcome = F.expr("if(reason IS NULL, 'loaded', 'failed')")
+    return done.union(outcomes.select("client", unit, outcome, "reason", F.lit(None)))

@@ -1,13 +1,16 @@
 """The stored call log: one partition per prepared month, and a default one for all other calls."""
 
+import math
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake import files
 from civiclake.functions.dates import month_start
+from civiclake.session import run_concurrently
 from civiclake.sinks.tables import Table, Warehouse
 from civiclake.sources.landing import stream_source
 from civiclake.sources.schemas import SCHEMAS
@@ -16,8 +19,11 @@ from civiclake.streaming.runner import run_stream
 DEFAULT_PARTITION = "model_calls_default"
 MONTHS_AHEAD = 3
 MONTHS_KEPT = 6
+FILE_BYTES = 128 << 20
 
 _NAME_FORMAT = "model_calls_%04d_%02d"
+# About what a Parquet file of calls takes without any.
+_FOOTER_BYTES = 3000
 
 
 def partition_name(month: date) -> str:
@@ -34,7 +40,8 @@ class CallLog:
 
     A partition exists when its folder does, with or without rows. Each ingested batch has its own
     folders, so a batch that is replayed after a stop overwrites itself. Files are sorted by host and
-    time, which lets a search for one host skip most of them.
+    time, which lets a search for one host skip most of them. A compacted partition holds all
+    batches up to ``n`` in the folder ``batch=<-n-1>``.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -48,6 +55,7 @@ class CallLog:
 
     def partitions(self) -> list[str]:
         """The names of the partitions, once any move that a stop interrupted is complete."""
+        self._table.recover()
         self._finish_move()
         return list(self._table.partitions())
 
@@ -70,7 +78,10 @@ class CallLog:
         """Append the landed files that are not in the log yet, exactly once."""
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            routed = batch.withColumns({"partition_name": _route(self.partitions()), "batch": F.lit(batch_id)})
+            routed = batch.withColumns({"partition_name": route(self.partitions()), "batch": F.lit(batch_id)})
+            # A batch that is replayed after a stop may have been compacted meanwhile.
+            holding = [name for name, batches in self._batches().items() if min(batches, default=0) <= ~batch_id]
+            routed = routed.where(~F.col("partition_name").isin(holding))
             # Calls land in rough order of time, so a task meets few months and needs no shuffle.
             self._table.replace_partitions(routed, rebalance=False)
 
@@ -87,7 +98,7 @@ class CallLog:
         if not missing:
             return
         waiting = self._table.read_folders([self._table.partitions()[DEFAULT_PARTITION]])
-        rerouted = waiting.withColumn("partition_name", _route(missing))
+        rerouted = waiting.withColumn("partition_name", route(missing))
         if rerouted.where(F.col("partition_name") != DEFAULT_PARTITION).isEmpty():
             self._make_partitions(self._table, missing)
             return
@@ -107,6 +118,37 @@ class CallLog:
             self._warehouse.archive(folders[name])
         return expired
 
+    def compact(self, file_bytes: int = FILE_BYTES) -> list[str]:
+        """Merge the files of each partition that has gained calls since its compaction, and return their names.
+
+        The new files take about ``file_bytes`` each and hold ranges of hosts, sorted by host and time.
+        """
+        if file_bytes <= 0:
+            raise ValueError("file_bytes must be positive")
+        order = F.asc_nulls_last("host"), F.asc_nulls_last("ts")
+        sizes, folders = self.file_sizes(), self._table.partitions()
+
+        def merge(name: str, batches: list[int]) -> None:
+            newest = max(max(batch, ~batch) for batch in batches)
+            count = math.ceil(sum(max(size - _FOOTER_BYTES, 1) for size in sizes[name]) / file_bytes)
+            calls = self._table.read_folders([folders[name]]).drop(*self._table.partition_by)
+            merged = calls.repartitionByRange(count, *order, "call_id").sortWithinPartitions(*order)
+            with self._table.swapping() as draft:
+                Table(self._spark, f"{draft.path}/partition_name={name}/batch={~newest}").write(merged)
+
+        changed = {name: batches for name, batches in self._batches().items() if max(batches, default=-1) >= 0}
+        run_concurrently(self._spark, [partial(merge, *partition) for partition in changed.items()])
+        return list(changed)
+
+    def file_sizes(self) -> dict[str, list[int]]:
+        """The bytes of each data file, per partition."""
+        self.partitions()
+        return {name: files.data_file_sizes(self._spark, folder) for name, folder in self._table.partitions().items()}
+
+    def _batches(self) -> dict[str, list[int]]:
+        folders = self._table.partitions().items()
+        return {name: list(map(int, Table(self._spark, folder).partitions())) for name, folder in folders}
+
     def _finish_move(self) -> None:
         """A log without default partition is amid a move; the new default partition comes in last."""
         if DEFAULT_PARTITION in self._table.partitions():
@@ -124,7 +166,7 @@ class CallLog:
             files.make_folder(self._spark, f"{table.path}/partition_name={name}")
 
 
-def _route(partitions: list[str]) -> Column:
+def route(partitions: list[str]) -> Column:
     """A call's month partition if that is among ``partitions``, else the default one."""
     months = [(name, _month(name)) for name in partitions]
     cases = "".join(f"WHEN date '{month}' THEN '{name}' " for name, month in months if month)

@@ -9,6 +9,7 @@ from civiclake import defaults
 from civiclake.functions import variants
 from civiclake.functions.dates import day_of, within_days
 from civiclake.operators.percentiles import mark_percentile
+from civiclake.operators.skew import find_hot_keys
 from civiclake.sinks.tables import KeyedTable, Partitioning, Warehouse
 from civiclake.sources.landing import read_source, verify_sources
 
@@ -21,6 +22,7 @@ _SUM_SCHEMA = "calls bigint, sum_input_tokens bigint, sum_output_tokens bigint,
 _VERDICT_SCHEMA = "spam_calls bigint, not_spam_calls bigint"
 HISTOGRAM_SCHEMA = f"{_KEY_SCHEMA}, latency_ms int, {_SUM_SCHEMA}, {_VERDICT_SCHEMA}"
 USAGE_SCHEMA = f"{_KEY_SCHEMA}, {_SUM_SCHEMA}, p95_latency_ms int, {_VERDICT_SCHEMA}"
+_SUMS = ("calls", "sum_input_tokens", "sum_output_tokens", "sum_cost", "spam_calls", "not_spam_calls")
 
 
 def verdict() -> Column:
@@ -28,27 +30,43 @@ def verdict() -> Column:
     return F.upper(variants.member_text("metadata", "output"))
 
 
-def usage_histogram(calls: DataFrame) -> DataFrame:
-    """The usage sums per key and latency.
-
-    Histograms of different calls can simply be stacked, and a busy host is spread over its latencies.
-    """
+def call_figures(calls: DataFrame) -> DataFrame:
+    """Each dated call as a row of a histogram over key and latency."""
     return (
         calls.where("ts IS NOT NULL")
         .fillna(KEY_DEFAULTS)
         .withColumns({"day": day_of("ts"), "verdict": verdict()})
-        .groupBy(*USAGE_KEYS, "latency_ms")
-        .agg(
-            F.expr("count(*) AS calls"),
-            F.expr("sum(input_tokens) AS sum_input_tokens"),
-            F.expr("sum(output_tokens) AS sum_output_tokens"),
-            F.expr("sum(cost) AS sum_cost"),
-            F.expr("count_if(verdict = 'SPAM') AS spam_calls"),
-            F.expr("count_if(verdict = 'NOT_SPAM') AS not_spam_calls"),
+        .selectExpr(
+            *USAGE_KEYS,
+            "latency_ms",
+            "1L AS calls",
+            "bigint(input_tokens) AS sum_input_tokens",
+            "bigint(output_tokens) AS sum_output_tokens",
+            "cost AS sum_cost",
+            "bigint(verdict <=> 'SPAM') AS spam_calls",
+            "bigint(verdict <=> 'NOT_SPAM') AS not_spam_calls",
         )
     )
 
 
+def merge_histogram(histogram: DataFrame) -> DataFrame:
+    """One row per key and latency."""
+    keys = [*USAGE_KEYS, "latency_ms"]
+    return histogram.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in _SUMS])
+
+
+def usage_histogram(calls: DataFrame) -> DataFrame:
+    """A histogram of calls in which only the busiest groups are merged, each spread over its latencies.
+
+    In an ordinary group nearly every latency is unique, so merging it first would only cost a shuffle.
+    """
+    figures = call_figures(calls)
+    if hot_keys := find_hot_keys(figures, USAGE_KEYS):
+        is_hot = F.expr(f"xxhash64({', '.join(USAGE_KEYS)}) IN ({', '.join(f'{key}L' for key in hot_keys)})")
+        return figures.where(~is_hot).unionByName(merge_histogram(figures.where(is_hot)))
+    return figures
+
+
 def usage_from_histogram(histogram: DataFrame) -> DataFrame:
     """The rows of the usage table, with the exact 95th percentile of the latency."""
     return (
@@ -67,8 +85,8 @@ def usage_from_histogram(histogram: DataFrame) -> DataFrame:
 
 
 def usage_table(warehouse: Warehouse) -> KeyedTable:
-    """``daily_usage``, in weekly partitions: few enough for years of backfill, small enough to rewrite daily."""
-    return warehouse.keyed_table("daily_usage", USAGE_SCHEMA, USAGE_KEYS, Partitioning.by_week("day"))
+    """``daily_usage``, partitioned by day, so that a run rewrites only the days that it computes."""
+    return warehouse.keyed_table("daily_usage", USAGE_SCHEMA, USAGE_KEYS, Partitioning.by_day("day"))
 
 
 def upsert_usage(warehouse: Warehouse, calls: DataFrame, first_day: date, last_day: date) -> DataFrame:

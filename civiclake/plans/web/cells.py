@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civiclake.functions import variants
+
 # Members that hold further rows or breakdowns rather than a value of the entry.
 STRUCTURAL_MEMBERS = ("subtable", "goals")
 
@@ -18,6 +20,8 @@ SOURCE_AND_MEDIUM = "MarketingCampaignsReporting_CampaignSourceMedium"
 
 # The kinds of value seen in a column are bits, so that `bit_or` accumulates them in any order.
 INTEGER, FLOAT, BOOLEAN, TEXT = 1, 2, 4, 8
+# Set beside INTEGER for a value beyond 64 bits.
+LONG = 16
 # The mixes of kinds that fit a narrower type than text.
 NARROW_TYPES = {INTEGER: "INTEGER", FLOAT: "FLOAT", INTEGER | FLOAT: "FLOAT", BOOLEAN: "BOOLEAN"}
 SPARK_TYPES = {"INTEGER": "bigint", "FLOAT": "double", "BOOLEAN": "boolean", "TEXT": "string"}
@@ -25,14 +29,21 @@ SPARK_TYPES = {"INTEGER": "bigint", "FLOAT": "double", "BOOLEAN": "boolean", "TE
 
 def value_kind(value: Column) -> Column:
     """The kind bit of a variant."""
-    kinds = F.expr(f"map('BIGINT', {INTEGER}, 'DECIMAL', {FLOAT}, 'DOUBLE', {FLOAT}, 'BOOLEAN', {BOOLEAN}, 'VOID', 0)")
-    return F.coalesce(kinds[F.substring_index(F.schema_of_variant(value), "(", 1)], F.lit(TEXT))
+    narrow = {"BIGINT": INTEGER, "DECIMAL": FLOAT, "DOUBLE": FLOAT, "BOOLEAN": BOOLEAN, "VOID": 0}
+    kinds = F.map_from_arrays(F.lit(list(narrow)), F.lit(list(narrow.values())))
+    kind = F.coalesce(kinds[F.substring_index(F.schema_of_variant(value), "(", 1)], F.lit(TEXT))
+    return kind + F.when((kind == FLOAT) & variants.is_long_integer(value), INTEGER + LONG - FLOAT).otherwise(0)
+
+
+def stored_type(kinds: int) -> str:
+    """The Spark type of a column with these kinds of value."""
+    return "decimal(38,0)" if kinds == INTEGER | LONG else SPARK_TYPES[NARROW_TYPES.get(kinds & ~LONG, "TEXT")]
 
 
 def column_type(kinds: Column) -> Column:
     """The narrowest type that holds every kind of value seen in a column."""
     types = F.map_from_arrays(F.lit(list(NARROW_TYPES)), F.lit(list(NARROW_TYPES.values())))
-    return F.coalesce(types[kinds], F.lit("TEXT"))
+    return F.coalesce(types[kinds.bitwiseAND(~LONG)], F.lit("TEXT"))
 
 
 def split_source_and_medium(combined: Column) -> dict[str, Column]:

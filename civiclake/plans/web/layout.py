@@ -71,7 +71,7 @@ def report_columns(kinds: Mapping[MemberPath, int]) -> tuple[ReportColumn, ...]:
 
     def column(name: str, paths: list[MemberPath]) -> ReportColumn:
         seen = reduce(or_, [kinds[path] for path in paths], cells.TEXT if name in split else 0)
-        return ReportColumn(name, cells.SPARK_TYPES[cells.NARROW_TYPES.get(seen, "TEXT")], tuple(paths), name in split)
+        return ReportColumn(name, cells.stored_type(seen), tuple(paths), name in split)
 
     return tuple(column(name, paths) for name, paths in sorted(paths_of.items()))
 

@@ -17,6 +17,7 @@ from civiclake.plans.web.responses import (
     flatten_entries,
     judge_responses,
     read_responses,
+    with_docs,
 )
 from civiclake.sources.landing import read_source
 
@@ -48,7 +49,7 @@ def report_object_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
 def campaign_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """The top-level entries of campaign reports with readable columns, source and medium apart."""
     texts = "".join(f"{member}: string, " for member in (*cells.CAMPAIGN_COLUMNS, cells.SOURCE_AND_MEDIUM))
-    entries = variants.parse("body", f"array<struct<{texts}nb_visits: variant>>")
+    entries = variants.as_shape(F.col("doc"), f"array<struct<{texts}nb_visits: variant>>")
     combined = F.col(f"entry.{cells.SOURCE_AND_MEDIUM}")
     columns: dict[str, Column] = {
         column: F.col(f"entry.{member}") for member, column in cells.CAMPAIGN_COLUMNS.items()
@@ -56,7 +57,7 @@ def campaign_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     for column, piece in cells.split_source_and_medium(combined).items():
         columns[column] = F.nvl2(combined, piece, columns[column])
     return (
-        read_source(spark, source_dir, "web_reports")
+        with_docs(read_source(spark, source_dir, "web_reports"))
         .where(F.col("report").startswith("campaign_"))
         .select("response_id", F.posexplode(entries).alias("index", "entry"))
         .select(

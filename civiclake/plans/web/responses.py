@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions import variants
+from civiclake.functions import deep_json, variants
 from civiclake.operators.keyed import latest
 from civiclake.operators.skew import spread
 from civiclake.operators.trees import descend, nesting_depth
@@ -42,6 +42,13 @@ SLICE = ("client", "site_id", "report", "date")
 
 FAILED_STATES = ("error", "invalid")
 
+_PARSED = ("doc", "branches", "is_object", "nesting")
+
+
+def with_docs(web_reports: DataFrame) -> DataFrame:
+    """Parse each body into ``doc``, with the subtables of a very deep tree apart in ``branches``."""
+    return web_reports.select("*", deep_json.parse_tree("body", "subtable"))
+
 
 def judge_responses(web_reports: DataFrame) -> DataFrame:
     """Parse each body into ``doc`` and give it a ``state``.
@@ -51,7 +58,7 @@ def judge_responses(web_reports: DataFrame) -> DataFrame:
     the depth of the body's tree.
     """
     responses = spread(web_reports, "response_id").withColumnRenamed("report_day", "date")
-    parsed = responses.withColumn("doc", variants.parse_once("body"))
+    parsed = with_docs(responses)
     head = variants.as_shape(F.col("doc"), "struct<result: string, message: string>")
     state = """
         CASE
@@ -76,7 +83,7 @@ def read_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_responses(responses: DataFrame) -> DataFrame:
     """Per slice the last response that holds data, so that a failed refetch never hides a good one."""
-    usable = responses.where("state = 'data'").select(*SLICE, "response_id", "doc", "is_object", "nesting")
+    usable = responses.where("state = 'data'").select(*SLICE, "response_id", *_PARSED)
     return latest(usable, SLICE, "response_id")
 
 
@@ -115,8 +122,8 @@ def flatten_entries(responses: DataFrame, members: tuple[str, ...] | None = ())
             path = F.concat(parent["path"], F.array(index + 1))
             return F.struct(path, variants.as_text(parent["entry"]["label"]), parent["root_label"], entry)
 
-        subtable = variants.as_shape(parent["entry"]["subtable"], f"array<{entry_type}>")
-        return F.transform(subtable, child).cast(level_type)
+        subtable = deep_json.resolve(parent["entry"]["subtable"], F.col("branches"))
+        return F.transform(variants.as_shape(subtable, f"array<{entry_type}>"), child).cast(level_type)
 
     doc = F.col("doc")
     top_level = F.when(F.col("is_object"), F.array(variants.as_shape(doc, entry_type))).otherwise(
@@ -126,7 +133,7 @@ def flatten_entries(responses: DataFrame, members: tuple[str, ...] | None = ())
     nodes = descend(roots, children, F.expr("if(is_object, 0, nesting - 1)"))
     return (
         responses.select("*", F.inline(nodes))
-        .drop("doc", "is_object", "nesting")
+        .drop(*_PARSED)
         .withColumns(
             {
                 "path": F.array_join(F.col("path").cast("array<string>"), "."),

@@ -1,7 +1,7 @@
 """The stored web reports.
 
 ``report_rows`` holds the entries of all reports under one fixed schema, with the members in a map.
-Slices are replaced there, for all reports in one pass. The typed table of each report,
+Slices are replaced there, in one pass over the touched days of reports. The typed table of each report,
 ``reports/report=<name>/date=<day>``, is a projection of it and can always be rebuilt from it.
 ``report_members`` lists the members that each report has had, and with which kinds of value.
 """
@@ -13,8 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.errors import TooManyRowsError
 from civiclake.functions.text import quoted
-from civiclake.operators.bounded import collect_metadata, empty_frame, literal_frame
+from civiclake.operators.bounded import collect_metadata, empty_frame, fetch_schemas, literal_frame
+from civiclake.operators.columns import union_all
 from civiclake.operators.skew import task_count
 from civiclake.operators.trees import explode_leaves
 from civiclake.plans.web import cells
@@ -34,6 +36,11 @@ _REJECTED_SCHEMA = """
     message string, body string
 """
 
+# Reports whose names differ only in unusual characters share a partition, which does no harm.
+_BY_REPORT_DAY = Partitioning(
+    "report_day", "string", "date || '_' || left(regexp_replace(coalesce(report, ''), '[^a-z0-9_]', ''), 64)"
+)
+
 # Per report, the kinds of value seen for each member.
 MemberKinds = dict[str, dict[MemberPath, int]]
 
@@ -42,9 +49,9 @@ class ReportStore:
     """Loads responses into the report tables of a warehouse and reads them back."""
 
     def __init__(self, warehouse: Warehouse):
-        by_day = Partitioning.by_day("date")
+        by_day, keys = Partitioning.by_day("date"), ("client", "site_id", "report", "date")
         self._spark = warehouse.spark
-        self._rows = warehouse.keyed_table("report_rows", _ROWS_SCHEMA, ("report", "client", "site_id", "date"), by_day)
+        self._rows = warehouse.keyed_table("report_rows", _ROWS_SCHEMA, keys, _BY_REPORT_DAY)
         self._members = warehouse.table("report_members", _MEMBERS_SCHEMA)
         self._tables = warehouse.table("reports", _COMMON_SCHEMA, ("report", "date"))
         self._rejected = warehouse.keyed_table("rejected_responses", _REJECTED_SCHEMA, ["response_id"], by_day)
@@ -54,19 +61,39 @@ class ReportStore:
 
         New members become columns, which older days read as null. When a column needs a wider type,
         all days of that report are projected again. The members are recorded last, so loading again
-        after a stop completes the work.
+        after a stop completes the work. A report that would get more columns than a table can have is left
+        as it is, and raises ``TooManyRowsError`` once all others are loaded.
         """
+        before, after, too_wide = self._member_kinds(responses)
+        if too_wide:
+            responses = responses.where(~F.col("report").isin(too_wide))
+        if after:
+            self._write(responses, before, after)
+        if too_wide:
+            raise TooManyRowsError(f"more members than a table can have columns in report {', '.join(too_wide)}")
+
+    def _member_kinds(self, responses: DataFrame) -> tuple[MemberKinds, MemberKinds, list[str]]:
+        """The members of the responses' reports without and with them, and the reports that have too many."""
+        stored = self._members.read().join(responses.select("report").distinct(), "report", "left_semi")
+        members = union_all([stored.withColumn("stored", F.col("kinds")), _members_of(_report_rows(responses))])
+        merged = members.groupBy("report", "path").agg(F.bit_or("stored"), F.bit_or("kinds"))
+        before, after, too_wide = {}, {}, []
+        for (report,), rows in fetch_schemas(merged, ["report"]):
+            if rows is None:
+                too_wide.append(report)
+            else:
+                before[report] = {tuple(path): kinds for path, kinds, _ in rows if kinds is not None}
+                after[report] = {tuple(path): kinds for path, _, kinds in rows}
+        return before, after, too_wide
+
+    def _write(self, responses: DataFrame, before: MemberKinds, after: MemberKinds) -> None:
         # Responses are smaller than their rows, so they are the ones to be shuffled. Ranges keep a day and
         # report together, and the id lets a large one span several tasks.
         clustered = responses.repartitionByRange(task_count(responses), "date", "report", "response_id")
-        days = self._rows.upsert(_report_rows(clustered), changed_keys=responses, clustered=True)
-        if not days:
-            return
-        stale = self._rows.read(lambda day: day in days)
-        before = _member_kinds(self._members.read())
-        after = _member_kinds(self._members.read().unionByName(_members_of(stale)))
-        if retyped := [report for report in before if _changes_type(before[report], after[report])]:
-            other_days = self._rows.read(lambda day: day not in days)
+        touched = self._rows.upsert(_report_rows(clustered), changed_keys=responses, clustered=True)
+        stale = self._rows.read(touched.__contains__)
+        if retyped := [report for report in after if _changes_type(before[report], after[report])]:
+            other_days = self._rows.read(lambda report_day: report_day not in touched)
             stale = stale.unionByName(other_days.where(F.col("report").isin(retyped)))
 
         # Reports with the same columns share one write.
@@ -78,7 +105,7 @@ class ReportStore:
         news = [
             (report, list(path), kinds)
             for report, members in after.items()
-            for path, kinds in members.items() - before.get(report, {}).items()
+            for path, kinds in members.items() - before[report].items()
         ]
         if news:
             self._members.write(literal_frame(self._spark, news, _MEMBERS_SCHEMA).coalesce(1), "append")
@@ -101,7 +128,8 @@ class ReportStore:
 
     def read(self, report: str) -> DataFrame:
         """One report's table with all the columns it has gained so far."""
-        kinds = _member_kinds(self._members.read().where(F.col("report") == report)).get(report, {})
+        members = self._members.read().where(F.col("report") == report).groupBy("path").agg(F.bit_or("kinds"))
+        kinds = {tuple(path): seen for path, seen in collect_metadata(members, "members of one report")}
         own = [f"{quoted(column.name)} {column.data_type}" for column in report_columns(kinds)]
         schema = ", ".join([_COMMON_SCHEMA, *own])
         folder = self._tables.partitions().get(report)
@@ -125,16 +153,16 @@ class ReportStore:
         self._rows.recover()
         if self._rows.is_new():
             return responses
-        days = {row.date for row in collect_metadata(responses.select("date").distinct(), "report days")}
-        stored = self._rows.read(lambda day: day in days)
-        stored_ids = stored.groupBy(*SLICE).agg(F.expr("max(response_id) AS stored_id"))
+        stored_ids = self._rows.read_partitions_of(responses).groupBy(*SLICE).agg(
+            F.expr("max(response_id) AS stored_id")
+        )
         joined = responses.join(stored_ids, list(SLICE), "left")
         return checkpoint(joined.where("stored_id IS NULL OR response_id >= stored_id").drop("stored_id"))
 
     def _project(self, rows: DataFrame, columns: tuple[ReportColumn, ...], reports: list[str]) -> None:
         typed = [column.read(F.col("members")) for column in columns]
         table = rows.where(F.col("report").isin(reports)).select(*COMMON_COLUMNS, *typed)
-        # The rows are stored by day and sorted by report, so they need no shuffle.
+        # The rows are stored by day and report, so they need no shuffle.
         self._tables.replace_partitions(table, rebalance=False)
 
 
@@ -156,14 +184,6 @@ def _members_of(rows: DataFrame) -> DataFrame:
     )
 
 
-def _member_kinds(members: DataFrame) -> MemberKinds:
-    merged = members.groupBy("report", "path").agg(F.bit_or("kinds"))
-    found: MemberKinds = {}
-    for report, path, kinds in collect_metadata(merged, "report members"):
-        found.setdefault(report, {})[tuple(path)] = kinds
-    return found
-
-
 def _changes_type(before: dict[MemberPath, int], after: dict[MemberPath, int]) -> bool:
     types = {column.name: column.data_type for column in report_columns(after)}
     return any(types[column.name] != column.data_type for column in report_columns(before))

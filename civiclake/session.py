@@ -47,6 +47,15 @@ def complete_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of the given one, in which column names that differ in case are different."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, "spark.sql.caseSensitive": "true"}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that small ones leave no executor idle.
 

@@ -1,6 +1,8 @@
 """Copying a table into a relational database, for dashboard tools that cannot read Parquet."""
 
+import json
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,11 @@ ROWS_PER_INSERT = 10_000
 _NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
 
 
+def read_properties(path: str | None) -> dict[str, str]:
+    """Connection properties from a JSON file, which keeps passwords out of command lines and run records."""
+    return {} if path is None else json.loads(Path(path).read_text())
+
+
 def with_flat_columns(rows: DataFrame) -> DataFrame:
     """Turn lists, maps and structs into JSON text, which every database can hold."""
     nested = [field.name for field in rows.schema if isinstance(field.dataType, _NESTED_TYPES)]

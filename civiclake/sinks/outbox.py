@@ -1,33 +1,84 @@
-"""The boundary to outside services: jobs queue JSON in tables, from which ``streaming.delivery`` sends it."""
+"""The boundary to outside services: jobs queue JSON in tables, from which it is sent later."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.errors import DeliveryError
 from civiclake.functions.variants import json_object
+from civiclake.operators.numbering import with_total_before
+from civiclake.scratch import checkpoint
 from civiclake.sinks.tables import Warehouse
 
 BATCH_SIZE = 200
 BATCHES_PER_SHARD = 50
 
+# Gets a message as a dict of ``message_id``, ``subject``, ``payload`` and ``position``, and raises to refuse it.
+Sender = Callable[[dict], None]
+
+_SUBJECT_ORDER = "transform(subject, part -> struct(part IS NULL, part))"
+
 
 class Outbox:
     """Messages of one topic. Each has an id, and an id is queued once, however often a job reruns."""
 
     def __init__(self, warehouse: Warehouse, topic: str):
-        self.table = warehouse.section("outbox").table(topic, "message_id string, payload string")
+        self.table = warehouse.section("outbox").table(
+            topic, "message_id string, subject array<string>, payload string"
+        )
+        self._topic = topic
+        self._delivered = warehouse.section("delivered").table(topic, "message_id string")
 
-    def post(self, rows: DataFrame, identity: Sequence[str], payload: Column) -> None:
-        """Queue one message per distinct ``identity`` that was not queued before."""
+    def post(self, rows: DataFrame, subject: Sequence[str], payload: Column, occasion: Sequence[str] = ()) -> None:
+        """Queue one message per distinct ``subject`` and ``occasion`` that was not queued before, in subject order."""
         messages = rows.select(
-            F.sha2(json_object(*identity), 256).alias("message_id"), payload.alias("payload")
+            F.sha2(json_object(*subject, *occasion), 256).alias("message_id"),
+            F.array(*[F.col(name).cast("string") for name in subject]).alias("subject"),
+            payload.alias("payload"),
         ).dropDuplicates(["message_id"])
-        self.table.write(messages.join(self.read(), "message_id", "left_anti"), "append")
+        new = messages.join(self.read(), "message_id", "left_anti")
+        self.table.write(new.sortWithinPartitions(F.expr(_SUBJECT_ORDER)), "append")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def pending(self) -> DataFrame:
+        """The undelivered messages, each with its ``position`` among all by subject, from 1 and nulls last."""
+        ordered = self.read().withColumn("order", F.expr(_SUBJECT_ORDER))
+        numbered = with_total_before(ordered, "position", F.lit(1), ["order", "message_id"]).drop("order")
+        waiting = numbered.join(self._delivered.read(), "message_id", "left_anti")
+        return waiting.withColumn("position", F.col("position") + 1)
+
+    def drain(self, send: Sender) -> int:
+        """Hand every pending message to ``send`` on the executors, and return how many it accepted.
+
+        Accepted messages are recorded and never sent again. Refused ones stay pending, hold back no other, and
+        raise ``DeliveryError`` at the end. A stop or a lost executor can repeat messages that were accepted but
+        not yet recorded; a receiver recognises those by their id.
+        """
+
+        def attempt(message: dict) -> str | None:
+            try:
+                send(message)
+            except Exception as refusal:
+                return repr(refusal)
+            return None
+
+        def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                refusals = pa.array(map(attempt, batch.to_pylist()), pa.string())
+                yield pa.record_batch({"message_id": batch["message_id"], "refusal": refusals})
+
+        in_order = self.pending().sortWithinPartitions("position")
+        outcomes = checkpoint(in_order.mapInArrow(hand_over, "message_id string, refusal string"))
+        self._delivered.write(outcomes.where("refusal IS NULL").drop("refusal"), "append")
+        tried, refused, example = outcomes.select(F.count("*"), F.count("refusal"), F.min("refusal")).first()
+        if refused:
+            raise DeliveryError(f"{refused} of {tried} messages of outbox {self._topic} were refused: {example}")
+        return tried
+
 
 def in_batches(rows: DataFrame, keys: Sequence[str], size: int = BATCH_SIZE) -> DataFrame:
     """Pack checkpointed rows with unique keys into JSON arrays of at most ``size``: ``records`` and ``payload``.

@@ -6,7 +6,8 @@ Each table has one writing job at a time.
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from urllib.parse import quote, unquote
@@ -26,7 +27,7 @@ log = logging.getLogger(__name__)
 
 SAVE_MODES = {"fail": "errorifexists", "append": "append", "replace": "overwrite"}
 
-PartitionValue = date | int
+PartitionValue = date | int | str
 
 
 def save_mode(mode: str) -> str:
@@ -85,6 +86,33 @@ class Table:
         names = files.list_names(self.spark, self.path)
         return {unquote(name.partition("=")[2]): f"{self.path}/{name}" for name in names}
 
+    @contextmanager
+    def swapping(self) -> Iterator["Table"]:
+        """Yield an empty draft of the table. When the block ends, its partitions replace their namesakes.
+
+        They are written once and published by renaming, and those they replace go to ``_archive``. Spark's own
+        overwrite deletes first, so a kill at that moment would lose rows that no rerun brings back.
+        """
+        with scratch_folder(self.spark, f"{self.path}/_pending", keep_on_failure=True) as folder:
+            yield replace(self, path=folder)
+            files.make_folder(self.spark, f"{folder}/_complete")
+            self._publish(folder)
+
+    def recover(self) -> None:
+        """Finish the swap of a stopped run. A writer that reads the table has to call this first."""
+        for name in files.list_names(self.spark, f"{self.path}/_pending"):
+            folder = f"{self.path}/_pending/{name}"
+            if files.exists(self.spark, f"{folder}/_complete"):
+                self._publish(folder)
+            files.move(self.spark, folder, f"{self.path}/_archive/{name}")
+
+    def _publish(self, draft: str) -> None:
+        stored, archive = set(files.list_names(self.spark, self.path)), f"{self.path}/_archive/{uuid.uuid4().hex}"
+        for name in files.list_names(self.spark, draft):
+            if name in stored:
+                files.move(self.spark, f"{self.path}/{name}", f"{archive}/{name}")
+            files.move(self.spark, f"{draft}/{name}", f"{self.path}/{name}")
+
     def _save(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
@@ -95,23 +123,19 @@ class Table:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The partition column of a keyed table, a never-null date or integer derived from the key."""
+    """The partition column of a keyed table, a never-null date, integer or plain word derived from the key."""
 
     name: str
     data_type: str
     expression: str
 
     def parse(self, folder_value: str) -> PartitionValue:
-        return date.fromisoformat(folder_value) if self.data_type == "date" else int(folder_value)
+        return {"date": date.fromisoformat, "string": str}.get(self.data_type, int)(folder_value)
 
     @classmethod
     def by_day(cls, column: str) -> "Partitioning":
         return cls("partition_day", "date", f"date({column})")
 
-    @classmethod
-    def by_week(cls, column: str) -> "Partitioning":
-        return cls("partition_week", "date", f"trunc(date({column}), 'week')")
-
     @classmethod
     def by_month(cls, column: str) -> "Partitioning":
         return cls("partition_month", "date", f"trunc(date({column}), 'month')")
@@ -122,12 +146,7 @@ class Partitioning:
 
 
 class KeyedTable:
-    """A table that is updated by key, rewriting only the partitions that the incoming keys fall into.
-
-    Spark replaces a partition by deleting it and renaming the new one into its place. A process killed
-    in between would lose rows that no rerun brings back, so merged partitions are first written to
-    ``_pending``, and ``recover`` applies what a stopped run left there.
-    """
+    """A table that is updated by key, rewriting only the partitions that the incoming keys fall into."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning):
         self.keys = tuple(keys)
@@ -135,7 +154,6 @@ class KeyedTable:
         self._partitioning = partitioning
         stored_schema = f"{schema}, {partitioning.name} {partitioning.data_type}"
         self._table = Table(spark, path, stored_schema, [partitioning.name], sort_by=self.keys[:1])
-        self._pending = f"{path}/_pending"
 
     def is_new(self) -> bool:
         """Whether no row was stored yet."""
@@ -149,6 +167,10 @@ class KeyedTable:
         rows = self._table.read() if wanted is None else self._read_partitions(wanted)
         return rows.drop(self._partitioning.name)
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into."""
+        return self.read(self._partitions_of(rows).__contains__)
+
     def upsert(
         self, rows: DataFrame, changed_keys: DataFrame | None = None, clustered: bool = False
     ) -> set[PartitionValue]:
@@ -173,6 +195,15 @@ class KeyedTable:
             self._table.replace_partitions(rows, rebalance=not clustered)
         return touched
 
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the partitions of checkpointed ``rows`` by what ``combine`` makes of them, and return that."""
+        self.recover()
+        touched = self._partitions_of(rows)
+        if touched:
+            merged = combine(self.read(touched.__contains__))
+            self._rewrite(merged.withColumn(self._partitioning.name, F.expr(self._partitioning.expression)), touched)
+        return self.read(touched.__contains__)
+
     def remove(self, keys: DataFrame) -> None:
         """Rewrite the partitions of the given keys without their rows."""
         self.recover()
@@ -183,30 +214,14 @@ class KeyedTable:
 
     def recover(self) -> None:
         """Finish the rewrite of a stopped run. A writer that reads the table first has to call this before."""
-        for name in files.list_names(self._spark, self._pending):
-            folder = f"{self._pending}/{name}"
-            if files.exists(self._spark, f"{folder}/_complete"):
-                self._apply(replace(self._table, path=folder))
-            files.move(self._spark, folder, f"{self._table.path}/_archive/{name}")
+        self._table.recover()
 
     def _rewrite(self, rows: DataFrame, touched: set[PartitionValue], rebalance: bool = True) -> None:
-        with scratch_folder(self._spark, self._pending, keep_on_failure=True) as folder:
-            pending = replace(self._table, path=folder)
-            pending.replace_partitions(rows, rebalance)
-            for name in [*(f"{self._partitioning.name}={value}" for value in touched), "_complete"]:
-                files.make_folder(self._spark, f"{folder}/{name}")
-            self._apply(pending)
-            # Clearing the folder can be interrupted too, and half of it must never be applied.
-            files.move(self._spark, f"{folder}/_complete", f"{folder}/_applied")
-
-    def _apply(self, pending: Table) -> None:
-        rows = pending.read()
-        self._table.replace_partitions(rows, rebalance=False)
-        # A partition that keeps no row is not among those that Spark has just replaced.
-        for value, folder in pending.partitions().items():
-            if not files.list_names(self._spark, folder):
-                emptied = Table(self._spark, f"{self._table.path}/{self._partitioning.name}={value}")
-                emptied.write(rows.drop(self._partitioning.name).limit(0))
+        with self._table.swapping() as draft:
+            draft.replace_partitions(rows, rebalance)
+            # A partition that keeps no row is replaced by an empty folder.
+            for value in touched - set(map(self._partitioning.parse, draft.partitions())):
+                files.make_folder(self._spark, f"{draft.path}/{self._partitioning.name}={value}")
 
     def _read_partitions(self, wanted: Callable[[PartitionValue], bool]) -> DataFrame:
         stored = self._table.partitions().items()

@@ -11,13 +11,14 @@ from civiclake.errors import SourceSchemaError
 from civiclake.functions import variants
 from civiclake.operators.skew import spread
 from civiclake.session import complete_settings, run_concurrently
-from civiclake.sources.schemas import SCHEMAS
+from civiclake.sources.schemas import ID_RANGE, SCHEMAS, SNAPSHOTS
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a source with its declared schema, which spares the job that would infer one."""
     complete_settings(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
+    return rows.drop(ID_RANGE) if name in SNAPSHOTS else rows
 
 
 def file_stream(spark: SparkSession, schema: str | StructType) -> DataStreamReader:

@@ -3,6 +3,7 @@
 Everything downstream then runs once for all tenants, with ``client`` in every key.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -91,8 +92,19 @@ def read_tenant_folders(tenants: DataFrame, folder: str, schema: str) -> DataFra
 
 
 def with_questionnaire_ids(tenants: DataFrame, setting: str) -> DataFrame:
-    """Set ``questionnaire_ids`` from a JSON setting like ``{"a_client": [1, 2]}``; others get none."""
-    configured = F.from_json(F.lit(setting), "map<string,array<bigint>>", {"mode": "FAILFAST"})
-    return tenants.withColumn(
-        "questionnaire_ids", F.coalesce(F.try_element_at(configured, "client"), F.array())
-    )
+    """Set ``questionnaire_ids`` from a JSON setting like ``{"a_client": [1, 2]}``; others get none.
+
+    Raises ``ValueError`` unless the setting is an object of lists, which hold integers or nulls.
+    """
+
+    def is_id_list(ids: object) -> bool:
+        return isinstance(ids, list) and all(one is None or type(one) is int and -(2**63) <= one < 2**63 for one in ids)
+
+    try:
+        lists = json.loads(setting)
+    except ValueError:
+        lists = None
+    if not isinstance(lists, dict) or not all(map(is_id_list, lists.values())):
+        raise ValueError("the questionnaire setting must be a JSON object of id lists")
+    configured = F.from_json(F.lit(json.dumps(lists)), "map<string,array<bigint>>")
+    return tenants.withColumn("questionnaire_ids", F.coalesce(F.try_element_at(configured, "client"), F.array()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions import variants
 from civiclake.operators.columns import conform
-from civiclake.sources.schemas import SCHEMAS
+from civiclake.sources.schemas import SCHEMAS, SNAPSHOTS
 
 RESPONSE_SCHEMA = """
     response_id bigint, kind string, parent string, table_id string, fetched_at timestamp_ntz, body string
@@ -33,8 +33,6 @@ ITEM_LISTS = {"sheet_record": "$.records", "deployment": "$.items", "invoice": "
 WHOLE_KINDS = ("sheet_tables", "sheet_columns")
 # The items that other rows refer to by an integer id.
 IDENTIFIED_KINDS = ("sheet_record", "invoice", "invoice_line")
-# Each response owns this many sequence numbers. A longer list has to be fetched in pages.
-MAX_ITEMS = 1_000_000
 
 _RESOURCE_SHAPE = """struct<
     apiVersion: string, kind: string, metadata: struct<namespace: string, name: string>,
@@ -49,7 +47,7 @@ _RESOURCE_SHAPE = """struct<
 def with_items(responses: DataFrame) -> DataFrame:
     """Add each response's ``items``, or null if it cannot be landed whole.
 
-    That is so if its kind is unknown, its list is missing or too long, or an item lacks an id that it needs.
+    That is so if its kind is unknown, its list is missing, or an item lacks an id that it needs.
     """
     doc, kind = F.col("doc"), F.col("kind")
     listed = F.when(kind.isin(*WHOLE_KINDS) & F.isnotnull(doc), F.array(doc))
@@ -59,15 +57,15 @@ def with_items(responses: DataFrame) -> DataFrame:
     return (
         responses.withColumn("doc", variants.parse_once("body"))
         .withColumn("listed", listed)
-        .withColumn("items", F.when(identified & (F.size("listed") <= MAX_ITEMS), F.col("listed")))
+        .withColumn("items", F.when(identified, F.col("listed")))
         .drop("doc", "listed")
     )
 
 
 def explode_items(responses: DataFrame) -> DataFrame:
-    """One row per ``item``. Its ``seq`` follows from its response and place, so a rerun gives the same."""
+    """One row per ``item``. Its ``seq`` counts on from its response's ``first_seq``."""
     exploded = responses.select("*", F.posexplode("items").alias("index", "item"))
-    return exploded.withColumn("seq", F.col("response_id") * MAX_ITEMS + F.col("index")).drop("items", "body", "index")
+    return exploded.withColumn("seq", F.col("first_seq") + F.col("index")).drop("items", "body", "index")
 
 
 def sheet_records_of(items: DataFrame) -> DataFrame:
@@ -89,6 +87,7 @@ def invoices_of(items: DataFrame) -> DataFrame:
     texts = ("name", "move_type", "invoice_date", "invoice_date_due", "create_date", "status_in_payment")
     return items.select(
         "seq",
+        "response_id",
         _id().alias("id"),
         *[variants.as_string(_member(name)).alias(name) for name in texts],
         _pair("partner_id").alias("partner_id"),
@@ -101,6 +100,7 @@ def invoice_lines_of(items: DataFrame) -> DataFrame:
     """Invoice lines, read like their invoices."""
     return items.select(
         "seq",
+        "response_id",
         _id().alias("id"),
         variants.as_string(_member("name")).alias("name"),
         *[variants.as_number(_member(side)).alias(side) for side in ("debit", "credit")],
@@ -123,14 +123,18 @@ UNPACKED_SOURCES: dict[str, tuple[Sequence[str], Callable[[DataFrame], DataFrame
 }
 
 
+def landed_schema(name: str) -> str:
+    """A source's columns. A snapshot also keeps where each row came from, to tell which state is the later."""
+    return f"{SCHEMAS[name]}, response_id bigint, seq bigint" if name in SNAPSHOTS else SCHEMAS[name]
+
+
 def rows_by_source(responses: DataFrame) -> dict[str, DataFrame]:
-    """The items of responses in the columns of their sources, each with its ``seq``."""
+    """The items of numbered responses, in the landed columns of their sources."""
     items = explode_items(responses)
-    rows = {}
-    for name, (kinds, read) in UNPACKED_SOURCES.items():
-        schema = SCHEMAS[name] if "seq bigint" in SCHEMAS[name] else f"seq bigint, {SCHEMAS[name]}"
-        rows[name] = conform(read(items.where(F.col("kind").isin(*kinds))), schema)
-    return rows
+    return {
+        name: conform(read(items.where(F.col("kind").isin(*kinds))), landed_schema(name))
+        for name, (kinds, read) in UNPACKED_SOURCES.items()
+    }
 
 
 def _member(name: str) -> Column:

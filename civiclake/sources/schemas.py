@@ -60,4 +60,10 @@ SCHEMAS = {
     "api_objects": """
         seq bigint, kind string, parent string, table_id string, fetched_at timestamp_ntz, body string
     """,
+    "dashboard_templates": "seq bigint, role string, language string, object_id bigint",
+    "template_objects": "seq bigint, kind string, body string",
 }
+
+# These sources hold each id once. They may be partitioned by ranges of ids, in a column that no job reads.
+SNAPSHOTS = ("invoices", "invoice_lines")
+ID_RANGE = "id_range"

@@ -1,14 +1,15 @@
-"""Live figures by time of arrival. Arrival times only move forward, so a watermark can bound the state."""
+"""Live figures by time of arrival."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.dates import as_instant, from_epoch_seconds
 from civiclake.plans.usage.daily import KEY_DEFAULTS, verdict
 from civiclake.sinks.tables import Partitioning, Warehouse
 from civiclake.sources.landing import stream_source, verify_sources
+from civiclake.streaming.rollups import Rollup
 from civiclake.streaming.runner import run_stream
 
+_KEYS = ["hour", "provider", "model"]
 _HEALTH_SCHEMA = """
     hour timestamp_ntz, provider string, model string, calls bigint, spam_calls bigint, unanswered_calls bigint,
     max_latency_ms int
@@ -20,34 +21,38 @@ def stream_model_health(
     source_dir: str,
     output_dir: str | None = None,
     *,
-    out_of_order: str = "1 day",
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Keep ``hourly_model_health`` current, to spot a spam wave or a model that stops giving verdicts.
 
     Calls count by the UTC hour in which they were logged. A call is unanswered if its verdict is neither
-    SPAM nor NOT_SPAM. An hour is closed once calls logged ``out_of_order`` after it have been seen, and a
-    file that lands later still is missed here, though not by the daily usage table.
+    SPAM nor NOT_SPAM. A file counts however late it lands, since all figures are sums or a maximum.
     """
     verify_sources(spark, source_dir, "model_calls")
     warehouse = Warehouse(spark, output_dir)
-    keys = ["hour", "provider", "model"]
-    table = warehouse.keyed_table("hourly_model_health", _HEALTH_SCHEMA, keys, Partitioning.by_month("hour"))
-    hourly = (
+    # An hour has a row per model, so a month is small. Calls without a time get a month of their own.
+    by_month = Partitioning.by_month("coalesce(hour, timestamp_ntz '1970-01-01')")
+    table = warehouse.keyed_table("hourly_model_health", _HEALTH_SCHEMA, _KEYS, by_month)
+    figures = (
         stream_source(spark, source_dir, "model_calls", files_per_batch)
         .fillna(KEY_DEFAULTS)
-        .withColumns({"arrival": as_instant("logged_at"), "verdict": verdict()})
-        .withWatermark("arrival", out_of_order)
-        .groupBy(F.window("arrival", "1 hour"), "provider", "model")
-        .agg(
-            F.expr("count(*) AS calls"),
-            F.expr("count_if(verdict = 'SPAM') AS spam_calls"),
-            F.expr("count(*) - count_if(verdict IN ('SPAM', 'NOT_SPAM')) AS unanswered_calls"),
-            F.expr("max(latency_ms) AS max_latency_ms"),
+        .withColumn("verdict", F.coalesce(verdict(), F.lit("")))
+        .selectExpr(
+            "date(logged_at)::timestamp_ntz + make_dt_interval(0, hour(logged_at)) AS hour",
+            "provider",
+            "model",
+            "1L AS calls",
+            "bigint(verdict = 'SPAM') AS spam_calls",
+            "bigint(verdict NOT IN ('SPAM', 'NOT_SPAM')) AS unanswered_calls",
+            "latency_ms AS max_latency_ms",
         )
-        .withColumn("hour", from_epoch_seconds(F.unix_seconds("window.start")))
-        .drop("window")
     )
-    run_stream(hourly, lambda changed, _: table.upsert(changed), warehouse, "model_health", every, "update")
+    rollup = Rollup(warehouse, "model_health", table, _HEALTH_SCHEMA, by_month, _per_hour, _per_hour)
+    run_stream(figures, rollup, warehouse, "model_health", every)
     return table.read()
+
+
+def _per_hour(figures: DataFrame) -> DataFrame:
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("calls", "spam_calls", "unanswered_calls")]
+    return figures.groupBy(*_KEYS).agg(*sums, F.expr("max(max_latency_ms) AS max_latency_ms"))

@@ -1,4 +1,4 @@
-"""Daily tables that a stream keeps exact, percentiles and distinct counts included."""
+"""Tables that a stream keeps exact, percentiles and distinct counts included."""
 
 from collections.abc import Callable
 
@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.dates import day_of
-from civiclake.operators.bounded import collect_metadata
 from civiclake.operators.keyed import with_keys_of
 from civiclake.plans.tenants.entities import components
-from civiclake.plans.usage.daily import HISTOGRAM_SCHEMA, usage_from_histogram, usage_histogram, usage_table
+from civiclake.plans.usage.daily import (
+    HISTOGRAM_SCHEMA,
+    call_figures,
+    merge_histogram,
+    usage_from_histogram,
+    usage_table,
+)
 from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
 from civiclake.sinks.tables import KeyedTable, Partitioning, Warehouse
@@ -18,19 +23,15 @@ from civiclake.streaming.runner import run_stream
 
 Transformation = Callable[[DataFrame], DataFrame]
 
-# Batches take turns in this many folders per month. That bounds the folders a batch has to read,
-# and it rewrites only this fraction of a month's partial sums.
-SLOTS_PER_MONTH = 100
-# Partial sums are written without a shuffle, one file per task and month, unless that makes more than this.
-FILES_PER_TASK = 16
 
+class Rollup:
+    """Applies micro-batches of partial sums to a keyed table, however late their rows are.
 
-class DailyRollup:
-    """Applies micro-batches to a keyed table whose key includes ``day``.
+    Partial sums are fine enough to be merged, such as counts per latency or per user. ``merge`` leaves one
+    row for each, and ``finish`` turns those of the groups that a batch touched into the rows to upsert.
 
-    ``summarise`` turns a batch into partial sums that are fine enough to be merged, such as counts per
-    latency or per user. They are kept under the batch's id, so a replayed batch replaces its own.
-    ``finish`` turns all partial sums of the groups that a batch touched into the rows to upsert.
+    A partition of the state holds the last batch that touched it under its id, so that a replay replaces
+    it, and all earlier ones merged into one.
     """
 
     def __init__(
@@ -39,36 +40,32 @@ class DailyRollup:
         name: str,
         table: KeyedTable,
         partial_schema: str,
-        summarise: Transformation,
+        partitioning: Partitioning,
+        merge: Transformation,
         finish: Transformation,
     ):
-        slot = f"int((year(day) * 100 + month(day)) * {SLOTS_PER_MONTH} + batch % {SLOTS_PER_MONTH})"
-        self._partials = warehouse.section("_state").keyed_table(
-            name, f"{partial_schema}, batch bigint", ["day", "batch"], Partitioning("month_slot", "int", slot)
-        )
-        self._partials.recover()
+        schema = f"{partial_schema}, batch bigint"
+        self._state = warehouse.section("_state").keyed_table(name, schema, table.keys, partitioning)
+        self._state.recover()
         self._table = table
-        self._summarise = summarise
+        self._merge = merge
         self._finish = finish
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(self._summarise(batch).withColumn("batch", F.expr(f"{batch_id}L")))
-        days = [row.day for row in collect_metadata(new.select("day").distinct(), "days in a batch")]
-        months = {day.year * 100 + day.month for day in days}
-        if self._partials.is_new():
-            changed = self._finish(new)
+    def __call__(self, partials: DataFrame, batch_id: int) -> None:
+        def merged_as(rows: DataFrame, batch: int) -> DataFrame:
+            return self._merge(rows).withColumn("batch", F.expr(f"{batch}L"))
+
+        def fold(stored: DataFrame) -> DataFrame:
+            return merged_as(stored.where(F.col("batch") < batch_id), batch_id - 1).unionByName(new)
+
+        def publish(touched: DataFrame) -> None:
+            self._table.upsert(self._finish(touched), changed_keys=new)
+
+        new = checkpoint(merged_as(partials, batch_id))
+        if self._state.is_new():
+            run_concurrently(new.sparkSession, [lambda: publish(new), lambda: self._state.upsert(new)])
         else:
-            of_months = self._partials.read(lambda slot: slot // SLOTS_PER_MONTH in months)
-            earlier = of_months.where(F.col("day").isin(days) & (F.col("batch") < batch_id))
-            # Computed ahead, because it reads a slot that is about to be rewritten.
-            changed = checkpoint(self._finish(new.unionByName(with_keys_of(earlier, new, self._table.keys))))
-        run_concurrently(
-            batch.sparkSession,
-            [
-                lambda: self._table.upsert(changed, changed_keys=new),
-                lambda: self._partials.upsert(new, changed_keys=new, clustered=len(months) <= FILES_PER_TASK),
-            ],
-        )
+            publish(with_keys_of(self._state.merge(new, fold), new, self._table.keys))
 
 
 def stream_daily_usage(
@@ -83,9 +80,10 @@ def stream_daily_usage(
     verify_sources(spark, source_dir, "model_calls")
     warehouse = Warehouse(spark, output_dir)
     table = usage_table(warehouse)
-    rollup = DailyRollup(warehouse, "daily_usage", table, HISTOGRAM_SCHEMA, usage_histogram, usage_from_histogram)
+    by_day = Partitioning.by_day("day")
+    rollup = Rollup(warehouse, "daily_usage", table, HISTOGRAM_SCHEMA, by_day, merge_histogram, usage_from_histogram)
     calls = stream_source(spark, source_dir, "model_calls", files_per_batch).drop("call_id", "logged_at")
-    run_stream(calls, rollup, warehouse, "daily_usage", every)
+    run_stream(call_figures(calls), rollup, warehouse, "daily_usage", every)
     return table.read()
 
 
@@ -116,6 +114,9 @@ def stream_participation_counts(
             .select(*keys, "user_id", "acts")
         )
 
+    def merge(partials: DataFrame) -> DataFrame:
+        return partials.groupBy(*keys, "user_id").agg(F.expr("sum(acts) AS acts"))
+
     def counts(partials: DataFrame) -> DataFrame:
         return partials.groupBy(*keys).agg(
             F.expr("sum(acts) AS participation_count"),
@@ -128,6 +129,8 @@ def stream_participation_counts(
         .select("client", "component_id", "user_id", "participation_id", day_of("participation_date").alias("day"))
     )
     partial_schema = f"{key_schema}, user_id bigint, acts bigint"
-    rollup = DailyRollup(warehouse, "daily_participation", table, partial_schema, acts_per_user, counts)
-    run_stream(acts, rollup, warehouse, "daily_participation", every)
+    rollup = Rollup(warehouse, "daily_participation", table, partial_schema, Partitioning.by_day("day"), merge, counts)
+    run_stream(
+        acts, lambda batch, number: rollup(acts_per_user(batch), number), warehouse, "daily_participation", every
+    )
     return table.read()

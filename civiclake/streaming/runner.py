@@ -13,7 +13,6 @@ def run_stream(
     warehouse: Warehouse,
     name: str,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> None:
     """Feed the micro-batches to ``apply_batch``, which must tolerate getting its last batch again.
 
@@ -23,7 +22,6 @@ def run_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", warehouse.section("_streams").path(name))
         .trigger(**trigger)
         .start()

@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.columns import union_all
 from civiclake.operators.keyed import latest
+from civiclake.operators.numbering import with_total_before
 from civiclake.operators.skew import spread
 from civiclake.scratch import checkpoint
 from civiclake.session import run_concurrently
-from civiclake.sinks.tables import Table, Warehouse
+from civiclake.sinks.tables import Partitioning, Table, Warehouse
 from civiclake.sources.landing import file_stream
-from civiclake.sources.responses import RESPONSE_SCHEMA, UNPACKED_SOURCES, rows_by_source, with_items
-from civiclake.sources.schemas import SCHEMAS
+from civiclake.sources.responses import RESPONSE_SCHEMA, UNPACKED_SOURCES, landed_schema, rows_by_source, with_items
+from civiclake.sources.schemas import ID_RANGE, SNAPSHOTS
 from civiclake.streaming.runner import run_stream
 
 log = logging.getLogger(__name__)
 
-# These sources hold each id once. The others are logs of everything that was ever landed.
-_SNAPSHOTS = ("invoices", "invoice_lines")
+IDS_PER_PARTITION = 1_000_000
 
 
 def unpack_responses(
@@ -28,7 +28,8 @@ def unpack_responses(
 ) -> DataFrame:
     """Land the items of new raw responses in the landing folder ``output_dir``; count each source's rows.
 
-    Records, resources and objects are appended. Invoices and their lines take the last state of each id.
+    Records, resources and objects are appended. Invoices and their lines take the state in their latest
+    response, and only the ranges of ids that a batch touches are rewritten.
     Responses that cannot be landed whole go to ``unreadable_responses``, so that they block no later ones.
     Every item is landed once, however often its response is offered.
     """
@@ -44,29 +45,45 @@ def unpack_responses(
 
 def _land_batch(landing: Warehouse, batch: DataFrame) -> None:
     body_if_unreadable = F.when(F.isnull("items"), F.col("body"))
-    responses = checkpoint(with_items(spread(batch, "response_id")).withColumn("body", body_if_unreadable))
+    distinct = spread(batch, "response_id").dropDuplicates(["response_id"])
+    responses = checkpoint(with_items(distinct).withColumn("body", body_if_unreadable))
+    numbered = _numbered(landing, responses.where("items IS NOT NULL"))
     unreadable = responses.where("items IS NULL").drop("items")
     if not unreadable.isEmpty():
         log.warning("unreadable responses: see %s", landing.path("unreadable_responses"))
     run_concurrently(
         batch.sparkSession,
         [
-            *[partial(_land, landing, name, rows) for name, rows in rows_by_source(responses).items()],
+            *[partial(_land, landing, name, rows) for name, rows in rows_by_source(numbered).items()],
             partial(_append_new, landing.table("unreadable_responses", RESPONSE_SCHEMA), unreadable, "response_id"),
         ],
     )
 
 
+def _numbered(landing: Warehouse, responses: DataFrame) -> DataFrame:
+    """Add ``first_seq``, the number of items landed before. It is stored, so a response keeps it when offered again."""
+    numbers = landing.section("_state").table("item_numbers", "response_id bigint, size int, first_seq bigint")
+    sizes = responses.selectExpr("response_id", "size(items) AS size")
+    (lowest,) = sizes.select(F.min("response_id")).first()
+    (landed,) = numbers.read().selectExpr("coalesce(max(first_seq + size), 0)").first()
+    recent = F.col("response_id") >= lowest
+    new = sizes.join(numbers.read().where(recent), "response_id", "left_anti")
+    counted = with_total_before(new, "first_seq", F.col("size"), ["response_id"])
+    numbers.write(counted.withColumn("first_seq", F.col("first_seq") + landed), "append")
+    return responses.join(numbers.read().where(recent).drop("size"), "response_id")
+
+
 def _land(landing: Warehouse, name: str, rows: DataFrame) -> None:
     source = _source(landing, name)
     if not source.exists():
-        source.write(source.read())
-    if name not in _SNAPSHOTS:
+        # A source without a file could not show its columns.
+        Table(landing.spark, f"{source.path}/{ID_RANGE}=0" if name in SNAPSHOTS else source.path).write(source.read())
+    if name in SNAPSHOTS:
+        by_range = Partitioning(ID_RANGE, "bigint", f"id DIV {IDS_PER_PARTITION}")
+        snapshot, rows = landing.keyed_table(f"{name}.parquet", source.schema, ["id"], by_range), checkpoint(rows)
+        snapshot.merge(rows, lambda stored: latest(stored.unionByName(rows), ["id"], F.struct("response_id", "seq")))
+    else:
         _append_new(source, rows, "seq")
-    elif not rows.isEmpty():
-        states = landing.section("_state").table(name, rows.schema)
-        _append_new(states, rows, "seq")
-        source.write(latest(states.read(), ["id"]).drop("seq"))
 
 
 def _append_new(table: Table, rows: DataFrame, counter: str) -> None:
@@ -77,4 +94,4 @@ def _append_new(table: Table, rows: DataFrame, counter: str) -> None:
 
 
 def _source(landing: Warehouse, name: str) -> Table:
-    return landing.table(f"{name}.parquet", SCHEMAS[name])
+    return landing.table(f"{name}.parquet", landed_schema(name))

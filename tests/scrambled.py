@@ -26,6 +26,8 @@ GUARANTEED = {
     "invoices": (["id"], ["move_type"]),
     "invoice_lines": (["id"], []),
     "api_objects": (["seq"], ["kind", "fetched_at"]),
+    "dashboard_templates": (["seq"], []),
+    "template_objects": (["seq"], ["kind"]),
 }
 JSON_COLUMNS = {"model_calls": "metadata", "web_reports": "body", "sheet_records": "fields", "api_objects": "body"}
 

@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from civiclake.functions import charset, variants
@@ -28,6 +29,18 @@ def test_protected_json_is_ascii_and_reads_back_unchanged(spark, monkeypatch):
     assert found == sorted((text, text, text) for text, _ in cases)
 
 
+@pytest.mark.parametrize("garbles", [False, True])
+def test_a_value_has_one_json_text_under_any_charset(spark, monkeypatch, garbles):
+    monkeypatch.setattr(charset, "garbles_variants", lambda: garbles)
+    rows = literal_frame(spark, [('{"a": [{"z": 2.0, "b": 1.50, "c": "é"}]}',)], "document string")
+    read = rows.select(
+        variants.parse_members("document", {"a": "string"}).alias("members"),
+        variants.member_text("document", "a").alias("member"),
+        variants.as_json(variants.at(variants.parse("document"), "$.a")).alias("value"),
+    )
+    assert rows_of(read, "members.a", "member", "value") == [('[{"b":1.5,"c":"é","z":2}]',) * 3]
+
+
 def test_labels_keep_their_accents_without_a_locale(landing, tmp_path):
     landing.add("web_reports", [{"body": [{"label": text} for text in TEXTS]}], report_day=date(2025, 1, 1))
     command = ["report_tree_flatten", "--source", landing.path, "--output", str(tmp_path)]

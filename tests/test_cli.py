@@ -5,22 +5,26 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from civiclake import cli
-from civiclake.catalog import JOBS
+from civiclake.catalog import JOBS, UPKEEP
+from civiclake.errors import DeliveryError
+from civiclake.plans.sync.prospects import prospect_outbox
 from civiclake.runs import failure_outbox, job_runs
+from civiclake.sources.landing import read_source, verify_sources
 from tests.support import rows_of
 
 PARSER = cli.build_parser(now=datetime(2030, 1, 1, 2))
 
 
 def test_help_lists_every_job():
-    assert all(name in PARSER.format_help() for name in JOBS)
+    assert all(name in PARSER.format_help() for name in JOBS | UPKEEP)
 
 
 def test_the_documentation_names_every_job():
     text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
-    assert [name for name in JOBS if f"`{name}`" not in text] == []
+    assert [name for name in JOBS | UPKEEP if f"`{name}`" not in text] == []
 
 
 def test_dates_follow_the_clock_unless_given():
@@ -41,14 +45,48 @@ def test_a_query_is_shown_or_stored(spark, landing, warehouse, capsys):
     assert rows_of(warehouse.table("dashboard_names").read(), "display_name") == [("North",)]
 
 
-def test_a_job_gets_its_options(spark, landing, warehouse, tmp_path):
-    landing.add("tenants", [{"client": "north", "database_id": 100}])
-    landing.add_objects("bi_dashboard", [{"id": 1, "dashcards": [{"card": {"id": 1, "database_id": 1}}]}])
-    templates = tmp_path / "templates.json"
-    templates.write_text(json.dumps({"role": "local", "language": "fr", "template_id": 1}))
-    command = ["dashboard_provisioning", "--source", landing.path, "--output", warehouse.root]
-    cli.run(spark, PARSER.parse_args([*command, "--templates", str(templates)]))
-    assert rows_of(warehouse.section("provisioning").table("dashboards").read(), "role") == [("local",)]
+def test_a_job_gets_its_options(spark, landing, warehouse):
+    landing.add("tenants", [{"client": "north", "questionnaire_ids": [1]}])
+    command = ["questionnaire_filters", "--source", landing.path, "--output", warehouse.root]
+    cli.run(spark, PARSER.parse_args([*command, "--questionnaire-ids", '{"north": [7]}']))
+    assert rows_of(warehouse.table("failed_questionnaires").read(), "questionnaire_id") == [(7,)]
+
+
+def test_databases_are_read_and_written_with_the_given_properties(spark, landing, warehouse, tmp_path, monkeypatch):
+    def answer(_, url, table, *split, properties):
+        calls.append((url, properties["user"]))
+        return spark.range(5, 6).selectExpr("id", "'Ada' AS name" if split else "id")
+
+    calls = []
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    monkeypatch.setattr(
+        DataFrameWriter, "jdbc", lambda _, url, table, mode, options: calls.append((table, options["user"]))
+    )
+    landing.add("tenants", [{"client": "north", "database_name": "north_db"}])
+    # The server and the user are made up for the test.
+    (tmp_path / "login.json").write_text('{"user": "reader"}')
+    shared = ["--source", landing.path, "--output", warehouse.root, "--properties", str(tmp_path / "login.json")]
+    users = ["--server-url", "jdbc:x://db.example", "--table", "prod.users", "--name", "platform_users"]
+    cli.run(spark, PARSER.parse_args(["land_tenant_databases", *shared, *users]))
+    cli.run(spark, PARSER.parse_args(["dashboard_names", *shared, "--to-database", "jdbc:x://db.example/bi", "names"]))
+    assert calls[1:] == [("jdbc:x://db.example/north_db", "reader"), ("names", "reader")]
+    verify_sources(spark, warehouse.root, "platform_users")
+    assert rows_of(
+        read_source(spark, warehouse.root, "platform_users"), "client", "id", "name"
+    ) == [("north", 5, "Ada")]
+
+
+def test_queues_are_sent_through_a_named_function(spark, landing, warehouse):
+    landing.add_objects("identity_user", [{"lastName": "Made up for the test"}])
+    cli.run(spark, PARSER.parse_args(["prospect_sync", "--source", landing.path, "--output", warehouse.root]))
+    drain = ["drain_outbox", "--output", warehouse.root, "--outbox", "new_prospects", "--sender"]
+    with pytest.raises(DeliveryError):
+        cli.run(spark, PARSER.parse_args([*drain, "json:loads"]))
+    cli.run(spark, PARSER.parse_args([*drain, "json:dumps"]))
+    assert prospect_outbox(warehouse).pending().isEmpty()
+    handover = ["deliver_handover", "--output", warehouse.root, "--table", "prospects", "--sender", "json:loads"]
+    cli.run(spark, PARSER.parse_args(handover))
+    assert rows_of(job_runs(warehouse).where("error IS NOT NULL"), "job") == [("drain_outbox",)]
 
 
 def test_runs_are_recorded_and_a_failure_raises_an_alert(spark, landing, warehouse):

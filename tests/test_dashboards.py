@@ -2,13 +2,13 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from civiclake.operators.bounded import literal_frame
 from civiclake.plans.dashboards import duckdb_sql
 from civiclake.plans.dashboards.alerts import alert_recipients
 from civiclake.plans.dashboards.health import broken_cards
-from civiclake.plans.dashboards.provisioning import ALERT_SCHEDULE, TEMPLATES_SCHEMA, dashboard_provisioning
+from civiclake.plans.dashboards.provisioning import ALERT_SCHEDULE, dashboard_provisioning
 from civiclake.plans.dashboards.repoint import card_field_usage, card_repoint, dashboard_repoint
 from tests.support import assert_matches_sql, rows_of, run_sql
 
@@ -180,16 +180,32 @@ def test_alert_addresses_resolve_to_the_latest_user(spark, tool, warehouse):
     assert rows_of(warehouse.table("failed_alert_tenants").read(), "client") == [("east",), ("south",)]
 
 
-def test_provisioning_makes_deep_localised_copies(spark, tool, warehouse):
-    tool.add_objects(
-        "bi_card", [{"id": n, "name": f"Card {n}", "dataset_query": {"tags": [field(12)]}} for n in (1, 2)]
+@pytest.fixture
+def library(tool):
+    """Lands objects in the template library, which has the same tables, and lists templates."""
+    tables = pq.read_table(
+        f"{tool.path}/api_objects.parquet", columns=["kind", "body"], filters=[("kind", "=", "bi_table")]
     )
-    tiles = {1: [tile(1, 1, 12), tile(1, 1)], 2: [tile(2, 1), tile(404, 1)], 3: [tile(1, 1), tile(2, 2)]}
-    tool.add_objects("bi_dashboard", [{"id": n, "dashcards": placed} for n, placed in tiles.items()])
-    offered = [("global", "nl", 1), ("global", "fr", 2), ("local", "fr", 3), ("alert", "fr", 2)]
-    templates = literal_frame(spark, offered, TEMPLATES_SCHEMA)
+    tool.add("template_objects", tables.to_pylist())
+
+    def land(cards: list[dict], tiles: dict[int, list], offered: list[tuple]) -> None:
+        tool.add("template_objects", [{"body": card} for card in cards], kind="bi_card")
+        dashboards = [{"body": {"id": number, "dashcards": placed}} for number, placed in tiles.items()]
+        tool.add("template_objects", dashboards, kind="bi_dashboard")
+        tool.add(
+            "dashboard_templates", [dict(zip(("role", "language", "object_id"), row, strict=True)) for row in offered]
+        )
 
-    report = dashboard_provisioning(spark, tool.path, warehouse.root, templates=templates)
+    return land
+
+
+def test_provisioning_makes_deep_localised_copies(spark, tool, library, warehouse):
+    library(
+        [{"id": n, "name": f"Card {n}", "dataset_query": {"tags": [field(12)]}} for n in (1, 2)],
+        {1: [tile(1, 1, 12), tile(1, 1)], 2: [tile(2, 1), tile(404, 1)], 3: [tile(1, 1), tile(2, 2)]},
+        [("global", "nl", 3), ("global", "nl", 1), ("global", "fr", 2), ("local", "fr", 3), ("alert", "fr", 2)],
+    )
+    report = dashboard_provisioning(spark, tool.path, warehouse.root)
     first_run = rows_of(report)
     shown = ("client", "role", "name", "status", "cards", "missing_cards", "unmapped_ids")
     assert rows_of(report.where("client != 'east'"), *shown) == [
@@ -198,7 +214,7 @@ def test_provisioning_makes_deep_localised_copies(spark, tool, warehouse):
         ("north", "local", "Lokaal dashboard 📍", "mixed_template", 0, 0, 0),
         ("north", "moderation", "Modération", "no_template", 0, 0, 0),
         ("south", "alert", "Card 2", "no_recipients", 0, 0, 0),
-        ("south", "global", "Tableau de bord global 🌍", "provisioned", 1, 1, 1),
+        ("south", "global", "Tableau de bord global 🌍", "missing_cards", 1, 1, 1),
         ("south", "local", "Tableau de bord local 📍", "mixed_template", 0, 0, 0),
         ("south", "moderation", "Modération", "no_template", 0, 0, 0),
     ]
@@ -213,7 +229,30 @@ def test_provisioning_makes_deep_localised_copies(spark, tool, warehouse):
     assert json.loads(dashboard.body)["dashcards"] == [tile(copy_id, 100, 123), tile(copy_id, 100)]
     assert cards["global"]["dataset_query"] == {"database": 100, "tags": [field(123)]}
     assert (alert.card_id, alert.user_ids, alert.schedule) == (cards["alert"]["id"], [2], ALERT_SCHEDULE)
-    assert rows_of(dashboard_provisioning(spark, tool.path, warehouse.root, templates=templates)) == first_run
+    assert rows_of(dashboard_provisioning(spark, tool.path, warehouse.root)) == first_run
+
+
+def test_provisioning_copies_base_cards_and_switches_whole_cards(spark, tool, library, warehouse):
+    def card(number: int, source: int | str, joined: int | str, field_id: int) -> dict:
+        query = {"source-query": {"source-table": source}, "joins": [{"source-table": joined}]}
+        shown = [{"field_ref": field(field_id)}]
+        return {"id": number, "name": str(number), "dataset_query": {"query": query}, "result_metadata": shown}
+
+    cards = [card(1, "card__2", 12, 12), card(2, 12, "card__3", 12), card(3, "card__1", 12, 12), card(4, 12, 12, 5)]
+    library(cards, {1: [tile(1, 1)]}, [("global", "fr", 1), ("alert", "fr", 4)])
+    report = dashboard_provisioning(spark, tool.path, warehouse.root).where("client = 'north' AND cards > 0")
+    assert rows_of(report, "role", "status", "cards") == [("alert", "unmapped_ids", 1), ("global", "provisioned", 3)]
+    assert warehouse.section("provisioning").table("alerts").read().isEmpty()
+
+    stored = warehouse.section("provisioning").table("cards").read().where("client = 'north' AND role = 'global'")
+    one, two, three = sorted((json.loads(row.body) for row in stored.collect()), key=lambda copy: copy["name"])
+    for copy, switched in [
+        (one, card(1, f"card__{two['id']}", 50, 123)),
+        (two, card(2, 50, f"card__{three['id']}", 123)),
+        (three, card(3, f"card__{one['id']}", 50, 123)),
+    ]:
+        assert copy["dataset_query"] == switched["dataset_query"] | {"database": 100}
+        assert copy["result_metadata"] == switched["result_metadata"]
 
 
 def test_a_broken_card_breaks_those_built_on_it(spark, tool):

@@ -6,6 +6,7 @@ import pytest
 
 from civiclake.plans.forms.answers import answers_by_filter, answers_concat, questionnaire_checks
 from civiclake.plans.forms.filters import NO_ANSWERS, questionnaire_filters
+from civiclake.plans.forms.unlisted import unlisted_questionnaires
 from tests.support import rows_of
 
 LONG_TITLE = "Qu'en pensez-vous, `Élue` du Quartier 🌍 Nord-Est ?"
@@ -114,3 +115,12 @@ def test_many_answers_to_one_question_are_not_paired_with_each_other(spark, land
     answer(*[("script", 1, n, "Q", str(n)) for n in range(100_000)], ("script", 2, 0, "R", "x"))
     answer(("person", 1, 0, "Q", "0"), ("person", 2, 0, "R", "x"))
     assert rows_of(answers_by_filter(spark, landing.path).groupBy("sessions").count()) == [(1, 199_998), (2, 2)]
+
+
+def test_a_questionnaire_is_listed_by_its_own_tenant_only(spark, landing, answer):
+    landing.add("tenants", [{"client": "north", "questionnaire_ids": [1]}, {"client": "south"}])
+    landing.add("platform_records", [{"client": "north", "kind": "form", "id": 1, "title": "Parks"}])
+    for client in ("north", "south", "unregistered"):
+        answer(("s", 1, 1, "Q", "a"), ("s", 2, 2, "R", "a"), (None, None, 3, "Q", "a"), client=client)
+    found = unlisted_questionnaires(spark, landing.path, questionnaire_ids='{"south": [1, 1, null]}')
+    assert rows_of(found) == [("north", 1, "Parks", 1, 2)]

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import random
 from collections.abc import Callable
 from datetime import date, datetime, timedelta, timezone
 from itertools import product
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from civiclake.functions import dates, text, variants
+from civiclake.functions import dates, deep_json, text, variants
 from civiclake.operators.bounded import literal_frame
 
 
@@ -149,7 +150,7 @@ def test_with_members_sets_members_of_objects_only(check):
 def test_named_members_are_read_from_whole_objects_only(spark):
     # Broken on purpose, made up for this test.
     others = ['{"a":"x"', '{"a":"x"}}', '{"a":"x"} trailing', "{'a':'x'}", '[{"a":"x"}]', '{"a":NaN}', "null", "", None]
-    objects = {'{"a":"x","b":1}': "x", '{"a":1,"a":2}': "2", '{"a":{"z":1.0,"b":2}}': '{"z":1.0,"b":2}', "{}": None}
+    objects = {'{"a":"x","b":1}': "x", '{"a":1,"a":2}': "2", '{"a":{"z":1.0,"b":2}}': '{"b":2,"z":1}', "{}": None}
     rows = literal_frame(spark, [(case,) for case in [*objects, *others]], "x string")
     found = dict(rows.select("x", variants.parse_members("x", {"a": "string"})).collect())
     assert found == {case: (member,) for case, member in objects.items()} | dict.fromkeys(others)
@@ -166,3 +167,45 @@ def test_the_short_cut_to_a_member_agrees_with_a_parser(check):
             return None
 
     check(lambda x: variants.member_text(x, "out"), {case: parsed(case) for case in texts})
+
+
+def damaged_texts(whole: list[str], count: int) -> set[str]:
+    """JSON that is corrupted on purpose, made up for these tests: pieces are cut out, put in and added."""
+    draw = random.Random(5)
+    pieces = [*'{}[]",:\\ 1e-.\n', "}]", ',"x":1', ",1", "]<html>", '}]{"value":[{', ',"is_whole":true}', "null", ""]
+    texts = {start + end for start in whole for end in pieces}
+    while len(texts) < count:
+        damaged = draw.choice(whole)
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randint(0, len(damaged))
+            damaged = damaged[:at] + draw.choice(pieces) + damaged[at + draw.randint(0, 2) :]
+        texts.add(damaged)
+    return texts
+
+
+def loaded(case: str) -> list:
+    """The value of a JSON text in a list, which is empty if the text is invalid."""
+    try:
+        return [json.loads(case)]
+    except ValueError:
+        return []
+
+
+def test_all_readers_agree_with_python_on_what_is_valid(spark):
+    texts = damaged_texts(['{"out":"SPAM"}', '{"a": [1, {"out": 2.5}], "out": "é\\""}', '[{"out":"x"}]', "1", ""], 4000)
+    found = literal_frame(spark, [(case,) for case in texts], "x string").select(
+        "x", F.isnotnull(variants.parse("x")), variants.parse_members(
+            "x", {"out": "string"}
+        ), variants.member_text("x", "out")
+    )
+    for case, is_valid, members, member in found.collect():
+        objects = [value for value in loaded(case) if isinstance(value, dict)]
+        assert (is_valid, members is not None) == (bool(loaded(case)), bool(objects)), case
+        assert member == (members and members.out) == (objects[0].get("out") if objects else None), case
+
+
+def test_a_tree_parsed_in_parts_is_valid_only_if_its_whole_is(spark):
+    tree = "[" + '{"label":"[\\"{", "subtable" : [' * 520 + "]},{}" * 520 + "]"
+    rows = literal_frame(spark, [(case,) for case in damaged_texts([tree], 80)], "x string")
+    parsed = rows.select("x", deep_json.parse_tree("x", "subtable")).select("x", F.isnotnull("doc"))
+    assert all(is_valid == bool(loaded(case)) for case, is_valid in parsed.collect())

@@ -63,12 +63,13 @@ def test_one_file_per_month(spark, landing, warehouse, bill):
     }
 
 
-def test_a_month_too_large_for_one_writer_becomes_a_folder_of_parts(spark, landing, warehouse, bill):
-    bill(*[{"id": number} for number in range(60)], {"id": 99, "invoice_date": "2025-02-01"})
-    ledger_export(spark, landing.path, warehouse.root, rows_per_file=10)
-    january, february = (Path(warehouse.path("ledger_files"), name) for name in (JANUARY, FEBRUARY))
-    assert february.is_file() and len(list(january.glob("*.csv"))) > 1
-    assert rows_of(spark.read.csv(str(january), header=True), "N piece") == sorted((f"N{n}",) for n in range(60))
+def test_a_month_written_by_several_tasks_is_one_file_with_one_header(spark, landing, warehouse, bill):
+    partner = {"name": 'é "a",\r\nb'}
+    bill(*[{"id": number, "partner_id": partner, "line_ids": [1]} for number in range(60)])
+    ledger_export(spark, landing.path, warehouse.root, rows_per_part=5)
+    header, *lines = exported_files(warehouse)[JANUARY]
+    assert header == HEADER
+    assert sorted((line[2], line[4]) for line in lines) == sorted((f"N{n}", partner["name"]) for n in range(60))
 
 
 def test_awkward_names_survive_in_the_file(spark, landing, warehouse, bill):

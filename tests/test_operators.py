@@ -15,6 +15,7 @@ from civiclake.operators import chains
 from civiclake.operators.bounded import broadcast_if_small, collect_metadata, literal_frame
 from civiclake.operators.columns import conform, union_all
 from civiclake.operators.keyed import latest, pair_latest, upsert
+from civiclake.operators.numbering import with_total_before
 from civiclake.operators.percentiles import mark_percentile
 from civiclake.operators.quality import dangling_references, repeated_keys, require_no_rows
 from civiclake.operators.skew import find_hot_keys, salted_join, spread
@@ -141,12 +142,12 @@ def test_distances_equal_a_breadth_first_search(spark, seed):
 
 def test_a_long_chain_takes_few_passes_and_cycles_end(spark, monkeypatch):
     passes = []
-    advance = chains._advance
-    monkeypatch.setattr(chains, "_advance", lambda *state: passes.append(1) or advance(*state))
+    stage = chains.stage
+    monkeypatch.setattr(chains, "stage", lambda rows, folder: passes.append(rows.columns) or stage(rows, folder))
     chain = [(node, node - 1) for node in range(1000)]
     cycles = [(2000, 2000), (2001, 2002), (2002, 2003), (2003, 2001)]
     assert distances(spark, chain + cycles) == {node: node + 1 for node in range(1000)}
-    assert len(passes) <= 11
+    assert 0 < sum("onward_moves" in columns for columns in passes) <= 11
 
 
 def test_a_long_ladder_of_double_references_is_followed_to_its_end(spark):
@@ -175,3 +176,10 @@ def test_only_a_small_side_is_broadcast(spark):
     assert broadcast_if_small(side, max_rows=3) is side
     assert broadcast_if_small(side, max_rows=4) is not side
     assert rows_of(broadcast_if_small(side, max_rows=4)) == rows_of(side)
+
+
+def test_running_totals_span_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    totals = with_total_before(session.range(500), "before", F.col("id"), [F.desc("id")])
+    assert rows_of(totals) == [(number, sum(range(number + 1, 500))) for number in range(500)]

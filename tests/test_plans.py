@@ -6,8 +6,26 @@ import re
 import pytest
 
 from civiclake.catalog import JOBS
+from civiclake.sinks.tables import Table
 
 QUERIES = [name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters]
+WRITING_JOBS = [
+    "card_repoint",
+    "dashboard_provisioning",
+    "ledger_export",
+    "nightly_tenant_run",
+    "platform_inventory_sync",
+    "prospect_sync",
+    "sheet_cascade_quarantine",
+    "sheet_dump_document",
+    "stream_daily_usage",
+    "usage_daily_maintenance",
+]
+
+
+def assert_scales(plan: str) -> None:
+    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
 @pytest.fixture
@@ -26,9 +44,24 @@ def plan_of(spark, samples, capsys):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_python_no_cross_join_and_no_single_task_sort(plan_of, name):
-    plan = plan_of(name)
-    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+    assert_scales(plan_of(name))
+
+
+@pytest.mark.parametrize("name", WRITING_JOBS)
+def test_the_same_holds_for_all_that_a_job_writes_or_checkpoints(spark, samples, monkeypatch, name):
+    def checked(action, position: int):
+        def run(*arguments):
+            plans.append(arguments[position]._jdf.queryExecution().executedPlan().toString())
+            return action(*arguments)
+
+        return run
+
+    plans, frame_class = [], type(spark.range(0))
+    monkeypatch.setattr(Table, "_save", checked(Table._save, 1))
+    monkeypatch.setattr(frame_class, "checkpoint", checked(frame_class.checkpoint, 0))
+    JOBS[name](spark, str(samples / "sf0.001"))
+    assert plans
+    assert_scales("\n".join(plans))
 
 
 @pytest.mark.parametrize(

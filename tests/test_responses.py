@@ -3,6 +3,7 @@
 import json
 import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -65,3 +66,19 @@ def test_a_record_without_an_id_sets_its_response_aside_and_blocks_no_other(ware
     counts = unpack(*[("sheet_record", {"records": [{"id": 1}, {"id": second}]}) for second in ("two", 2)])
     assert counts["sheet_records"] == 2
     assert rows_of(warehouse.table("unreadable_responses").read(), "response_id") == [(0,)]
+
+
+def test_a_response_of_any_length_lands_whole_and_numbers_run_on(spark, warehouse, unpack):
+    unpack(("bi_card", [0] * 1_000_001), ("bi_card", [1, 1]))
+    unpack(("bi_card", [2]))
+    landed = read_source(spark, warehouse.root, "api_objects").groupBy("body").agg({"seq": "max", "*": "count"})
+    assert rows_of(landed, "body", "count(1)", "max(seq)") == [
+        ("0", 1_000_001, 1_000_000), ("1", 2, 1_000_002), ("2", 1, 1_000_003)
+    ]
+
+
+def test_an_invoice_rewrites_only_its_range_of_ids(warehouse, unpack):
+    unpack(("invoice", [INVOICE, INVOICE | {"id": 5_000_000}]))
+    low_range = set(Path(warehouse.root).glob("invoices.parquet/id_range=0/*.parquet"))
+    assert unpack(("invoice", [INVOICE | {"id": 5_000_001}]))["invoices"] == 3
+    assert low_range and all(file.exists() for file in low_range)

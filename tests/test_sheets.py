@@ -76,27 +76,40 @@ def test_unreadable_metadata_takes_no_table_out_of_service(spark, document, ware
     sheet_dump_document(spark, document.path, warehouse.root, document="club")
     # Cut off on purpose, made up for this test.
     document.add_objects("sheet_tables", ['{"tables": ['], parent="club")
-    document.add_objects("sheet_columns", [None], parent="club", table_id="People")
-    dump = dump_document(spark, document.path, warehouse.root, "club", explode=["People.friends"])
-    assert rows_of(dump.tables["club_people_exploded_by_friends"]) == [(1, "2"), (1, "9"), (1, "n/a")]
-    stored = warehouse.section("sheets").section("club").section("tables").names()
-    assert stored == ["club_idle_2", "club_people", "club_people_exploded_by_friends"]
+    for name in ("club", "unlisted"):
+        assert rows_of(sheet_dump_document(spark, document.path, warehouse.root, document=name)) == []
+        assert rows_of(warehouse.section("sheets").section(name).table("failures").read(), "doc_id") == [(name,)]
+    assert warehouse.section("sheets").section("club").section("tables").names() == ["club_idle_2", "club_people"]
+    with pytest.raises(DataQualityError, match="missing or unreadable"):
+        dump_document(spark, document.path, warehouse.root, "club", gate=True)
 
 
-def test_an_object_in_a_text_cell_keeps_its_member_order_and_fractions(spark, landing):
+def test_metadata_tables_on_request_and_link_tables_of_dumped_columns_only(spark, document):
+    options = {"document": "club", "explode": ["People.typo", "Gone.friends"], "include_metadata": True}
+    summary = sheet_dump_document(spark, document.path, **options)
+    assert rows_of(summary, "table_name") == [("club_grist_views",), ("club_idle_2",), ("club_people",)]
+
+
+def test_columns_that_differ_in_case_alone_are_all_kept(spark, landing):
+    landing.declare_columns("d", "T", {"Nom": "Text", "nom": "Ref:T", "ID": "Int"})
+    landing.add_records("d", "T", [(1, {"Nom": "Ada", "nom": 9, "ID": 5})])
+    dump = dump_document(spark, landing.path, None, "d", tables=["T"])
+    assert rows_of(dump.tables["d_t"], "id", "ID", "Nom", "nom") == [(1, 5, "Ada", 9)]
+    assert rows_of(dump.summary()) == [("d_t", ["ID", "Nom", "id", "nom"], 1, 0, 1)]
+
+
+def test_an_object_in_a_text_cell_takes_the_one_compact_form(spark, landing):
     landing.declare_columns("club", "Notes", {"extra": "Any"})
     landing.add_records("club", "Notes", [(1, '{"extra": "first", "extra": {"z": 2.0, "a": [1]}}')])
     dump = dump_document(spark, landing.path, None, "club", tables=["Notes"])
-    assert rows_of(dump.tables["club_notes"]) == [(1, '{"z":2.0,"a":[1]}')]
+    assert rows_of(dump.tables["club_notes"]) == [(1, '{"a":[1],"z":2}')]
 
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         ({"document": "club", "explode": ["People.boss"]}, "not a list column"),
-        ({"document": "club", "explode": ["People.typo"]}, "not a list column"),
         ({"document": "club", "tables": ["a b", "A-B"]}, "would be stored as club_a_b"),
-        ({"document": "unlisted"}, "no readable table listing"),
     ],
 )
 def test_a_dump_that_cannot_be_right_is_refused_before_any_write(spark, document, warehouse, arguments, complaint):

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from civiclake import scratch
-from civiclake.errors import JOB_FAILURES, SourceSchemaError, TableExistsError
+from civiclake.errors import JOB_FAILURES, DeliveryError, SourceSchemaError, TableExistsError
 from civiclake.operators.bounded import literal_frame
 from civiclake.session import RELIED_ON_SETTINGS, complete_settings, run_concurrently
 from civiclake.sinks.jdbc import write_to_database
 from civiclake.sinks.loads import run_loads
 from civiclake.sinks.outbox import Outbox, in_batches
-from civiclake.sinks.tables import Partitioning, Warehouse
+from civiclake.sinks.tables import Partitioning, Table, Warehouse
 from civiclake.sources.landing import verify_sources
 from civiclake.sources.per_tenant import (
     read_tenant_databases,
@@ -98,6 +98,12 @@ def test_questionnaire_ids_default_to_none(spark):
     ]
 
 
+@pytest.mark.parametrize("setting", ["", "[]", '{"a": 1}', '{"a": null}', '{"a": ["1"]}', '{"a": [true]}', "{} {}"])
+def test_a_setting_that_is_no_object_of_id_lists_is_refused(spark, setting):
+    with pytest.raises(ValueError, match="object of id lists"):
+        with_questionnaire_ids(literal_frame(spark, [], "client string"), setting)
+
+
 def test_write_modes(spark, warehouse):
     table = warehouse.table("numbers", "id bigint")
     assert rows_of(table.read()) == []
@@ -151,13 +157,18 @@ def test_removing_keys_can_empty_a_partition(keyed):
     assert rows_of(keyed.table.read()) == keyed.stored[2:]
 
 
-def test_a_partition_lost_in_the_middle_of_a_swap_is_restored(keyed, warehouse, tmp_path):
+def test_a_merged_partition_is_written_once(keyed, monkeypatch):
+    saves, save = [], Table._save
+    monkeypatch.setattr(Table, "_save", lambda *arguments: saves.append(save(*arguments)))
+    keyed.table.upsert(keyed.frame((date(2025, 2, 1), "a", 30)))
+    assert len(saves) == 1 and rows_of(keyed.table.read(), "calls") == [(1,), (2,), (30,)]
+
+
+def test_a_partition_lost_in_the_middle_of_a_swap_is_restored(keyed, warehouse):
     update = keyed.frame((date(2025, 2, 1), "a", 30))
-    with stop_after(1) as refused:
+    with stop_after(2) as refused:
         keyed.table.upsert(update)
-    assert refused
-    # This is what a kill between Spark's delete and its rename leaves.
-    Path(warehouse.path("usage"), "partition_month=2025-02-01").rename(tmp_path / "lost")
+    assert refused and not Path(warehouse.path("usage"), "partition_month=2025-02-01").exists()
     keyed.table.upsert(update)
     assert rows_of(keyed.table.read(), "calls") == [(1,), (2,), (30,)]
     assert not list(Path(warehouse.path("usage"), "_pending").iterdir())
@@ -197,6 +208,29 @@ def test_outbox_queues_an_identity_once(spark, warehouse):
     assert rows_of(outbox.read(), "payload") == [("hello ",), ("hello ?",), ("hello a",)]
 
 
+def test_a_drain_retries_refusals_and_repeats_nothing_recorded(spark, warehouse, tmp_path):
+    sent = tmp_path / "sent.txt"
+
+    def sender(refused: int):
+        def send(message: dict) -> None:
+            if message["position"] == refused:
+                raise ConnectionError("busy")
+            with sent.open("a") as file:
+                file.write(f"{message['position']}={message['payload']} ")
+
+        return send
+
+    outbox = Outbox(warehouse, "greetings")
+    outbox.post(literal_frame(spark, [(None,), ("b",), ("B",)], "name string"), ["name"], F.expr("coalesce(name, '?')"))
+    with pytest.raises(DeliveryError, match="1 of 3 .* ConnectionError"):
+        outbox.drain(sender(refused=2))
+    assert rows_of(outbox.pending(), "subject") == [(["b"],)]
+    with stop_after(0):
+        outbox.drain(sender(refused=0))
+    assert [outbox.drain(sender(refused=0)) for _ in range(2)] == [1, 0]
+    assert sorted(sent.read_text().split()) == ["1=B", "2=b", "2=b", "3=?"]
+
+
 def test_batches_are_bounded_complete_and_deliverable(spark, tmp_path):
     rows = spark.range(5000).withColumn("note", F.lit(None).cast("string"))
     deliver(in_batches(rows, ["id"]), lambda payload: (tmp_path / uuid.uuid4().hex).write_text(payload))

@@ -29,6 +29,10 @@ def source_dir(tmp_path_factory) -> str:
     landing.add("web_reports", responses, client="north", report="pages", report_day=date(2025, 10, 14))
     answer = {"session_token": "s", "position": 1, "question_title": "Q", "question_type": "single_option"}
     landing.add("form_answers", [answer], client="north", questionnaire_id=1, answer_id=1)
+    landing.add_objects("sheet_tables", [["Mobilite"]], parent="eco")
+    landing.declare_columns("eco", "Mobilite", {"Transport": "RefList:Modes"})
+    landing.add_records("eco", "Mobilite", [(1, {"Transport": ["L", 2]})])
+    landing.add("platform_users", [{"client": "north", "id": 1}])
     return landing.path
 
 
@@ -58,12 +62,19 @@ def contents(root: Path) -> Counter:
         "nightly_tenant_run",
         "stream_daily_usage",
         "stream_version_history",
+        "crossclient_refresh",
+        "sheet_dump_document",
+        "usage_backfill",
+        "web_report_backfill",
     ],
 )
 def test_rerun_after_a_stop(spark, source_dir, tmp_path, name):
     resumed = []
-    for changes in itertools.count(1):
+    # The refresh makes eighteen writes of one kind, and a backfill of an empty table makes just one.
+    for changes in itertools.count(1, 9 if name == "crossclient_refresh" else 1):
         output = tmp_path / str(changes)
+        if name == "usage_backfill":
+            JOBS[name](spark, source_dir, str(output))
         with stop_after(changes) as refused:
             JOBS[name](spark, source_dir, str(output))
         if not refused:

@@ -12,7 +12,7 @@ from civiclake.plans.platforms.duckdb_sql import STREAM_VERSION_HISTORY
 from civiclake.plans.sync.duckdb_sql import STREAM_NEW_PROSPECTS
 from civiclake.plans.sync.prospects import prospect_sync
 from civiclake.plans.tenants.duckdb_sql import STREAM_PARTICIPATION_COUNTS
-from civiclake.plans.usage.duckdb_sql import STREAM_CALL_INGEST, STREAM_DAILY_USAGE
+from civiclake.plans.usage.duckdb_sql import STREAM_CALL_INGEST, STREAM_DAILY_USAGE, STREAM_MODEL_HEALTH
 from civiclake.plans.web.duckdb_sql import STREAM_REPORT_LOAD
 from civiclake.streaming import feeds, monitors, rollups, versions
 from tests.support import assert_matches_sql, rows_of, stop_after
@@ -20,6 +20,7 @@ from tests.support import assert_matches_sql, rows_of, stop_after
 STREAMS = [
     (rollups.stream_daily_usage, STREAM_DAILY_USAGE, "model_calls"),
     (rollups.stream_participation_counts, STREAM_PARTICIPATION_COUNTS, "participations"),
+    (monitors.stream_model_health, STREAM_MODEL_HEALTH, "model_calls"),
     (feeds.stream_call_ingest, STREAM_CALL_INGEST, "model_calls"),
     (feeds.stream_report_load, STREAM_REPORT_LOAD, "web_reports"),
     (feeds.stream_new_prospects, STREAM_NEW_PROSPECTS, "api_objects"),
@@ -80,22 +81,23 @@ def test_a_late_poll_is_replayed_from_its_day_and_can_empty_a_later_one(spark, l
     assert rows_of(changes) == [(1, "", "1"), (2, "1", "2")]
 
 
-def test_batches_that_share_a_slot_keep_each_others_sums(spark, landing, warehouse, monkeypatch):
-    monkeypatch.setattr(rollups, "SLOTS_PER_MONTH", 2)
-    for latency in range(4):
-        landing.add("model_calls", [{"ts": datetime(2025, 1, 1), "latency_ms": latency}])
+def test_state_after_many_batches_holds_two_rows_per_key_and_latency_at_most(spark, landing, warehouse):
+    for _ in range(5):
+        landing.add("model_calls", [{"latency_ms": latency} for latency in range(20)], ts=datetime(2025, 1, 1))
     usage = rollups.stream_daily_usage(spark, landing.path, warehouse.root, files_per_batch=1)
-    assert rows_of(usage, "calls", "p95_latency_ms") == [(4, 3)]
+    assert rows_of(usage, "calls", "p95_latency_ms") == [(100, 18)]
+    state = warehouse.section("_state").table("daily_usage").read()
+    assert rows_of(state.groupBy("batch", "calls").count()) == [(3, 4, 20), (4, 1, 20)]
 
 
-def test_hourly_health_adds_to_open_hours_across_restarts_and_closes_old_ones(spark, landing, warehouse):
+def test_hourly_health_counts_a_file_however_late_it_lands(spark, landing, warehouse):
     skipped_in_the_session_zone = datetime(2025, 3, 9, 2, 30)
     next_week = datetime(2025, 3, 16)
     for arrival in (skipped_in_the_session_zone, skipped_in_the_session_zone, next_week, skipped_in_the_session_zone):
         landing.add("model_calls", [{"metadata": {"output": "spam"}}, {}], logged_at=arrival)
         health = monitors.stream_model_health(spark, landing.path, warehouse.root)
     assert rows_of(health, "hour", "calls", "spam_calls", "unanswered_calls") == [
-        (datetime(2025, 3, 9, 2), 4, 2, 2),
+        (datetime(2025, 3, 9, 2), 6, 3, 3),
         (next_week, 2, 1, 1),
     ]
 

@@ -7,6 +7,7 @@ import pytest
 
 from civiclake.errors import JOB_FAILURES, DataQualityError, SourceSchemaError
 from civiclake.functions.dates import month_start
+from civiclake.operators import bounded
 from civiclake.operators.skew import ROWS_PER_SHARD, find_hot_keys
 from civiclake.plans.tenants import aggregates, duckdb_sql, insights
 from civiclake.plans.tenants.nightly import RUN_LOG_SCHEMA, nightly_tenant_run
@@ -179,6 +180,31 @@ def test_resumed_nightly_run_loads_only_what_failed(spark, night, warehouse):
     assert loaded and all(file.exists() for file in loaded)
 
 
+def test_a_unit_that_cannot_be_loaded_fails_alone(spark, night, warehouse, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_COLUMNS", 3)
+    wide = {"client": "south", "site_id": 1, "report": "pages", "body": [dict.fromkeys("abcd", 1)]}
+    night.add("web_reports", [wide], report_day=YESTERDAY)
+    questions = [{"position": position, "answer_id": position} for position in range(2, 6)]
+    shared = {"question_type": "single_option", "question_title": "Q", "session_token": "s"}
+    night.add("form_answers", questions, client="south", questionnaire_id=1, **shared)
+    assert rows_of(nightly_tenant_run(spark, night.path, warehouse.root).drop("status")) == [
+        ("north", "questionnaires", 1, 0, 1),
+        ("north", "web_reports", 1, 1, 1),
+        ("south", "questionnaires", 0, 0, 1),
+        ("south", "web_reports", 0, 0, 1),
+    ]
+    assert rows_of(ReportStore(warehouse).read_all(), "client", "report") == [("north", "pages")]
+
+
+def test_a_rerun_loads_a_newer_response(spark, night, warehouse):
+    first = rows_of(nightly_tenant_run(spark, night.path, warehouse.root))
+    night.add(
+        "web_reports", [{"body": [{"label": "new"}]}], client="north", site_id=1, report="pages", report_day=YESTERDAY
+    )
+    assert rows_of(nightly_tenant_run(spark, night.path, warehouse.root)) == first
+    assert rows_of(ReportStore(warehouse).read_all(), "label") == [("new",)]
+
+
 def test_a_broken_stage_does_not_stop_the_next(spark, night):
     Table(spark, f"{night.path}/web_reports.parquet").write(spark.range(1))
     south = nightly_tenant_run(spark, night.path).where("client = 'south'")

@@ -6,13 +6,17 @@ from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from civiclake.operators.skew import ROWS_PER_SHARD
 from civiclake.plans.usage import costs, duckdb_sql
 from civiclake.plans.usage.call_log import CallLog
-from civiclake.plans.usage.daily import usage_backfill
+from civiclake.plans.usage.compaction import call_log_compaction
+from civiclake.plans.usage.daily import usage_backfill, usage_from_histogram, usage_histogram
 from civiclake.plans.usage.maintenance import call_partition_routing, call_retention, usage_daily_maintenance
-from tests.support import rows_of, run_sql
+from civiclake.sources.landing import read_source
+from tests.support import rows_of, run_sql, stop_after
 
 NOON = datetime(2025, 10, 14, 12)
 
@@ -129,3 +133,37 @@ def test_prices_equal_a_least_squares_fit_where_one_is_unique(spark, landing):
     fitted = {row[1]: row[2:] for row in rows_of(costs.call_cost_model(spark, landing.path))}
     assert fitted.pop("noisy") == pytest.approx((200, 1, a, b, (1000 * a + 10 * b) / 1e6))
     assert {row[2:] for row in fitted.values()} == {(None, None, None)}
+
+
+@pytest.mark.parametrize(("calls", "shuffles"), [(100, 1), (4 * ROWS_PER_SHARD, 2)])
+def test_only_a_hot_group_costs_a_second_shuffle(spark, landing, capsys, calls, shuffles):
+    busy = [{"host": "busy", "latency_ms": number % 100} for number in range(calls)]
+    landing.add("model_calls", [*busy, {"host": "quiet", "latency_ms": 7}], ts=NOON)
+    usage = usage_from_histogram(usage_histogram(read_source(spark, landing.path, "model_calls")))
+    usage.explain()
+    assert capsys.readouterr().out.count("Exchange") == shuffles
+    assert rows_of(usage, "host", "calls", "p95_latency_ms") == [("busy", calls, 94), ("quiet", 1, 7)]
+
+
+@pytest.mark.parametrize("changes", [1, 2, 99])
+def test_compaction_keeps_every_call_once_through_stops_and_replays(spark, landing, warehouse, changes):
+    log = CallLog(warehouse)
+    log.create([date(2025, 10, 1)])
+    for _ in range(2):
+        landing.add("model_calls", [{"host": host} for host in (None, "b", "B")], ts=NOON, logged_at=NOON)
+    log.ingest(landing.path, files_per_batch=1)
+    with stop_after(changes):
+        assert rows_of(call_log_compaction(spark, warehouse.root).drop("bytes_after")) == [
+            ("model_calls_2025_10", 6, 2, 1, 2, 1)
+        ]
+    log.compact()
+    (merged,) = Path(warehouse.root).glob("model_calls/partition_name=*/*/*.parquet")
+    assert pq.ParquetFile(merged).read()["host"].to_pylist() == ["B", "B", "b", "b", None, None]
+
+    # Without its commit marker, Spark delivers the last batch again.
+    for marker in Path(warehouse.root).glob("_streams/*/commits/*1*"):
+        marker.unlink()
+    landing.add("model_calls", [{"host": "undated"}])
+    log.ingest(landing.path)
+    assert (log.compact(), log.compact()) == (["model_calls_default"], [])
+    assert merged.exists() and log.read().count() == 7

@@ -1,10 +1,12 @@
 """Flattening web responses and loading them into report tables."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from civiclake.operators.bounded import empty_frame
+from civiclake.errors import TooManyRowsError
+from civiclake.operators.bounded import MAX_COLUMNS, empty_frame
 from civiclake.plans.web import reports
 from civiclake.plans.web.cells import SOURCE_AND_MEDIUM
 from civiclake.plans.web.layout import COMMON_COLUMNS
@@ -13,6 +15,7 @@ from civiclake.plans.web.responses import read_responses
 from civiclake.plans.web.store import ReportStore
 from civiclake.sinks.tables import Table
 from civiclake.sources.schemas import SCHEMAS
+from civiclake.streaming.feeds import stream_report_load
 from tests.support import rows_of
 
 MONDAY, TUESDAY = date(2025, 10, 13), date(2025, 10, 14)
@@ -176,3 +179,37 @@ def test_a_week_is_compared_only_with_the_week_before(spark, landing, respond):
         (4, 1, 0, None),
         (6, 2, 4, 0.5),
     ]
+
+
+def test_a_tree_beyond_the_parsers_depth_is_flattened_and_loaded(spark, landing, respond, load):
+    chain = "".join(f'{{"label":"é[{level}","nb_visits":{level},"subtable":[' for level in range(1, 601)) + "]}" * 600
+    respond(f"[{chain}]", report="campaign_names")
+    expected = [(level, f"é[{level}", f"é[{level - 1}" if level > 1 else None, level) for level in range(1, 601)]
+    flat = reports.report_tree_flatten(spark, landing.path)
+    assert rows_of(flat, "depth", "label", "sub_type", "nb_visits") == expected
+    assert rows_of(load(TUESDAY).read_all(), "entry_depth", "label", "sub_type", "nb_visits") == expected
+    assert rows_of(reports.campaign_columns(spark, landing.path), "nb_visits") == [(1,)]
+
+
+def test_a_very_wide_response_stops_no_other_report(warehouse, respond, load):
+    respond([dict.fromkeys(map(str, range(MAX_COLUMNS + 1)), 1)], report="downloads")
+    respond([{"label": "/", "id": 12345678901234567890}])
+    with pytest.raises(TooManyRowsError, match="downloads"):
+        load(TUESDAY)
+    assert rows_of(ReportStore(warehouse).read_all(), "report") == [("pages",)]
+    assert rows_of(ReportStore(warehouse).read("pages"), "id") == [(12345678901234567890,)]
+
+
+def test_a_late_response_leaves_the_other_reports_files_untouched(spark, landing, warehouse, respond):
+    def stored(report: str) -> set[Path]:
+        folders = (f"report_rows/*_{report}", f"reports/report={report}/*")
+        return {file for folder in folders for file in Path(warehouse.root).glob(f"{folder}/*.parquet")}
+
+    for report in ("pages", "downloads"):
+        respond([{"label": "first"}], report=report)
+    stream_report_load(spark, landing.path, warehouse.root)
+    pages, downloads = stored("pages"), stored("downloads")
+    respond([{"label": "late"}], site=2)
+    stream_report_load(spark, landing.path, warehouse.root)
+    assert len(downloads) == 2 and stored("downloads") == downloads and stored("pages").isdisjoint(pages)
+    assert rows_of(ReportStore(warehouse).read("pages"), "label") == [("first",), ("late",)]
