@@ -19,12 +19,14 @@ from civiclake.llm.corpus import spare_names
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
 TOKEN_PATTERN = rf"[^\s{_UNSPACED}]{{1,8}}|[{_UNSPACED}]"
 
-SLOT_DIGITS = 8
-EMPTY_SLOT = "-" * SLOT_DIGITS
+# A slot is written as its number above this many bits of its tuple's hash.
+_TUPLE_BITS = 32
 
 # A k-mer is one number: its hash above its position, so that sorting numbers sorts by both.
 _POSITION_BITS = 28
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
+# Most repeats are among a k-mer's first occurrences, which a search of this many steps finds.
+_FEW_BITS = 4
 
 
 def with_fingerprint(
@@ -35,93 +37,73 @@ def with_fingerprint(
     tuple_size: int = 2,
     slot_bits: int = 7,
 ) -> DataFrame:
-    """Add the signature of a text: ``2 ** slot_bits`` slots of eight hex digits, or of dashes where empty.
+    """Add the signature of a text: one hex number for each of ``2 ** slot_bits`` slots that it fills.
 
     Texts are read whole, and equal texts get equal fingerprints. One with fewer than ``k`` tokens is a single
-    k-mer. A null, empty or blank text has only empty slots. A column named ``output`` is replaced; other
+    k-mer. A null, empty or blank text has the empty one. A column named ``output`` is replaced; other
     columns and repeated rows pass through.
     """
     if k < 1 or tuple_size < 1 or not 1 <= slot_bits <= 12:
         raise ValueError("k and tuple_size must be positive, and slot_bits between 1 and 12")
-    items_name, starts_name = spare_names(docs.withColumn(output, F.lit(None)), "items", "starts")
-    items, starts = F.col(items_name), F.col(starts_name)
+    (name,) = spare_names(docs.withColumn(output, F.lit(None)), "items")
+    items = F.col(name)
 
     def k_mer(_: Column, position: Column) -> Column:
         return _at(F.xxhash64(*[F.get(items, position + step) for step in range(k)]), position)
 
-    def run(start: Column, index: Column, at_most: Column) -> Column:
-        end = F.coalesce(F.get(starts, index + 1), F.size(items))
-        return F.slice(items, start + 1, F.least(end - start, at_most))
-
-    def numbered(start: Column, index: Column) -> Column:
-        return F.transform(
-            run(start, index, F.size(items)),
-            lambda item, occurrence: _at(F.xxhash64(_hash(item), occurrence), _position(item)),
-        )
-
-    def slot(start: Column, index: Column) -> Column:
-        minimal = run(start, index, F.lit(tuple_size))
-        in_text_order = F.sort_array(
-            F.transform(minimal, lambda item: F.struct(_position(item), _hash(item).alias("hash")))
-        )
-        digits = F.lower(F.hex(F.shiftrightunsigned(F.xxhash64(in_text_order["hash"]), 64 - 4 * SLOT_DIGITS)))
-        return F.struct(F.shiftrightunsigned(F.get(items, start), 64 - slot_bits), F.lpad(digits, SLOT_DIGITS, "0"))
-
-    tokens = F.regexp_extract_all(or_empty(text), F.lit(TOKEN_PATTERN), 0)
-    all_slots = F.sequence(F.lit(0).cast("bigint"), F.lit((1 << slot_bits) - 1))
-    # As a one-row generator a step is computed once; the optimiser would copy a plain column into the next lambdas.
-    steps = [
-        (items_name, tokens),
-        (items_name, F.sort_array(F.transform(F.slice(items, 1, F.greatest(F.size(items) - k + 1, F.lit(1))), k_mer))),
-        (starts_name, _run_starts(items, _POSITION_BITS)),
-        (items_name, F.sort_array(F.flatten(F.transform(starts, numbered)))),
-        (starts_name, _run_starts(items, 64 - slot_bits)),
-        (items_name, F.map_from_entries(F.transform(starts, slot))),
-        (output, F.array_join(F.transform(all_slots, lambda number: items[number]), "", EMPTY_SLOT)),
-    ]
-    for name, value in steps:
-        docs = docs.withColumn(name, F.explode(F.array(value)))
-    return docs.drop(items_name, starts_name)
+    def numbered(item: Column, index: Column) -> Column:
+        """Equal k-mers lie together in text order, so a binary search counts the earlier ones."""
 
+        def reach_back(earlier: Column, step: Column) -> Column:
+            return F.when(_agree(item, F.get(items, index - earlier - step)), earlier + step).otherwise(earlier)
 
-def likeness(left: Column | str, right: Column | str) -> Column:
-    """The share of slots on which two fingerprints agree, of those that either fills; null if one is null.
+        def count_earlier(bits: int) -> Column:
+            return F.aggregate(F.lit([1 << bit for bit in reversed(range(bits))]), F.lit(0), reach_back)
 
-    It is 1 for equal texts, two empty ones included, and falls towards 0 as edits pile up.
-    """
-    agree = F.zip_with(
-        _slots(left), _slots(right), lambda one, other: F.when(
-            (one != EMPTY_SLOT) | (other != EMPTY_SLOT), one == other
-        )
-    )
-    return F.aggregate(
-        F.array_compact(agree),
-        F.array(F.lit(0), F.lit(0)),
-        lambda tally, same: F.array(tally[0] + same.cast("int"), tally[1] + 1),
-        lambda tally: F.coalesce(F.try_divide(tally[0], tally[1]), F.lit(1.0)),
-    )
+        is_frequent = _agree(item, F.get(items, index - (1 << _FEW_BITS)))
+        occurrence = F.when(is_frequent, count_earlier(_POSITION_BITS)).otherwise(count_earlier(_FEW_BITS))
+        repeat = _at(F.xxhash64(F.shiftright(item, _POSITION_BITS), occurrence), item.bitwiseAND(_POSITION_MASK))
+        return F.when(_agree(item, F.get(items, index - 1)), repeat).otherwise(item)
 
+    def slot(item: Column, index: Column) -> Column:
+        """The slot that begins with this item, if one does."""
+        rank_bits = 64 - slot_bits
+        following = [F.get(items, index + step) for step in range(tuple_size)]
+        minimal = [F.when(_agree(item, other, rank_bits), _position_first(other)) for other in following]
+        in_text_order = F.transform(F.sort_array(F.array(*minimal)), lambda chosen: F.shiftleft(chosen, _POSITION_BITS))
+        number = F.shiftleft(F.shiftrightunsigned(item, rank_bits), _TUPLE_BITS)
+        written = F.hex(number + F.shiftrightunsigned(F.xxhash64(in_text_order), 64 - _TUPLE_BITS))
+        return F.when(_agree(item, F.get(items, index - 1), rank_bits), None).otherwise(written)
 
-def _slots(fingerprint: Column | str) -> Column:
-    return F.regexp_extract_all(fingerprint, F.lit(f".{{{SLOT_DIGITS}}}"), 0)
+    def sorted_step(rows: DataFrame, values: Column) -> DataFrame:
+        # As a one-row generator a step is computed once, and the sort after it runs as generated code.
+        return rows.withColumn(name, F.explode(F.array(values))).withColumn(name, F.sort_array(items))
 
+    tokens = docs.withColumn(name, F.regexp_extract_all(or_empty(text), F.lit(TOKEN_PATTERN), 0))
+    count = F.greatest(F.size(items) - k + 1, F.least(F.size(items), F.lit(1)))
+    k_mers = sorted_step(tokens, F.transform(F.array_repeat(F.lit(0), count), k_mer))
+    ranked = sorted_step(k_mers, F.transform(items, numbered))
+    return ranked.withColumn(output, F.array_join(F.transform(items, slot), " ")).drop(name)
 
-def _at(hashed: Column, position: Column) -> Column:
-    return hashed.bitwiseAND(~_POSITION_MASK).bitwiseOR(position.cast("bigint"))
 
+def likeness(left: Column | str, right: Column | str) -> Column:
+    """The share of slots on which two fingerprints agree, of those that either fills; null if one is null.
 
-def _hash(item: Column) -> Column:
-    return F.shiftright(item, _POSITION_BITS)
+    It is 1 for equal texts, two empty ones included, and falls towards 0 as edits pile up.
+    """
+    left, right = F.split(left, " "), F.split(right, " ")
+    numbers = F.transform(F.concat(left, right), lambda slot: F.left(slot, F.length(slot) - _TUPLE_BITS // 4))
+    return F.array_size(F.array_intersect(left, right)) / F.array_size(F.array_distinct(numbers))
 
 
-def _position(item: Column) -> Column:
-    return item.bitwiseAND(_POSITION_MASK)
+def _at(hashed: Column, position: Column) -> Column:
+    return hashed.bitwiseAND(~_POSITION_MASK).bitwiseOR(position.cast("bigint"))
 
 
-def _run_starts(items: Column, low_bits: int) -> Column:
-    """The indexes at which sorted numbers change in more than their low bits."""
+def _position_first(item: Column) -> Column:
+    return F.shiftleft(item, 64 - _POSITION_BITS).bitwiseOR(F.shiftrightunsigned(item, _POSITION_BITS))
 
-    def start(item: Column, index: Column) -> Column:
-        return F.when(F.shiftright(item.bitwiseXOR(F.get(items, index - 1)), low_bits) == 0, -1).otherwise(index)
 
-    return F.array_remove(F.transform(items, start), -1)
+def _agree(item: Column, other: Column, low_bits: int = _POSITION_BITS) -> Column:
+    """Whether two items differ in their low bits at most; null if one is missing."""
+    return F.shiftright(item.bitwiseXOR(other), low_bits) == 0

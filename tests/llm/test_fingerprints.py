@@ -27,12 +27,17 @@ def brute_force(text):
     tokens = [token.encode() for token in regex.findall(r"[^ \t-\r\p{Han}]{1,8}|\p{Han}", text or "")]
     seen, slots = Counter(), [[] for _ in range(128)]
     for position in range(max(len(tokens) - 1, 1) if tokens else 0):
-        k_mer = high_bits(spark_hash(*tokens[position : position + 2]))
-        numbered = spark_hash(k_mer, seen[k_mer].to_bytes(4, "little"))
+        hashed = spark_hash(*tokens[position : position + 2])
+        k_mer = high_bits(hashed)
+        numbered = spark_hash(k_mer, seen[k_mer].to_bytes(4, "little")) if seen[k_mer] else hashed
         seen[k_mer] += 1
-        slots[numbered >> 57].append((numbered, position))
-    tuples = [[high_bits(numbered) for numbered, _ in sorted(sorted(slot)[:2], key=lambda it: it[1])] for slot in slots]
-    return "".join(f"{spark_hash(*chosen) >> 32:08x}" if chosen else "-" * 8 for chosen in tuples)
+        slots[numbered >> 57].append((numbered >> 28 << 28, position))
+    written = []
+    # Hashes sort as signed numbers.
+    for number in [*range(64, 128), *range(64)]:
+        if chosen := sorted(sorted(slots[number])[:2], key=lambda item: item[1]):
+            written.append(number << 32 | spark_hash(*[item.to_bytes(8, "little") for item, _ in chosen]) >> 32)
+    return " ".join(f"{slot:X}" for slot in written)
 
 
 def likenesses(spark, pairs):
