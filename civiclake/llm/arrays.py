@@ -128,6 +128,12 @@ def hash_spans(loads: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return hashes
 
 
+def hash_values(values: pa.Array) -> np.ndarray:
+    """64-bit hashes of non-empty binary values."""
+    data, offsets = flatten(values)
+    return hash_spans(eight_bytes(data), offsets[:-1], np.diff(offsets))
+
+
 def hash_windows(loads: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """64-bit hashes of spans that all have one length, of eight bytes or more."""
     hashes = np.zeros(len(starts), np.uint64)

@@ -17,8 +17,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm.arrays import binary_array, eight_bytes, flatten, hash_spans, offsets_of, ranges, slices
-from civiclake.llm.chunks import SLICE_BYTES, encode_by_chunks
+from civiclake.llm.arrays import binary_array, hash_values, offsets_of, ranges, slices
+from civiclake.llm.chunks import SLICE_BYTES, ChunkEncoder
 from civiclake.llm.corpus import utf8
 from civiclake.llm.perfect_hash import find_seeds, slots_of
 
@@ -48,7 +48,7 @@ class BytePairCodec:
             raise ValueError("a byte-level vocabulary must hold all 256 bytes")
         if max(len(ranks), *ranks.values()) >= MAX_VOCABULARY:
             raise ValueError(f"ids must be below {MAX_VOCABULARY}")
-        seeds = find_seeds(_hash_tokens(pa.array(list(ranks), pa.binary())))
+        seeds = find_seeds(hash_values(pa.array(list(ranks), pa.binary())))
         # A Python worker keeps its copy of a broadcast between tasks, so the empty dict becomes its cache.
         self._shared = spark.sparkContext.broadcast((dict(ranks), seeds, {}))
 
@@ -105,19 +105,20 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 class _Vocabulary:
     """The lookup tables of one task."""
 
-    def __init__(self, ranks: dict[bytes, int], seeds: np.ndarray, remembered: dict[bytes, bytes]):
-        self._ranks, self._seeds, self._remembered = ranks, seeds, remembered
+    def __init__(self, ranks: dict[bytes, int], seeds: np.ndarray, memory: dict):
+        self._ranks, self._seeds, self._memory = ranks, seeds, memory
         self._split = regex.compile(SPLIT_PATTERN).findall
         tokens, ids = pa.array(list(ranks), pa.binary()), np.fromiter(ranks.values(), np.int32)
-        by_slot = np.argsort(slots_of(_hash_tokens(tokens), seeds, len(ranks)))
+        by_slot = np.argsort(slots_of(hash_values(tokens), seeds, len(ranks)))
         self._slot_tokens, self._slot_ids = tokens.take(by_slot), ids[by_slot]
         # One more entry than there are ids: the null that stands for all ids out of range.
         self._id_tokens = tokens.take(pc.index_in(np.arange(ids.max() + 2, dtype=np.int32), pa.array(ids)))
 
     def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        encoder = ChunkEncoder(self._encode_chunks, self._memory)
         for texts in batches:
             for part in slices(texts, SLICE_BYTES):
-                ids, offsets = encode_by_chunks(texts[part], self._encode_chunks, self._remembered)
+                ids, offsets = encoder.encode(texts[part])
                 yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
@@ -130,7 +131,7 @@ class _Vocabulary:
         split = [self._split(chunk.decode("utf-8", "surrogateescape")) for chunk in chunks]
         pieces = [piece.encode("utf-8", "surrogateescape") for piece in chain.from_iterable(split)]
         asked = pa.array(pieces, pa.binary())
-        slots = slots_of(_hash_tokens(asked), self._seeds, len(self._ranks))
+        slots = slots_of(hash_values(asked), self._seeds, len(self._ranks))
         misses = np.flatnonzero(pc.not_equal(self._slot_tokens.take(slots), asked))
         merged = [merge_bytes(pieces[miss], self._ranks) for miss in misses.tolist()]
 
@@ -139,8 +140,3 @@ class _Vocabulary:
         ids, offsets = np.repeat(self._slot_ids[slots], counts), offsets_of(counts)
         ids[ranges(offsets[misses], counts[misses])] = list(chain.from_iterable(merged))
         return binary_array(ids, offsets[offsets_of(list(map(len, split)))])
-
-
-def _hash_tokens(tokens: pa.Array) -> np.ndarray:
-    data, offsets = flatten(tokens)
-    return hash_spans(eight_bytes(data), offsets[:-1], np.diff(offsets))

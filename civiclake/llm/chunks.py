@@ -10,11 +10,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from civiclake.llm.arrays import binary_array, flatten
+from civiclake.llm.arrays import binary_array, flatten, hash_values
 
 # Longer slices repeat more of their chunks.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 MAX_REMEMBERED_CHUNKS = 1_000_000
 MAX_REMEMBERED_BYTES = 32
 
@@ -35,28 +36,57 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def encode_by_chunks(
-    texts: pa.Array, encode: Callable[[list[bytes]], pa.Array], remembered: dict[bytes, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts and each text's offset among them.
+class ChunkEncoder:
+    """Encodes texts, and calls ``encode`` only for chunks that it does not remember.
 
-    ``encode`` gives the ids of chunks as binary values of 32-bit numbers. It sees only those that
-    ``remembered`` lacks, which takes short ones in until it is full.
+    ``encode`` gives the ids of chunks as binary values of 32-bit numbers. What is remembered lies in the dict
+    ``memory``, which may outlive the encoder: flat arrays of some fifty bytes per chunk, filled until full.
     """
-    data, offsets = flatten(texts)
-    cuts = _cuts(data, offsets)
-    chunks = binary_array(data, cuts).dictionary_encode()
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-    encoded = list(map(remembered.get, distinct))
-    unknown = [index for index, ids in enumerate(encoded) if ids is None]
-    if unknown:
-        found = encode([distinct[index] for index in unknown]).to_numpy(zero_copy_only=False)
-        for index, ids in zip(unknown, found, strict=True):
-            encoded[index] = ids
-            if len(remembered) < MAX_REMEMBERED_CHUNKS and len(distinct[index]) <= MAX_REMEMBERED_BYTES:
-                remembered[distinct[index]] = ids
-    ids, byte_offsets = flatten(pa.array(encoded, pa.large_binary()).take(chunks.indices))
-    return ids.view("<i4"), byte_offsets[np.searchsorted(cuts, offsets)] // 4
+
+    def __init__(self, encode: Callable[[list[bytes]], pa.Array], memory: dict):
+        self._encode, self._memory = encode, memory
+        if not memory:
+            none = pa.array([], pa.binary())
+            memory.update(chunks=none, ids=none, sorted_hashes=np.empty(0, np.uint64), places=np.empty(0, np.int32))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and each text's offset among them."""
+        data, offsets = flatten(texts)
+        cuts = _cuts(data, offsets)
+        chunks = binary_array(data, cuts).dictionary_encode()
+        hashes = hash_values(chunks.dictionary)
+        by_hash = np.argsort(hashes)
+        places = self._recall(chunks.dictionary.take(by_hash), hashes[by_hash])
+        known, unknown = by_hash[places >= 0], by_hash[places < 0]
+
+        encoded = [self._memory["ids"].take(places[places >= 0])]
+        if len(unknown):
+            new = chunks.dictionary.take(unknown)
+            encoded.append(self._encode(new.to_numpy(zero_copy_only=False).tolist()))
+            self._remember(new, hashes[unknown], encoded[-1])
+        where = np.argsort(np.concatenate([known, unknown]))
+        ids, byte_offsets = flatten(pa.concat_arrays(encoded).take(where[chunks.indices.to_numpy()]))
+        return ids.view("<i4"), byte_offsets[np.searchsorted(cuts, offsets)] // 4
+
+    def _recall(self, chunks: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Where each chunk is remembered, or -1."""
+        known_hashes = self._memory["sorted_hashes"]
+        if len(known_hashes) == 0:
+            return np.full(len(chunks), -1)
+        places = self._memory["places"].take(np.searchsorted(known_hashes, hashes), mode="clip")
+        return np.where(pc.equal(self._memory["chunks"].take(places), chunks), places, -1)
+
+    def _remember(self, chunks: pa.Array, sorted_hashes: np.ndarray, ids: pa.Array) -> None:
+        memory, count = self._memory, len(self._memory["chunks"])
+        short = np.flatnonzero(pc.binary_length(chunks).to_numpy() <= MAX_REMEMBERED_BYTES)
+        if len(taken := short[: MAX_REMEMBERED_CHUNKS - count]):
+            at = np.searchsorted(memory["sorted_hashes"], sorted_hashes[taken])
+            memory.update(
+                chunks=pa.concat_arrays([memory["chunks"], chunks.take(taken)]),
+                ids=pa.concat_arrays([memory["ids"], ids.take(taken)]),
+                sorted_hashes=np.insert(memory["sorted_hashes"], at, sorted_hashes[taken]),
+                places=np.insert(memory["places"], at, np.arange(count, count + len(taken))),
+            )
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from civiclake.llm.arrays import binary_array, offsets_of, ranges, slices
-from civiclake.llm.chunks import SLICE_BYTES, encode_by_chunks
+from civiclake.llm.chunks import SLICE_BYTES, ChunkEncoder
 from civiclake.llm.corpus import shuffle_partitions, spare_names, utf8
 from civiclake.llm.packing_plan import Placement, plan_packing
 from civiclake.operators.bounded import literal_frame
@@ -38,11 +38,11 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, e
     shared = docs.sparkSession.sparkContext.broadcast((*_read_tokenizer(tokenizer_path), {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, token_bytes, remembered = shared.value
-        encode = partial(_encode_chunks, Tokenizer.from_str(definition), token_bytes)
+        definition, token_bytes, memory = shared.value
+        encoder = ChunkEncoder(partial(_encode_chunks, Tokenizer.from_str(definition), token_bytes), memory)
         for batch in batches:
             for part in slices(batch["text"], SLICE_BYTES):
-                ids, offsets = encode_by_chunks(batch["text"][part], encode, remembered)
+                ids, offsets = encoder.encode(batch["text"][part])
                 yield _pieces(
                     batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity
                 )
