@@ -159,6 +159,7 @@ SELECT record_id AS id, doc ->> 'label' AS label, nullif({whole_number("doc -> '
        {boolean("doc -> 'billed'")} AS billed,
        {epoch_timestamp("doc -> 'starts_on'")}::DATE AS starts_on, {epoch_timestamp("doc -> 'signed_at'")} AS signed_at,
        doc ->> 'stage' AS stage, [(item ->> '$') FOR item IN ({elements("doc -> 'tags'")})[2:]] AS tags,
-       [{whole_number("item")} FOR item IN ({elements("doc -> 'partners'")})[2:]] AS partners, doc ->> 'extra' AS extra
+       [{whole_number("item")} FOR item IN ({elements("doc -> 'partners'")})[2:]] AS partners,
+       json_normalize(doc -> 'extra')::JSON ->> '$' AS extra
 FROM records WHERE doc_id = 'ca' AND table_id = 'Prestations'
 """
