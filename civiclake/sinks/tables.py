@@ -27,6 +27,11 @@ log = logging.getLogger(__name__)
 
 SAVE_MODES = {"fail": "errorifexists", "append": "append", "replace": "overwrite"}
 
+# A write of few rows into many partitions is dealt out by partition alone. Rebalancing would give all of it to
+# one or two tasks, which then open hundreds of files one after the other.
+FEW_ROWS = 1_000_000
+MANY_PARTITIONS = 16
+
 PartitionValue = date | int | str
 
 
@@ -182,17 +187,19 @@ class KeyedTable:
         """
         self.recover()
         rows = rows.withColumn(self._partitioning.name, F.expr(self._partitioning.expression))
-        if self.is_new():
-            self._table.replace_partitions(rows, rebalance=not clustered)
+        if clustered and self.is_new():
+            self._table.replace_partitions(rows, rebalance=False)
             return set(map(self._partitioning.parse, self._table.partitions()))
         if changed_keys is None:
             rows = changed_keys = checkpoint(rows)
         touched = self._partitions_of(changed_keys)
         if not touched.isdisjoint(map(self._partitioning.parse, self._table.partitions())):
             stored = self._read_partitions(lambda value: value in touched)
-            self._rewrite(upsert(stored, rows, self.keys, changed_keys), touched, rebalance=not clustered)
+            merged = upsert(stored, rows, self.keys, changed_keys)
+            self._rewrite(merged if clustered else self._cluster(merged, touched, stored, changed_keys), touched)
         elif touched:
-            self._table.replace_partitions(rows, rebalance=not clustered)
+            dealt = rows if clustered else self._cluster(rows, touched, changed_keys)
+            self._table.replace_partitions(dealt, rebalance=False)
         return touched
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -200,8 +207,9 @@ class KeyedTable:
         self.recover()
         touched = self._partitions_of(rows)
         if touched:
-            merged = combine(self.read(touched.__contains__))
-            self._rewrite(merged.withColumn(self._partitioning.name, F.expr(self._partitioning.expression)), touched)
+            stored = self.read(touched.__contains__)
+            merged = combine(stored).withColumn(self._partitioning.name, F.expr(self._partitioning.expression))
+            self._rewrite(self._cluster(merged, touched, stored, rows), touched)
         return self.read(touched.__contains__)
 
     def remove(self, keys: DataFrame) -> None:
@@ -210,15 +218,21 @@ class KeyedTable:
         keys = checkpoint(keys)
         if touched := self._partitions_of(keys):
             stored = self._read_partitions(lambda value: value in touched)
-            self._rewrite(without_keys_of(stored, keys, self.keys), touched)
+            self._rewrite(self._cluster(without_keys_of(stored, keys, self.keys), touched, stored), touched)
 
     def recover(self) -> None:
         """Finish the rewrite of a stopped run. A writer that reads the table first has to call this before."""
         self._table.recover()
 
-    def _rewrite(self, rows: DataFrame, touched: set[PartitionValue], rebalance: bool = True) -> None:
+    def _cluster(self, rows: DataFrame, touched: set[PartitionValue], *origins: DataFrame) -> DataFrame:
+        """Bring rows together by partition. Their stored ``origins`` are cheap to count, and about as many."""
+        if len(touched) > MANY_PARTITIONS and sum(origin.count() for origin in origins) <= FEW_ROWS:
+            return rows.repartition(self._spark.sparkContext.defaultParallelism, self._partitioning.name)
+        return rows.hint("rebalance", self._partitioning.name)
+
+    def _rewrite(self, rows: DataFrame, touched: set[PartitionValue]) -> None:
         with self._table.swapping() as draft:
-            draft.replace_partitions(rows, rebalance)
+            draft.write(rows, "append")
             # A partition that keeps no row is replaced by an empty folder.
             for value in touched - set(map(self._partitioning.parse, draft.partitions())):
                 files.make_folder(self._spark, f"{draft.path}/{self._partitioning.name}={value}")

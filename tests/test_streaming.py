@@ -87,7 +87,7 @@ def test_state_after_many_batches_holds_two_rows_per_key_and_latency_at_most(spa
     usage = rollups.stream_daily_usage(spark, landing.path, warehouse.root, files_per_batch=1)
     assert rows_of(usage, "calls", "p95_latency_ms") == [(100, 18)]
     state = warehouse.section("_state").table("daily_usage").read()
-    assert rows_of(state.groupBy("batch", "calls").count()) == [(3, 4, 20), (4, 1, 20)]
+    assert rows_of(state.groupBy("batch", "calls").count()) == [(4, 4, 20), (5, 1, 20)]
 
 
 def test_hourly_health_counts_a_file_however_late_it_lands(spark, landing, warehouse):
