@@ -4,8 +4,8 @@ Texts are shuffled once into buckets of a few megabytes. Each bucket sends its *
 so a feature that half the corpus shares arrives once per bucket. A shard answers in the order it was asked,
 and a cogroup hands the answers to the bucket's texts. Spark reuses the shuffle of the texts for both steps.
 
-What one group sends to another travels as one row, a parcel of fixed-width records. That takes a quarter of
-the shuffle that one row per feature would.
+What one group sends to another travels as one row, a parcel of fixed-width records. A feature then costs the
+shuffle a few bytes instead of a whole row.
 """
 
 import math

@@ -58,13 +58,13 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int, fan_out_bits: int
     """The values that occur more than once in a single column of ``bits``-bit numbers.
 
     A bucket's number is the leading bits of its fingerprints, followed by bits of the partition they came
-    from. Each round of merging trades up to ``fan_out_bits`` of the latter for the former. So on any number of
+    from. Each pass of merging trades up to ``fan_out_bits`` of the latter for the former. So on any number of
     partitions a task writes a few hundred well-filled filters, and reads about one partition's worth.
     """
     if not 2 <= bits <= 62:
         raise ValueError("fingerprints must have 2 to 62 bits")
     bucket_bits = min(shuffle_partitions(fingerprints).bit_length(), bits - 1)
-    rounds = [*range(fan_out_bits, bucket_bits, fan_out_bits), bucket_bits]
+    passes = [*range(fan_out_bits, bucket_bits, fan_out_bits), bucket_bits]
 
     def split(values: np.ndarray, counts: np.ndarray, origin: int, leading: int) -> pa.Table:
         width, origin_bits = bits - leading, bucket_bits - leading
@@ -83,7 +83,7 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int, fan_out_bits: int
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if columns := [batch.column(0).to_numpy() for batch in batches if batch.num_rows]:
             values, counts = np.unique(np.concatenate(columns), return_counts=True)
-            yield from split(values, counts, TaskContext.get().partitionId(), rounds[0]).to_batches()
+            yield from split(values, counts, TaskContext.get().partitionId(), passes[0]).to_batches()
 
     def refine(leading: int, finer: int, group: pa.Table) -> pa.Table:
         return split(*merge(group, leading), group["bucket"][0].as_py(), finer)
@@ -94,6 +94,6 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int, fan_out_bits: int
 
     schema = "bucket int, filter binary"
     filters = fingerprints.mapInArrow(build, schema)
-    for leading, finer in pairwise(rounds):
+    for leading, finer in pairwise(passes):
         filters = per_bucket(filters, partial(refine, leading, finer), schema)
     return per_bucket(filters, counted_twice, "fingerprint bigint")

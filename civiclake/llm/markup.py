@@ -18,7 +18,7 @@ _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Words in a class, id or role that name page furniture, and whole names of the main content.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)"
+    r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)(?<!tag.)(?<!category.)"
     r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|dialog|disqus"
     r"|foot|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|related"
     r"|replies|reply|share|sharing|side|sidebar|social|sponsor[a-z]*|subscribe|toolbar|topbar|widgets?"

@@ -25,7 +25,7 @@ def test_filters_of_any_sizes_merge_without_loss(data, bits):
     assert list(zip(*merged, strict=True)) == sorted(sum(map(Counter, tallies), Counter()).items())
 
 
-def test_several_rounds_of_merging_find_the_repeated_fingerprints(spark):
+def test_several_passes_of_merging_find_the_repeated_fingerprints(spark):
     values = random.Random(1).choices(range(2**12), k=2000)
     frame = literal_frame(spark, [(value,) for value in values], "fingerprint bigint").repartition(7)
     expected = sorted((value,) for value, count in Counter(values).items() if count > 1)
