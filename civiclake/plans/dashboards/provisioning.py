@@ -161,7 +161,8 @@ def _copied_cards(cards: DataFrame, tables: DataFrame) -> DataFrame:
     copied = (
         with_replacements(cards, [*_COPY, "id"], tables)
         .withColumn("copy_id", _copy_id("card", F.col("id")))
-        .withColumn("doc", variants.parse_once(replace_mentions(body, F.col("replacements"))))
+        .withColumn("body", replace_mentions(body, F.col("replacements")))
+        .withColumn("doc", variants.parse_once("body"))
         .withColumn("doc", doc)
     )
     return with_body(copied).select(*_COPY, "copy_id", "collection", "body", "unmapped")

@@ -43,10 +43,10 @@ def repoint_cards(cards: DataFrame, keys: Sequence[str], tables: DataFrame) -> D
     Adds the ``unmapped`` mentions, which were left as they are.
     """
     database = F.expr("database_id::variant")
-    rewritten = variants.parse(replace_mentions(F.col("dataset_query"), F.col("replacements")))
     return (
         with_replacements(cards, keys, tables)
-        .withColumn("query", rewritten)
+        .withColumn("query", replace_mentions(F.col("dataset_query"), F.col("replacements")))
+        .withColumn("query", variants.parse("query"))
         .withColumn("query", variants.with_members(F.col("query"), database=database))
         .withColumns(
             {
