@@ -46,6 +46,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, e
                 yield _pieces(
                     batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity
                 )
+        # The worker now idles while the executor shuffles the pieces, and should not sit on freed memory.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text")).mapInArrow(cut, _PIECES)
 
