@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,16 @@ def in_buckets(rows: DataFrame, buckets: int, *keys: str) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
+def compressed(texts: pa.Array) -> pa.Array:
+    """Texts packed for the shuffle, whose own fast codec leaves prose half as large again."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array((compress(text.as_py()) for text in texts), pa.binary())
+
+
+def expanded(texts: pa.ChunkedArray) -> pa.Array:
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()), pa.large_binary())
+
+
 def per_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str = PARCELS) -> DataFrame:
     def apply(group: pa.Table) -> pa.Table:
         return work(group.combine_chunks())

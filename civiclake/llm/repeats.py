@@ -15,7 +15,7 @@ surroundings, as at the edge of a passage in a third of all documents, is *crowd
 piece of its own and is sent by its content, which spreads them over all tasks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -106,7 +106,7 @@ class _Bucket:
     def __init__(self, group: pa.Table, window: int):
         self.rows, self.window = group.sort_by([("doc_id", "ascending"), ("text", "ascending")]), window
         self.doc_ids = self.rows["doc_id"].fill_null(0).to_numpy()
-        self.data, self.offsets = flatten(self.rows["text"])
+        self.data, self.offsets = flatten(buckets.expanded(self.rows["text"]))
         self.loads = eight_bytes(self.data)
 
     def segments(self) -> Segments:
@@ -151,12 +151,17 @@ def _with_repeats(
     rows = docs.select(
         F.col("doc_id").cast("bigint"), utf8("text").alias("text"), columns_except(docs, "text").alias("row")
     )
-    texts = buckets.in_buckets(rows, shards, "doc_id", "text")
+    texts = buckets.in_buckets(rows.mapInArrow(_compress_texts, rows.schema), shards, "doc_id", "text")
     roles = per_bucket(per_bucket(texts, partial(_send_anchors, window, shards)), partial(_judge_anchors, crowd))
     pieces = with_replies(texts, roles, partial(_send_pieces, window, shards), _PIECES)
     return with_replies(texts, per_bucket(pieces, partial(_find_repeats, window)), locate, schema)
 
 
+def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", buckets.compressed(batch["text"]))
+
+
 def _send_anchors(window: int, shards: int, group: pa.Table) -> pa.Table:
     bucket = _Bucket(group, window)
     segments = bucket.segments()

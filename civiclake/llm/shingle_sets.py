@@ -7,7 +7,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,21 +46,17 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, overlap: int,
 def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text of a partition once, so that a much-copied text does not swamp its bucket, and compressed."""
     seen: set[bytes] = set()
-    compress = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
         fresh = {digest: row for row, digest in enumerate(batch["digest"].to_pylist()) if digest not in seen}
         seen.update(fresh)
         if fresh:
-            texts = batch["text"]
-            yield pa.record_batch(
-                {"digest": list(fresh), "text": [compress(texts[row].as_buffer()) for row in fresh.values()]}
-            )
+            texts = buckets.compressed(batch["text"].take(list(fresh.values())))
+            yield pa.record_batch({"digest": list(fresh), "text": texts})
 
 
 def _read_sets(width: int, group: pa.Table) -> tuple[pa.Array, list[np.ndarray]]:
     digests = group["digest"].unique().sort()
-    stored = group["text"].take(pc.index_in(digests, group["digest"])).to_pylist()
-    texts = pa.array(map(zstandard.ZstdDecompressor().decompress, stored), pa.large_binary())
+    texts = buckets.expanded(group["text"].take(pc.index_in(digests, group["digest"])))
     shingles = (some for part in slices(texts) for some in Words(texts[part]).shingles(width))
     return digests, [some[run_starts(some)] for some in shingles]
 
