@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs that write many tables at once would evict each other's generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default Spark lists a table of many days with one task per day.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # On local disks, write no checksum file beside each file. Parquet has checksums of its own.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
