@@ -14,16 +14,19 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.llm.arrays import binary_array, flatten, run_starts
 from civiclake.llm.corpus import shuffle_partitions, utf8
+from civiclake.scratch import checkpoint
 
 PARCELS = "bucket int, sender int, payload binary"
 
 BUCKET_BYTES = 8 << 20
 _SMALLEST_BUCKET_BYTES = 256 << 10
+# A bucket's worth of text leaves this many rows in a sample, so copies that fill two are all but sure to show.
+_SAMPLED_PER_BUCKET = 25
 
 
 def bucket_count(docs: DataFrame, bucket_bytes: int) -> int:
@@ -32,10 +35,28 @@ def bucket_count(docs: DataFrame, bucket_bytes: int) -> int:
     return max(math.ceil(total / bucket_bytes), min(shuffle_partitions(docs), total // _SMALLEST_BUCKET_BYTES))
 
 
-def in_buckets(rows: DataFrame, buckets: int, *keys: str) -> DataFrame:
+def in_buckets(rows: DataFrame, buckets: int, *keys: Column | str) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
+def deal_rows(rows: DataFrame, buckets: int, bucket_bytes: int) -> DataFrame:
+    """Give each row a ``bucket`` by its ``doc_id`` and binary ``text``, the same whenever it is computed.
+
+    A row that is repeated often enough to fill a bucket is dealt over all of them. Nothing tells its copies apart,
+    so they are numbered, and stored to keep their numbers. A sample finds such rows; it never changes a result.
+    """
+    identity, size = F.xxhash64("doc_id", "text"), F.length("text") + 1
+    stride = F.lit(bucket_bytes / _SAMPLED_PER_BUCKET)
+    overflows = (F.count("*") > 1) & (F.sum(F.greatest(size, stride)) > bucket_bytes)
+    sampled = rows.where(F.rand(0) * stride < size).groupBy(identity.alias("identity"))
+    heavy = checkpoint(sampled.agg(overflows.alias("overflows")).where("overflows"))
+    if heavy.isEmpty():
+        return in_buckets(rows, buckets, identity)
+    light, copies = (rows.join(heavy, identity == F.col("identity"), how) for how in ("anti", "semi"))
+    dealt = checkpoint(in_buckets(copies, buckets, F.monotonically_increasing_id()))
+    return in_buckets(light, buckets, identity).unionByName(dealt)
+
+
 def compressed(texts: pa.Array) -> pa.Array:
     """Texts packed for the shuffle, whose own fast codec leaves prose half as large again."""
     compress = zstandard.ZstdCompressor(level=1).compress

@@ -151,7 +151,8 @@ def _with_repeats(
     rows = docs.select(
         F.col("doc_id").cast("bigint"), utf8("text").alias("text"), columns_except(docs, "text").alias("row")
     )
-    texts = buckets.in_buckets(rows.mapInArrow(_compress_texts, rows.schema), shards, "doc_id", "text")
+    dealt = buckets.deal_rows(rows, shards, bucket_bytes)
+    texts = dealt.mapInArrow(_compress_texts, dealt.schema)
     roles = per_bucket(per_bucket(texts, partial(_send_anchors, window, shards)), partial(_judge_anchors, crowd))
     pieces = with_replies(texts, roles, partial(_send_pieces, window, shards), _PIECES)
     return with_replies(texts, per_bucket(pieces, partial(_find_repeats, window)), locate, schema)

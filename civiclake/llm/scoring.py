@@ -63,7 +63,7 @@ def score_documents(
     rows = docs.select(
         F.col("doc_id").cast("bigint"), F.coalesce(held_out, F.lit(True)).alias("held_out"), utf8("text").alias("text")
     )
-    texts = buckets.in_buckets(rows, shards, "doc_id", "text")
+    texts = buckets.deal_rows(rows, shards, bucket_bytes)
 
     counts = per_bucket(texts, partial(_count_features, depth, shards))
     grams = per_bucket(counts, partial(_total_grams, depth, shards))

@@ -73,6 +73,15 @@ def test_removal_equals_brute_force(spark, length, crowd):
     assert keeps_clashing_columns(cut)
 
 
+def test_a_row_repeated_over_many_buckets_takes_nothing_from_itself(spark):
+    source = random.Random(22)
+    earlier, own = prose(source, 20), prose(source, 20)
+    rows = [(1, earlier), *[(2, f"{own} {earlier}")] * 200, (3, own), *[(None, own)] * 200]
+    cut = remove_repeats(documents(spark, rows, "identity"), bucket_bytes=4_000)
+    assert_same_rows(rows_of(cut, "doc_id", "n_bytes", "kept", "removed"), brute_force(rows, 50))
+    assert keeps_clashing_columns(cut)
+
+
 def test_sample_equals_brute_force(spark, samples):
     docs = read_table(spark, str(samples / "sf0.01"), "documents")
     found = rows_of(remove_repeats(docs), "doc_id", "n_bytes", "kept", "removed")

@@ -65,6 +65,13 @@ def test_scores_equal_the_definitions(spark, depth):
     assert rows_of(scored.drop("bits_per_byte")) == expected
 
 
+def test_a_row_repeated_over_many_buckets_counts_as_in_one(spark):
+    source = random.Random(23)
+    docs = documents(spark, [(1, prose(source, 20)), (2, prose(source, 20)), *[(3, prose(source, 20))] * 200])
+    together, apart = (score_documents(docs, F.col("doc_id") == 1, bucket_bytes=size) for size in (10**6, 2_000))
+    assert rows_of(apart) == [pytest.approx(row) for row in rows_of(together)]
+
+
 def test_without_training_a_byte_of_any_text_costs_eight_bits(spark):
     scored = score_documents(documents(spark, [(1, None), (2, "word " * 300_000)]), F.lit(True))
     assert rows_of(scored, "n_tokens", "n_known", "train_tokens", "bits_per_byte") == [
