@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from civiclake.llm.arrays import binary_array, flatten, run_starts
 from civiclake.llm.corpus import shuffle_partitions, utf8
+from civiclake.llm.memory import release_memory
 from civiclake.scratch import checkpoint
 
 PARCELS = "bucket int, sender int, payload binary"
@@ -69,7 +70,9 @@ def expanded(texts: pa.ChunkedArray) -> pa.Array:
 
 def per_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str = PARCELS) -> DataFrame:
     def apply(group: pa.Table) -> pa.Table:
-        return work(group.combine_chunks())
+        result = work(group.combine_chunks())
+        release_memory()
+        return result
 
     return rows.groupBy("bucket").applyInArrow(apply, schema)
 
@@ -80,7 +83,9 @@ def with_replies(
     """Give every bucket its rows and the parcels sent to it, the latter in the order of their senders."""
 
     def apply(group: pa.Table, parcels: pa.Table) -> pa.Table:
-        return work(group.combine_chunks(), parcels.sort_by("sender"))
+        result = work(group.combine_chunks(), parcels.sort_by("sender"))
+        release_memory()
+        return result
 
     return rows.groupBy("bucket").cogroup(replies.groupBy("bucket")).applyInArrow(apply, schema)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import quoted
+from civiclake.llm.memory import limit_batches
 from civiclake.session import complete_settings
 
 SCHEMAS = {
@@ -15,6 +16,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     complete_settings(spark)
+    limit_batches(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
 
 

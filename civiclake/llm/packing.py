@@ -17,6 +17,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from civiclake.llm.arrays import binary_array, offsets_of, ranges, slices
 from civiclake.llm.chunks import SLICE_BYTES, ChunkEncoder
 from civiclake.llm.corpus import shuffle_partitions, spare_names, utf8
+from civiclake.llm.memory import release_memory
 from civiclake.llm.packing_plan import Placement, plan_packing
 from civiclake.operators.bounded import literal_frame
 from civiclake.scratch import checkpoint
@@ -47,7 +48,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, e
                     batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity
                 )
         # The worker now idles while the executor shuffles the pieces, and should not sit on freed memory.
-        pa.default_memory_pool().release_unused()
+        del encoder
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text")).mapInArrow(cut, _PIECES)
 
