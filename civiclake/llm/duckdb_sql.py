@@ -17,13 +17,21 @@ EXACT_DUPLICATES = """
 NEAR_DUPLICATE_CLASSES = f"""
     WITH RECURSIVE
     worded AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+    placed AS (
+        SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded
+    ),
+    shingles AS (
+        SELECT DISTINCT doc_id, concat_ws(
+            ' ', word, lead(word, 1) OVER run, lead(word, 2) OVER run, lead(word, 3) OVER run, lead(word, 4) OVER run
+        ) AS shingle
+        FROM placed
+        WINDOW run AS (PARTITION BY doc_id ORDER BY place)
+        QUALIFY place <= greatest(n_words - 5, 0)
+    ),
     sets AS (
-        SELECT doc_id, list_distinct([
-            array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 4, sign(len(words))) + 1)
-        ]) AS shingles
-        FROM worded
+        SELECT doc_id, count(DISTINCT shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
     ),
-    entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+    entries AS (SELECT doc_id, size, shingle FROM sets JOIN shingles USING (doc_id)),
     links AS (
         SELECT one.doc_id AS source, other.doc_id AS target
         FROM entries AS one JOIN entries AS other USING (shingle)
@@ -35,7 +43,7 @@ NEAR_DUPLICATE_CLASSES = f"""
         UNION
         SELECT doc_id, links.target FROM reached JOIN links ON links.source = reached.target
     )
-    SELECT doc_id, len(shingles) AS n_shingles, min(target) AS component_id
+    SELECT doc_id, size AS n_shingles, min(target) AS component_id
     FROM sets JOIN reached USING (doc_id)
     GROUP BY ALL
 """
