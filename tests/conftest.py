@@ -35,7 +35,8 @@ def samples() -> Path:
 
 
 @pytest.fixture
-def landing(tmp_path: Path) -> Landing:
+def landing(spark: SparkSession, tmp_path: Path) -> Landing:
+    """Empty sources. Parsing their schemas takes a running session."""
     return Landing(tmp_path / "landing")
 
 
