@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from civiclake import defaults
 from civiclake.functions import variants
 from civiclake.functions.text import capitalize, task_slug
+from civiclake.operators.bounded import broadcast_if_small
 from civiclake.operators.chains import shortest_distances
 from civiclake.operators.columns import union_all
 from civiclake.operators.keyed import latest
-from civiclake.operators.skew import spread
+from civiclake.operators.skew import task_count
 from civiclake.plans.dashboards.alerts import recipient_lists, resolve_addresses
 from civiclake.plans.dashboards.objects import current_objects, integer_at, tables_in_schema
 from civiclake.plans.dashboards.repoint import inspect_dashboards, repoint_dashboards, with_body, with_tiles
@@ -144,12 +145,12 @@ def _needed_cards(copies: DataFrame, originals: DataFrame) -> DataFrame:
     template = ["is_alert", "template_id"]
     placed = copies.selectExpr(*template, "explode(card_ids) AS node", "0 AS distance").distinct()
     bases = originals.select(F.explode(base_cards("body")).alias("node"), F.expr("id AS target"), F.expr("1 AS hops"))
+    owners = broadcast_if_small(copies.select(*_COPY, *template, "collection", "database_id"))
     with scratch_folder(copies.sparkSession) as folder:
         reached = shortest_distances(placed, stage(bases, folder), folder).selectExpr(*template, "node AS id")
-        cards = reached.join(originals, "id", "left").withColumn("mentions", mentions("body"))
-        return checkpoint(
-            spread(copies.select(*_COPY, *template, "collection", "database_id").join(cards, template), "id")
-        )
+        # The library is never broadcast: its JSON takes many times the room of the files that Spark judges it by.
+        cards = reached.join(originals.hint("merge"), "id", "left").withColumn("mentions", mentions("body"))
+        return checkpoint(owners.join(cards, template).repartition(task_count(originals), "id"))
 
 
 def _copied_cards(cards: DataFrame, tables: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Switching cards and dashboards to a tenant's database, alerts and provisioning."""
 
 import json
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from civiclake.plans.dashboards import duckdb_sql
 from civiclake.plans.dashboards.alerts import alert_recipients
 from civiclake.plans.dashboards.health import broken_cards
+from civiclake.plans.dashboards.objects import read_tables
 from civiclake.plans.dashboards.provisioning import ALERT_SCHEDULE, dashboard_provisioning
 from civiclake.plans.dashboards.repoint import card_field_usage, card_repoint, dashboard_repoint
 from tests.support import assert_matches_sql, rows_of, run_sql
@@ -255,6 +258,34 @@ def test_provisioning_copies_base_cards_and_switches_whole_cards(spark, tool, li
         assert copy["result_metadata"] == switched["result_metadata"]
 
 
+def test_provisioning_does_not_broadcast_the_card_library(spark, tool, library, warehouse, monkeypatch, capsys):
+    def explained(rows):
+        stored = checkpoint(rows)
+        rows.explain("formatted")
+        return stored
+
+    cards = [{"id": n, "description": "draft " * 100, "dataset_query": {"tags": [field(12)]}} for n in range(900)]
+    library(cards, {1: [tile(1, 1), tile(2, 1)]}, [("global", "fr", 1)])
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", explained)
+    report = dashboard_provisioning(spark, tool.path, warehouse.root)
+    assert rows_of(report.where("status = 'provisioned'"), "client", "role", "cards") == [("north", "global", 2)]
+    broadcast_rows = re.findall(r"BroadcastQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, broadcast_rows)) < 20
+
+
+def test_parsed_objects_are_not_taken_for_far_smaller_than_their_files(spark, landing, capsys):
+    landing.add_objects("bi_table", [{"id": n, "name": f"table {n}"} for n in range(2000)])
+    file_bytes = sum(path.stat().st_size for path in Path(landing.path, "api_objects.parquet").iterdir())
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", file_bytes // 10)
+    session.range(10**9).toDF("table_id").join(read_tables(session, landing.path), "table_id", "left").explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastExchange" not in plan
+    assert plan.count("parseJson") == 1
+
+
 def test_a_broken_card_breaks_those_built_on_it(spark, tool):
     queries = {
         1: {"source-table": 12, "breakout": [field(123)]},
