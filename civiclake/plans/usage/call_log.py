@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civiclake import files
 from civiclake.functions.dates import month_start
+from civiclake.operators.sorting import sorted_ranges
 from civiclake.session import run_concurrently
 from civiclake.sinks.tables import Table, Warehouse
 from civiclake.sources.landing import stream_source
@@ -20,6 +21,8 @@ DEFAULT_PARTITION = "model_calls_default"
 MONTHS_AHEAD = 3
 MONTHS_KEPT = 6
 FILE_BYTES = 128 << 20
+# One task sorts the calls of about this many stored bytes. In memory they take some eight times as much.
+SORT_BYTES = 16 << 20
 
 _NAME_FORMAT = "model_calls_%04d_%02d"
 # About what a Parquet file of calls takes without any.
@@ -130,9 +133,10 @@ class CallLog:
 
         def merge(name: str, batches: list[int]) -> None:
             newest = max(max(batch, ~batch) for batch in batches)
-            count = math.ceil(sum(max(size - _FOOTER_BYTES, 1) for size in sizes[name]) / file_bytes)
+            stored_bytes = sum(max(size - _FOOTER_BYTES, 1) for size in sizes[name])
+            count = math.ceil(stored_bytes / file_bytes)
             calls = self._table.read_folders([folders[name]]).drop(*self._table.partition_by)
-            merged = calls.repartitionByRange(count, *order, "call_id").sortWithinPartitions(*order)
+            merged = sorted_ranges(calls, order, "call_id", count, math.ceil(stored_bytes / count / SORT_BYTES))
             with self._table.swapping() as draft:
                 Table(self._spark, f"{draft.path}/partition_name={name}/batch={~newest}").write(merged)
 

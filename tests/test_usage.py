@@ -8,13 +8,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from civiclake.operators.skew import ROWS_PER_SHARD
-from civiclake.plans.usage import costs, duckdb_sql
+from civiclake.plans.usage import call_log, costs, duckdb_sql
 from civiclake.plans.usage.call_log import CallLog
 from civiclake.plans.usage.compaction import call_log_compaction
 from civiclake.plans.usage.daily import usage_backfill, usage_from_histogram, usage_histogram
 from civiclake.plans.usage.maintenance import call_partition_routing, call_retention, usage_daily_maintenance
+from civiclake.sinks.tables import Warehouse
 from civiclake.sources.landing import read_source
 from tests.support import rows_of, run_sql, stop_after
 
@@ -167,3 +169,38 @@ def test_compaction_keeps_every_call_once_through_stops_and_replays(spark, landi
     log.ingest(landing.path)
     assert (log.compact(), log.compact()) == (["model_calls_default"], [])
     assert merged.exists() and log.read().count() == 7
+
+
+def test_compaction_sorts_large_files_in_small_slices(spark, landing, warehouse, monkeypatch):
+    def measured(rows, *order):
+        sorted_by_task.extend(task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect())
+        return sort(rows, *order)
+
+    draw = random.Random(0)
+    calls = [
+        {
+            "call_id": number,
+            "host": draw.choice([None, "", "B", "é", "busy", "busy", "busy"]),
+            "ts": draw.choice([None, NOON, NOON.replace(microsecond=draw.randrange(10**6))]),
+            "cost": draw.choice([None, draw.random()]),
+        }
+        for number in range(6000)
+    ]
+    landing.add("model_calls", [*calls, *calls[:50]], logged_at=NOON)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    log = CallLog(Warehouse(session, warehouse.root))
+    log.create()
+    log.ingest(landing.path)
+    stored_bytes = sum(log.file_sizes()["model_calls_default"])
+
+    sorted_by_task, frame_class = [], type(spark.range(0))
+    sort = frame_class.sortWithinPartitions
+    monkeypatch.setattr(frame_class, "sortWithinPartitions", measured)
+    monkeypatch.setattr(call_log, "SORT_BYTES", stored_bytes // 10, raising=False)
+    log.compact(stored_bytes // 2)
+    assert max(sorted_by_task) < len(calls) / 4
+    assert rows_of(log.read().drop("partition_name")) == rows_of(read_source(spark, landing.path, "model_calls"))
+    first, second = sorted(Path(warehouse.root).glob("model_calls/partition_name=*/*/*.parquet"))
+    stored = [call for path in (first, second) for call in pq.ParquetFile(path).read(["host", "ts"]).to_pylist()]
+    assert stored == sorted(stored, key=lambda call: [(value is None, value) for value in call.values()])
