@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 
 def mark_percentile(
-    histogram: DataFrame, keys: Sequence[str], value: str, count: str, percent: int
+    histogram: DataFrame, keys: Sequence[str], value: str, count: str, percent: int, clustered: bool = False
 ) -> DataFrame:
     """Add ``reaches_percentile`` to a histogram that counts rows per group and ``value``.
 
     The flag is true from the ``ceil(n * percent / 100)``-th smallest of a group's ``n`` non-null
     values on, so the percentile is ``min(value) FILTER (WHERE reaches_percentile)``. Grouping by
-    ``keys`` for that reuses this step's shuffle.
+    ``keys`` for that reuses this step's shuffle. A histogram that is ``clustered`` by them already needs none.
 
     A value may take several rows, so only large groups need merging beforehand. Ranks are compared in
     integers, free of rounding.
@@ -23,4 +23,5 @@ def mark_percentile(
     counted = F.sum(F.when(F.isnotnull(value), F.col(count)))
     so_far = counted.over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = counted.over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return histogram.repartition(*keys).withColumn("reaches_percentile", so_far * 100 >= total * percent)
+    grouped = histogram if clustered else histogram.repartition(*keys)
+    return grouped.withColumn("reaches_percentile", so_far * 100 >= total * percent)

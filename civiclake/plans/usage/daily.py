@@ -49,9 +49,9 @@ def call_figures(calls: DataFrame) -> DataFrame:
     )
 
 
-def merge_histogram(histogram: DataFrame) -> DataFrame:
-    """One row per key and latency."""
-    keys = [*USAGE_KEYS, "latency_ms"]
+def merge_histogram(histogram: DataFrame, *apart: str) -> DataFrame:
+    """One row per key and latency, and per value of the columns to keep ``apart``."""
+    keys = [*USAGE_KEYS, "latency_ms", *apart]
     return histogram.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in _SUMS])
 
 
@@ -67,10 +67,10 @@ def usage_histogram(calls: DataFrame) -> DataFrame:
     return figures
 
 
-def usage_from_histogram(histogram: DataFrame) -> DataFrame:
+def usage_from_histogram(histogram: DataFrame, clustered: bool = False) -> DataFrame:
     """The rows of the usage table, with the exact 95th percentile of the latency."""
     return (
-        mark_percentile(histogram, USAGE_KEYS, "latency_ms", "calls", 95)
+        mark_percentile(histogram, USAGE_KEYS, "latency_ms", "calls", 95, clustered)
         .groupBy(*USAGE_KEYS)
         .agg(
             F.expr("sum(calls) AS calls"),

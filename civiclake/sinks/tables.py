@@ -202,14 +202,17 @@ class KeyedTable:
             self._table.replace_partitions(dealt, rebalance=False)
         return touched
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the partitions of checkpointed ``rows`` by what ``combine`` makes of them, and return that."""
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], clustered: bool = False) -> DataFrame:
+        """Replace the partitions of checkpointed ``rows`` by what ``combine`` makes of them, and return that.
+
+        If it comes ``clustered`` by partition, it is written without a shuffle.
+        """
         self.recover()
         touched = self._partitions_of(rows)
         if touched:
             stored = self.read(touched.__contains__)
             merged = combine(stored).withColumn(self._partitioning.name, F.expr(self._partitioning.expression))
-            self._rewrite(self._cluster(merged, touched, stored, rows), touched)
+            self._rewrite(merged if clustered else self._cluster(merged, touched, stored, rows), touched)
         return self.read(touched.__contains__)
 
     def remove(self, keys: DataFrame) -> None:

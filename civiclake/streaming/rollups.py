@@ -1,12 +1,15 @@
 """Tables that a stream keeps exact, percentiles and distinct counts included."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.dates import day_of
 from civiclake.operators.keyed import with_keys_of
+from civiclake.operators.skew import ROWS_PER_SHARD, split_hot
 from civiclake.plans.tenants.entities import components
 from civiclake.plans.usage.daily import (
     HISTOGRAM_SCHEMA,
@@ -15,14 +18,17 @@ from civiclake.plans.usage.daily import (
     usage_from_histogram,
     usage_table,
 )
-from civiclake.scratch import checkpoint
+from civiclake.scratch import checkpoint, on_disk
 from civiclake.session import run_concurrently
-from civiclake.sinks.tables import KeyedTable, Partitioning, Warehouse
+from civiclake.sinks.tables import MANY_PARTITIONS, KeyedTable, Partitioning, Warehouse
 from civiclake.sources.landing import stream_source, verify_sources
 from civiclake.streaming.runner import run_stream
 
 Transformation = Callable[[DataFrame], DataFrame]
 
+# The task of a range does the work of several stages, so it gets a fraction of a shuffle partition's rows.
+_RANGES_PER_SHUFFLE_PARTITION = 4
+
 
 class Rollup:
     """Applies micro-batches of partial sums to a keyed table, however late their rows are.
@@ -32,6 +38,10 @@ class Rollup:
 
     A partition of the state holds the last batch that touched it under its id, so that a replay replaces
     it, and all earlier ones merged into one.
+
+    Where merging leaves nearly as many rows as it gets, every step would shuffle all of them again. Name the key
+    that both tables are partitioned by as ``range_key``, and they are shuffled once. ``merge`` must then accept
+    further columns to group by.
     """
 
     def __init__(
@@ -41,32 +51,74 @@ class Rollup:
         table: KeyedTable,
         partial_schema: str,
         partitioning: Partitioning,
-        merge: Transformation,
+        merge: Callable[..., DataFrame],
         finish: Transformation,
+        range_key: str | None = None,
     ):
         schema = f"{partial_schema}, batch bigint"
         self._state = warehouse.section("_state").keyed_table(name, schema, table.keys, partitioning)
         self._state.recover()
         self._table = table
+        self._partitioning = partitioning
         self._merge = merge
         self._finish = finish
+        self._range_key = range_key
 
     def __call__(self, partials: DataFrame, batch_id: int) -> None:
-        def merged_as(rows: DataFrame, batch: int) -> DataFrame:
-            return self._merge(rows).withColumn("batch", F.expr(f"{batch}L"))
+        if self._range_key:
+            self._apply_in_ranges(checkpoint(_as_batch(partials, batch_id)), batch_id)
+        else:
+            self._apply_merged(checkpoint(_as_batch(self._merge(partials), batch_id)), batch_id)
 
+    def _apply_merged(self, new: DataFrame, batch_id: int) -> None:
         def fold(stored: DataFrame) -> DataFrame:
-            return merged_as(stored.where(F.col("batch") < batch_id), batch_id - 1).unionByName(new)
+            return _as_batch(self._merge(stored.where(F.col("batch") < batch_id)), batch_id - 1).unionByName(new)
 
         def publish(touched: DataFrame) -> None:
             self._table.upsert(self._finish(touched), changed_keys=new)
 
-        new = checkpoint(merged_as(partials, batch_id))
         if self._state.is_new():
             run_concurrently(new.sparkSession, [lambda: publish(new), lambda: self._state.upsert(new)])
         else:
             publish(with_keys_of(self._state.merge(new, fold), new, self._table.keys))
 
+    def _apply_in_ranges(self, new: DataFrame, batch_id: int) -> None:
+        if self._state.is_new() and self._table.is_new():
+            with self._rolled_up(new) as (sums, finished):
+                publish = partial(self._table.upsert, finished, clustered=True)
+                run_concurrently(new.sparkSession, [publish, lambda: self._state.upsert(sums, clustered=True)])
+        else:
+            earlier = self._state.read_partitions_of(new).where(F.col("batch") < batch_id)
+            with self._rolled_up(new.unionByName(_as_batch(earlier, batch_id - 1))) as (sums, finished):
+                self._table.upsert(with_keys_of(finished, new, self._table.keys), changed_keys=new)
+                # Last, since it moves the files from which lost sums would be computed again.
+                self._state.merge(new, lambda _: sums, clustered=True)
+
+    @contextmanager
+    def _rolled_up(self, partials: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Yield the merged sums and the finished rows, both clustered by partition.
+
+        A range of keys holds whole groups and few partitions, so one shuffle serves merging, finishing and writing,
+        and a busy partition still gets many tasks. Only hot groups are spread over shuffles of their own.
+        """
+        ordinary, hot = split_hot(partials, self._table.keys)
+        other_keys = [key for key in self._table.keys if key != self._range_key]
+        ranges = ordinary.repartitionByRange(self._range_count(ordinary), self._range_key, *other_keys)
+        with on_disk(self._merge(ranges, "batch")) as sums:
+            finished = self._finish(sums)
+            if hot is not None:
+                hot_sums = checkpoint(self._merge(hot, "batch"))
+                sums = sums.unionByName(hot_sums.hint("rebalance", self._range_key))
+                finished = finished.unionByName(self._finish(hot_sums).hint("rebalance", self._range_key))
+            # Stored first, so that no task holds its groups and sorts rows for a file at once.
+            yield sums, checkpoint(finished)
+
+    def _range_count(self, partials: DataFrame) -> int:
+        """Enough ranges that a task neither holds many rows nor writes many partitions."""
+        rows, partitions = partials.selectExpr("count(*)", f"count(DISTINCT {self._partitioning.expression})").first()
+        most = _RANGES_PER_SHUFFLE_PARTITION * int(partials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return min(1 + max(rows // ROWS_PER_SHARD, partitions // MANY_PARTITIONS), most)
+
 
 def stream_daily_usage(
     spark: SparkSession,
@@ -81,7 +133,8 @@ def stream_daily_usage(
     warehouse = Warehouse(spark, output_dir)
     table = usage_table(warehouse)
     by_day = Partitioning.by_day("day")
-    rollup = Rollup(warehouse, "daily_usage", table, HISTOGRAM_SCHEMA, by_day, merge_histogram, usage_from_histogram)
+    usage = partial(usage_from_histogram, clustered=True)
+    rollup = Rollup(warehouse, "daily_usage", table, HISTOGRAM_SCHEMA, by_day, merge_histogram, usage, range_key="day")
     calls = stream_source(spark, source_dir, "model_calls", files_per_batch).drop("call_id", "logged_at")
     run_stream(call_figures(calls), rollup, warehouse, "daily_usage", every)
     return table.read()
@@ -134,3 +187,7 @@ def stream_participation_counts(
         acts, lambda batch, number: rollup(acts_per_user(batch), number), warehouse, "daily_participation", every
     )
     return table.read()
+
+
+def _as_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch", F.expr(f"{batch_id}L"))

@@ -11,8 +11,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -90,6 +91,45 @@ def stop_after(changes: int) -> Iterator[list[str]]:
                 raise
 
 
+def shuffles_of(frame: DataFrame) -> dict[int, list[str]]:
+    """The columns that each shuffle carries, by its id in the plan. Of a frame that ran, the final plan counts."""
+
+    def walk(node: JavaObject) -> Iterator[tuple[int, list[str]]]:
+        name = node.nodeName()
+        if name == "Exchange":
+            yield node.id(), list(node.schema().fieldNames())
+        elif name == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif name == "InMemoryTableScan":
+            yield from walk(node.relation().cachedPlan())
+        elif name.endswith("QueryStage"):
+            yield from walk(node.plan())
+        for index in range(node.children().size()):
+            yield from walk(node.children().apply(index))
+
+    return dict(walk(frame._jdf.queryExecution().executedPlan()))
+
+
+@contextmanager
+def recorded_shuffles(spark: SparkSession) -> Iterator[dict[int, list[str]]]:
+    """Yields the shuffles behind all that is written or checkpointed within the block."""
+    shuffles: dict[int, list[str]] = {}
+
+    def recorded(action: Callable, position: int) -> Callable:
+        def record(*arguments):
+            result = action(*arguments)
+            shuffles.update(shuffles_of(arguments[position]))
+            return result
+
+        return record
+
+    frame_class = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_save", recorded(Table._save, 1))
+        patch.setattr(frame_class, "checkpoint", recorded(frame_class.checkpoint, 0))
+        yield shuffles
+
+
 def run_sql(statement: str, source_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the sources as views."""
     with duckdb.connect() as connection:

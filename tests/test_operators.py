@@ -18,7 +18,7 @@ from civiclake.operators.keyed import latest, pair_latest, upsert
 from civiclake.operators.numbering import with_total_before
 from civiclake.operators.percentiles import mark_percentile
 from civiclake.operators.quality import dangling_references, repeated_keys, require_no_rows
-from civiclake.operators.skew import find_hot_keys, salted_join, spread
+from civiclake.operators.skew import find_hot_keys, salted_join, split_hot, spread
 from civiclake.operators.trees import explode_leaves
 from tests.support import assert_same_rows, rows_of
 
@@ -71,6 +71,12 @@ def test_salted_join_equals_a_plain_join(spark, how):
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_only_hot_keys_are_split_off_and_null_can_be_one(spark):
+    rows = spark.range(100_000).selectExpr("id", "if(id < 60000, NULL, id) AS key")
+    assert [part.count() for part in split_hot(rows, ["key"])] == [40_000, 60_000]
+    assert split_hot(rows, ["id"]) == (rows, None)
+
+
 def test_salted_join_spreads_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
