stream_participation_counts: shuffle acts twice

Symptom: The stream shuffled 129 MB for 27 MB of participations and records.
Evidence: Seven shuffles of 17 to 26 MB each followed one another. The sum before the join left 863,000 of 900,000 rows, and merging, counting and both writes each moved the rows again.
Fix: Join the single acts, salting busy components, then merge, count and write from one shuffle into ranges of day and key. Components grow with the data, so they get no broadcast hint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 449 -> 506 s, shuffle 1.47 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.57 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 269 -> 135 MB; at 6 GB of input CPU 1467 -> 1333 s, shuffle 8.80 -> 2.17 GB, spill 0.01 -> 0.00 GB, read 1.18 -> 3.51 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 975 -> 440 MB; with hot keys, at 1 GB of input CPU 420 -> 539 s, shuffle 1.32 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.53 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 269 -> 135 MB.

@@ -4,12 +4,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.dates import day_of
 from civiclake.operators.keyed import with_keys_of
-from civiclake.operators.skew import ROWS_PER_SHARD, split_hot
+from civiclake.operators.skew import ROWS_PER_SHARD, salted_join, split_hot
 from civiclake.plans.tenants.entities import components
 from civiclake.plans.usage.daily import (
     HISTOGRAM_SCHEMA,
@@ -160,20 +160,27 @@ def stream_participation_counts(
     )
 
     def acts_per_user(batch: DataFrame) -> DataFrame:
-        return (
-            batch.groupBy("client", "component_id", "day", "user_id")
-            .agg(F.expr("count(participation_id) AS acts"))
-            .join(components(spark, source_dir, "ps_title"), ["client", "component_id"])
-            .select(*keys, "user_id", "acts")
+        # Summing before the join would cost a shuffle of its own, so busy components are salted by row instead.
+        single_acts = batch.selectExpr(
+            "*", "bigint(participation_id IS NOT NULL) AS acts", "monotonically_increasing_id() AS row"
         )
+        hosts = components(spark, source_dir, "ps_title")
+        hosted = salted_join(single_acts, hosts, ["client", "component_id"], spread_by=["row"], how="inner")
+        return hosted.select(*keys, "user_id", "acts")
 
-    def merge(partials: DataFrame) -> DataFrame:
-        return partials.groupBy(*keys, "user_id").agg(F.expr("sum(acts) AS acts"))
+    def merge(partials: DataFrame, *apart: str) -> DataFrame:
+        return partials.groupBy(*keys, "user_id", *apart).agg(F.expr("sum(acts) AS acts"))
 
     def counts(partials: DataFrame) -> DataFrame:
-        return partials.groupBy(*keys).agg(
-            F.expr("sum(acts) AS participation_count"),
-            F.expr("count(DISTINCT user_id) AS participating_user_count"),
+        # A user has one row per batch id. Marking the first takes a sort, where DISTINCT takes two hash tables.
+        is_first = F.row_number().over(Window.partitionBy("user_id", *keys).orderBy("batch")) == 1
+        return (
+            partials.withColumn("is_first", is_first)
+            .groupBy(*keys)
+            .agg(
+                F.expr("sum(acts) AS participation_count"),
+                F.expr("count(user_id) FILTER (WHERE is_first) AS participating_user_count"),
+            )
         )
 
     acts = (
@@ -182,7 +189,8 @@ def stream_participation_counts(
         .select("client", "component_id", "user_id", "participation_id", day_of("participation_date").alias("day"))
     )
     partial_schema = f"{key_schema}, user_id bigint, acts bigint"
-    rollup = Rollup(warehouse, "daily_participation", table, partial_schema, Partitioning.by_day("day"), merge, counts)
+    by_day = Partitioning.by_day("day")
+    rollup = Rollup(warehouse, "daily_participation", table, partial_schema, by_day, merge, counts, range_key="day")
     run_stream(
         acts, lambda batch, number: rollup(acts_per_user(batch), number), warehouse, "daily_participation", every
     )

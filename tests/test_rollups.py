@@ -4,10 +4,11 @@ from datetime import date, datetime
 from pathlib import Path
 
 from civiclake.operators.skew import ROWS_PER_SHARD
+from civiclake.plans.tenants.duckdb_sql import STREAM_PARTICIPATION_COUNTS
 from civiclake.plans.usage.daily import usage_backfill
 from civiclake.plans.usage.duckdb_sql import STREAM_DAILY_USAGE
-from civiclake.streaming.rollups import stream_daily_usage
-from tests.support import assert_matches_sql, recorded_shuffles
+from civiclake.streaming.rollups import stream_daily_usage, stream_participation_counts
+from tests.support import assert_matches_sql, recorded_shuffles, rows_of
 
 NOON = datetime(2025, 10, 1, 12)
 NEXT_DAY = datetime(2025, 10, 2)
@@ -57,3 +58,45 @@ def test_the_stream_takes_over_a_table_that_the_backfill_began(spark, landing, w
     usage_backfill(spark, landing.path, warehouse.root, first_day=date(2025, 10, 1), last_day=date(2025, 10, 2))
     landing.add("model_calls", [{"ts": NOON}, {"ts": NEXT_DAY}], latency_ms=2)
     assert_matches_sql(stream_daily_usage(spark, landing.path, warehouse.root), STREAM_DAILY_USAGE, landing.path)
+
+
+def test_a_batch_of_acts_is_shuffled_for_its_join_and_once_more(spark, landing, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    landing.add("platform_records", [{"id": 1, "ps_title": "Parks"}], client="north", kind="component")
+    for _ in range(2):
+        acts = [{"participation_date": at, "user_id": user} for at in (NOON, NEXT_DAY) for user in range(20)]
+        landing.add("participations", acts, client="north", component_id=1, participation_id=1)
+        with recorded_shuffles(spark) as shuffles:
+            stream_participation_counts(session, landing.path, warehouse.root)
+        assert sum("user_id" in columns for columns in shuffles.values()) == 2
+        assert not any({"participation_id", "row"} & set(columns) for columns in shuffles.values())
+
+
+def test_participation_counts_nulls_and_repeated_ids_and_a_returning_user_once(spark, landing, warehouse):
+    titles = [(1, "Parks"), (2, "Parks"), (2, "Parks"), (3, None), (3, "Roads")]
+    hosts = [{"id": number, "ps_title": title} for number, title in titles]
+    landing.add("platform_records", hosts, client="north", kind="component")
+    odd = [
+        {"component_id": 1},
+        {"component_id": 2},
+        {"component_id": 3, "user_id": None, "participation_id": None},
+        {"component_id": None},
+        {"component_id": 1, "client": "south"},
+        {"component_id": 1, "participation_date": None},
+    ]
+    for acts in ([], odd * 2, odd):
+        landing.add("participations", acts, client="north", participation_date=NOON, user_id=7, participation_id=1)
+        counts = stream_participation_counts(spark, landing.path, warehouse.root)
+    assert rows_of(counts.drop("client", "day")) == [(None, 0, 0), ("Parks", 9, 1), ("Roads", 0, 0)]
+
+
+def test_a_hot_space_counts_its_users_exactly_over_batches(spark, landing, warehouse):
+    hosts = [{"id": 1, "ps_title": "Parks"}, {"id": 2, "ps_title": "Parks"}, {"id": 3, "ps_title": "Roads"}]
+    landing.add("platform_records", hosts, client="north", kind="component")
+    for first_user in (0, 5_000):
+        rush = [{"user_id": first_user + n % 10_000 if n % 3 else None} for n in range(3 * ROWS_PER_SHARD)]
+        acts = rush + [{"component_id": 2 + n % 2, "user_id": n} for n in range(50)]
+        landing.add("participations", acts, client="north", component_id=1, participation_date=NOON, participation_id=1)
+        counts = stream_participation_counts(spark, landing.path, warehouse.root)
+        assert_matches_sql(counts, STREAM_PARTICIPATION_COUNTS, landing.path)
