aggregate_by_participations: count users at the join

Symptom: The query shuffled 61 MB for 27 MB of participations and records.
Evidence: After the join (27 MB), the distinct count moved 770,000 user rows with their names and titles (21 MB) and then 260,000 partial counts (13 MB), though the join had already brought most groups to one task.
Fix: Mark each user's first act in the sort that the join needs anyway, and count it there. Only users of salted or same-named components move again, and a flag travels in place of the participation id. Components get no broadcast hint; where Spark broadcasts them by itself, the plan stays as it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 238 -> 212 s, shuffle 0.71 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 269 -> 177 MB; at 6 GB of input CPU 652 -> 558 s, shuffle 4.52 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.59 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 709 -> 608 MB; with hot keys, at 1 GB of input CPU 237 -> 238 s, shuffle 0.63 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 253 -> 211 MB.

@@ -48,6 +48,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def is_broadcast_unasked(rows: DataFrame) -> bool:
+    """Whether Spark estimates a join side so small that it plans no shuffle for the other."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or outcomes as a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

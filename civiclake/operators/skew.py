@@ -1,8 +1,8 @@
 """Keeping all tasks busy: for inputs that come in few pieces, and for keys that hold many of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.bounded import literal_frame
@@ -55,11 +55,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_shard: int = RO
     return {key.key_hash: min(key.shards, most_shards) for key in largest}
 
 
+def has_hot_key(keys: Sequence[str], hot_keys: dict[int, int]) -> Column:
+    """Whether the key of a row is among those that ``find_hot_keys`` returned."""
+    hashes = ", ".join(f"{key}L" for key in hot_keys)
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})") if hot_keys else F.lit(False)
+
+
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the keys that fit one task, and those of the hot keys if there are any."""
     if not (hot_keys := find_hot_keys(rows, keys)):
         return rows, None
-    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot_keys)})")
+    is_hot = has_hot_key(keys, hot_keys)
     return rows.where(~is_hot), rows.where(is_hot)
 
 
@@ -70,6 +76,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "left",
     hot_keys: dict[int, int] | None = None,
+    prepare: Callable[[DataFrame, list[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """A left or inner join that spreads the hot keys of ``rows`` over many tasks.
 
@@ -80,11 +87,18 @@ def salted_join(
     A hot key is cut into shards by a hash of ``spread_by``, and only its rows in ``others`` are repeated,
     once per shard. All other keys join unsalted, and without hot keys this is a plain join. Pass
     ``hot_keys`` where something cheaper than ``rows`` can be sampled for them.
+
+    ``prepare`` gets ``rows`` and the columns they are joined on, the salt included. Work that it partitions
+    by those columns shares the shuffle of the join.
     """
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return (prepare(left, on) if prepare else left).join(right, on, how)
+
     if hot_keys is None:
         hot_keys = find_hot_keys(rows, keys)
     if not hot_keys:
-        return rows.join(others, list(keys), how)
+        return join(rows, others, list(keys))
     # At most MAX_HOT_KEYS rows of two numbers.
     shard_counts = F.broadcast(literal_frame(rows.sparkSession, list(hot_keys.items()), "key_hash bigint, shards int"))
 
@@ -93,4 +107,4 @@ def salted_join(
 
     salted = with_shards(rows).select(*rows.columns, F.pmod(F.hash(*spread_by), F.col("shards")).alias("salt"))
     repeated = with_shards(others).select(*others.columns, F.expr("explode(sequence(0, shards - 1)) AS salt"))
-    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
+    return join(salted, repeated, [*keys, "salt"]).drop("salt")

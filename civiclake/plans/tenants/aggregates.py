@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake import defaults
 from civiclake.functions import variants
 from civiclake.functions.dates import day_of, month_start
-from civiclake.operators.skew import find_hot_keys, salted_join
+from civiclake.operators.bounded import is_broadcast_unasked
+from civiclake.operators.skew import find_hot_keys, has_hot_key, salted_join
 from civiclake.plans.tenants.entities import (
     authors,
     components,
@@ -103,16 +104,19 @@ def aggregate_by_participations(spark: SparkSession, source_dir: str) -> DataFra
 
     Hardly anyone acts twice alike in one component, so summing per user before the join would cost a
     shuffle and save nothing. Busy components are salted instead, by row number, which also parts copies.
+    Where the join shuffles the acts, the users of a group that it brings to one task are counted there.
     """
     acts = read_source(spark, source_dir, "participations").withColumn("row", F.col("_metadata.row_index"))
     hosts = components(spark, source_dir, "component_name", "ps_title")
-    return (
-        salted_join(acts, hosts, _COMPONENT_KEY, spread_by=["row"], how="inner")
-        .groupBy("client", "participation_type", "component_name", "ps_title")
-        .agg(
-            F.expr("count(participation_id) AS participation_count"),
-            F.expr("count(DISTINCT user_id) AS participating_user_count"),
-        )
+    flagged = acts.withColumn("has_id", F.isnotnull("participation_id"))
+    if is_broadcast_unasked(hosts):
+        hosted = salted_join(flagged, hosts, _COMPONENT_KEY, spread_by=["row"], how="inner")
+        users = "count(DISTINCT user_id)"
+    else:
+        hosted = _join_and_mark(flagged, hosts)
+        users = "count(if(in_one_task AND is_first, user_id, NULL)) + count(DISTINCT if(in_one_task, NULL, user_id))"
+    return hosted.groupBy("client", "participation_type", "component_name", "ps_title").agg(
+        F.expr("count_if(has_id) AS participation_count"), F.expr(f"{users} AS participating_user_count")
     )
 
 
@@ -221,6 +225,34 @@ def aggregate_by_country_of_visit(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
+def _join_and_mark(acts: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Join acts to their components, with the flags ``is_first`` and ``in_one_task``.
+
+    All acts of a group are in one task if its component is not salted and has no namesake. Only the users of
+    other groups have to be shuffled again to be told apart.
+    """
+    # With the id in front, the sort tells most rows apart by a number instead of by a text.
+    key = ["component_id", "client"]
+    busy = find_hot_keys(acts, key)
+    hosted = salted_join(acts, _mark_lone_components(hosts), key, ["row"], "inner", busy, prepare=_mark_first_acts)
+    return hosted.withColumn("in_one_task", F.col("is_alone") & ~has_hot_key(key, busy))
+
+
+def _mark_lone_components(hosts: DataFrame) -> DataFrame:
+    """Flag a component as ``is_alone`` if no other row has its client, name and space title."""
+    name = ["client", "component_name", "ps_title"]
+    # A hot name is known to be shared, so its rows need not meet in one task.
+    is_hot = has_hot_key(name, find_hot_keys(hosts, name))
+    namesakes = Window.partitionBy(*name, F.when(is_hot, F.col("component_id")))
+    return hosts.withColumn("is_alone", ~is_hot & (F.count("*").over(namesakes) == 1))
+
+
+def _mark_first_acts(acts: DataFrame, join_keys: list[str]) -> DataFrame:
+    """Flag one act per join key, user and type as ``is_first``, within the shuffle and sort that the join needs."""
+    alike = Window.partitionBy(*join_keys, "user_id", "participation_type").orderBy("has_id")
+    return acts.repartition(*join_keys).withColumn("is_first", F.row_number().over(alike) == 1)
+
+
 def _counts_of_genuine_users(spark: SparkSession, source_dir: str, participations: DataFrame) -> DataFrame:
     users = genuine_users(spark, source_dir)
     return participations_per_user(participations).join(users, ["client", "user_id"], "left_semi")

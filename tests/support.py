@@ -91,13 +91,13 @@ def stop_after(changes: int) -> Iterator[list[str]]:
                 raise
 
 
-def shuffles_of(frame: DataFrame) -> dict[int, list[str]]:
-    """The columns that each shuffle carries, by its id in the plan. Of a frame that ran, the final plan counts."""
+def shuffles_of(frame: DataFrame) -> list[JavaObject]:
+    """The shuffles in the physical plan. Of a frame that ran, the final plan counts."""
 
-    def walk(node: JavaObject) -> Iterator[tuple[int, list[str]]]:
+    def walk(node: JavaObject) -> Iterator[JavaObject]:
         name = node.nodeName()
         if name == "Exchange":
-            yield node.id(), list(node.schema().fieldNames())
+            yield node
         elif name == "AdaptiveSparkPlan":
             yield from walk(node.executedPlan())
         elif name == "InMemoryTableScan":
@@ -107,18 +107,18 @@ def shuffles_of(frame: DataFrame) -> dict[int, list[str]]:
         for index in range(node.children().size()):
             yield from walk(node.children().apply(index))
 
-    return dict(walk(frame._jdf.queryExecution().executedPlan()))
+    return list(walk(frame._jdf.queryExecution().executedPlan()))
 
 
 @contextmanager
 def recorded_shuffles(spark: SparkSession) -> Iterator[dict[int, list[str]]]:
-    """Yields the shuffles behind all that is written or checkpointed within the block."""
+    """Yields the columns of each shuffle, by its id, behind all that is written or checkpointed within the block."""
     shuffles: dict[int, list[str]] = {}
 
     def recorded(action: Callable, position: int) -> Callable:
         def record(*arguments):
             result = action(*arguments)
-            shuffles.update(shuffles_of(arguments[position]))
+            shuffles.update({node.id(): list(node.schema().fieldNames()) for node in shuffles_of(arguments[position])})
             return result
 
         return record

@@ -15,7 +15,7 @@ from civiclake.plans.tenants.refresh import CROSS_TENANT_TABLES, crossclient_ref
 from civiclake.plans.web.store import ReportStore
 from civiclake.sinks.tables import Table
 from civiclake.sources.landing import read_source
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, rows_of, run_sql, shuffles_of
 
 YESTERDAY = date(2025, 10, 14)
 
@@ -71,6 +71,63 @@ def test_a_component_busy_enough_to_be_salted_is_counted_right(spark, landing):
         assert_matches_sql(query(spark, landing.path), getattr(duckdb_sql, query.__name__.upper()), landing.path)
 
 
+@pytest.fixture
+def shuffled_counts(spark, landing):
+    """Runs ``aggregate_by_participations`` as if the components were too many to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return lambda: aggregates.aggregate_by_participations(session, landing.path)
+
+
+def test_users_of_a_lone_component_are_shuffled_only_for_the_join(shuffled_counts, landing):
+    hosts = [{"id": number, "ps_title": f"Space {number}"} for number in range(5)]
+    landing.add("platform_records", hosts, client="north", kind="component")
+    acts = [{"participation_id": number, "component_id": number % 5, "user_id": number % 500} for number in range(1000)]
+    landing.add("participations", acts, client="north")
+    counts = shuffled_counts()
+    assert [(row.participation_count, row.participating_user_count) for row in counts.collect()] == [(200, 100)] * 5
+    sizes = [shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles_of(counts)]
+    assert [size for size in sizes if size > len(hosts)] == [len(acts)]
+
+
+def test_participants_count_once_across_namesakes_nulls_and_repeated_ids(shuffled_counts, landing):
+    titles = [(1, "Parks"), (2, "Parks"), (3, None), (4, None), (5, "Roads"), (5, "Roads"), (6, "Arts"), (6, "Bikes")]
+    hosts = [{"id": number, "ps_title": title} for number, title in titles]
+    landing.add("platform_records", hosts, client="north", kind="component")
+    assert rows_of(shuffled_counts()) == []
+    kinds = [{}, {}, {"user_id": None}, {"user_id": 8, "participation_id": None}, {"participation_type": "Vote"}]
+    acts = [{"component_id": number, **kind} for number in (1, 2, 3, 4, 5, 6, 99, None) for kind in kinds]
+    landing.add("participations", acts, client="north", user_id=7, participation_id=1)
+    hosts_per_title = {None: 2, "Arts": 1, "Bikes": 1, "Parks": 2, "Roads": 2}
+    assert rows_of(shuffled_counts().drop("client", "component_name")) == [
+        *[(None, title, 3 * count, 2) for title, count in hosts_per_title.items()],
+        *[("Vote", title, count, 1) for title, count in hosts_per_title.items()],
+    ]
+
+
+def test_participants_count_once_under_a_name_that_very_many_components_share(spark, shuffled_counts, landing):
+    hosts = [{"id": number} for number in range(3 * ROWS_PER_SHARD)]
+    landing.add("platform_records", hosts, client="north", kind="component")
+    landing.add("participations", [{"component_id": 1}, {"component_id": 2}], client="north", user_id=7)
+    assert find_hot_keys(read_source(spark, landing.path, "platform_records"), ["client", "component_name", "ps_title"])
+    assert rows_of(shuffled_counts()) == [("north", None, None, None, 0, 1)]
+
+
+def test_participants_count_once_across_the_shards_of_a_busy_component(shuffled_counts, landing):
+    landing.add("platform_records", [{"id": 1}, {"id": 2, "ps_title": "Parks"}], client="north", kind="component")
+    people = [{"user_id": number % 500 if number % 3 else None} for number in range(3 * ROWS_PER_SHARD)]
+    landing.add("participations", [*people, {"component_id": 2, "user_id": 7}], client="north", component_id=1)
+    assert rows_of(shuffled_counts(), "ps_title", "participating_user_count") == [(None, 500), ("Parks", 1)]
+
+
+def test_acts_are_not_shuffled_for_a_join_that_spark_broadcasts(spark, landing):
+    landing.add("platform_records", [{"id": 1}], client="north", kind="component")
+    landing.add("participations", [{"component_id": 1}], client="north")
+    shuffles = shuffles_of(aggregates.aggregate_by_participations(spark, landing.path))
+    assert not any("component_id" in shuffle.schema().fieldNames() for shuffle in shuffles)
+
+
 def test_every_tenant_with_initiatives_gets_one_marker(spark, landing):
     initiatives = [{"client": "north", "id": 1}, {"client": "north", "id": 2}, {"client": "south", "id": 1}]
     landing.add("platform_records", initiatives, kind="initiative")
